@@ -89,7 +89,7 @@ class BuiltModels(Models):
 
 def open_models(spark: SparkSession, data_dir: str) -> Models:
     """The models of ``data_dir``: the stored ones if it is a fully built warehouse, else derived ones."""
-    raw, warehouse = raw_layer(spark, data_dir), Warehouse(spark, str(data_dir))
+    raw, warehouse = raw_layer(spark, data_dir), Warehouse(spark, data_dir)
     if all(warehouse.table(CORE, name).exists() for name in CORE_TABLES):
         return BuiltModels(raw, warehouse)
     return Models(raw)

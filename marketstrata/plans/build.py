@@ -23,14 +23,25 @@ from marketstrata.plans.graph import MODELS, Model, build_steps, models_of
 from marketstrata.sources.declarations import GEOLOCATION, SOURCES
 from marketstrata.sources.inputs import publish_source
 from marketstrata.storage.scratch import materialize
-from marketstrata.storage.warehouse import AUDIT, CORE, RAW, STAGING, Warehouse
+from marketstrata.storage.warehouse import AUDIT, CORE, LAYERS, RAW, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
 LINEAGE = "model_lineage"
 
 
+def _catalog_name(warehouse: Warehouse, name: str) -> str:
+    return warehouse.catalog_name(MODELS[name].layer if name in MODELS else RAW, name)
+
+
+def _publish_view(warehouse: Warehouse, model: Model) -> None:
+    query = model.definition.format(**{name: _catalog_name(warehouse, name) for name in model.inputs})
+    warehouse.publish_view(model.layer, model.name, query, model.description)
+
+
 class _Build:
+    """One run over the models, with what they share."""
+
     def __init__(self, warehouse: Warehouse, data_dir: str) -> None:
         self._warehouse = warehouse
         self._data_dir = data_dir
@@ -40,16 +51,12 @@ class _Build:
         for source in SOURCES:
             if source.raw_table in model.inputs:
                 publish_source(self._warehouse, self._data_dir, source)
-        if isinstance(model.definition, str):
-            query = model.definition.format(**{name: self._catalog_name(name) for name in model.inputs})
-            self._warehouse.publish_view(model.layer, model.name, query, model.description)
+        if model.materialization == "view":
+            _publish_view(self._warehouse, model)
         else:
             rows = model.definition(**{name: self._read(name) for name in model.inputs})
             self._warehouse.replace_table(model.layer, model.name, rows, model.description)
-        log.info("Published %s %s", model.materialization, self._catalog_name(model.name))
-
-    def _catalog_name(self, name: str) -> str:
-        return self._warehouse.catalog_name(MODELS[name].layer if name in MODELS else RAW, name)
+        log.info("Published %s %s", model.materialization, _catalog_name(self._warehouse, model.name))
 
     def _read(self, name: str) -> DataFrame:
         if name != GEOLOCATION.staging_view:
@@ -81,6 +88,23 @@ def build(warehouse: Warehouse, data_dir: str | None = None, targets: Iterable[s
     record_lineage(warehouse)
 
 
+def publish_existing(warehouse: Warehouse, data_dir: str | None = None) -> None:
+    """Enter what an earlier session stored, and the views on it, in this session's catalog, computing nothing.
+
+    This is needed only where the catalog does not outlast its session.
+    """
+    for layer in LAYERS:
+        for table in warehouse.stored_tables(layer):
+            if table.exists() and not table.has_merges():
+                warehouse.publish_table(layer, table)
+    for source in SOURCES if data_dir else ():
+        publish_source(warehouse, data_dir, source)
+    for model in MODELS.values():
+        has_inputs = all(warehouse.spark.catalog.tableExists(_catalog_name(warehouse, name)) for name in model.inputs)
+        if model.materialization == "view" and has_inputs:
+            _publish_view(warehouse, model)
+
+
 def check_renamed_columns(warehouse: Warehouse) -> None:
     """Fail unless the published staging views show each renamed column under its new name only."""
     for source in SOURCES:

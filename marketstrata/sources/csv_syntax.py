@@ -32,13 +32,25 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{RECORD}"), 0)
 
 
+def leading_records(text: Column) -> Column:
+    """The text up to its first broken or unfinished record."""
+    return F.regexp_extract(text, rf"\A(?:{RECORD})*+", 0)
+
+
+def _record_with(field_count: Column) -> Column:
+    separators = (field_count - 1).cast("string")
+    return F.concat(F.lit(rf"(?!\z){FIELD}(?:,{FIELD}){{"), separators, F.lit(f"}}+{_RECORD_END}"))
+
+
+def is_whole_records(text: Column, field_count: Column | None = None) -> Column:
+    """Whether the text is nothing but complete records, each of ``field_count`` fields if that is given."""
+    record = F.lit(RECORD) if field_count is None else _record_with(field_count)
+    return F.rlike(text, F.concat(F.lit(r"\A(?:"), record, F.lit(r")*+\z")))
+
+
 def record_blocks(text: Column, field_count: Column, block_size: int) -> Column:
     """The text cut after every ``block_size`` records, up to the first that lacks ``field_count`` fields."""
-    block = F.concat(
-        F.lit(rf"\G(?:(?!\z){FIELD}(?:,{FIELD}){{"),
-        (field_count - 1).cast("string"),
-        F.lit(rf"}}+{_RECORD_END}){{1,{block_size}}}+"),
-    )
+    block = F.concat(F.lit(r"\G(?:"), _record_with(field_count), F.lit(f"){{1,{block_size}}}+"))
     return F.regexp_extract_all(text, block, 0)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from marketstrata.sources.declarations import LOADED_AT, ORDERS, SOURCE_FILE, SOURCES, Source
 from marketstrata.storage import files
+from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import RAW, Warehouse
 
 # Two feeds beside the nine exports: later versions of orders, and delivered files as one row each.
@@ -52,15 +53,19 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _loaded_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    table = Warehouse(spark, data_dir).table(RAW, name)
+    if not table.exists():
+        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a loaded table {name}")
+    return table
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table from a folder of Parquet inputs, or from the raw layer of a warehouse."""
     path = input_path(data_dir, name)
     if files.exists(spark, path):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    loaded = Warehouse(spark, str(data_dir)).table(RAW, name)
-    if not loaded.exists():
-        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a loaded table {name}")
-    return loaded.read()
+    return _loaded_table(spark, data_dir, name).read()
 
 
 def raw_layer(spark: SparkSession, data_dir: str) -> RawLayer:
@@ -75,5 +80,4 @@ def publish_source(warehouse: Warehouse, data_dir: str, source: Source) -> None:
     if files.exists(spark, path):
         warehouse.publish_files(RAW, name, path, SCHEMAS[name], source.description)
     else:
-        loaded = Warehouse(spark, str(data_dir)).table(RAW, name)
-        warehouse.publish_table(RAW, name, loaded, source.description)
+        warehouse.publish_table(RAW, _loaded_table(spark, data_dir, name), source.description)

@@ -44,7 +44,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     """Judge each file in one pass over its content.
 
     Adds ``table_name``, ``status``, ``header``, ``columns``, and for a sound file ``record_count`` and
-    ``blocks``, its data records in pieces that can be parsed apart. One bad record makes a file malformed.
+    ``blocks``, its data records in pieces that can be parsed apart. One bad record, or one byte that is
+    not UTF-8, makes a file malformed.
     """
     content, header_record = F.col("content"), F.col("_header_record")
     body = F.substr(content, F.length(header_record) + 1)
@@ -61,7 +62,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("table_name").isNull(), UNKNOWN)
         .when(content == "", EMPTY)
-        .when(has_usable_header() & (readable_bytes == F.octet_length(content)), SOUND)
+        .when(has_usable_header() & F.is_valid_utf8(content) & (readable_bytes == F.octet_length(content)), SOUND)
         .otherwise(MALFORMED)
     )
     last_block = F.coalesce(F.try_element_at("blocks", F.lit(-1)), F.lit(""))

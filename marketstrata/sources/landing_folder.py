@@ -1,0 +1,83 @@
+"""A folder into which the CSV files are delivered, directly or with one subfolder per drop."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketstrata.operators.frames import constant_rows, union_all
+from marketstrata.sources.declarations import SOURCES
+from marketstrata.sources.landing import RECORDS_PER_BLOCK, inspect_files, table_of_file
+from marketstrata.sources.large_files import inspect_large_files
+from marketstrata.sources.raw_load import Delivery, as_blocks
+from marketstrata.storage import files
+
+# A file up to this size is read whole by one task. A larger one is split, which costs a shuffle.
+WHOLE_FILE_BYTES = 64 << 20
+
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class LandingFolder:
+    """The files below ``path``. ``file_names`` gives the delivered name of sources whose files differ from usual."""
+
+    def __init__(self, spark: SparkSession, path: str, file_names: Mapping[str, str] | None = None) -> None:
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"The landing folder {path} does not exist")
+        self._spark = spark
+        self._path = files.qualified(spark, path)
+        usual_names = {source.name: source.file_name for source in SOURCES}
+        if unknown := sorted((file_names or {}).keys() - usual_names.keys()):
+            raise ValueError(f"There are no sources named {unknown}; choose from {sorted(usual_names)}")
+        self._usual_names = {name: usual_names[source] for source, name in (file_names or {}).items()}
+
+    def delivery(self, whole_file_bytes: int = WHOLE_FILE_BYTES, lines_per_chunk: int = RECORDS_PER_BLOCK) -> Delivery:
+        """Inspect all files that are in the folder now. Stray files are listed but never opened."""
+        reader = self._spark.read.option("recursiveFileLookup", True)
+        binary = reader.format("binaryFile").load(self._path)
+        expected = self._expected(binary)
+
+        # Spark's scan passes over empty files, but its listing has them.
+        listing = constant_rows(self._spark, ((url,) for url in binary.inputFiles()), "url string")
+        unopened = self._named(listing.select(self._relative_path("url"), F.lit("").alias("content"))).join(
+            expected.select("file_path"), "file_path", "left_anti"
+        )
+        whole = self._with_text(expected.where(F.col("length") <= whole_file_bytes))
+        blocks = [as_blocks(inspect_files(whole.unionByName(unopened)))]
+
+        if not expected.where(F.col("length") > whole_file_bytes).isEmpty():
+            lines = self._expected(reader.text(self._path, lineSep="\n")).select(
+                "file_path", "_metadata.file_size", F.col("_metadata.file_block_start").alias("split_start"), "value"
+            )
+            large = inspect_large_files(lines.where(F.col("file_size") > whole_file_bytes), lines_per_chunk)
+            blocks.append(self._named(large).withColumn("table_name", table_of_file()))
+        return Delivery(union_all(blocks))
+
+    def arriving_files(self, files_per_batch: int = 1000) -> DataFrame:
+        """The folder as a stream of its non-empty files, each read whole. Files must appear complete."""
+        reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        binary = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(self._path)
+        return self._with_text(self._named(binary.select("*", self._relative_path("_metadata.file_path"))))
+
+    def _relative_path(self, url: str) -> Column:
+        encoded = F.replace(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+        folder = re.sub(_SCHEME_AND_HOST, "", self._path).rstrip("/")
+        return F.substr(F.url_decode(encoded), F.lit(len(folder) + 2)).alias("file_path")
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        name = F.substring_index("file_path", "/", -1)
+        usual = (F.when(name == delivered, usual) for delivered, usual in self._usual_names.items())
+        drop = F.regexp_replace("file_path", r"/?[^/]*\z", "")
+        return rows.withColumns({"drop_id": drop, "file_name": F.coalesce(*usual, name)})
+
+    def _expected(self, scan: DataFrame) -> DataFrame:
+        located = scan.select("*", "_metadata", self._relative_path("_metadata.file_path"))
+        return self._named(located).where(table_of_file().isNotNull())
+
+    @staticmethod
+    def _with_text(binary: DataFrame) -> DataFrame:
+        return binary.select("file_path", "drop_id", "file_name", F.col("content").cast("string"))

@@ -116,6 +116,8 @@ def replace_raw_tables(
     steps = [partial(load, source) for source in sources]
     if not strict:
         steps.append(report)
+    elif delivery.files.isEmpty():
+        raise IncompleteDelivery("Nothing was loaded because no file was delivered")
     elif problems := {status: count for status, count in report().items() if status != UNKNOWN}:
         raise IncompleteDelivery(f"Nothing was loaded because of these files: {problems}")
     run_together(warehouse.spark, *steps)

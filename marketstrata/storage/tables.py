@@ -107,6 +107,10 @@ class StoredTable(PartFolder):
         reached = self.position()
         return reached is not None and position <= reached
 
+    def has_merges(self) -> bool:
+        """Whether the files hold replaced rows, so that only :meth:`read` gives the right ones."""
+        return any(part.mode == MERGE for part in self.live_parts())
+
     def write_unpublished(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new part that readers do not see yet, and return its path."""
         part = self.new_part()

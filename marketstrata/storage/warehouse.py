@@ -72,14 +72,14 @@ class Warehouse:
         """Store ``rows`` in place of the table's earlier contents, publish it, and read it back."""
         table = self.table(layer, name)
         table.replace(rows)
-        self.publish_table(layer, name, table, description)
+        self.publish_table(layer, table, description)
         return self.read(layer, name)
 
-    def publish_table(self, layer: str, name: str, table: StoredTable, description: str = "") -> None:
+    def publish_table(self, layer: str, table: StoredTable, description: str = "") -> None:
         """Point the catalog at the current contents of a table that takes no merges."""
         folders = [part.path.rpartition("/")[2] for part in table.live_parts()]
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        self.publish_files(layer, name, f"{table.path}/{pattern}", table.read().schema, description)
+        self.publish_files(layer, table.name, f"{table.path}/{pattern}", table.read().schema, description)
 
     def publish_files(self, layer: str, name: str, path: str, schema: StructType, description: str) -> None:
         """Publish existing Parquet files as an external table, so that the catalog never owns them."""
@@ -101,6 +101,14 @@ class Warehouse:
         view = self.catalog_name(layer, name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_literal(description)} AS {query}")
 
+    def stored_tables(self, layer: str) -> list[StoredTable]:
+        """All tables of a layer to which anything has been written."""
+        return [self.table(layer, name) for name in sorted(files.names_in(self.spark, f"{self.root}/{layer}"))]
+
+    def unused_parts(self) -> list[str]:
+        """The folders that no table needs any more. The library never deletes them itself."""
+        return [part for layer in LAYERS for table in self.stored_tables(layer) for part in table.unused_parts()]
+
     def _create_namespace(self, layer: str) -> None:
         namespace = self.namespace(layer)
         location = _literal(f"{self.root}/namespaces/{namespace}")
