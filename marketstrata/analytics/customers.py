@@ -35,11 +35,12 @@ _ACTIVITY_LEVELS = {
 def repurchase_rates(fct_orders: DataFrame) -> DataFrame:
     """The share of people with two or more orders, overall and by how their first order was delivered."""
     worst_outcome_first = -F.coalesce("is_late_delivery", F.lit(-1))
+    sequence = F.struct(PURCHASED, "order_id", worst_outcome_first)
     people = (
         fct_orders.dropna(subset=["order_id", PERSON, PURCHASED])
         .groupBy(PERSON)
         .agg(
-            F.min_by("is_late_delivery", F.struct(PURCHASED, "order_id", worst_outcome_first)).alias("is_late_delivery"),
+            F.min_by("is_late_delivery", sequence).alias("is_late_delivery"),
             (F.min("order_id") != F.max("order_id")).alias("came_back"),
         )
     )

@@ -14,7 +14,7 @@ from marketstrata.functions.orders import APPROVED, DELIVERED, ESTIMATED, PURCHA
 from marketstrata.functions.times import day_of, in_hours, month_of, seconds_between
 from marketstrata.jobs import job
 from marketstrata.models.access import Models, open_models
-from marketstrata.operators.frames import named, one_row_each
+from marketstrata.operators.frames import computed_once, named, one_row_each
 from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.operators.quantiles import exact_quantiles
 from marketstrata.operators.ranking import running_totals
@@ -61,8 +61,8 @@ def daily_backlog(stg_orders: DataFrame) -> DataFrame:
     """
     placed, delivered, estimated = F.col("placed"), F.col("delivered"), F.col("estimated")
     abandoned = F.col("order_status").isin(*_ABANDONED_STATUSES).eqNullSafe(True)
-    days = {"placed": day_of(PURCHASED), "delivered": day_of(DELIVERED), "estimated": day_of(ESTIMATED)}
-    orders = stg_orders.where(~abandoned).select(one_row_each([days])).where(F.coalesce(delivered, placed) >= placed)
+    days = computed_once(placed=day_of(PURCHASED), delivered=day_of(DELIVERED), estimated=day_of(ESTIMATED))
+    orders = stg_orders.where(~abandoned).select(days).where(F.coalesce(delivered, placed) >= placed)
 
     overdue_from = F.when(estimated.isNotNull(), F.greatest(F.date_add(estimated, 1), placed))
     gets_overdue = overdue_from.isNotNull() & (delivered.isNull() | (delivered > overdue_from))
@@ -142,7 +142,7 @@ def freight_tariff(shipped_lines: DataFrame, stg_products: DataFrame) -> DataFra
         "copies": F.col("copies") * F.col("product_copies"),
     }
     weighed = lookup(shipped_lines, with_copies(weights, "product_copies"), "product_id", "inner")
-    observations = weighed.select(one_row_each([variables])).dropna()
+    observations = weighed.select(computed_once(**variables)).dropna()
 
     def mean(value: Column | str) -> Column:
         return weighted_mean(value, "copies")

@@ -11,7 +11,7 @@ from marketstrata.functions.times import day_of
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.operators.effects import member_effects
-from marketstrata.operators.frames import named, one_row_each
+from marketstrata.operators.frames import computed_once, named
 from marketstrata.operators.joins import having_key_in, lookup
 from marketstrata.operators.ranking import ranked
 from marketstrata.sources.declarations import CUSTOMERS, ORDER_REVIEWS, ORDERS
@@ -22,7 +22,12 @@ TRAILING_DAYS = 30
 # A seller's own delay is shrunk towards zero as if it had this many more perfectly ordinary deliveries.
 DELAY_PENALTY = 10.0
 
-_ORDER_MEANS = {"late_rate": "is_late_delivery", "avg_delivery_days": "delivery_days", "avg_review_score": "avg_review_score"}
+# Each mean on the scorecard with the column of the order fact that it averages.
+_ORDER_MEANS = {
+    "late_rate": "is_late_delivery",
+    "avg_delivery_days": "delivery_days",
+    "avg_review_score": "avg_review_score",
+}
 
 
 def _seller_orders(fct_order_items: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def rolling_late_rates(fct_order_items: DataFrame, stg_orders: DataFrame) -> Dat
     The window runs over daily sums, so even the largest seller brings only one row per day to it.
     """
     arrivals = (
-        stg_orders.select("order_id", one_row_each([{"delivery_date": day_of(DELIVERED), "late": late_flag()}]))
+        stg_orders.select("order_id", computed_once(delivery_date=day_of(DELIVERED), late=late_flag()))
         .dropna()
         .groupBy("order_id", "delivery_date")
         .agg(F.count("*").alias("deliveries"), F.sum("late").alias("late"))
@@ -112,7 +117,7 @@ def rolling_late_rates(fct_order_items: DataFrame, stg_orders: DataFrame) -> Dat
 
 def adjusted_delivery_days(fct_order_items: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Each seller's mean delivery days, and what they would be if it shipped to the usual mix of states."""
-    durations = stg_orders.select("order_id", "customer_id", one_row_each([{"days": delivery_days()}])).dropna()
+    durations = stg_orders.select("order_id", "customer_id", computed_once(days=delivery_days())).dropna()
     states = stg_customers.select("customer_id", F.col("customer_state").alias("setting")).dropna()
     deliveries = (
         lookup(durations, states, "customer_id", "inner")

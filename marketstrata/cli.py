@@ -7,8 +7,9 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketstrata.jobs import all_jobs
 from marketstrata.models.access import open_models
@@ -17,26 +18,43 @@ from marketstrata.plans.graph import MODELS
 from marketstrata.plans.nightly import run_nightly
 from marketstrata.quality.core_tests import core_tables, run_and_record
 from marketstrata.quality.profiling import profile_row_counts
-from marketstrata.session import create_session
-from marketstrata.sources.landing import drop_report
-from marketstrata.sources.landing_folder import LandingFolder
+from marketstrata.session import create_session, fit_shuffles_to
+from marketstrata.sources.inspection import drop_report
+from marketstrata.sources.landing import Landing, open_landing
 from marketstrata.sources.raw_load import IncompleteDelivery, replace_raw_tables
+from marketstrata.storage import files
+from marketstrata.storage.scratch import materialize
 from marketstrata.storage.warehouse import LAYERS, Warehouse
 from marketstrata.streaming.files import load_arriving_files
 from marketstrata.streaming.runner import Streams
 
 Options = argparse.Namespace
 
+# The options that only some jobs take, each with the reason why another job refuses it.
+_JOB_OPTIONS = {
+    "warehouse": "keeps nothing in a warehouse; use --output to keep its result",
+    "cutoff": "learns nothing from the past and takes no --cutoff",
+    "retrain": "stores no model that --reuse-model could load",
+    "interval": "is no stream and cannot run --every so often",
+}
+
+
+def _session(options: Options) -> SparkSession:
+    spark = create_session()
+    folders = filter(None, (getattr(options, name, None) for name in ("landing", "raw", "data_dir", "warehouse")))
+    fit_shuffles_to(spark, files.total_bytes(spark, next(folders)))
+    return spark
+
 
 def _warehouse(options: Options) -> Warehouse:
     namespaces = {layer: layer for layer in LAYERS}
     if unknown := sorted(dict(options.namespace).keys() - namespaces.keys()):
         raise ValueError(f"There are no layers named {unknown}; choose from {list(LAYERS)}")
-    return Warehouse(create_session(), options.warehouse, namespaces | dict(options.namespace))
+    return Warehouse(_session(options), options.warehouse, namespaces | dict(options.namespace))
 
 
-def _landing(options: Options) -> LandingFolder:
-    return LandingFolder(create_session(), options.landing, dict(options.file))
+def _landing(options: Options) -> Landing:
+    return open_landing(_session(options), options.landing, dict(options.file))
 
 
 def _emit(rows: DataFrame, options: Options) -> None:
@@ -48,7 +66,7 @@ def _emit(rows: DataFrame, options: Options) -> None:
 
 def _check(options: Options) -> bool:
     """Tell whether every drop in a landing folder is complete and readable, without loading it."""
-    report = drop_report(_landing(options).delivery().files)
+    report = materialize(drop_report(_landing(options).files()))
     _emit(report.orderBy("drop_ready", "drop_id", "file_name"), options)
     return not report.isEmpty() and report.where("NOT drop_ready").isEmpty()
 
@@ -62,7 +80,7 @@ def _load(options: Options) -> None:
 
 def _watch(options: Options) -> None:
     """Append the files that are new in a landing folder to the raw layer."""
-    streams = Streams(_warehouse(options), options.every)
+    streams = Streams(_warehouse(options), options.interval)
     ledger = load_arriving_files(streams, _landing(options).arriving_files())
     streams.wait()
     _emit(ledger.read(), options)
@@ -71,7 +89,7 @@ def _watch(options: Options) -> None:
 def _build(options: Options) -> None:
     """Build the staging, core and BI models."""
     warehouse = _warehouse(options)
-    build(warehouse, options.raw, options.select)
+    build(warehouse, options.raw, options.select, options.resume)
     _emit(row_counts(warehouse, options.select), options)
 
 
@@ -102,10 +120,12 @@ def _run(options: Options) -> None:
     job = all_jobs().get(options.job)
     if job is None:
         raise ValueError(f"There is no job named {options.job}; the command 'jobs' lists them")
-    if options.warehouse and "warehouse" not in inspect.signature(job).parameters:
-        raise ValueError(f"{options.job} keeps nothing in a warehouse; use --output to keep its result")
-    target = {"warehouse": _warehouse(options)} if options.warehouse else {}
-    _emit(job(create_session(), options.data_dir, **target), options)
+    arguments = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name) is not None}
+    if refused := [name for name in arguments if name not in inspect.signature(job).parameters]:
+        raise ValueError(f"{options.job} {_JOB_OPTIONS[refused[0]]}")
+    if options.warehouse:
+        arguments["warehouse"] = _warehouse(options)
+    _emit(job(_session(options), options.data_dir, **arguments), options)
 
 
 def _jobs(options: Options) -> None:
@@ -121,6 +141,11 @@ def _lineage(options: Options) -> None:
         print(f"    {model.description}")
 
 
+def _compact(options: Options) -> None:
+    """Rewrite a table that has grown from many batches as one part, which makes it quicker to read."""
+    _warehouse(options).table(options.layer, options.table).compact()
+
+
 def _unused(options: Options) -> None:
     """List the superseded and abandoned folders of a warehouse, which may be deleted."""
     for folder in _warehouse(options).unused_parts():
@@ -139,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
     repeatable = {"type": _assignment, "action": "append", "default": []}
-    output, naming, warehouse, landing, strict, raw = (options() for _ in range(6))
+    output, naming, warehouse, landing, strict, raw, every = (options() for _ in range(7))
     output.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     output.add_argument("--rows", type=int, default=50, help="how many rows to show (default: 50)")
     naming.add_argument("--namespace", metavar="LAYER=NAME", help="catalog namespace of a layer", **repeatable)
@@ -148,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--file", metavar="SOURCE=NAME", help="another file name for a source", **repeatable)
     strict.add_argument("--strict", action="store_true", help="load nothing if a file is missing, empty or malformed")
     raw.add_argument("--raw", help="take the raw tables from this folder of Parquet inputs")
+    every.add_argument("--every", dest="interval", help="keep a stream running at this interval, such as '5 minutes'")
 
     parser = argparse.ArgumentParser(prog="marketstrata", description="A layered marketplace warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -160,21 +186,28 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_check, landing, output)
     command(_load, landing, warehouse, naming, strict, output)
-    watch = command(_watch, landing, warehouse, naming, output)
-    watch.add_argument("--every", metavar="INTERVAL", help="keep watching at this interval, such as '5 minutes'")
+    command(_watch, landing, warehouse, naming, every, output)
     selective = command(_build, warehouse, naming, raw, output)
     selective.add_argument(
         "--select", nargs="+", choices=MODELS, default=list(MODELS), metavar="MODEL", help="only these and their inputs"
     )
+    selective.add_argument("--resume", action="store_true", help="keep the tables that the last, stopped build stored")
     command(_test, warehouse, naming, output)
     command(_nightly, landing, warehouse, naming, strict, output)
     command(_sql, warehouse, naming, raw, output).add_argument("query")
-    run = command(_run, naming, output)
+    run = command(_run, naming, every, output)
     run.add_argument("job")
     run.add_argument("data_dir", help="folder of <table>.parquet inputs, or the root of a warehouse")
     run.add_argument("--warehouse", help="where a job that stores tables keeps them (default: a trial warehouse)")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="the day before which a model learns, as YYYY-MM-DD")
+    run.add_argument(
+        "--reuse-model", dest="retrain", action="store_false", default=None, help="score with the last stored model"
+    )
     command(_jobs)
     command(_lineage)
+    compact = command(_compact, warehouse, naming)
+    compact.add_argument("layer", choices=LAYERS)
+    compact.add_argument("table")
     command(_unused, warehouse, naming)
     return parser
 

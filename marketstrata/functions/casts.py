@@ -8,10 +8,17 @@ first. They return SQL text, because the staging views keep these expressions in
 from __future__ import annotations
 
 # Accepted spellings. A number may be padded with ASCII white space, a time only with trailing blanks.
-_DIGITS = r"\A\d++\z"
-_PLAIN_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)\s*+\z"
-_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
-_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)? *+\z"
+_NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
+_TIME = r"(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)? *+"
+
+# The spellings of nearly all values. They are tried first, because they match in about half the time.
+_USUAL_INTEGER = r"\d+"
+_USUAL_NUMBER = r"-?\d+\.\d+|\d+"
+_USUAL_TIME = r"2\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
+
+
+def _is_spelt(column: str, *patterns: str) -> str:
+    return rf"{column} RLIKE r'\A(?:{'|'.join(patterns)})\z'"
 
 
 def as_is(column: str) -> str:
@@ -26,12 +33,12 @@ def as_trimmed(column: str) -> str:
 
 def as_time(column: str) -> str:
     """A wall-clock time, whatever the session's time zone. A zone suffix is ignored."""
-    return f"CASE WHEN {column} RLIKE r'{_TIME}' THEN try_cast({column} AS TIMESTAMP_NTZ) END"
+    return f"CASE WHEN {_is_spelt(column, _USUAL_TIME, _TIME)} THEN try_cast({column} AS TIMESTAMP_NTZ) END"
 
 
 def as_number(column: str) -> str:
     """A number of any size, as an unrounded double."""
-    return f"CASE WHEN {column} RLIKE r'{_NUMBER}' THEN try_cast({column} AS DOUBLE) END"
+    return f"CASE WHEN {_is_spelt(column, _NUMBER)} THEN try_cast({column} AS DOUBLE) END"
 
 
 def as_decimal(column: str, precision: int, scale: int) -> str:
@@ -40,19 +47,19 @@ def as_decimal(column: str, precision: int, scale: int) -> str:
     A number with an exponent is sized up as a double first: expanding ``1e-999999999`` digit by
     digit would stall the task.
     """
-    decimal = f"DECIMAL({precision}, {scale})"
-    size = f"abs({as_number(column)})"
-    return (
-        f"CASE WHEN {column} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({column} AS {decimal}) "
-        f"WHEN {size} < 1e-39 THEN CAST(0 AS {decimal}) "
-        f"WHEN {size} < 1e39 THEN try_cast({column} AS {decimal}) END"
+    size = f"abs(try_cast({column} AS DOUBLE))"
+    safe_text = (
+        f"CASE WHEN {_is_spelt(column, _USUAL_NUMBER)} THEN {column} "
+        f"WHEN NOT {_is_spelt(column, _NUMBER)} THEN NULL "
+        f"WHEN {size} < 1e-39 THEN '0' WHEN {size} < 1e39 THEN {column} END"
     )
+    return f"try_cast({safe_text} AS DECIMAL({precision}, {scale}))"
 
 
 def as_integer(column: str) -> str:
     """A 32-bit integer: ``'3.5'`` is 4 and ``'1e3'`` is 1000. Bare digits skip the decimal detour."""
     return (
-        f"CASE WHEN {column} RLIKE r'{_DIGITS}' THEN try_cast({column} AS INT) "
+        f"CASE WHEN {_is_spelt(column, _USUAL_INTEGER)} THEN try_cast({column} AS INT) "
         f"ELSE try_cast({as_decimal(column, 10, 0)} AS INT) END"
     )
 

@@ -7,27 +7,30 @@ score, where MLlib's version would need it filled in.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.functions.measures import or_zero
 from marketstrata.jobs import job
 from marketstrata.learning import evaluation
+from marketstrata.learning.stored_model import StoredModel
 from marketstrata.models.access import open_models
+from marketstrata.operators.frames import named
 from marketstrata.sources.declarations import PRODUCTS
-from marketstrata.storage.scratch import materialize_with
+from marketstrata.storage.scratch import materialize, materialize_with
 from marketstrata.storage.warehouse import Warehouse
 
-CATEGORY_MODEL = "product_category"
-
 _CATEGORY = "product_category_name"
 _MEASURES = [field.staged_name for field in PRODUCTS.typed_fields]
 
 # Labelled products whose id ends in one of these digits are kept out of training, to judge the model.
 _HELD_OUT_ENDINGS = ("0", "1", "2")
 
-# Every task gets the profiles of all categories. More than this many are not categories but dirt.
-_MOST_CATEGORIES = 100_000
+# About this many category profiles, some 200 bytes each, are sent to every task. More take several passes.
+_CATEGORIES_PER_PASS = 10_000
 _LEAST_VARIANCE = 1e-4
 
 
@@ -35,65 +38,71 @@ def _size(measure: str) -> Column:
     return F.when(F.col(measure) >= 0, F.log1p(measure))
 
 
-def train_category_model(labelled: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Save and return each category's number of products and the mean and scatter of each measure."""
-    profiles = labelled.groupBy(F.col(_CATEGORY).alias("category")).agg(
-        F.count("*").alias("products"),
-        *(
-            F.struct(
-                F.avg(_size(measure)).alias("mean"),
-                (F.var_pop(_size(measure)) * F.count(_size(measure))).alias("scatter"),
-                F.count(_size(measure)).alias("known"),
-            ).alias(measure)
-            for measure in _MEASURES
-        ),
-    )
-    versions = evaluation.model_versions(warehouse, CATEGORY_MODEL)
-    folder = versions.new_part()
-    profiles.write.parquet(folder)
-    versions.publish(folder)
-    return load_category_model(warehouse)
-
-
-def load_category_model(warehouse: Warehouse) -> DataFrame:
-    """The category profiles that were last trained."""
-    return warehouse.spark.read.parquet(evaluation.latest_version(warehouse, CATEGORY_MODEL))
-
-
-def with_predicted_category(stg_products: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``predicted_category``, the likeliest one given the measures; null if the model knows none."""
-    pooled = (F.try_divide(F.sum(f"{measure}.scatter"), F.sum(f"{measure}.known")) for measure in _MEASURES)
-    categories, *variances = profiles.agg(F.count("*"), *pooled).first()
-    if categories > _MOST_CATEGORIES:
-        raise ValueError(f"{categories} different categories are too many to choose from; clean them first")
-
-    def rated(profile: Column) -> Column:
-        surprise = sum(
-            or_zero((F.col("sizes")[index] - profile[measure]["mean"]) ** 2) / (2 * max(variance or 0, _LEAST_VARIANCE))
-            for index, (measure, variance) in enumerate(zip(_MEASURES, variances))
-        )
-        return F.struct((surprise - F.log(profile["products"])).alias("cost"), profile["category"].alias("category"))
-
-    all_profiles = profiles.agg(F.collect_list(F.struct("*"))).scalar()
-    return stg_products.withColumns({"sizes": F.array(*map(_size, _MEASURES)), "profiles": all_profiles}).select(
-        *stg_products.columns, F.array_min(F.transform("profiles", rated))["category"].alias("predicted_category")
-    )
+@dataclass(frozen=True)
+class CategoryModel(StoredModel):
+    """Each category's number of products, and the mean and scatter of each of their measures."""
+
+    name = "product_category"
+
+    profiles: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, folder: str) -> CategoryModel:
+        def summary(measure: str) -> Column:
+            size = _size(measure)
+            figures = {"mean": F.avg(size), "scatter": F.var_pop(size) * F.count(size), "known": F.count(size)}
+            return F.struct(*named(figures)).alias(measure)
+
+        categories = examples.groupBy(F.col(_CATEGORY).alias("category"))
+        categories.agg(F.count("*").alias("products"), *map(summary, _MEASURES)).write.parquet(folder)
+        return cls.load(examples.sparkSession, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CategoryModel:
+        return cls(spark.read.parquet(folder))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_category``, the likeliest one given the measures; null if the model knows none."""
+        pooled = (F.try_divide(F.sum(f"{measure}.scatter"), F.sum(f"{measure}.known")) for measure in _MEASURES)
+        categories, *variances = self.profiles.agg(F.count("*"), *pooled).first()
+
+        def rating(profile: Column) -> Column:
+            cost = -F.log(profile["products"])
+            for measure, variance in zip(_MEASURES, variances):
+                gap = or_zero(F.col(f"log_{measure}") - profile[measure]["mean"])
+                cost += gap**2 / (2 * max(variance or 0, _LEAST_VARIANCE))
+            return F.struct(cost.alias("cost"), profile["category"].alias("category"))
+
+        rated = rows.withColumns({f"log_{measure}": _size(measure) for measure in _MEASURES} | {"best": F.lit(None)})
+        passes = max(math.ceil(categories / _CATEGORIES_PER_PASS), 1)
+        for number in range(passes):
+            rivals = self.profiles.where(F.pmod(F.xxhash64("category"), passes) == number)
+            rated = (
+                (materialize(rated) if number > 0 else rated)
+                .withColumn("rivals", rivals.agg(F.collect_list(F.struct("*"))).scalar())
+                .withColumn("best", F.least("best", F.array_min(F.transform("rivals", rating))))
+                .drop("rivals")
+            )
+        return rated.select(*rows.columns, F.col("best.category").alias("predicted_category"))
 
 
 @job
-def impute_product_category(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def impute_product_category(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, retrain: bool = True
+) -> DataFrame:
     """A suggested category for each product that has none, and for the held-out ones that judge the model."""
     warehouse = warehouse or Warehouse.trial(spark)
     products = open_models(spark, data_dir).staged(PRODUCTS).dropna(subset="product_id")
     is_labelled = (F.col(_CATEGORY) != "").eqNullSafe(True)
     is_for_training = is_labelled & ~F.substring("product_id", -1, 1).isin(*_HELD_OUT_ENDINGS)
 
-    profiles = train_category_model(products.where(is_for_training), warehouse)
-    predicted = with_predicted_category(products.where(~is_for_training), profiles)
+    examples = products.where(is_for_training)
+    model = CategoryModel.train(examples, warehouse) if retrain else CategoryModel.latest(warehouse)
+    predicted = model.predict(products.where(~is_for_training))
     suggestions, quality = materialize_with(
         predicted.select("product_id", _CATEGORY, "predicted_category"),
         held_out_rows=F.count_if(is_labelled),
         accuracy=F.avg(F.when(is_labelled, (F.col("predicted_category") == F.col(_CATEGORY)).cast("int"))),
     )
-    evaluation.report_quality(warehouse, CATEGORY_MODEL, quality)
+    evaluation.report_quality(warehouse, model.name, quality)
     return suggestions

@@ -8,6 +8,7 @@ are a table that is joined, so the model grows with the number of sellers withou
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -24,20 +25,21 @@ from marketstrata.functions.times import calendar_days, day_of
 from marketstrata.jobs import job
 from marketstrata.learning import evaluation
 from marketstrata.learning.evaluation import DEFAULT_CUTOFF, is_before
+from marketstrata.learning.stored_model import StoredModel
 from marketstrata.models.access import Models, open_models
 from marketstrata.operators.frames import named, one_row_each
-from marketstrata.operators.joins import lookup
+from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.sources.declarations import ORDERS, PRODUCTS
 from marketstrata.storage.scratch import materialize
 from marketstrata.storage.warehouse import Warehouse
 
-DAYS_MODEL, LATENESS_MODEL = "delivery_days", "late_delivery"
-
 # Each factor with the number of ordinary deliveries that its effect is diluted by.
 _SHRINKAGE = {"seller_id": 3, "customer_state": 20, "purchase_week": 100}
 
 # What is predicted when there is no history at all.
 _DAYS_WITHOUT_HISTORY = 10
+# Keeps a prediction finite however absurd its inputs are.
+_MOST_LOG_DAYS = 20.0
 
 
 def _one_per(rows: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -76,102 +78,116 @@ def _log_days(days: str) -> Column:
     return F.log1p(F.greatest(F.col(days), F.lit(0)))
 
 
-def _vector(*features: Column) -> Column:
-    return array_to_vector(F.array(*(or_zero(feature.cast("double")) for feature in features)))
+def _vector(features: Sequence[Column]) -> Column:
+    return array_to_vector(F.array(*(or_zero(feature.cast("double")) for feature in features))).alias("features")
 
 
-def _route_vector() -> Column:
+def _route_features() -> list[Column]:
     distance = F.col("distance_km")
     log_grams = F.log1p(F.greatest("grams", F.lit(0)))
-    return _vector(distance, F.sqrt(distance), distance.isNull(), F.col("within_state"), log_grams)
+    return [distance, F.sqrt(distance), distance.isNull(), F.col("within_state"), log_grams]
+
 
+def _risk_features() -> list[Column]:
+    slack = F.when(F.isnotnull("promised_days"), _log_days("promised_days") - F.col("expected"))
+    return [slack, slack.isNull(), F.col("expected")]
 
-def _risk_vector() -> Column:
-    promised = F.isnotnull("promised_days")
-    return _vector(promised, F.when(promised, F.col("expected")), F.when(promised, _log_days("promised_days")))
 
+def _examples(rows: DataFrame, features: Sequence[Column], prior_labels: list[float]) -> DataFrame:
+    """``rows``, which have a ``label`` and a ``weight``, as MLlib takes them.
 
-def _with_prior(examples: DataFrame, feature_count: int, *labels: float) -> DataFrame:
-    """Add almost weightless examples, so that a model exists even without history or with one class only."""
-    blank = _vector(*[F.lit(0)] * feature_count).alias("features")
-    prior = examples.sparkSession.range(1, numPartitions=1).select(blank, F.explode(F.lit(list(labels))).alias("label"))
-    return examples.withColumn("weight", F.lit(1.0)).unionByName(prior.withColumn("weight", F.lit(1e-3)))
+    Almost weightless examples with the ``prior_labels`` let a model exist without history or with one class only.
+    """
+    prior = rows.sparkSession.range(1, numPartitions=1).select(
+        _vector([F.lit(0)] * len(features)), F.explode(F.lit(prior_labels)).alias("label"), F.lit(1e-3).alias("weight")
+    )
+    return rows.select(_vector(features), "label", "weight").unionByName(prior)
 
 
 @dataclass(frozen=True)
-class DeliveryModel:
-    """The route regression, the effects on top of it, and optionally a classifier of missed estimates."""
+class DurationModel(StoredModel):
+    """The route regression and the effects on top of it. It learns from delivered :func:`order_features` rows."""
+
+    name = "delivery_days"
 
     route: LinearRegressionModel
     effects: DataFrame
-    risk: LogisticRegressionModel | None = None
 
     @classmethod
-    def train(cls, history: DataFrame, warehouse: Warehouse, name: str) -> DeliveryModel:
-        """Learn from delivered :func:`order_features` rows and save the result as the model ``name``."""
-        versions = evaluation.model_versions(warehouse, name)
-        folder = versions.new_part()
-        examples = history.withColumns({"features": _route_vector(), "label": _log_days("delivery_days")})
-        route = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(
-            _with_prior(examples.select("features", "label"), 5, math.log1p(_DAYS_WITHOUT_HISTORY))
-        )
+    def fit(cls, examples: DataFrame, folder: str) -> DurationModel:
+        labelled = examples.withColumns({"label": _log_days("delivery_days"), "weight": F.lit(1.0)})
+        regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
+        route = regression.fit(_examples(labelled, _route_features(), [math.log1p(_DAYS_WITHOUT_HISTORY)]))
         route.save(f"{folder}/route")
 
         levels = one_row_each({"factor": factor, "level": F.col(factor)} for factor in _SHRINKAGE)
         effects = (
-            route.transform(examples)
+            route.transform(labelled.select("*", _vector(_route_features())))
             .select(levels, (F.col("label") - F.col("prediction")).alias("residual"))
             .groupBy("factor", "level")
             .agg(F.sum("residual").alias("residual_sum"), F.count("*").alias("deliveries"))
         )
         effects.write.parquet(f"{folder}/effects")
-        model = cls(route, warehouse.spark.read.schema(effects.schema).parquet(f"{folder}/effects"))
-
-        if name == LATENESS_MODEL:
-            outcomes = model._expected(history, leave_out_own=True).select(
-                _risk_vector().alias("features"), F.col("is_late_delivery").cast("double").alias("label")
-            )
-            risk = LogisticRegression(regParam=1e-4, tol=1e-4, weightCol="weight").fit(_with_prior(outcomes, 3, 0.0, 1.0))
-            risk.save(f"{folder}/risk")
-            model = cls(route, model.effects, risk)
-        versions.publish(folder)
-        return model
+        return cls(route, examples.sparkSession.read.schema(effects.schema).parquet(f"{folder}/effects"))
 
     @classmethod
-    def load(cls, warehouse: Warehouse, name: str) -> DeliveryModel:
-        """The model that was last trained under ``name``."""
-        folder = evaluation.latest_version(warehouse, name)
-        risk = LogisticRegressionModel.load(f"{folder}/risk") if name == LATENESS_MODEL else None
-        return cls(LinearRegressionModel.load(f"{folder}/route"), warehouse.spark.read.parquet(f"{folder}/effects"), risk)
-
-    def predict(self, features: DataFrame) -> DataFrame:
-        """Add ``predicted_days``, the median of what to expect, and with a classifier ``late_probability``."""
-        expected = self._expected(features)
-        predictions = {"predicted_days": F.expm1(F.least(F.greatest("expected", F.lit(0.0)), F.lit(20.0)))}
-        if self.risk is not None:
-            expected = self.risk.transform(expected.withColumn("features", _risk_vector()))
-            predictions["late_probability"] = vector_to_array(F.col("probability"))[1]
-        return expected.select(*features.columns, *named(predictions))
-
-    def _expected(self, features: DataFrame, leave_out_own: bool = False) -> DataFrame:
+    def load(cls, spark: SparkSession, folder: str) -> DurationModel:
+        return cls(LinearRegressionModel.load(f"{folder}/route"), spark.read.parquet(f"{folder}/effects"))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_days``, the median of what to expect."""
+        log_days = F.least(F.greatest("expected", F.lit(0.0)), F.lit(_MOST_LOG_DAYS))
+        return self.with_expected(rows).select(*rows.columns, F.expm1(log_days).alias("predicted_days"))
+
+    def with_expected(self, rows: DataFrame, leave_out_own: bool = False) -> DataFrame:
         """Add the ``expected`` log days. A training row must not see its own outcome in the effects."""
-        rows = self.route.transform(features.withColumn("features", _route_vector())).drop("features")
+        routed = self.route.transform(rows.select("*", _vector(_route_features()))).drop("features")
         own_residual = (_log_days("delivery_days") - F.col("prediction")) if leave_out_own else F.lit(0.0)
         expected = F.col("prediction")
         for factor, shrinkage in _SHRINKAGE.items():
             effect = self.effects.where(F.col("factor") == factor).select("level", "residual_sum", "deliveries")
-            rows = lookup(rows, effect.toDF(factor, f"{factor}_sum", f"{factor}_count"), factor)
+            routed = lookup(routed, effect.toDF(factor, f"{factor}_sum", f"{factor}_count"), factor)
             others = F.col(f"{factor}_count") - int(leave_out_own)
             expected += or_zero((F.col(f"{factor}_sum") - own_residual) / (others + shrinkage))
-        return rows.select(*features.columns, expected.alias("expected"))
+        return routed.select(*rows.columns, expected.alias("expected"))
+
+
+@dataclass(frozen=True)
+class LatenessModel(StoredModel):
+    """How the risk of a missed estimate depends on the slack between the promised and the expected days."""
 
+    name = "late_delivery"
 
-def _train_and_score(models: Models, warehouse: Warehouse, name: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The rows that were bought and delivered before the cutoff, and the later purchases with predictions."""
+    duration: DurationModel
+    risk: LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame, folder: str) -> LatenessModel:
+        """Orders whose expected days agree to 1% are counted together, so the iterations see few rows."""
+        duration = DurationModel.fit(examples, folder)
+        outcomes = duration.with_expected(examples, leave_out_own=True).select(
+            F.round("expected", 2).alias("expected"), "promised_days", F.col("is_late_delivery").alias("label")
+        )
+        classifier = LogisticRegression(regParam=1e-4, tol=1e-4, weightCol="weight")
+        risk = classifier.fit(_examples(with_copies(outcomes, "weight"), _risk_features(), [0.0, 1.0]))
+        risk.save(f"{folder}/risk")
+        return cls(duration, risk)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LatenessModel:
+        return cls(DurationModel.load(spark, folder), LogisticRegressionModel.load(f"{folder}/risk"))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``late_probability``."""
+        scored = self.risk.transform(self.duration.with_expected(rows).select("*", _vector(_risk_features())))
+        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("late_probability"))
+
+
+def _split_at(cutoff: date, models: Models) -> tuple[DataFrame, DataFrame]:
+    """The orders that were bought and delivered before the cutoff, and those bought from then on."""
     features = materialize(order_features(models))
-    history = features.where(is_before(PURCHASED, cutoff) & is_before(DELIVERED, cutoff))
-    model = DeliveryModel.train(history, warehouse, name)
-    return history, materialize(model.predict(features.where(~is_before(PURCHASED, cutoff))))
+    is_earlier = is_before(PURCHASED, cutoff)
+    return features.where(is_earlier & is_before(DELIVERED, cutoff)), features.where(~is_earlier)
 
 
 def _per_order(scored: DataFrame, prediction: str) -> DataFrame:
@@ -180,11 +196,18 @@ def _per_order(scored: DataFrame, prediction: str) -> DataFrame:
 
 @job
 def predict_delivery_days(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """The days that each order bought from the cutoff on should take to arrive, for better promises."""
     warehouse = warehouse or Warehouse.trial(spark)
-    history, scored = _train_and_score(open_models(spark, data_dir), warehouse, DAYS_MODEL, cutoff)
+    history, later = _split_at(cutoff, open_models(spark, data_dir))
+    model = DurationModel.train(history, warehouse) if retrain else DurationModel.latest(warehouse)
+    scored = materialize(model.predict(later))
+
     actual = F.col("delivery_days")
     usual_days = history.agg(F.percentile_approx(actual, 0.5)).scalar()
     errors = scored.agg(
@@ -192,17 +215,23 @@ def predict_delivery_days(
         F.avg(F.abs(F.col("predicted_days") - actual)).alias("mean_absolute_error"),
         F.avg(F.abs(usual_days - actual)).alias("error_of_usual_days"),
     )
-    evaluation.report_quality(warehouse, DAYS_MODEL, errors.first().asDict())
+    evaluation.report_quality(warehouse, model.name, errors.first().asDict())
     return _per_order(scored, "predicted_days")
 
 
 @job
 def predict_late_delivery(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """The risk that each order bought from the cutoff on will arrive after its estimate."""
     warehouse = warehouse or Warehouse.trial(spark)
-    _, scored = _train_and_score(open_models(spark, data_dir), warehouse, LATENESS_MODEL, cutoff)
+    history, later = _split_at(cutoff, open_models(spark, data_dir))
+    model = LatenessModel.train(history, warehouse) if retrain else LatenessModel.latest(warehouse)
+    scored = materialize(model.predict(later))
     quality = evaluation.ranking_quality(scored, "late_probability", "is_late_delivery")
-    evaluation.report_quality(warehouse, LATENESS_MODEL, quality)
+    evaluation.report_quality(warehouse, model.name, quality)
     return _per_order(scored, "late_probability")

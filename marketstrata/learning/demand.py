@@ -19,7 +19,7 @@ from marketstrata.jobs import job
 from marketstrata.learning import evaluation
 from marketstrata.learning.evaluation import DEFAULT_CUTOFF
 from marketstrata.models.access import open_models
-from marketstrata.operators.frames import one_row_each, union_all
+from marketstrata.operators.frames import computed_once, one_row_each, union_all
 from marketstrata.operators.joins import lookup
 from marketstrata.sources.declarations import CUSTOMERS, ORDERS
 from marketstrata.storage.scratch import materialize
@@ -34,7 +34,7 @@ _FEWEST_WEEKS_FOR_A_TREND = 8
 
 def daily_orders(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """The number of ``orders`` per ``customer_state`` and ``day`` of purchase."""
-    purchases = stg_orders.select("customer_id", one_row_each([{"day": day_of(PURCHASED)}])).dropna()
+    purchases = stg_orders.select("customer_id", computed_once(day=day_of(PURCHASED))).dropna()
     located = lookup(purchases, stg_customers.dropna(subset="customer_state"), "customer_id", "inner")
     return located.groupBy("customer_state", "day").agg(F.count("*").alias("orders"))
 
@@ -102,5 +102,6 @@ def forecast_daily_orders(
     models = open_models(spark, data_dir)
     daily = materialize(daily_orders(models.staged(ORDERS), models.staged(CUSTOMERS)))
     forecasts = forecast(daily, cutoff)
-    evaluation.report_quality(warehouse or Warehouse.trial(spark), DEMAND_MODEL, forecast_errors(daily, forecasts, cutoff))
+    errors = forecast_errors(daily, forecasts, cutoff)
+    evaluation.report_quality(warehouse or Warehouse.trial(spark), DEMAND_MODEL, errors)
     return forecasts

@@ -1,4 +1,4 @@
-"""Holding data out, keeping trained models, and recording how good they were."""
+"""Holding data out, and recording how good a model was on it."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from marketstrata.functions.times import day_of
 from marketstrata.operators.frames import constant_rows
-from marketstrata.storage.tables import PartFolder
 from marketstrata.storage.warehouse import AUDIT, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,19 +26,6 @@ def is_before(time: Column | str, cutoff: date) -> Column:
     return day_of(time) < F.lit(cutoff)
 
 
-def model_versions(warehouse: Warehouse, name: str) -> PartFolder:
-    """Where a model's versions are kept. A new one replaces the last only once it is completely saved."""
-    return PartFolder(warehouse.spark, f"{warehouse.root}/models/{name}")
-
-
-def latest_version(warehouse: Warehouse, name: str) -> str:
-    """The folder of the last saved version of a model."""
-    versions = model_versions(warehouse, name).live_parts()
-    if not versions:
-        raise FileNotFoundError(f"No model {name} has been trained in {warehouse.root}")
-    return versions[-1].path
-
-
 def ranking_quality(scored: DataFrame, score: str, label: str) -> dict[str, float | None]:
     """The number of labelled rows and the area under their ROC curve, which needs both classes."""
     labelled = scored.select(score, F.col(label).cast("double")).dropna()

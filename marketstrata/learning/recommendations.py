@@ -18,7 +18,7 @@ from marketstrata.jobs import job
 from marketstrata.learning import evaluation
 from marketstrata.learning.evaluation import DEFAULT_CUTOFF, is_before
 from marketstrata.models.access import open_models
-from marketstrata.operators.frames import one_row_each, union_all
+from marketstrata.operators.frames import union_all
 from marketstrata.operators.joins import lookup
 from marketstrata.operators.ranking import ranked, top_per_group
 from marketstrata.storage.scratch import materialize
@@ -64,7 +64,7 @@ def _related_products(histories: DataFrame) -> DataFrame:
 def _bestsellers_for(people: DataFrame, purchases: DataFrame) -> DataFrame:
     """For a person with n products, the n + 10 with most buyers: at least ten of them must be new."""
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    chart = ranked(buyers, [F.desc("buyers"), "product_id"]).select("product_id", F.col("position").alias("chart_place"))
+    chart = ranked(buyers, [F.desc("buyers"), "product_id"]).selectExpr("product_id", "position AS chart_place")
     last, start = F.col("owned") + LIST_LENGTH, F.col("start")
     places = people.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_LONGEST_SEQUENCE)))).select(
         PERSON, F.explode(F.sequence(start, F.least(start + _LONGEST_SEQUENCE - 1, last))).alias("chart_place")
@@ -78,7 +78,7 @@ def recommend(purchases: DataFrame) -> DataFrame:
     related = _related_products(lookup(purchases, people, PERSON, "inner"))
     ideas = union_all(
         [
-            lookup(purchases, related, "product_id", "inner").select(PERSON, F.col("candidate").alias("product_id"), "affinity"),
+            lookup(purchases, related, "product_id", "inner").selectExpr(PERSON, "candidate AS product_id", "affinity"),
             _bestsellers_for(people, purchases),
             purchases.select(PERSON, "product_id", F.lit(True).alias("is_owned")),
         ]

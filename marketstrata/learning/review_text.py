@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -16,53 +17,59 @@ from marketstrata.functions.text import words
 from marketstrata.jobs import job
 from marketstrata.learning import evaluation
 from marketstrata.learning.evaluation import DEFAULT_CUTOFF, is_before
+from marketstrata.learning.stored_model import StoredModel
 from marketstrata.models.access import open_models
-from marketstrata.operators.frames import constant_rows, union_all
+from marketstrata.operators.frames import constant_rows, named, union_all
 from marketstrata.sources.declarations import ORDER_REVIEWS
 from marketstrata.storage.scratch import materialize, materialize_with
 from marketstrata.storage.warehouse import Warehouse
 
-COMPLAINT_MODEL = "complaint_text"
 TOPICS = 6
 
 _TITLE, _MESSAGE, _ANSWERED = "review_comment_title", "review_comment_message", "review_answer_timestamp"
 _REVIEW = ("review_id", "order_id", "review_score")
 _HASHED_TERMS = 1 << 17
+_UNSEEN_TERM_WEIGHT = 1e-3
 _TERMS_PER_LABEL = 6
 
 
 def _with_term_vector(reviews: DataFrame) -> DataFrame:
-    """Add ``features``: which words and pairs of adjacent words the title and message contain."""
+    """Add ``features``: which words and pairs of adjacent words the title and message contain.
+
+    The vector has unit length, so that a long message is not taken for overwhelming evidence.
+    """
     worded = reviews.withColumn("words", words(F.concat_ws(" ", _TITLE, _MESSAGE)))
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded).withColumn("terms", F.concat("words", "pairs"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
-    return hashing.transform(terms).select(*reviews.columns, "features")
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
+    hashing = HashingTF(inputCol="terms", outputCol="present", numFeatures=_HASHED_TERMS, binary=True)
+    hashed = hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    return Normalizer(inputCol="present", outputCol="features").transform(hashed).select(*reviews.columns, "features")
 
 
-def train_complaint_model(labelled: DataFrame, warehouse: Warehouse) -> LogisticRegressionModel:
-    """Learn ``is_complaint`` from titles and messages, and save the model.
+@dataclass(frozen=True)
+class ComplaintModel(StoredModel):
+    """Naive Bayes on titles and messages, which learns ``is_complaint`` in a single pass over the reviews."""
 
-    One wordless example of each class is added, so that a model exists however one-sided the history is.
-    """
-    wordless = constant_rows(warehouse.spark, [(0.0,), (1.0,)], "is_complaint double")
-    learner = LogisticRegression(labelCol="is_complaint", regParam=1e-3, standardization=False, tol=1e-3, maxIter=50)
-    model = learner.fit(_with_term_vector(union_all([labelled, wordless.coalesce(1)])))
-    versions = evaluation.model_versions(warehouse, COMPLAINT_MODEL)
-    folder = versions.new_part()
-    model.save(folder)
-    versions.publish(folder)
-    return model
+    name = "complaint_text"
 
+    classifier: NaiveBayesModel
 
-def load_complaint_model(warehouse: Warehouse) -> LogisticRegressionModel:
-    """The complaint model that was last trained."""
-    return LogisticRegressionModel.load(evaluation.latest_version(warehouse, COMPLAINT_MODEL))
+    @classmethod
+    def fit(cls, examples: DataFrame, folder: str) -> ComplaintModel:
+        """One wordless example of each class is added, so that a model exists however one-sided the history is."""
+        wordless = constant_rows(examples.sparkSession, [(0.0,), (1.0,)], "is_complaint double").coalesce(1)
+        learner = NaiveBayes(labelCol="is_complaint", smoothing=_UNSEEN_TERM_WEIGHT)
+        classifier = learner.fit(_with_term_vector(union_all([examples, wordless])))
+        classifier.save(folder)
+        return cls(classifier)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ComplaintModel:
+        return cls(NaiveBayesModel.load(folder))
 
-def with_complaint_probability(reviews: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add ``complaint_probability``, which depends on nothing but the title and the message."""
-    probability = vector_to_array(F.col("probability"))[1].alias("complaint_probability")
-    return model.transform(_with_term_vector(reviews)).select(*reviews.columns, probability)
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``complaint_probability``, which depends on nothing but the title and the message."""
+        probability = vector_to_array(F.col("probability"))[1].alias("complaint_probability")
+        return self.classifier.transform(_with_term_vector(rows)).select(*rows.columns, probability)
 
 
 def complaint_topics(stg_reviews: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
@@ -71,15 +78,16 @@ def complaint_topics(stg_reviews: DataFrame, topics: int = TOPICS, seed: int = 0
     Messages are clustered by the direction of their TF-IDF vectors. Those without a meaningful word get
     topic 0 and no words.
     """
-    stop_words = words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
+    # "não" stays, as in a complaint it is what tells "arrived" from "did not arrive".
+    stop_words = words(F.lit(" ".join(set(StopWordsRemover.loadDefaultStopWords("portuguese")) - {"não"})))
     has_terms = F.size("terms") > 0
     messages, measured = materialize_with(
         stg_reviews.where(F.col("review_score").isin(*LOW_SCORES) & (F.col(_MESSAGE) != "")).select(
-            *_REVIEW, F.array_except(words(_MESSAGE), F.array_remove(stop_words, "nao")).alias("terms")
+            *_REVIEW, F.array_except(words(_MESSAGE), stop_words).alias("terms")
         ),
         with_terms=F.count_if(has_terms),
     )
-    unassigned = messages.where(~has_terms).select(*_REVIEW, F.lit(0).alias("topic_id"), F.lit("").alias("topic_terms"))
+    unassigned = messages.where(~has_terms).select(*_REVIEW, *named({"topic_id": 0, "topic_terms": ""}))
     if measured["with_terms"] == 0:
         return unassigned
 
@@ -105,7 +113,11 @@ def complaint_topics(stg_reviews: DataFrame, topics: int = TOPICS, seed: int = 0
 
 @job
 def classify_review_text(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """How likely each review answered from the cutoff on is a complaint, judging by its text alone."""
     warehouse, score = warehouse or Warehouse.trial(spark), F.col("review_score")
@@ -115,11 +127,12 @@ def classify_review_text(
         .where(F.col(_MESSAGE) != "")
         .withColumn("is_complaint", F.when(score.between(1, 5), score.isin(*LOW_SCORES).cast("double")))
     )
-    model = train_complaint_model(reviews.where(is_before(_ANSWERED, cutoff)).dropna(subset="is_complaint"), warehouse)
-    later = with_complaint_probability(reviews.where(~is_before(_ANSWERED, cutoff)), model)
+    examples = reviews.where(is_before(_ANSWERED, cutoff)).dropna(subset="is_complaint")
+    model = ComplaintModel.train(examples, warehouse) if retrain else ComplaintModel.latest(warehouse)
+    later = model.predict(reviews.where(~is_before(_ANSWERED, cutoff)))
     scored = materialize(later.select(*_REVIEW, "complaint_probability", "is_complaint"))
     quality = evaluation.ranking_quality(scored, "complaint_probability", "is_complaint")
-    evaluation.report_quality(warehouse, COMPLAINT_MODEL, quality)
+    evaluation.report_quality(warehouse, model.name, quality)
     return scored.drop("is_complaint")
 
 

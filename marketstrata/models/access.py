@@ -24,6 +24,10 @@ class Models:
     def __init__(self, raw: RawLayer) -> None:
         self.raw = raw
 
+    def named(self, name: str) -> DataFrame:
+        """The core or BI model of that name, with all its columns."""
+        return getattr(self, name)()
+
     def staged(self, source: Source) -> DataFrame:
         return staging.stage(source, self.raw(source))
 

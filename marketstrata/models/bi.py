@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame
 
 from marketstrata.functions.orders import DELIVERY_STATUS_SQL, PURCHASED
 
-_ORDERS_WITH_ADDRESS = "{fct_orders} LEFT JOIN {dim_customers} USING (customer_id)"
-
 ORDERS_QUERY = f"""
     SELECT order_id, order_status, customer_state, customer_city,
            CAST(trunc(CAST({PURCHASED} AS DATE), 'month') AS TIMESTAMP_NTZ) AS purchase_month,
            order_value, is_late_delivery, avg_review_score
-    FROM {_ORDERS_WITH_ADDRESS}
+    FROM {{fct_orders}} LEFT JOIN {{dim_customers}} USING (customer_id)
 """
 
 DELIVERY_SATISFACTION_QUERY = f"""
@@ -26,9 +24,19 @@ DELIVERY_SATISFACTION_QUERY = f"""
     GROUP BY is_late_delivery
 """
 
-REVIEWS_BY_STATE_QUERY = f"""
-    SELECT customer_state, count(*) AS total_orders, avg(avg_review_score) AS avg_review_score
-    FROM {_ORDERS_WITH_ADDRESS}
+# The rows of a repeated customer id are counted before the join, which would otherwise pair each with all others.
+REVIEWS_BY_STATE_QUERY = """
+    WITH customer_states AS (
+        SELECT customer_id, customer_state, count(*) AS copies
+        FROM {dim_customers}
+        GROUP BY customer_id, customer_state
+    ), located_orders AS (
+        SELECT customer_state, avg_review_score AS score, coalesce(copies, 1) AS copies
+        FROM {fct_orders} LEFT JOIN customer_states USING (customer_id)
+    )
+    SELECT customer_state, sum(copies) AS total_orders,
+           sum(score * copies) / sum(copies) FILTER (WHERE score IS NOT NULL) AS avg_review_score
+    FROM located_orders
     GROUP BY customer_state
 """
 

@@ -17,27 +17,25 @@ from marketstrata.sources.inputs import read_input
 SOUTH, NORTH = -33.75, 5.27
 WEST, EAST = -73.99, -28.85
 
+
+def is_in_country(lat: str, lng: str) -> str:
+    """SQL for whether a point lies inside the bounding box; null if a coordinate is needed but unknown."""
+    return f"{lat} BETWEEN {SOUTH} AND {NORTH} AND {lng} BETWEEN {WEST} AND {EAST}"
+
+
 _PREFIX, _LAT, _LNG, _CITY, _STATE = (field.sql for field in GEOLOCATION.fields)
 
 # stack() keeps the filter above the casts. Pushed below them, it would parse each coordinate three times.
-_POINTS_IN_COUNTRY = f"""
-    SELECT *
-    FROM (SELECT stack(1, {_PREFIX}, {_LAT}, {_LNG}) AS (zip_code_prefix, lat, lng),
-                 {_CITY} AS city, {_STATE} AS state
-          FROM {{raw_geolocation}})
-    WHERE lat BETWEEN {SOUTH} AND {NORTH} AND lng BETWEEN {WEST} AND {EAST}
+_TYPED_POINTS = f"""
+    SELECT stack(1, {_PREFIX}, double({_LAT}), double({_LNG})) AS (zip_code_prefix, lat, lng),
+           {_CITY} AS city, {_STATE} AS state
+    FROM {{raw_geolocation}}
 """
+_POINTS_IN_COUNTRY = f"SELECT * FROM ({_TYPED_POINTS}) WHERE {is_in_country('lat', 'lng')}"
 
-# Exact sums make a mean independent of the partitioning, so equal places get equal coordinates.
-_POINT_SUMS = """
-    count(*) AS points,
-    sum(CAST(lat AS DECIMAL(14, 6))) AS lat_sum,
-    sum(CAST(lng AS DECIMAL(14, 6))) AS lng_sum
-"""
-_MEAN_POINT = """
-    CAST(sum(lat_sum * 1000000) AS DOUBLE) / (sum(points) * 1e6) AS lat,
-    CAST(sum(lng_sum * 1000000) AS DOUBLE) / (sum(points) * 1e6) AS lng
-"""
+# Whole millionths of a degree add up exactly, so a mean does not depend on how the points were partitioned.
+_POINT_SUMS = "count(*) AS points, sum(rint(lat * 1e6)) AS lat_sum, sum(rint(lng * 1e6)) AS lng_sum"
+_MEAN_POINT = "sum(lat_sum) / (sum(points) * 1e6) AS lat, sum(lng_sum) / (sum(points) * 1e6) AS lng"
 
 # The usual city and state are counted rather than taken with mode(), which would hold all spellings of
 # a prefix in one task's memory. Both grouping sets cover every point, which leaves the mean unchanged.
@@ -83,6 +81,11 @@ def stage(source: Source, raw: DataFrame) -> DataFrame:
     return typed_rows(source, raw)
 
 
+def typed_points(raw_geolocation: DataFrame) -> DataFrame:
+    """All geolocation rows, cleaned and typed."""
+    return raw_geolocation.sparkSession.sql(_TYPED_POINTS, raw_geolocation=raw_geolocation)
+
+
 def points_in_country(raw_geolocation: DataFrame) -> DataFrame:
     """The typed geolocation rows that lie inside the bounding box, before they are reduced."""
     return raw_geolocation.sparkSession.sql(_POINTS_IN_COUNTRY, raw_geolocation=raw_geolocation)

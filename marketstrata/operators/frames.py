@@ -24,8 +24,21 @@ def named(columns: Mapping[str, Any]) -> list[Column]:
 
 
 def one_row_each(rows: Iterable[Mapping[str, Any]]) -> Column:
-    """A generator that turns each input row into the given rows of columns or constants."""
-    return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
+    """Columns for ``select`` that turn each row into all the given ``rows``, which agree in names and types.
+
+    Their values are constants or columns. If they are aggregates, the whole table becomes the given rows.
+    """
+    rows = list(rows)
+    names = list(rows[0])
+    return F.stack(F.lit(len(rows)), *(F.lit(row[name]) for row in rows for name in names)).alias(*names)
+
+
+def computed_once(**columns: Column) -> Column:
+    """Costly ``columns`` for a ``select`` whose result is then filtered by them.
+
+    Spark moves a filter ahead of a plain projection and computes a column anew for each mention in it.
+    """
+    return one_row_each([columns])
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Building models into a warehouse, in dependency order.
 
 Every model is replaced as a whole and only once it is complete, so a build that was stopped is
-repaired by running it again.
+repaired by running it again. Builds are numbered and each table remembers the one that stored it, so
+that a stopped build can also be resumed without computing its finished tables twice.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from marketstrata.concurrency import run_together
 from marketstrata.functions.measures import MONEY_TOTAL, money_sum
 from marketstrata.jobs import job
 from marketstrata.models.core import UNKNOWN_CATEGORY
+from marketstrata.models.glossary import documented
 from marketstrata.operators.frames import constant_rows, named, one_row_each, union_all
 from marketstrata.plans.graph import MODELS, Model, build_steps, models_of
 from marketstrata.sources.declarations import GEOLOCATION, SOURCES
@@ -39,24 +41,33 @@ def _publish_view(warehouse: Warehouse, model: Model) -> None:
     warehouse.publish_view(model.layer, model.name, query, model.description)
 
 
+def store_table(warehouse: Warehouse, model: Model, rows: DataFrame, build_number: int | None = None) -> DataFrame:
+    """Replace a model's table by ``rows``, publish it with its documentation, and read it back."""
+    return warehouse.replace_table(model.layer, model.name, documented(rows), model.description, build_number)
+
+
 class _Build:
     """One run over the models, with what they share."""
 
-    def __init__(self, warehouse: Warehouse, data_dir: str) -> None:
+    def __init__(self, warehouse: Warehouse, data_dir: str, number: int) -> None:
         self._warehouse = warehouse
         self._data_dir = data_dir
+        self._number = number
         self._mean_points_lock = Lock()
 
     def publish(self, model: Model) -> None:
+        warehouse, table = self._warehouse, self._warehouse.table(model.layer, model.name)
         for source in SOURCES:
             if source.raw_table in model.inputs:
-                publish_source(self._warehouse, self._data_dir, source)
+                publish_source(warehouse, self._data_dir, source)
         if model.materialization == "view":
-            _publish_view(self._warehouse, model)
+            _publish_view(warehouse, model)
+        elif table.has_applied(self._number):
+            warehouse.publish_table(model.layer, table, model.description)
         else:
             rows = model.definition(**{name: self._read(name) for name in model.inputs})
-            self._warehouse.replace_table(model.layer, model.name, rows, model.description)
-        log.info("Published %s %s", model.materialization, _catalog_name(self._warehouse, model.name))
+            store_table(warehouse, model, rows, self._number)
+        log.info("Published %s %s", model.materialization, _catalog_name(warehouse, model.name))
 
     def _read(self, name: str) -> DataFrame:
         if name != GEOLOCATION.staging_view:
@@ -71,21 +82,29 @@ class _Build:
         return materialize(places.select("zip_code_prefix", "lat", "lng"))
 
 
-def record_lineage(warehouse: Warehouse) -> None:
-    """Store which sources and models each model reads."""
+def _start_build(warehouse: Warehouse, resume: bool) -> int:
+    """The number of the build to run. A new one is entered with the lineage: what each model reads."""
+    last_number = warehouse.table(AUDIT, LINEAGE).position() or 0
+    if resume and last_number:
+        return last_number
     edges = [
         (model.name, model.layer, model.materialization, used) for model in MODELS.values() for used in model.inputs
     ]
-    schema = "model string, layer string, materialization string, reads string"
-    warehouse.replace_table(AUDIT, LINEAGE, constant_rows(warehouse.spark, edges, schema).coalesce(1))
+    lineage = constant_rows(warehouse.spark, edges, "model string, layer string, materialization string, reads string")
+    warehouse.replace_table(AUDIT, LINEAGE, lineage.coalesce(1), position=last_number + 1)
+    return last_number + 1
 
 
-def build(warehouse: Warehouse, data_dir: str | None = None, targets: Iterable[str] = MODELS) -> None:
-    """Build ``targets`` and all they depend on, from ``data_dir`` or else the warehouse's own raw layer."""
-    run = _Build(warehouse, data_dir or warehouse.root)
+def build(
+    warehouse: Warehouse, data_dir: str | None = None, targets: Iterable[str] = MODELS, resume: bool = False
+) -> None:
+    """Build ``targets`` and all they depend on, from ``data_dir`` or else the warehouse's own raw layer.
+
+    With ``resume``, the tables that the last build has stored are kept, so the raw data must be unchanged.
+    """
+    run = _Build(warehouse, data_dir or warehouse.root, _start_build(warehouse, resume))
     for models in build_steps(targets):
         run_together(warehouse.spark, *(partial(run.publish, model) for model in models))
-    record_lineage(warehouse)
 
 
 def publish_existing(warehouse: Warehouse, data_dir: str | None = None) -> None:
@@ -95,7 +114,7 @@ def publish_existing(warehouse: Warehouse, data_dir: str | None = None) -> None:
     """
     for layer in LAYERS:
         for table in warehouse.stored_tables(layer):
-            if table.exists() and not table.has_merges():
+            if table.exists():
                 warehouse.publish_table(layer, table)
     for source in SOURCES if data_dir else ():
         publish_source(warehouse, data_dir, source)
@@ -116,19 +135,19 @@ def check_renamed_columns(warehouse: Warehouse) -> None:
 
 def staging_columns(warehouse: Warehouse) -> DataFrame:
     """Each column of the published staging views with its place, its type and its number of nulls."""
+    row_count = F.count("*")
 
     def describe(name: str) -> DataFrame:
         view = warehouse.read(STAGING, name)
-        filled = view.agg(F.count("*").alias("_rows"), *(F.count(column).alias(column) for column in view.columns))
-        return filled.select(
+        return view.select(
             one_row_each(
                 {
                     "view_name": name,
                     "column_name": column,
                     "position": position,
                     "data_type": data_type,
-                    "row_count": F.col("_rows"),
-                    "null_count": F.col("_rows") - F.col(column),
+                    "row_count": row_count,
+                    "null_count": F.count_if(F.isnull(column)),
                 }
                 for position, (column, data_type) in enumerate(view.dtypes, start=1)
             )
@@ -188,9 +207,9 @@ def build_core_layer(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 @job
-def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse recovery: end a build after the customer dimension, build everything, and count each model."""
-    warehouse = Warehouse.trial(spark)
-    build(warehouse, data_dir, ["dim_customers"])
-    build(warehouse, data_dir)
+def build_all_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build all 17 models and count their rows, rehearsing on the way that a stopped build can be resumed."""
+    warehouse = warehouse or Warehouse.trial(spark)
+    build(warehouse, data_dir, [name for name in models_of(CORE) if name != "fct_orders"])
+    build(warehouse, data_dir, resume=True)
     return row_counts(warehouse)

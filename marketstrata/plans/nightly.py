@@ -15,8 +15,9 @@ from marketstrata.plans.build import build
 from marketstrata.plans.graph import models_of
 from marketstrata.quality.core_tests import run_and_record
 from marketstrata.quality.validation import bi_totals
-from marketstrata.sources.inputs import DELIVERED_FILES, read_input
-from marketstrata.sources.raw_load import Delivery, replace_raw_tables
+from marketstrata.sources.delivery import Delivery
+from marketstrata.sources.landing import open_landing
+from marketstrata.sources.raw_load import replace_raw_tables
 from marketstrata.storage.warehouse import AUDIT, BI, CORE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,6 @@ def run_nightly(warehouse: Warehouse, delivery: Delivery, strict: bool = False)
 
 @job
 def csv_to_dashboard(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the whole chain on the delivered files and return every figure of the dashboard."""
-    delivery = Delivery.of_files(read_input(spark, data_dir, DELIVERED_FILES))
+    """Run the whole chain on the files in a landing folder and return every figure of the dashboard."""
+    delivery = open_landing(spark, data_dir).delivery()
     return run_nightly(warehouse or Warehouse.trial(spark), delivery).figures

@@ -2,79 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstrata.jobs import job
 from marketstrata.models.access import Models, open_models
-from marketstrata.plans.build import build
+from marketstrata.plans.build import build, store_table
 from marketstrata.plans.graph import MODELS
 from marketstrata.sources.inputs import raw_layer
-from marketstrata.storage.warehouse import BI, CORE, Warehouse
-
-_Derivation = Callable[[Models], DataFrame]
+from marketstrata.storage.warehouse import BI, Warehouse
 
 
-def _store(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, derive: _Derivation) -> DataFrame:
-    model = MODELS[derive.__name__]
-    rows = derive(Models(raw_layer(spark, data_dir)))
-    return (warehouse or Warehouse.trial(spark)).replace_table(CORE, model.name, rows, model.description)
+def _store(name: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    rows = Models(raw_layer(spark, data_dir)).named(name)
+    return store_table(warehouse or Warehouse.trial(spark), MODELS[name], rows)
 
 
-def _serve(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, derive: _Derivation) -> DataFrame:
+def _serve(name: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
     """A lasting view needs its core tables stored; without a warehouse, the view is the session's own."""
-    name = derive.__name__
     if warehouse is not None:
         build(warehouse, data_dir, [name])
         return warehouse.read(BI, name)
-    derive(open_models(spark, data_dir)).createOrReplaceTempView(name)
+    open_models(spark, data_dir).named(name).createOrReplaceTempView(name)
     return spark.table(name)
 
 
 @job
 def dim_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the customer dimension: customers with the coordinates of their zip prefix."""
-    return _store(spark, data_dir, warehouse, Models.dim_customers)
+    return _store("dim_customers", spark, data_dir, warehouse)
 
 
 @job
 def dim_sellers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the seller dimension: sellers with the coordinates of their zip prefix."""
-    return _store(spark, data_dir, warehouse, Models.dim_sellers)
+    return _store("dim_sellers", spark, data_dir, warehouse)
 
 
 @job
 def dim_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the product dimension: products with their English category."""
-    return _store(spark, data_dir, warehouse, Models.dim_products)
+    return _store("dim_products", spark, data_dir, warehouse)
 
 
 @job
 def fct_order_items(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the order line fact: lines with their total value."""
-    return _store(spark, data_dir, warehouse, Models.fct_order_items)
+    return _store("fct_order_items", spark, data_dir, warehouse)
 
 
 @job
 def fct_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the order fact: orders with their totals, delivery days and late flag."""
-    return _store(spark, data_dir, warehouse, Models.fct_orders)
+    return _store("fct_orders", spark, data_dir, warehouse)
 
 
 @job
 def bi_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the dashboard's base view: orders with customer address and purchase month."""
-    return _serve(spark, data_dir, warehouse, Models.bi_orders)
+    return _serve("bi_orders", spark, data_dir, warehouse)
 
 
 @job
 def bi_delivery_satisfaction(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the view that shows how much a late or missing delivery costs in review score."""
-    return _serve(spark, data_dir, warehouse, Models.bi_delivery_satisfaction)
+    return _serve("bi_delivery_satisfaction", spark, data_dir, warehouse)
 
 
 @job
 def bi_reviews_by_state(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the view behind the map of review scores by state."""
-    return _serve(spark, data_dir, warehouse, Models.bi_reviews_by_state)
+    return _serve("bi_reviews_by_state", spark, data_dir, warehouse)

@@ -16,8 +16,15 @@ from marketstrata.jobs import job
 from marketstrata.operators.frames import named, one_row_each, union_all
 from marketstrata.quality.profiling import profile_untranslated_categories
 from marketstrata.quality.rules import NotNull, References, census
-from marketstrata.sources.declarations import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, PRODUCTS
-from marketstrata.sources.declarations import Source
+from marketstrata.sources.declarations import (
+    CUSTOMERS,
+    GEOLOCATION,
+    ORDER_ITEMS,
+    ORDER_REVIEWS,
+    ORDERS,
+    PRODUCTS,
+    Source,
+)
 from marketstrata.sources.inputs import read_input
 from marketstrata.storage.warehouse import AUDIT, Warehouse
 

@@ -10,15 +10,17 @@ from marketstrata.functions.measures import or_zero
 from marketstrata.functions.orders import APPROVED, DELIVERED, SHIPPED
 from marketstrata.jobs import job
 from marketstrata.operators.columns import summarise_values
-from marketstrata.operators.frames import named, union_all
+from marketstrata.operators.frames import named, one_row_each, union_all
 from marketstrata.operators.joins import lookup
 from marketstrata.operators.ranking import ranked, top_rows
 from marketstrata.sources import declarations as sources
-from marketstrata.sources.declarations import SOURCES, Source
+from marketstrata.sources.declarations import LOADED_AT, SOURCE_FILE, SOURCES, Source
 from marketstrata.sources.inputs import raw_layer
 
 WORST_OFFENDERS = 10
 
+_ORIGIN = (SOURCE_FILE, LOADED_AT)
+
 # Each list of repeated keys: its table, its key and the fewest rows that make a key worth listing.
 _REPEATED_KEYS = {
     "zip_prefixes": (sources.GEOLOCATION, "geolocation_zip_code_prefix", 1),
@@ -37,13 +39,12 @@ def most_repeated(raw: DataFrame, key: str, at_least: int = 1, size: int = WORST
 
 def unreadable_values(source: Source, raw: DataFrame) -> DataFrame:
     """Each filled spelling in a source's typed columns that staging turns into null, with its rows."""
-    names = [field.name for field in source.typed_fields]
-    lost = raw.select(
-        *(F.when(field.staged().isNull(), F.col(field.name)).alias(field.name) for field in source.typed_fields)
+    lost_values = one_row_each(
+        {"column_name": field.name, "raw_value": F.when(F.isnull(field.staged()), F.col(field.name))}
+        for field in source.typed_fields
     )
     return (
-        lost.selectExpr(f"stack({len(names)}, {', '.join(f'{name!r}, {name}' for name in names)})")
-        .toDF("column_name", "raw_value")
+        raw.select(lost_values)
         .where(F.trim("raw_value") != "")
         .groupBy(F.lit(source.raw_table).alias("table_name"), "column_name", "raw_value")
         .agg(F.count("*").alias("row_count"))
@@ -61,6 +62,14 @@ def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rows(counts, [F.desc("row_count"), "table_name"], len(SOURCES))
 
 
+@job
+def raw_source_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each load took from each file, to trace a gap or a glut in a table back to its delivery."""
+    raw = raw_layer(spark, data_dir)
+    origins = union_all(raw(source).select(F.lit(source.raw_table).alias("table_name"), *_ORIGIN) for source in SOURCES)
+    return origins.groupBy("table_name", *_ORIGIN).count().toDF("table_name", "source_file", "loaded_at", "row_count")
+
+
 @job
 def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every source column: its nulls, blank and padded values, exact distinct count and longest value."""

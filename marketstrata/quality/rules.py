@@ -105,16 +105,15 @@ def evaluate(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
         by_columns[rule.columns].append(rule)
 
     def results(related: list[Rule]) -> DataFrame:
-        totals = F.array(*(or_zero(F.sum(rule.failures())) for rule in related)).alias("totals")
-        return census(tables, related).agg(totals).select(
+        return census(tables, related).select(
             one_row_each(
                 {
                     "model": rule.model,
                     "column_name": ",".join(rule.columns),
                     "test": rule.kind,
-                    "failures": F.col("totals")[index],
+                    "failures": or_zero(F.sum(rule.failures())),
                 }
-                for index, rule in enumerate(related)
+                for rule in related
             )
         )
 

@@ -34,14 +34,14 @@ HEAVY_SHARE = 0.002
 
 def estimated_cardinalities(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Per column, the exact number of filled rows and about how many different values they hold."""
-    totals = table.agg(
-        F.array(*(F.count(column) for column in columns)).alias("filled"),
-        F.array(*(F.hll_sketch_estimate(distinct_sketch(column)) for column in columns)).alias("distinct"),
-    )
-    return totals.select(
+    return table.select(
         one_row_each(
-            {"column_name": column, "filled_rows": F.col("filled")[index], "approx_distinct": F.col("distinct")[index]}
-            for index, column in enumerate(columns)
+            {
+                "column_name": column,
+                "filled_rows": F.count(column),
+                "approx_distinct": F.hll_sketch_estimate(distinct_sketch(column)),
+            }
+            for column in columns
         )
     )
 

@@ -11,10 +11,11 @@ from marketstrata.functions.measures import or_zero, ratio
 from marketstrata.functions.orders import APPROVED, DELIVERED, SHIPPED
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
+from marketstrata.models.staging import is_in_country, typed_points
 from marketstrata.operators.frames import named, one_row_each, union_all
 from marketstrata.quality.core_tests import core_tables
-from marketstrata.sources.declarations import GEOLOCATION, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, PRODUCTS, SOURCES
-from marketstrata.sources.declarations import Source
+from marketstrata.sources import declarations as sources
+from marketstrata.sources.declarations import GEOLOCATION, SOURCES, Source
 from marketstrata.sources.inputs import raw_layer
 
 # The marketplace serves 26 states and a federal district.
@@ -31,9 +32,9 @@ _ROW_SOURCES = {
 
 # Columns in which a null is information: a step not reached, no comment given, no category chosen.
 _EXPECTED_NULLS = {
-    ORDERS: (APPROVED, SHIPPED, DELIVERED),
-    ORDER_REVIEWS: ("review_comment_title", "review_comment_message"),
-    PRODUCTS: ("product_category_name",),
+    sources.ORDERS: (APPROVED, SHIPPED, DELIVERED),
+    sources.ORDER_REVIEWS: ("review_comment_title", "review_comment_message"),
+    sources.PRODUCTS: ("product_category_name",),
 }
 
 
@@ -57,42 +58,32 @@ def row_parity(tables: Mapping[str, DataFrame], row_sources: Mapping[str, str])
 
 def cast_loss(source: Source, raw: DataFrame) -> DataFrame:
     """Per typed column of a source, how many filled values staging can and cannot read."""
-    fields = source.typed_fields
-    counts = raw.agg(
-        F.array(*(F.count_if(F.trim(field.name) != "") for field in fields)).alias("filled"),
-        F.array(*(F.count(field.staged()) for field in fields)).alias("readable"),
-    )
-    columns = one_row_each(
+    counts = one_row_each(
         {
             "table_name": source.raw_table,
             "column_name": field.name,
-            "raw_filled": F.col("filled")[index],
-            "typed_filled": F.col("readable")[index],
+            "raw_filled": F.count_if(F.trim(field.name) != ""),
+            "typed_filled": F.count(field.staged()),
         }
-        for index, field in enumerate(fields)
+        for field in source.typed_fields
     )
     lost = F.col("raw_filled") - F.col("typed_filled")
-    return counts.select(columns).withColumns({"lost": lost, "passed": lost == 0})
+    return raw.select(counts).withColumns({"lost": lost, "passed": lost == 0})
 
 
 def null_parity(source: Source, raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The nulls in ``columns`` before and after staging, counted in the same pass."""
-    counts = raw.agg(
-        F.count("*").alias("total_rows"),
-        F.array(*(F.count_if(F.isnull(column)) for column in columns)).alias("before"),
-        F.array(*(F.count_if(source.field(column).staged().isNull()) for column in columns)).alias("after"),
-    )
-    per_column = one_row_each(
+    counts = one_row_each(
         {
             "table_name": source.raw_table,
             "column_name": column,
-            "total_rows": F.col("total_rows"),
-            "raw_nulls": F.col("before")[index],
-            "staged_nulls": F.col("after")[index],
+            "total_rows": F.count("*"),
+            "raw_nulls": F.count_if(F.isnull(column)),
+            "staged_nulls": F.count_if(F.isnull(source.field(column).staged())),
         }
-        for index, column in enumerate(columns)
+        for column in columns
     )
-    return counts.select(per_column).withColumns(
+    return raw.select(counts).withColumns(
         {
             "raw_null_share": ratio("raw_nulls", "total_rows"),
             "staged_null_share": ratio("staged_nulls", "total_rows"),
@@ -101,6 +92,26 @@ def null_parity(source: Source, raw: DataFrame, columns: tuple[str, ...]) -> Dat
     )
 
 
+def point_losses(raw_geolocation: DataFrame) -> DataFrame:
+    """Per zip prefix, its raw points by what staging does with them, and whether any is left to locate it.
+
+    A dropped point counts as swapped if it would lie in the country with latitude and longitude exchanged.
+    """
+    fate = (
+        F.when(F.isnull("lat") | F.isnull("lng"), "unreadable")
+        .when(F.expr(is_in_country("lat", "lng")), "kept")
+        .when(F.expr(is_in_country("lng", "lat")), "swapped")
+        .otherwise("abroad")
+    )
+    counts = {f"{name}_points": F.count_if(fate == name) for name in ("kept", "unreadable", "swapped", "abroad")}
+    return (
+        typed_points(raw_geolocation)
+        .groupBy("zip_code_prefix")
+        .agg(F.count("*").alias("raw_points"), *named(counts))
+        .withColumn("is_located", F.isnotnull("zip_code_prefix") & (F.col("kept_points") > 0))
+    )
+
+
 def bi_totals(
     fct_orders: DataFrame,
     bi_orders: DataFrame,
@@ -169,6 +180,12 @@ def validate_null_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(null_parity(source, raw(source), columns) for source, columns in _EXPECTED_NULLS.items())
 
 
+@job
+def validate_geolocation_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the only rows that staging drops: each zip prefix's unreadable, swapped and foreign points."""
+    return point_losses(raw_layer(spark, data_dir)(GEOLOCATION))
+
+
 @job
 def validate_bi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the totals of the three BI views with the order fact."""
@@ -182,4 +199,4 @@ def validate_bi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_bi_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the base view with the order fact row for row, to name the orders behind a wrong total."""
     models = open_models(spark, data_dir)
-    return bi_order_differences(models.fct_orders([ORDER_ITEMS, ORDER_REVIEWS]), models.bi_orders())
+    return bi_order_differences(models.fct_orders([sources.ORDER_ITEMS, sources.ORDER_REVIEWS]), models.bi_orders())

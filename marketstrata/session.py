@@ -9,7 +9,15 @@ from pyspark.sql import SparkSession
 # Lets adaptive execution split a hot join key even where the next step then has to shuffle again.
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS_BEFORE_MERGING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Parquet unpacks to several times its size, so this keeps a shuffle partition to some hundred megabytes.
+_INPUT_BYTES_PER_PARTITION = 128 << 20
+_MOST_PARTITIONS = 200_000
+
 _SETTINGS = {
+    # Noting the Python line behind every column expression would take longer than many a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,3 +36,13 @@ def allow_hot_key_splits(spark: SparkSession) -> None:
     """Prefer splitting a hot join key to saving a shuffle, unless the session has decided otherwise."""
     if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
         spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
+def fit_shuffles_to(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for the input, unless the session has a number of its own.
+
+    Adaptive execution merges partitions that turn out small, but it never splits those of an aggregate.
+    """
+    if all(spark.conf.get(key, None) is None for key in (_SHUFFLE_PARTITIONS, _PARTITIONS_BEFORE_MERGING)):
+        needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        spark.conf.set(_PARTITIONS_BEFORE_MERGING, max(needed, 2 * spark.sparkContext.defaultParallelism))

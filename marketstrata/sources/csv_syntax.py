@@ -16,35 +16,39 @@ from pyspark.sql import functions as F
 # Field values that mean "no value", whether quoted or not.
 NULL_SPELLINGS = ("", "NULL")
 
-# All quantifiers are possessive: matching never backtracks and needs no stack, however long a field is.
-FIELD = r' *+(?:"(?:[^"]++|"")*+" *+|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+# A field is matched atomically and groups repeat possessively, so no text is too long for the matcher's stack.
+_QUOTED_FIELD = r' *"[^"]*"(?:"[^"]*")*+ *'
+_BARE_FIELD = r'(?! *")[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+'
+_FIELD = f"(?>{_QUOTED_FIELD}|{_BARE_FIELD})"
 _RECORD_END = r"(?:\r?\n|\z)"
-RECORD = rf"(?!\z){FIELD}(?:,{FIELD})*+{_RECORD_END}"
+
+# Most records are a line without quotes, which the first alternative matches several times faster.
+_RECORD = rf'(?>[^"\n]*\n|(?!\z){_FIELD}(?:,{_FIELD})*+{_RECORD_END})'
+_RECORD_WITH_N_COMMAS = rf'(?>(?:[^",\n]*,){{N}}+[^",\n]*\n|(?!\z){_FIELD}(?:,{_FIELD}){{N}}+{_RECORD_END})'
 
 
 def first_record(text: Column) -> Column:
     """The text's first record with its line end, or '' if that record is broken."""
-    return F.regexp_extract(text, rf"\A{RECORD}", 0)
+    return F.regexp_extract(text, rf"\A{_RECORD}", 0)
 
 
 def records(text: Column) -> Column:
     """The text's records, up to the first broken one."""
-    return F.regexp_extract_all(text, F.lit(rf"\G{RECORD}"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"\G{_RECORD}"), 0)
 
 
 def leading_records(text: Column) -> Column:
     """The text up to its first broken or unfinished record."""
-    return F.regexp_extract(text, rf"\A(?:{RECORD})*+", 0)
+    return F.regexp_extract(text, rf"\A(?:{_RECORD})*+", 0)
 
 
 def _record_with(field_count: Column) -> Column:
-    separators = (field_count - 1).cast("string")
-    return F.concat(F.lit(rf"(?!\z){FIELD}(?:,{FIELD}){{"), separators, F.lit(f"}}+{_RECORD_END}"))
+    return F.replace(F.lit(_RECORD_WITH_N_COMMAS), F.lit("N"), (field_count - 1).cast("string"))
 
 
 def is_whole_records(text: Column, field_count: Column | None = None) -> Column:
     """Whether the text is nothing but complete records, each of ``field_count`` fields if that is given."""
-    record = F.lit(RECORD) if field_count is None else _record_with(field_count)
+    record = F.lit(_RECORD) if field_count is None else _record_with(field_count)
     return F.rlike(text, F.concat(F.lit(r"\A(?:"), record, F.lit(r")*+\z")))
 
 
@@ -56,19 +60,21 @@ def record_blocks(text: Column, field_count: Column, block_size: int) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of one record as they were written."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({FIELD})"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
+    line = F.replace(F.replace(record, F.lit("\r\n")), F.lit("\n"))
+    return F.when(record.contains('"'), matched).otherwise(F.split(line, ","))
 
 
-def field_text(field: Column) -> Column:
-    """What a written field says: without the blanks and quotes around it."""
-    bare = F.trim(field)
-    inside = bare.substr(F.lit(2), F.length(bare) - 2)
-    return F.when(bare.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(bare)
+def field_text(field: str) -> str:
+    """SQL for what a written field says: without the blanks and quotes around it."""
+    bare = f"trim({field})"
+    unquoted = f"""replace(substr({bare}, 2, length({bare}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({bare}, '"') THEN {unquoted} ELSE {bare} END"""
 
 
-def null_if_unfilled(text: Column) -> Column:
-    """The raw value of a field's text."""
-    return F.when(~text.isin(*NULL_SPELLINGS), text)
+def null_if_unfilled(text: str) -> str:
+    """SQL for the raw value of a field's text."""
+    return f"CASE WHEN {text} NOT IN {NULL_SPELLINGS} THEN {text} END"
 
 
 def column_name(header_text: Column) -> Column:

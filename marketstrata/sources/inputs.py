@@ -17,6 +17,9 @@ from marketstrata.storage.warehouse import RAW, Warehouse
 ORDER_UPDATES = "raw_order_updates"
 DELIVERED_FILES = "csv_files"
 
+# A stream works off a backlog in batches of about this much input per core.
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 RawLayer = Callable[[Source], DataFrame]
 
 
@@ -68,6 +71,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _loaded_table(spark, data_dir, name).read()
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of its Parquet files, oldest first, with its declared schema."""
+    path = input_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no feed at {path}")
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # Written as a pattern, the path may be a single file as well as a folder.
+    folder, _, entry = path.rpartition("/")
+    return reader.parquet(f"{folder}/{{{entry}}}")
+
+
 def raw_layer(spark: SparkSession, data_dir: str) -> RawLayer:
     """A function that gives the raw table of a declared source."""
     return cache(lambda source: read_input(spark, data_dir, source.raw_table))

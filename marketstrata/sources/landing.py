@@ -1,125 +1,151 @@
-"""Delivered CSV files, and what can be said about them before they are loaded.
+"""The landing folder into which the CSV files are delivered, and the checks to run on it before a load.
 
-Files are handled as rows of ``file_path``, ``drop_id``, ``file_name`` and ``content``. A drop is one
-delivery: a folder that should hold one file for each source.
+The files lie there either as they are, directly or with one subfolder per drop, or packed into the Parquet
+table ``csv_files`` with one row per file, which spares the storage millions of small files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.jobs import job
-from marketstrata.operators.joins import lookup
-from marketstrata.sources import csv_syntax
-from marketstrata.sources.declarations import LOADED_AT, SOURCE_FILE, SOURCES, Source
-from marketstrata.sources.inputs import DELIVERED_FILES, read_input
-
-SOUND, MALFORMED, EMPTY, UNKNOWN, MISSING = "sound", "malformed", "empty", "unknown", "missing"
-
-RECORDS_PER_BLOCK = 2000
-
-
-def table_of_file() -> Column:
-    """The raw table that takes the rows of ``file_name``, or null for a stray file."""
-    pairs = (F.lit(name) for source in SOURCES for name in (source.file_name, source.raw_table))
-    return F.try_element_at(F.create_map(*pairs), F.col("file_name"))
-
-
-def with_header(files: DataFrame, header_record: Column) -> DataFrame:
-    """Add ``header``, the fields of the header record, and ``columns``, their normalised names."""
-    header = F.transform(csv_syntax.fields(header_record), csv_syntax.field_text)
-    return files.withColumn("header", header).withColumn("columns", F.transform("header", csv_syntax.column_name))
-
-
-def has_usable_header() -> Column:
-    """Whether all ``columns`` have names of their own that the load metadata does not need."""
-    reserved = F.lit(["", LOADED_AT.upper(), SOURCE_FILE.upper()])
-    return F.size(F.array_except("columns", reserved)) == F.size("columns")
-
-
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Judge each file in one pass over its content.
-
-    Adds ``table_name``, ``status``, ``header``, ``columns``, and for a sound file ``record_count`` and
-    ``blocks``, its data records in pieces that can be parsed apart. One bad record, or one byte that is
-    not UTF-8, makes a file malformed.
-    """
-    content, header_record = F.col("content"), F.col("_header_record")
-    body = F.substr(content, F.length(header_record) + 1)
-    cut = with_header(files.withColumn("_header_record", csv_syntax.first_record(content)), header_record)
-    cut = cut.withColumns(
-        {
-            "table_name": table_of_file(),
-            "blocks": csv_syntax.record_blocks(body, F.size("columns"), RECORDS_PER_BLOCK),
-        }
-    )
-    readable_bytes = F.aggregate(
-        "blocks", F.octet_length(header_record), lambda total, block: total + F.octet_length(block)
-    )
-    status = (
-        F.when(F.col("table_name").isNull(), UNKNOWN)
-        .when(content == "", EMPTY)
-        .when(has_usable_header() & F.is_valid_utf8(content) & (readable_bytes == F.octet_length(content)), SOUND)
-        .otherwise(MALFORMED)
-    )
-    last_block = F.coalesce(F.try_element_at("blocks", F.lit(-1)), F.lit(""))
-    full_blocks = F.greatest(F.size("blocks") - 1, F.lit(0)).cast("long")
-    record_count = full_blocks * RECORDS_PER_BLOCK + F.size(csv_syntax.records(last_block))
-    is_sound = F.col("status") == SOUND
-    return (
-        cut.withColumn("status", status)
-        .withColumns({"record_count": F.when(is_sound, record_count), "blocks": F.when(is_sound, F.col("blocks"))})
-        .drop("content", "_header_record")
-    )
-
-
-def drop_report(inspected: DataFrame, expected: Sequence[Source] = SOURCES) -> DataFrame:
-    """Per drop, the status of each expected and each stray file, and whether all expected ones are sound."""
-    expected_names = [source.file_name for source in expected]
-    finding = F.struct("file_name", "status", "record_count")
-    drops = (
-        inspected.where(F.col("file_name").isin(expected_names))
-        .groupBy("drop_id")
-        .agg(F.collect_list(finding).alias("findings"))
-    )
-    names = F.explode(F.array_append(F.lit(expected_names), F.col("file_name")))
-    listed = inspected.select("drop_id", names.alias("file_name")).distinct()
-
-    found = F.get(F.filter("findings", lambda other: other.file_name == F.col("file_name")), 0)
-    absent = F.when(F.col("file_name").isin(expected_names), MISSING).otherwise(UNKNOWN)
-    sound_files = F.array_size(F.filter("findings", lambda other: other.status == SOUND))
-    return lookup(listed, drops, "drop_id").select(
-        "drop_id",
-        "file_name",
-        F.coalesce(found.status, absent).alias("status"),
-        found.record_count.alias("record_count"),
-        sound_files.eqNullSafe(len(expected_names)).alias("drop_ready"),
-    )
-
-
-def header_report(inspected: DataFrame) -> DataFrame:
-    """Each header field of each sound file, its column name, and whether the source declares that column."""
-    declared = [f"{source.raw_table}.{column.upper()}" for source in SOURCES for column in source.columns]
-    header_fields = F.when(F.col("status") == SOUND, F.arrays_zip("header", "columns"))
-    return inspected.select("file_path", "table_name", F.posexplode(header_fields)).select(
-        "file_path",
-        (F.col("pos") + 1).alias("position"),
-        F.col("col.header").alias("header_text"),
-        F.col("col.columns").alias("column_name"),
-        F.concat_ws(".", "table_name", "col.columns").isin(declared).alias("is_declared"),
-    )
+from marketstrata.operators.frames import constant_rows, union_all
+from marketstrata.sources.declarations import SOURCES
+from marketstrata.sources.delivery import Delivery
+from marketstrata.sources.inputs import DELIVERED_FILES, input_path, read_feed, read_input
+from marketstrata.sources.inspection import drop_report, header_report, inspect_files, table_of_file
+from marketstrata.sources.large_files import inspect_large_files
+from marketstrata.storage import files
+
+# A file up to this size is read whole by one task. A larger one is split, which costs a shuffle.
+WHOLE_FILE_BYTES = 64 << 20
+
+_FILES_PER_BATCH = 1000
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Landing(ABC):
+    """Delivered files. Where a method takes ``wanted``, that is a condition on ``file_name`` and ``arrived_at``."""
+
+    @abstractmethod
+    def inspect(self, wanted: Column | str = "true") -> DataFrame:
+        """The files that are there now, judged and cut into blocks as by :func:`inspect_files`."""
+
+    @abstractmethod
+    def arriving_files(self) -> DataFrame:
+        """The files as a stream of ``file_path``, ``drop_id``, ``file_name`` and ``content``."""
+
+    def files(self) -> DataFrame:
+        """One row for each file, with its status and header."""
+        return self.inspect().where("is_first")
+
+    def delivery(self, wanted: Column | str = "true") -> Delivery:
+        """The files that are there now, ready to be loaded."""
+        return Delivery(self.inspect(wanted))
+
+
+class PackedFiles(Landing):
+    """The files that are the rows of the folder's ``csv_files`` table."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    def inspect(self, wanted: Column | str = "true") -> DataFrame:
+        return inspect_files(read_input(self._spark, self._path, DELIVERED_FILES).where(wanted))
+
+    def arriving_files(self) -> DataFrame:
+        return read_feed(self._spark, self._path, DELIVERED_FILES)
+
+
+class LooseFiles(Landing):
+    """The files below a folder. ``file_names`` gives the delivered name of sources whose files differ from usual."""
+
+    def __init__(self, spark: SparkSession, path: str, file_names: Mapping[str, str]) -> None:
+        self._spark = spark
+        self._path = files.qualified(spark, path)
+        usual_names = {source.name: source.file_name for source in SOURCES}
+        if unknown := sorted(file_names.keys() - usual_names.keys()):
+            raise ValueError(f"There are no sources named {unknown}; choose from {sorted(usual_names)}")
+        self._usual_names = {name: usual_names[source] for source, name in file_names.items()}
+
+    def inspect(self, wanted: Column | str = "true") -> DataFrame:
+        """Stray files are listed but never opened."""
+        reader = self._spark.read.option("recursiveFileLookup", True)
+        binary = reader.format("binaryFile").load(self._path)
+        expected = self._located(binary).where(table_of_file().isNotNull())
+        is_large = F.col("file_size") > WHOLE_FILE_BYTES
+
+        # Spark's scan passes over empty files, but its listing has them.
+        listing = constant_rows(self._spark, ((url,) for url in binary.inputFiles()), "url string")
+        unopened = listing.select(self._relative_path("url")).join(expected, "file_path", "left_anti")
+        whole = [self._with_text(expected.where(~is_large)), self._named(unopened).withColumn("content", F.lit(""))]
+        blocks = [inspect_files(union_all(whole).where(wanted))]
+
+        if not expected.where(is_large).where(wanted).isEmpty():
+            lines = self._located(reader.text(self._path, lineSep="\n"))
+            large = inspect_large_files(lines.where(table_of_file().isNotNull() & is_large).where(wanted))
+            blocks.append(self._named(large).withColumn("table_name", table_of_file()))
+        return union_all(blocks)
+
+    def arriving_files(self) -> DataFrame:
+        """Each file is read whole, so it must appear complete. Empty files are passed over."""
+        reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        binary = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_BATCH).load(self._path)
+        return self._with_text(self._located(binary))
+
+    def _located(self, scan: DataFrame) -> DataFrame:
+        """Add what is known about each row's file. Spark applies filters on that before it opens the file."""
+        return self._named(
+            scan.select(
+                "*",
+                self._relative_path("_metadata.file_path"),
+                "_metadata.file_size",
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.col("_metadata.file_modification_time").alias("arrived_at"),
+            )
+        )
+
+    def _relative_path(self, url: str) -> Column:
+        encoded = F.replace(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+        folder = re.sub(_SCHEME_AND_HOST, "", self._path).rstrip("/")
+        return F.substr(F.url_decode(encoded), F.lit(len(folder) + 2)).alias("file_path")
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        name = F.substring_index("file_path", "/", -1)
+        usual = (F.when(name == delivered, usual) for delivered, usual in self._usual_names.items())
+        drop = F.regexp_replace("file_path", r"/?[^/]*\z", "")
+        return rows.withColumns({"drop_id": drop, "file_name": F.coalesce(*usual, name)})
+
+    @staticmethod
+    def _with_text(binary: DataFrame) -> DataFrame:
+        return binary.select("file_path", "drop_id", "file_name", "arrived_at", F.col("content").cast("string"))
+
+
+def open_landing(spark: SparkSession, path: str, file_names: Mapping[str, str] | None = None) -> Landing:
+    """The files in the landing folder at ``path``, which must exist."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"The landing folder {path} does not exist")
+    if not files.exists(spark, input_path(path, DELIVERED_FILES)):
+        return LooseFiles(spark, path, file_names or {})
+    if file_names:
+        raise ValueError(f"The files in {path} are packed and must have their usual names")
+    return PackedFiles(spark, path)
 
 
 @job
 def check_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each drop holds all nine files and each can be read, so that a load holds no surprises."""
-    return drop_report(inspect_files(read_input(spark, data_dir, DELIVERED_FILES)))
+    return drop_report(open_landing(spark, data_dir).files())
 
 
 @job
 def normalize_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw columns that each file's header gives, flagging those that its source does not declare."""
-    return header_report(inspect_files(read_input(spark, data_dir, DELIVERED_FILES)))
+    return header_report(open_landing(spark, data_dir).files())

@@ -15,9 +15,11 @@ from marketstrata.functions.measures import or_zero
 from marketstrata.operators.frames import one_row_each
 from marketstrata.operators.joins import lookup
 from marketstrata.sources import csv_syntax
-from marketstrata.sources.landing import MALFORMED, RECORDS_PER_BLOCK, SOUND, has_usable_header, with_header
+from marketstrata.sources.inspection import MALFORMED, SOUND, has_usable_header, with_header
 from marketstrata.storage.scratch import materialize
 
+_LINES_PER_CHUNK = 1000
+
 # A quote that stays open for this many bytes is taken for damage, not for a field.
 _LONGEST_RECORD_BYTES = 1 << 29
 
@@ -28,13 +30,13 @@ def _joined_in_order(order: str, text: Column | str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))["text"], "")
 
 
-def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
+def _chunks(lines: DataFrame) -> DataFrame:
     """Pieces of ``text`` that, in the order of ``chunk``, make up each file exactly.
 
     The line reader hides a byte-order mark and whether the last line had an end. The file's size tells both.
     """
     numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    chunk = F.struct("split_start", F.expr(f"line DIV {lines_per_chunk}").alias("number")).alias("chunk")
+    chunk = F.struct("split_start", F.expr(f"line DIV {_LINES_PER_CHUNK}").alias("number")).alias("chunk")
     chunks = materialize(
         numbered.groupBy("file_path", "file_size", chunk).agg(
             _joined_in_order("line", F.concat("value", F.lit("\n")).alias("text")).alias("text")
@@ -123,17 +125,17 @@ def _blocks(chunks: DataFrame) -> DataFrame:
     return pieces.where("NOT is_fragment").select("file_path", place, "is_damaged", text.alias("block")).union(stitched)
 
 
-def inspect_large_files(lines: DataFrame, lines_per_chunk: int = RECORDS_PER_BLOCK) -> DataFrame:
+def inspect_large_files(lines: DataFrame) -> DataFrame:
     """Judge files that are given as lines, and cut them into blocks of records.
 
     ``lines`` has ``file_path``, ``file_size``, ``split_start`` and ``value``, in the order in which they were
-    read. The result has ``file_path``, ``columns``, ``status``, ``record_count``, ``block`` and ``is_first``.
+    read. The result has the form that :func:`inspect_files` gives to files that are read whole.
     """
-    blocks, block = _blocks(_chunks(lines, lines_per_chunk)), F.col("block")
+    blocks, block = _blocks(_chunks(lines)), F.col("block")
     beginnings = blocks.groupBy("file_path").agg(
         F.min("place").alias("first_place"), F.min_by(csv_syntax.first_record(block), "place").alias("header_record")
     )
-    headers = materialize(with_header(beginnings, F.col("header_record")))
+    headers = materialize(with_header(beginnings))
     fits_header = csv_syntax.is_whole_records(block, F.size("columns"))
     findings = (
         lookup(blocks, headers, "file_path", "inner")
@@ -151,6 +153,7 @@ def inspect_large_files(lines: DataFrame, lines_per_chunk: int = RECORDS_PER_BLO
         .where(is_sound | is_first)
         .select(
             "file_path",
+            "header",
             "columns",
             F.when(is_sound, SOUND).otherwise(MALFORMED).alias("status"),
             F.when(is_sound, F.col("records") - 1).alias("record_count"),

@@ -11,19 +11,17 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.concurrency import run_together
 from marketstrata.functions.measures import or_zero
 from marketstrata.jobs import job
 from marketstrata.operators.columns import summarise_values
-from marketstrata.operators.frames import named
-from marketstrata.sources import csv_syntax
-from marketstrata.sources.declarations import LOADED_AT, ORDER_REVIEWS, ORDERS, SOURCE_FILE, SOURCES, Source
-from marketstrata.sources.inputs import DELIVERED_FILES, read_input
-from marketstrata.sources.landing import SOUND, UNKNOWN, drop_report, inspect_files
-from marketstrata.storage.scratch import materialize
+from marketstrata.sources.declarations import ORDER_REVIEWS, ORDERS, SOURCE_FILE, SOURCES, Source
+from marketstrata.sources.delivery import Delivery
+from marketstrata.sources.inspection import SOUND, UNKNOWN, drop_report
+from marketstrata.sources.landing import open_landing
 from marketstrata.storage.warehouse import AUDIT, RAW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,59 +33,6 @@ class IncompleteDelivery(Exception):
     """A strict load met a missing, empty or malformed file."""
 
 
-def as_blocks(inspected: DataFrame) -> DataFrame:
-    """One row per block of records, in ``block``; a file's first or only row has ``is_first`` set."""
-    exploded = inspected.select("*", F.posexplode_outer("blocks").alias("_index", "block"))
-    return exploded.withColumn("is_first", or_zero("_index") == 0).drop("header", "blocks", "_index")
-
-
-class Delivery:
-    """Inspected files, put aside by target table.
-
-    The files are read only once, however many tables they feed, and a large file reaches the
-    tables as many blocks, which different tasks can parse.
-    """
-
-    def __init__(self, blocks: DataFrame) -> None:
-        self._blocks = materialize(blocks, "table_name")
-        self.files = self._blocks.where("is_first").drop("block", "is_first")
-        header_columns = (
-            self.files.where(F.col("status") == SOUND)
-            .select("table_name", F.explode("columns").alias("column"))
-            .distinct()
-        )
-        self._header_columns = sorted((table, column.lower()) for table, column in header_columns.collect())
-
-    @classmethod
-    def of_files(cls, files: DataFrame) -> Delivery:
-        """A delivery whose files are given as rows with their whole content."""
-        return cls(as_blocks(inspect_files(files)))
-
-    def header_columns(self, source: Source) -> list[str]:
-        """The columns that any sound file of the source names."""
-        return [column for table, column in self._header_columns if table == source.raw_table]
-
-    def rows(self, source: Source) -> DataFrame:
-        """The source's raw rows: its declared columns, any further ones, and the load metadata."""
-        names = list(dict.fromkeys([*source.columns, *self.header_columns(source)]))
-        places = F.array(*(F.array_position("columns", name.upper()).cast("int") - 1 for name in names))
-        records = (
-            self._blocks.where(F.col("table_name") == source.raw_table)
-            .select("file_path", "block", places.alias("places"))
-            .select("file_path", "places", F.explode(csv_syntax.records(F.col("block"))).alias("record"))
-            .withColumn("fields", csv_syntax.fields(F.col("record")))
-        )
-        texts = {
-            name: csv_syntax.field_text(F.get("fields", F.col("places")[index]))
-            for index, name in enumerate(names)
-        }
-        return records.select(*named(texts), F.col("file_path").alias(SOURCE_FILE)).select(
-            *(csv_syntax.null_if_unfilled(F.col(name)).alias(name) for name in names),
-            F.current_timestamp().alias(LOADED_AT),
-            SOURCE_FILE,
-        )
-
-
 def _report(warehouse: Warehouse, delivery: Delivery, sources: Sequence[Source]) -> dict[str, int]:
     """Store the status of every file, and return how many have each status other than sound."""
     report = warehouse.replace_table(AUDIT, LANDING_REPORT, drop_report(delivery.files, sources))
@@ -140,8 +85,8 @@ def load_totals(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     return totals.withColumn("column_name", F.upper("column_name"))
 
 
-def _files_of(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    return read_input(spark, data_dir, DELIVERED_FILES).where(F.col("file_name") == source.file_name)
+def _is_file_of(source: Source) -> Column:
+    return F.col("file_name") == source.file_name
 
 
 def _traced_rows(warehouse: Warehouse, source: Source) -> DataFrame:
@@ -150,9 +95,9 @@ def _traced_rows(warehouse: Warehouse, source: Source) -> DataFrame:
 
 @job
 def load_raw_layer(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace all nine raw tables from the delivered files and return control totals per column."""
+    """Replace all nine raw tables from the files in a landing folder and return control totals per column."""
     warehouse = warehouse or Warehouse.trial(spark)
-    delivery = Delivery.of_files(read_input(spark, data_dir, DELIVERED_FILES))
+    delivery = open_landing(spark, data_dir).delivery()
     replace_raw_tables(warehouse, delivery)
     return load_totals(warehouse, delivery)
 
@@ -161,7 +106,8 @@ def load_raw_layer(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 def load_raw_reviews(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the raw reviews, whose comments hold quotes and line breaks, and return them with their files."""
     warehouse = warehouse or Warehouse.trial(spark)
-    replace_raw_tables(warehouse, Delivery.of_files(_files_of(spark, data_dir, ORDER_REVIEWS)), [ORDER_REVIEWS])
+    delivery = open_landing(spark, data_dir).delivery(_is_file_of(ORDER_REVIEWS))
+    replace_raw_tables(warehouse, delivery, [ORDER_REVIEWS])
     return _traced_rows(warehouse, ORDER_REVIEWS)
 
 
@@ -173,12 +119,11 @@ def reload_raw_after_stop(
 
     The reload is abandoned at the worst moment, with all its files written but not yet published.
     """
-    warehouse = Warehouse.trial(spark)
-    files = _files_of(spark, data_dir, ORDERS)
-    earlier_files = files.where(F.col("arrived_at") < F.lit(first_load_until))
+    warehouse, landing = Warehouse.trial(spark), open_landing(spark, data_dir)
+    earlier_delivery = landing.delivery(_is_file_of(ORDERS) & (F.col("arrived_at") < first_load_until))
+    replace_raw_tables(warehouse, earlier_delivery, [ORDERS])
 
-    replace_raw_tables(warehouse, Delivery.of_files(earlier_files), [ORDERS])
-    delivery = Delivery.of_files(files)
+    delivery = landing.delivery(_is_file_of(ORDERS))
     warehouse.table(RAW, ORDERS.raw_table).write_unpublished(delivery.rows(ORDERS))
     replace_raw_tables(warehouse, delivery, [ORDERS])
     return _traced_rows(warehouse, ORDERS)

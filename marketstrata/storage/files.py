@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,7 +32,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    # The listing crosses over from the JVM as one text, {path,path}: each single path would take a call of its own.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listing[1:-1]}".split(f",{file_system.makeQualified(location).toString()}/")[1:]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is neither."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -4,8 +4,8 @@ Spark's overwrite mode deletes the old rows before the new ones exist. Here ever
 new numbered folder instead, and counts only once an empty marker file stands beside it::
 
     part-000001/   part-000001.replace
-    part-000002/                            stopped in mid-write: ignored
-    part-000003/   part-000003.merge.17     applied the input up to position 17
+    part-000002/                                      stopped in mid-write: ignored
+    part-000003/   part-000003.merge-order_id.17      merged by order_id, input applied up to position 17
 
 Rows and position become visible together, so a batch that is repeated after a stop can be
 recognised. Nothing is deleted. A table has one writer at a time.
@@ -31,7 +31,7 @@ REPLACE, APPEND, MERGE = "replace", "append", "merge"
 MERGES_BEFORE_COMPACTION = 32
 
 _FOLDER = re.compile(r"part-(\d+)")
-_MARKER = re.compile(r"(part-(\d+))\.(replace|append|merge)(?:\.(-?\d+))?")
+_MARKER = re.compile(r"part-(?P<number>\d+)\.(?P<mode>replace|append|merge)(?P<key>(-\w+)*)(\.(?P<position>-?\d+))?")
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,7 @@ class Part:
 
     path: str
     mode: str
+    key: Sequence[str]
     position: int | None
 
 
@@ -56,16 +57,22 @@ class PartFolder:
         found = map(_FOLDER.match, files.names_in(self.spark, self.path))
         return f"{self.path}/part-{max((int(name[1]) for name in found if name), default=0) + 1:06d}"
 
-    def publish(self, part: str, mode: str = REPLACE, position: int | None = None) -> None:
+    def publish(self, part: str, mode: str = REPLACE, position: int | None = None, key: Sequence[str] = ()) -> None:
         """Make a completely written part count."""
-        files.create_marker(self.spark, f"{part}.{mode}" + ("" if position is None else f".{position}"))
+        marker = f"{part}.{'-'.join([mode, *key])}"
+        files.create_marker(self.spark, marker if position is None else f"{marker}.{position}")
 
     def published_parts(self) -> list[Part]:
         """All finished writes, oldest first."""
         markers = filter(None, map(_MARKER.fullmatch, files.names_in(self.spark, self.path)))
         return [
-            Part(f"{self.path}/{marker[1]}", marker[3], int(marker[4]) if marker[4] else None)
-            for marker in sorted(markers, key=lambda marker: int(marker[2]))
+            Part(
+                path=f"{self.path}/part-{marker['number']}",
+                mode=marker["mode"],
+                key=marker["key"].split("-")[1:],
+                position=int(marker["position"]) if marker["position"] else None,
+            )
+            for marker in sorted(markers, key=lambda marker: int(marker["number"]))
         ]
 
     def live_parts(self) -> list[Part]:
@@ -139,14 +146,15 @@ class StoredTable(PartFolder):
 
     def publish_merge(self, part: str, position: int | None = None) -> None:
         """The second half of :meth:`merge`, for a writer that must finish other work before the rows count."""
-        self._require_key()
-        self.publish(part, MERGE if self.exists() else REPLACE, position)
+        if not self.key:
+            raise ValueError(f"The table at {self.path} must be opened with a key to take merges")
+        self.publish(part, MERGE if self.exists() else REPLACE, position, self.key)
         if sum(part.mode == MERGE for part in self.live_parts()) >= MERGES_BEFORE_COMPACTION:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the current rows as one part."""
-        self.replace(self.read())
+        self.replace(self.read(), self.position())
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
@@ -158,23 +166,20 @@ class StoredTable(PartFolder):
         if all(part.mode != MERGE for part in parts):
             return self._scan([part.path for part in parts])
 
-        self._require_key()
+        key = next(part.key for part in parts if part.mode == MERGE)
         numbered = [self._scan([part.path]).withColumn("_part", F.lit(index)) for index, part in enumerate(parts)]
         merged = union_all(rows for rows, part in zip(numbered, parts) if part.mode == MERGE)
-        last_merges = merged.groupBy(*self.key).agg(F.max("_part").alias("_last_merge"))
+        last_merges = merged.groupBy(*key).agg(F.max("_part").alias("_last_merge"))
         return (
-            lookup(union_all(numbered), last_merges, self.key, nulls_match=True)
+            lookup(union_all(numbered), last_merges, key, nulls_match=True)
             .where(F.col("_last_merge").isNull() | (F.col("_part") >= F.col("_last_merge")))
             .drop("_part", "_last_merge")
         )
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
+        """Finding out a schema takes a Spark job, which is spared for parts that this object has written."""
         first, *others = map(self._written_schemas.get, parts)
         reader = self.spark.read.option("mergeSchema", bool(others))
         if first is not None and all(schema == first for schema in others):
             reader = reader.schema(first)
         return reader.parquet(*parts)
-
-    def _require_key(self) -> None:
-        if not self.key:
-            raise ValueError(f"The table at {self.path} takes merges and must be opened with its key")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -12,6 +13,8 @@ from marketstrata.storage import files
 from marketstrata.storage.scratch import shared_folder
 from marketstrata.storage.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 RAW, STAGING, CORE, BI = "raw", "staging", "core", "bi"
 # Reports on the other layers: file ledgers, test results, lineage, rejected rows and model quality.
 AUDIT = "audit"
@@ -50,6 +53,7 @@ class Warehouse:
         """A new warehouse in the shared checkpoint folder, whose names cannot clash with any other."""
         name = f"trial_{uuid.uuid4().hex[:12]}"
         root = f"{shared_folder(spark)}/marketstrata/{name}"
+        log.info("No warehouse was given; writing to %s", root)
         return cls(spark, root, {layer: f"{name}_{layer}" for layer in LAYERS})
 
     def namespace(self, layer: str) -> str:
@@ -68,15 +72,23 @@ class Warehouse:
         """A published table or view, as any other user of the catalog sees it."""
         return self.spark.table(self.catalog_name(layer, name))
 
-    def replace_table(self, layer: str, name: str, rows: DataFrame, description: str = "") -> DataFrame:
+    def replace_table(
+        self, layer: str, name: str, rows: DataFrame, description: str = "", position: int | None = None
+    ) -> DataFrame:
         """Store ``rows`` in place of the table's earlier contents, publish it, and read it back."""
         table = self.table(layer, name)
-        table.replace(rows)
+        table.replace(rows, position)
         self.publish_table(layer, table, description)
         return self.read(layer, name)
 
     def publish_table(self, layer: str, table: StoredTable, description: str = "") -> None:
-        """Point the catalog at the current contents of a table that takes no merges."""
+        """Point the catalog at a table's current contents.
+
+        The files of a table with merges are not its rows, so until it is compacted it becomes a temporary view.
+        """
+        if table.has_merges():
+            table.read().createOrReplaceTempView(table.name)
+            return
         folders = [part.path.rpartition("/")[2] for part in table.live_parts()]
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
         self.publish_files(layer, table.name, f"{table.path}/{pattern}", table.read().schema, description)

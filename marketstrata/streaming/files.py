@@ -11,11 +11,12 @@ from marketstrata.concurrency import run_together
 from marketstrata.functions.measures import or_zero
 from marketstrata.jobs import job
 from marketstrata.sources.declarations import SOURCES, Source
-from marketstrata.sources.inputs import DELIVERED_FILES
-from marketstrata.sources.raw_load import Delivery
+from marketstrata.sources.delivery import Delivery
+from marketstrata.sources.inspection import inspect_files
+from marketstrata.sources.landing import open_landing
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import AUDIT, RAW, Warehouse
-from marketstrata.streaming.runner import Streams, run_to_end
+from marketstrata.streaming.runner import Streams
 
 _LEDGER_SCHEMA = "file_path string, table_name string, status string, rows_loaded bigint"
 
@@ -38,16 +39,21 @@ def load_arriving_files(streams: Streams, files: DataFrame) -> StoredTable:
     def load(batch: DataFrame, number: int) -> None:
         if ledger.has_applied(number):
             return
-        delivery = Delivery.of_files(batch)
+        delivery = Delivery(inspect_files(batch))
         run_together(batch.sparkSession, *(partial(append, delivery, source, number) for source in SOURCES))
-        entries = delivery.files.select("file_path", "table_name", "status", or_zero("record_count").alias("rows_loaded"))
-        ledger.append(entries, number)
+        rows_loaded = or_zero("record_count").alias("rows_loaded")
+        ledger.append(delivery.files.select("file_path", "table_name", "status", rows_loaded), number)
 
     streams.start(ledger.name, files.writeStream.foreachBatch(load))
     return ledger
 
 
 @job
-def stream_load_raw_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_load_raw_files(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Load the files that have arrived since the last run, and return the ledger of all files."""
-    return run_to_end(spark, data_dir, warehouse, load_arriving_files, DELIVERED_FILES)
+    streams = Streams(warehouse or Warehouse.trial(spark), interval)
+    ledger = load_arriving_files(streams, open_landing(spark, data_dir).arriving_files())
+    streams.wait()
+    return ledger.read()

@@ -14,7 +14,7 @@ from marketstrata.sources.declarations import LOADED_AT, ORDERS, SOURCE_FILE
 from marketstrata.sources.inputs import ORDER_UPDATES
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import AUDIT, BI, Warehouse
-from marketstrata.streaming.runner import Streams, run_to_end
+from marketstrata.streaming.runner import Streams, follow_feeds
 
 # An order that loads later than this after its purchase no longer changes the published counts.
 LATEST_LOAD_HOURS = 60 * 24
@@ -68,12 +68,16 @@ def track_order_progress(streams: Streams, raw_updates: DataFrame) -> StoredTabl
 
 
 @job
-def stream_daily_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_daily_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Add the newly loaded orders to the order, delivery and lateness counts per purchase day."""
-    return run_to_end(spark, data_dir, warehouse, count_daily_orders, ORDERS.raw_table)
+    return follow_feeds(count_daily_orders, [ORDERS.raw_table], spark, data_dir, warehouse, interval)
 
 
 @job
-def stream_order_progress(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_order_progress(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Follow the feed of order updates and return where each order stands."""
-    return run_to_end(spark, data_dir, warehouse, track_order_progress, ORDER_UPDATES)
+    return follow_feeds(track_order_progress, [ORDER_UPDATES], spark, data_dir, warehouse, interval)

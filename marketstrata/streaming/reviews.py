@@ -13,7 +13,7 @@ from marketstrata.models.staging import typed_rows
 from marketstrata.sources.declarations import ORDER_REVIEWS, ORDERS
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import BI, STAGING, Warehouse
-from marketstrata.streaming.runner import Streams, run_to_end
+from marketstrata.streaming.runner import Streams, follow_feeds
 
 ALERT_DAYS = 7
 
@@ -69,12 +69,17 @@ def alert_on_low_reviews(streams: Streams, raw_orders: DataFrame, raw_reviews: D
 
 
 @job
-def stream_deduplicate_reviews(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_deduplicate_reviews(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Stage the newly loaded reviews and let a re-sent one through only once."""
-    return run_to_end(spark, data_dir, warehouse, deduplicate_reviews, ORDER_REVIEWS.raw_table)
+    return follow_feeds(deduplicate_reviews, [ORDER_REVIEWS.raw_table], spark, data_dir, warehouse, interval)
 
 
 @job
-def stream_low_review_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_low_review_alerts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Tell support about every customer who gives a low score within a week of their delivery."""
-    return run_to_end(spark, data_dir, warehouse, alert_on_low_reviews, ORDERS.raw_table, ORDER_REVIEWS.raw_table)
+    feeds = [ORDERS.raw_table, ORDER_REVIEWS.raw_table]
+    return follow_feeds(alert_on_low_reviews, feeds, spark, data_dir, warehouse, interval)

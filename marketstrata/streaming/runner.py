@@ -2,34 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketstrata.sources.inputs import SCHEMAS, input_path
-from marketstrata.storage import files
+from marketstrata.sources.inputs import read_feed
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import Warehouse
 
-# A backlog is worked off in batches of about this much input per core.
-_BATCH_BYTES_PER_CORE = 256 << 20
-
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-BatchHandler = Callable[[DataFrame, int], None]
-
+# Held while a session has settings that are meant for one starting stream only.
+_STARTING = Lock()
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its Parquet files, oldest first, with its declared schema."""
-    path = input_path(data_dir, name)
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"There is no feed at {path}")
-    folder, _, entry = path.rpartition("/")
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # Written as a pattern, the path may be a single file as well as a folder.
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}/{{{entry}}}")
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 @contextmanager
@@ -65,7 +54,7 @@ class Streams:
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start or resume the stream of that name."""
         checkpoint = f"{self.warehouse.root}/checkpoints/{name}"
-        with _state_defaults(self.warehouse.spark):
+        with _STARTING, _state_defaults(self.warehouse.spark):
             self._queries.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start())
 
     def append_to(self, table: StoredTable, rows: DataFrame, output_mode: str = "append") -> None:
@@ -101,15 +90,16 @@ class Streams:
             self._queries.pop().stop()
 
 
-def run_to_end(
+def follow_feeds(
+    start: Callable[..., StoredTable],
+    feeds: Sequence[str],
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None,
-    start: Callable[..., StoredTable],
-    *feeds: str,
+    interval: str | None,
 ) -> DataFrame:
-    """Call ``start`` with streams and the named feeds, work off all that has arrived, and read its table."""
-    streams = Streams(warehouse or Warehouse.trial(spark))
+    """Call ``start`` with streams and the named feeds, wait for their end, and read the table that they keep."""
+    streams = Streams(warehouse or Warehouse.trial(spark), interval)
     table = start(streams, *(read_feed(spark, data_dir, feed) for feed in feeds))
     streams.wait()
     return table.read()

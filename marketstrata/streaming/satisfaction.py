@@ -13,8 +13,9 @@ from marketstrata.models.staging import typed_rows
 from marketstrata.operators.frames import union_all
 from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.sources.declarations import ORDER_REVIEWS
+from marketstrata.sources.inputs import read_feed
 from marketstrata.storage.warehouse import BI, CORE, Warehouse
-from marketstrata.streaming.runner import Streams, read_feed
+from marketstrata.streaming.runner import Streams
 
 # Means are added and taken back in fixed point, so no rounding error builds up from batch to batch.
 _MEAN = "decimal(22,12)"
@@ -100,9 +101,11 @@ class LiveSatisfaction:
 
 
 @job
-def stream_delivery_satisfaction(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_delivery_satisfaction(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Work the newly loaded reviews into the orders and mean review score per delivery outcome."""
-    streams = Streams(warehouse or Warehouse.trial(spark))
+    streams = Streams(warehouse or Warehouse.trial(spark), interval)
     satisfaction = LiveSatisfaction(streams.warehouse)
     orders = open_models(spark, data_dir).fct_orders(totals_of=[])
     satisfaction.start(streams, orders, read_feed(spark, data_dir, ORDER_REVIEWS.raw_table))

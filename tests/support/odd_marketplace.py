@@ -20,7 +20,9 @@ STATUSES = ["delivered"] * 6 + [" delivered ", "DELIVERED", "shipped", "canceled
 COMMENTS = [None, "", "  ", "Não chegou!", "não CHEGOU\r\nainda", 'Ótimo, "perfeito" 📦', "?!", "ruim " * 3000 + "fim"]
 
 ODD_FILES = [
-    delivered_file(1, "sellers_dataset.csv", 'seller_id,seller_city\r\n a , " b,""c""\r\n" \r\nNULL,"NULL"\r\nnull,\r\n'),
+    delivered_file(
+        1, "sellers_dataset.csv", 'seller_id,seller_city\r\n a , " b,""c""\r\n" \r\nNULL,"NULL"\r\nnull,\r\n'
+    ),
     delivered_file(1, "orders_dataset.csv", '"Order Status ",order_id,2nd export-tag\nshipped,o"1\\,x\n,,\n,,'),
     delivered_file(1, "order_reviews_dataset.csv", 'review_id,review_comment_message\nr1,"um\n\ndois 📦"\nr1,a\rb\n'),
     delivered_file(1, "category_translation_dataset.csv", "﻿product_category_name\ncestos\n\nredes\n"),

@@ -3,6 +3,7 @@
 import pytest
 
 from marketstrata.analytics.dashboard import kpi_headline
+from marketstrata.models.glossary import GLOSSARY
 from marketstrata.operators.frames import constant_rows
 from marketstrata.plans import build, graph, nightly, single_models
 from marketstrata.quality import core_tests
@@ -20,7 +21,7 @@ def built(spark, odd_dir):
     with stopping_at("fct_orders"):
         build.build(warehouse, odd_dir)
     assert warehouse.table(CORE, "dim_customers").exists() and not warehouse.table(CORE, "fct_orders").exists()
-    build.build(warehouse, odd_dir)
+    build.build(warehouse, odd_dir, resume=True)
     return warehouse
 
 
@@ -31,6 +32,22 @@ def test_a_restarted_build_publishes_each_model_with_its_own_rows(spark, built,
     assert (entry.tableType, entry.description) == ("EXTERNAL" if model.layer == CORE else "VIEW", model.description)
 
 
+def test_a_resumed_build_stores_only_what_was_missing(built):
+    assert [len(table.published_parts()) for table in built.stored_tables(CORE)] == [1] * 5
+
+
+def test_a_new_build_replaces_the_tables_of_the_last(odd_dir, empty_dir, warehouse):
+    build.build(warehouse, empty_dir, ["fct_order_items"], resume=True)
+    build.build(warehouse, odd_dir, ["fct_order_items"])
+    assert_same_rows(warehouse.read(CORE, "fct_order_items"), expected(odd_dir, "fct_order_items"))
+
+
+def test_the_catalog_explains_every_column_of_the_star_schema(spark, built):
+    tables = [built.catalog_name(CORE, name) for name in graph.models_of(CORE)]
+    comments = {row.col_name: row.comment for table in tables for row in spark.sql(f"DESCRIBE {table}").collect()}
+    assert comments == GLOSSARY
+
+
 def test_views_store_nothing_and_the_bi_layer_reads_stored_core_tables_only(built):
     assert built.stored_tables(STAGING) == built.stored_tables(BI) == []
     for name in graph.models_of(BI):

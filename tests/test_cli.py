@@ -67,7 +67,9 @@ def test_watching_loads_each_file_once(spark, landing, tmp_path):
     (landing / "later").mkdir()
     (landing / "later" / "sellers_dataset.csv").write_text("seller_id\ns2\n")
     assert run("watch", landing, "--warehouse", root) == 0
-    assert run("sql", "SELECT seller_id FROM staging.stg_sellers", "--warehouse", root, "--output", tmp_path / "out") == 0
+    query = "SELECT seller_id FROM staging.stg_sellers"
+    assert run("compact", "raw", "raw_sellers", "--warehouse", root) == 0
+    assert run("sql", query, "--warehouse", root, "--output", tmp_path / "out") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("s1",), ("s2",)]
 
 
@@ -77,6 +79,9 @@ def test_watching_loads_each_file_once(spark, landing, tmp_path):
         (["run", "nothing", "."], "no job named"),
         (["run", "stg_orders", "absent"], "holds neither"),
         (["run", "stg_orders", ".", "--warehouse", "absent"], "keeps nothing"),
+        (["run", "stg_orders", ".", "--cutoff", "2018-06-01"], "takes no --cutoff"),
+        (["run", "forecast_daily_orders", ".", "--reuse-model"], "stores no model"),
+        (["compact", "core", "nothing", "--warehouse", "absent"], "No table"),
         (["check", "absent"], "does not exist"),
         (["build", "--warehouse", "absent", "--namespace", "gold=x"], "no layers named"),
     ],

@@ -1,46 +1,56 @@
-"""Every job that SQL can state, against that SQL; and every job on empty tables."""
+"""Every job that SQL can state, against that SQL on sample and odd rows; and every job on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from marketstrata.crosscheck import statements
 from marketstrata.jobs import all_jobs
 from tests.support.comparing import assert_same_rows, expected
-from tests.support.inputs import session_settings
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in statements()]
 
 # No broadcasts, as with large tables, and a zone whose clocks jump at midnight on 2018-11-04.
-AWKWARD_SESSION = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Sao_Paulo"}
+AWKWARD_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Sao_Paulo"}
 
 
-def assert_matches_statement(spark, folder, name):
+def run(spark, name, folder):
     result = JOBS[name](spark, folder)
-    actual, wanted = result.toArrow(), expected(folder, name)
-    assert actual.column_names == wanted.column_names
-    assert actual.schema.types == wanted.schema.types
-    assert_same_rows(actual, wanted)
-    return actual, result._jdf.queryExecution().executedPlan().toString()
+    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The jobs of all selected tests, run ahead several at a time, since each leaves most cores idle."""
+    awkward = spark.newSession()
+    for key, value in AWKWARD_SETTINGS.items():
+        awkward.conf.set(key, value)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+
+        def start(name, data):
+            return pool.submit(run, awkward if data == "odd_dir" else spark, name, request.getfixturevalue(data))
+
+        yield {(case["name"], case["data"]): start(**case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement_on_the_sample(spark, sample_dir, name):
-    actual, plan = assert_matches_statement(spark, sample_dir, name)
-    assert actual.num_rows > 0
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
+def test_job_matches_its_statement(request, runs, name, data):
+    actual, plan = runs[name, data].result()
+    wanted = expected(request.getfixturevalue(data), name)
+    assert actual.column_names == wanted.column_names
+    assert actual.schema.types == wanted.schema.types
+    assert_same_rows(actual, wanted)
+    assert actual.num_rows > 0 or data == "empty_dir"
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement_on_odd_rows(spark, odd_dir, name):
-    with session_settings(spark, AWKWARD_SESSION):
-        actual, _ = assert_matches_statement(spark, odd_dir, name)
-    assert actual.num_rows > 0
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        assert_matches_statement(spark, empty_dir, name)
-    else:
-        fixed_rows = {"approx_key_cardinalities": 8, "build_staging_layer": 52, "csv_to_dashboard": 4}
-        assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_job_without_a_statement_copes_with_empty_tables(runs, name, data):
+    fixed_rows = {"approx_key_cardinalities": 8, "build_staging_layer": 52, "csv_to_dashboard": 4}
+    actual, _ = runs[name, data].result()
+    assert actual.num_rows == fixed_rows.get(name, 0)

@@ -48,7 +48,8 @@ def test_heavy_keys(spark, folder):
 
 
 def test_heavy_keys_stand_out_among_far_more_values_than_the_sketch_can_hold(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 498 = 1 THEN '' WHEN id % 1101 = 2 THEN 'light' ELSE string(id) END"
+    key = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 498 = 1 THEN '' WHEN id % 1101 = 2 THEN 'light'
+                  ELSE string(id) END"""
     rows = spark.range(0, 600_000, 1, 6).selectExpr(f"{key} AS key")
     found = dict(sketches.heavy_values(rows, "key").select("key_value", "approx_rows").collect())
     assert found == {"hot": pytest.approx(200_000, abs=600), "": pytest.approx(1205, abs=600)}
@@ -58,7 +59,9 @@ def test_active_customers(spark, folder):
     exact = duckdb_over(folder).sql(f"""
         SELECT ['state_month', 'state', 'month', 'total'][grouping(customer_state, month) + 1], customer_state, month,
                count(*), count(DISTINCT customer_unique_id)
-        FROM (SELECT *, date_trunc('month', order_purchase_timestamp)::DATE AS month FROM ({crosscheck_sql("stg_orders")}))
+        FROM (
+            SELECT *, date_trunc('month', order_purchase_timestamp)::DATE AS month FROM ({crosscheck_sql("stg_orders")})
+        )
         JOIN ({crosscheck_sql("stg_customers")}) USING (customer_id)
         WHERE month IS NOT NULL AND customer_unique_id IS NOT NULL GROUP BY CUBE (customer_state, month)
     """)
@@ -68,7 +71,8 @@ def test_active_customers(spark, folder):
 
 
 def test_order_value_percentiles(spark, folder):
-    query = "SELECT customer_state, list_sort(list(order_value)) FROM result WHERE order_status = 'delivered' GROUP BY 1"
+    query = """SELECT customer_state, list_sort(list(order_value)) FROM result
+               WHERE order_status = 'delivered' GROUP BY 1"""
     values_by_state = dict(rows_of(expected(folder, "bi_orders", query)))
     found = dashboard.approx_order_value_percentiles(spark, folder).collect()
     assert Counter(row.customer_state for row in found) == Counter(list(values_by_state))
@@ -127,7 +131,8 @@ def test_ten_hubs_cut_the_cost_of_a_single_one_to_a_fifth(spark, sample_dir):
     assert (placed[:, :2] == demand[:, :2]).all() and set(placed[:, 2]) == set(range(1, 11))
     weights, points = demand[:, 1], demand[:, 2:]
     single_hub = np.average(points, axis=0, weights=weights)
-    assert weights @ ((points - placed[:, 3:]) ** 2).sum(axis=1) <= weights @ ((points - single_hub) ** 2).sum(axis=1) / 5
+    cost, single_cost = (weights @ ((points - hubs) ** 2).sum(axis=1) for hubs in (placed[:, 3:], single_hub))
+    assert cost <= single_cost / 5
 
 
 def test_no_point_or_mean_is_a_clearly_better_centre_of_a_prefix_than_its_median(spark, folder):

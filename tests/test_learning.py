@@ -9,15 +9,14 @@ import pytest
 
 from marketstrata.crosscheck import crosscheck_sql
 from marketstrata.learning import categories, delivery, demand, evaluation, recommendations, review_text
-from marketstrata.models.access import open_models
 from marketstrata.operators.frames import constant_rows
-from marketstrata.sources.declarations import ORDER_REVIEWS
 from marketstrata.storage.warehouse import AUDIT
 from tests.support.comparing import assert_same_rows, duckdb_over, expected, rows_of
 from tests.support.inputs import write_inputs
 from tests.support.odd_marketplace import odd_tables
 
 CUTOFF = datetime(2018, 10, 1)
+WITH_MESSAGE = "SELECT review_id, order_id, review_score FROM result WHERE review_comment_message <> ''"
 
 
 def area_under_roc(scores, labels):
@@ -33,6 +32,10 @@ def is_held_out(time_text):
     return (time_text or "").startswith(("2018-1", "2019"))
 
 
+def is_held_out_product(row):
+    return (row["product_id"] or "").endswith(("0", "1", "2"))
+
+
 def odd_dir_with(folder, table, is_affected, **changes):
     tables = odd_tables()
     altered = [{**row, **changes} if is_affected(row) else row for row in tables[table]]
@@ -65,17 +68,21 @@ def test_predicted_risks_rank_the_late_orders_first(spark, large_sample_dir, war
     assert area >= 0.72 and reported(warehouse)["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
-def test_delivery_predictions_ignore_what_happened_later_and_can_be_reloaded(spark, odd_dir, tmp_path, warehouse):
-    risks = delivery.predict_late_delivery(spark, odd_dir, warehouse)
-    assert all(0 <= risk <= 1 for _, risk in risks.collect())
+@pytest.mark.parametrize(("job", "most"), [(delivery.predict_late_delivery, 1), (delivery.predict_delivery_days, 1000)])
+def test_delivery_predictions_ignore_later_events_and_can_be_reloaded(spark, odd_dir, tmp_path, warehouse, job, most):
+    predictions = job(spark, odd_dir, warehouse)
+    assert all(0 <= prediction <= most for _, prediction in predictions.collect())
     other_outcome = {"order_status": "x", "order_approved_at": None, "order_delivered_customer_date": "2018-09-01"}
-    altered = odd_dir_with(tmp_path, "raw_orders", lambda row: is_held_out(row["order_purchase_timestamp"]), **other_outcome)
-    assert_same_rows(delivery.predict_late_delivery(spark, altered), risks)
+    altered = odd_dir_with(
+        tmp_path, "raw_orders", lambda row: is_held_out(row["order_purchase_timestamp"]), **other_outcome
+    )
+    assert_same_rows(job(spark, altered), predictions)
+    assert_same_rows(job(spark, odd_dir, warehouse, retrain=False), predictions)
+
 
-    later = delivery.order_features(open_models(spark, odd_dir)).where("order_purchase_timestamp >= '2018-10-01'")
-    scored = delivery.DeliveryModel.load(warehouse, delivery.LATENESS_MODEL).predict(later).toPandas()
-    assert_same_rows(list(scored.groupby("order_id").late_probability.max().items()), risks)
-    assert scored.predicted_days.between(0, 1000).all()
+def test_a_model_that_was_never_trained_cannot_be_reused(warehouse):
+    with pytest.raises(FileNotFoundError, match="late_delivery"):
+        delivery.LatenessModel.latest(warehouse)
 
 
 def test_complaints_are_recognised_by_their_text(spark, large_sample_dir, warehouse):
@@ -87,18 +94,14 @@ def test_complaints_are_recognised_by_their_text(spark, large_sample_dir, wareho
 
 def test_complaint_probabilities_ignore_the_scores_and_can_be_reloaded(spark, odd_dir, tmp_path, warehouse):
     scored = review_text.classify_review_text(spark, odd_dir, warehouse)
-    is_scored = "review_answer_timestamp >= '2018-10-01' AND review_comment_message <> ''"
-    wanted = expected(odd_dir, "stg_order_reviews", f"SELECT review_id, order_id, review_score FROM result WHERE {is_scored}")
+    wanted = expected(odd_dir, "stg_order_reviews", f"{WITH_MESSAGE} AND review_answer_timestamp >= '2018-10-01'")
     assert_same_rows(scored.drop("complaint_probability"), wanted)
 
     altered = odd_dir_with(
         tmp_path, "raw_order_reviews", lambda row: is_held_out(row["review_answer_timestamp"]), review_score="5"
     )
     assert_same_rows(review_text.classify_review_text(spark, altered).drop("review_score"), scored.drop("review_score"))
-
-    reviews = open_models(spark, odd_dir).staged(ORDER_REVIEWS).where(is_scored)
-    again = review_text.with_complaint_probability(reviews, review_text.load_complaint_model(warehouse))
-    assert_same_rows(again.select(*scored.columns), scored)
+    assert_same_rows(review_text.classify_review_text(spark, odd_dir, warehouse, retrain=False), scored)
 
 
 def test_topics_separate_unrelated_complaints_and_leave_no_message_out(spark):
@@ -107,17 +110,18 @@ def test_topics_separate_unrelated_complaints_and_leave_no_message_out(spark):
     broken = ["A tampa quebrou", "Peça quebrou e a tampa rachou", "a " * 20_000 + "peça rachou, quebrou"] * 3
     rows = [(kind, None, 1, text) for kind, texts in (("late", late), ("broken", broken)) for text in texts]
     rows += [("wordless", None, 2, "?!"), ("content", None, 5, "A entrega voou"), ("silent", None, 1, None)]
-    reviews = constant_rows(spark, rows, "review_id string, order_id string, review_score int, review_comment_message string")
-    topics = review_text.complaint_topics(reviews, topics=2)
-    assert rows_of(topics.groupBy("topic_id", "review_id").count()) == [(0, "wordless", 1), (1, "late", 12), (2, "broken", 9)]
+    schema = "review_id string, order_id string, review_score int, review_comment_message string"
+    topics = review_text.complaint_topics(constant_rows(spark, rows, schema), topics=2)
+    sizes = topics.groupBy("topic_id", "review_id").count()
+    assert rows_of(sizes) == [(0, "wordless", 1), (1, "late", 12), (2, "broken", 9)]
     labels = dict(topics.select("topic_id", "topic_terms").collect())
     assert "atrasou" in labels[1] and "quebrou" in labels[2]
 
 
 def test_every_low_score_message_of_the_sample_gets_a_topic(spark, sample_dir):
     topics = review_text.discover_complaint_topics(spark, sample_dir)
-    query = "SELECT review_id, order_id, review_score FROM result WHERE review_score IN (1, 2) AND review_comment_message <> ''"
-    assert_same_rows(topics.select("review_id", "order_id", "review_score"), expected(sample_dir, "stg_order_reviews", query))
+    wanted = expected(sample_dir, "stg_order_reviews", f"{WITH_MESSAGE} AND review_score IN (1, 2)")
+    assert_same_rows(topics.select("review_id", "order_id", "review_score"), wanted)
     assert topics.where("topic_id > 0").select("topic_id", "topic_terms").distinct().count() == review_text.TOPICS
 
 
@@ -134,13 +138,17 @@ def test_suggested_categories_ignore_the_held_out_labels(spark, odd_dir, tmp_pat
                AND (ifnull(product_category_name, '') = '' OR product_id[-1] IN ('0', '1', '2'))"""
     assert_same_rows(suggested.drop("predicted_category"), expected(odd_dir, "stg_products", query))
     assert all(row.predicted_category for row in suggested.collect())
-    altered = odd_dir_with(
-        tmp_path, "raw_products", lambda row: (row["product_id"] or "").endswith(("0", "1", "2")), product_category_name="x"
-    )
+    altered = odd_dir_with(tmp_path, "raw_products", is_held_out_product, product_category_name="x")
     columns = ("product_id", "predicted_category")
     assert_same_rows(categories.impute_product_category(spark, altered).select(*columns), suggested.select(*columns))
 
 
+def test_a_stored_model_suggests_the_same_categories_in_several_passes(spark, odd_dir, warehouse, monkeypatch):
+    at_once = categories.impute_product_category(spark, odd_dir, warehouse)
+    monkeypatch.setattr(categories, "_CATEGORIES_PER_PASS", 2)
+    assert_same_rows(categories.impute_product_category(spark, odd_dir, warehouse, retrain=False), at_once)
+
+
 def test_the_forecast_beats_the_recent_mean(spark, large_sample_dir, warehouse):
     forecast = demand.forecast_daily_orders(spark, large_sample_dir, warehouse).toPandas()
     daily = duckdb_over(large_sample_dir).sql(f"""

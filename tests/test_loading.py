@@ -5,13 +5,14 @@ from collections import Counter
 
 import pytest
 
-from marketstrata.sources import landing, large_files
+from marketstrata.sources import inspection, landing, large_files, raw_load
 from marketstrata.sources.declarations import ORDERS, SELLERS, SOURCES
-from marketstrata.sources.landing_folder import LandingFolder
-from marketstrata.sources.raw_load import LANDING_REPORT, Delivery, IncompleteDelivery, replace_raw_tables
+from marketstrata.sources.delivery import Delivery
+from marketstrata.sources.landing import open_landing
+from marketstrata.sources.raw_load import LANDING_REPORT, IncompleteDelivery, replace_raw_tables
 from marketstrata.storage.warehouse import AUDIT, RAW
 from tests.support import plain_csv
-from tests.support.comparing import rows_of
+from tests.support.comparing import assert_same_rows, expected, rows_of
 from tests.support.inputs import delivered_file, input_frame, session_settings, write_landing_folder
 from tests.support.odd_marketplace import ODD_FILES
 
@@ -19,9 +20,10 @@ from tests.support.odd_marketplace import ODD_FILES
 def random_files(count):
     """Files full of quotes, blanks and line breaks; every third one gets a character changed."""
     dice = random.Random(3)
+    pieces = ['"', '"', ",", "\n", "\n", "\r\n", "\r", " ", "a", "ç📦", "NULL"]
 
     def field():
-        text = "".join(dice.choices(['"', '"', ",", "\n", "\n", "\r\n", "\r", " ", "a", "ç📦", "NULL"], k=dice.randrange(6)))
+        text = "".join(dice.choices(pieces, k=dice.randrange(6)))
         if dice.random() < 0.7:
             return dice.choice(["", " "]) + '"' + text.replace('"', '""') + '"' + dice.choice(["", " "])
         return dice.choice(["", "NULL", 'x"y', " a b ", "\\", "a\r"])
@@ -53,11 +55,11 @@ def assert_read_like_the_plain_reader(delivery, files, sources=(SELLERS, ORDERS)
 
 
 def delivery_of(spark, *files):
-    return Delivery.of_files(input_frame(spark, "csv_files", files))
+    return Delivery(inspection.inspect_files(input_frame(spark, "csv_files", files)))
 
 
 def test_tricky_files_are_read_like_the_plain_reader_does(spark, monkeypatch):
-    monkeypatch.setattr(landing, "RECORDS_PER_BLOCK", 3)
+    monkeypatch.setattr(inspection, "RECORDS_PER_BLOCK", 3)
     files = ODD_FILES + random_files(1500)
     statuses = Counter(plain_csv.read_file(file)[0] for file in files)
     assert statuses["sound"] > 500 and statuses["malformed"] > 200
@@ -72,45 +74,68 @@ def test_a_huge_field_and_many_records_are_read_whole(spark):
 
 def test_a_landing_folder_is_read_with_its_empty_and_stray_files(spark, tmp_path):
     files = [*ODD_FILES, {**ODD_FILES[0], "file_path": "late drop + 100% é/sellers_dataset.csv"}]
-    folder = LandingFolder(spark, write_landing_folder(tmp_path / "in box", files))
+    folder = open_landing(spark, write_landing_folder(tmp_path / "in box", files))
     assert_read_like_the_plain_reader(folder.delivery(), files)
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 4])
-def test_files_that_are_split_over_tasks_are_read_like_whole_ones(spark, tmp_path, lines_per_chunk):
+def test_files_that_are_split_over_tasks_are_read_like_whole_ones(spark, tmp_path, monkeypatch, lines_per_chunk):
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 20)
+    monkeypatch.setattr(large_files, "_LINES_PER_CHUNK", lines_per_chunk)
     long_file = delivered_file(9, SELLERS.file_name, "seller_id,seller_city\r\n" + 's,"a\r\n""\nb"\r\n' * 1000)
     files = [*ODD_FILES, *random_files(300), long_file]
-    folder = LandingFolder(spark, write_landing_folder(tmp_path, files))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
-        delivery = folder.delivery(whole_file_bytes=20, lines_per_chunk=lines_per_chunk)
+    folder = open_landing(spark, write_landing_folder(tmp_path, files))
+    small_reads = {
+        "spark.sql.files.maxPartitionBytes": "4000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.sources.binaryFile.maxLength": "20",
+    }
+    with session_settings(spark, small_reads):
+        delivery = folder.delivery()
     assert_read_like_the_plain_reader(delivery, files)
 
 
 def test_a_quote_that_stays_open_for_ever_is_not_gathered_in_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_files, "_LONGEST_RECORD_BYTES", 100)
+    monkeypatch.setattr(large_files, "_LINES_PER_CHUNK", 5)
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 0)
     files = [delivered_file(1, SELLERS.file_name, 'seller_id\ns1\n"s2\n' + "s3\n" * 500)]
-    delivery = LandingFolder(spark, write_landing_folder(tmp_path, files)).delivery(0, lines_per_chunk=5)
+    delivery = open_landing(spark, write_landing_folder(tmp_path, files)).delivery()
     assert_read_like_the_plain_reader(delivery, files, [SELLERS])
 
 
-def test_a_file_in_another_encoding_is_refused_rather_than_garbled(spark, tmp_path):
+def test_a_file_in_another_encoding_is_refused_rather_than_garbled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 15)
     (tmp_path / SELLERS.file_name).write_bytes("seller_city\nsão joão\n".encode("latin-1"))
     (tmp_path / ORDERS.file_name).write_bytes("order_id\nã\n".encode("latin-1"))
-    delivery = LandingFolder(spark, tmp_path).delivery(whole_file_bytes=15)
+    delivery = open_landing(spark, tmp_path).delivery()
     assert rows_of(delivery.files.select("status")) == [("malformed",), ("malformed",)]
 
 
 def test_a_source_can_be_delivered_under_another_file_name(spark, tmp_path):
     (tmp_path / "shop_sellers.csv").write_text("seller_id\ns1\n")
-    delivery = LandingFolder(spark, tmp_path, {"sellers": "shop_sellers.csv"}).delivery()
+    delivery = open_landing(spark, tmp_path, {"sellers": "shop_sellers.csv"}).delivery()
     assert rows_of(delivery.rows(SELLERS).select("seller_id", "_source_file")) == [("s1", "shop_sellers.csv")]
     with pytest.raises(ValueError, match="no sources named"):
-        LandingFolder(spark, tmp_path, {"vendors": "shop_sellers.csv"})
+        open_landing(spark, tmp_path, {"vendors": "shop_sellers.csv"})
 
 
 def test_a_missing_landing_folder_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        LandingFolder(spark, tmp_path / "absent")
+        raw_load.load_raw_layer(spark, tmp_path / "absent")
+
+
+@pytest.mark.parametrize(
+    "job", [landing.normalize_csv_headers, raw_load.load_raw_reviews, raw_load.reload_raw_after_stop]
+)
+def test_loose_files_give_the_same_result_as_packed_ones(spark, tmp_path, odd_dir, job):
+    assert_same_rows(job(spark, write_landing_folder(tmp_path, ODD_FILES)), expected(odd_dir, job.__name__))
+
+
+def test_files_without_a_header_line_cannot_widen_a_table_without_end(spark, monkeypatch):
+    monkeypatch.setattr("marketstrata.sources.delivery.MOST_COLUMNS", 5)
+    with pytest.raises(ValueError, match="header"):
+        delivery_of(spark, *(delivered_file(drop, SELLERS.file_name, f"s{drop}") for drop in range(6)))
 
 
 def test_a_reload_replaces_the_table_and_reports_what_it_left_out(spark, warehouse, caplog):
@@ -133,7 +158,8 @@ def test_a_reload_replaces_the_table_and_reports_what_it_left_out(spark, warehou
 
 @pytest.mark.parametrize("contents", [[], [""], ["seller_id\ns1", 'seller_id\n"s2']])
 def test_a_strict_load_touches_nothing_when_a_file_is_bad(spark, warehouse, contents):
-    delivery = delivery_of(spark, *(delivered_file(drop, SELLERS.file_name, text) for drop, text in enumerate(contents)))
+    files = [delivered_file(drop, SELLERS.file_name, text) for drop, text in enumerate(contents)]
+    delivery = delivery_of(spark, *files)
     with pytest.raises(IncompleteDelivery):
         replace_raw_tables(warehouse, delivery, [SELLERS], strict=True)
     assert not any(warehouse.table(RAW, source.raw_table).exists() for source in SOURCES)

@@ -37,7 +37,13 @@ def test_the_late_flag_has_three_states_and_compares_times(models):
     ]
     assert_same_rows(
         models(orders=orders).fct_orders().select("order_id", "is_late_delivery", "delivery_days"),
-        [("early", 0, 1), ("same day", 1, 10), ("on the dot", 0, 10), ("no estimate", 0, -1), ("under way", None, None)],
+        [
+            ("early", 0, 1),
+            ("same day", 1, 10),
+            ("on the dot", 0, 10),
+            ("no estimate", 0, -1),
+            ("under way", None, None),
+        ],
     )
 
 
@@ -82,9 +88,10 @@ def test_a_prefix_gets_the_mean_of_its_points_in_the_country_and_its_usual_names
 
 
 def test_a_category_without_a_usable_translation_is_unknown(models):
+    translations = [("redes ", "nets"), ("redes", " hammocks"), ("bancos", None), (None, "x"), ("cestos", " ")]
     dimension = models(
         products=[("p1", " redes"), ("p2", "bancos"), ("p3", "Redes"), ("p4", None), ("p5", "cestos")],
-        category_translation=[("redes ", "nets"), ("redes", " hammocks"), ("bancos", None), (None, "x"), ("cestos", " ")],
+        category_translation=translations,
     ).dim_products()
     assert rows_of(dimension.select("product_id", "product_category_name_english")) == [
         ("p1", "hammocks"),

@@ -33,7 +33,7 @@ def test_replacing_leaves_only_the_new_rows_and_does_not_disturb_a_reader(pairs,
 
 def test_a_failed_write_changes_nothing_and_needs_no_cleaning_up(spark, pairs, reopen):
     reopen().replace(pairs(("a", 1)), position=1)
-    failing = spark.range(0, 8, 1, 4).select(F.lit("b").alias("key"), (1 / (F.col("id") - 7)).cast("int").alias("value"))
+    failing = spark.range(0, 8, 1, 4).selectExpr("'b' AS key", "int(1 / (id - 7)) AS value")
     with pytest.raises(PySparkException):
         reopen().replace(failing, position=2)
     assert (rows_of(reopen().read()), reopen().position()) == ([("a", 1)], 1)
@@ -60,11 +60,14 @@ def test_many_merges_are_compacted_without_losing_the_position(pairs, reopen, mo
     assert reopen().has_applied(2) and not reopen().has_applied(3)
 
 
-def test_a_merged_table_cannot_be_read_without_its_key(spark, pairs, reopen):
-    reopen().merge(pairs(("a", 1)))
-    reopen().merge(pairs(("a", 2)))
+def test_only_the_writer_of_a_merged_table_needs_to_know_its_key(spark, warehouse, pairs):
+    for value in (1, 2):
+        warehouse.table(BI, "merged_notes", ["key"]).merge(pairs(("a", value)), position=-value)
+    table = warehouse.table(BI, "merged_notes")
+    warehouse.publish_table(BI, table)
+    assert (rows_of(spark.table("merged_notes")), table.position()) == ([("a", 2)], -2)
     with pytest.raises(ValueError, match="key"):
-        StoredTable(spark, reopen().path).read()
+        table.merge(pairs(("a", 3)))
 
 
 def test_appended_rows_may_bring_new_columns_into_the_catalog(warehouse, pairs):
@@ -108,7 +111,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, **settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     assert scratch.shared_folder(session("local[2]"))
@@ -116,6 +120,15 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(session("yarn"))
 
 
+def test_a_folder_is_listed_whatever_its_names_hold(spark, tmp_path):
+    folder = tmp_path / "a, {b} 100% é"
+    folder.mkdir()
+    assert files.names_in(spark, folder) == files.names_in(spark, folder / "absent") == []
+    for name in ("x,y", "z}"):
+        (folder / name).touch()
+    assert sorted(files.names_in(spark, f"{folder}/")) == ["x,y", "z}"]
+
+
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.create_temporary_folder(spark, str(tmp_path))

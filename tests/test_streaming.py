@@ -8,10 +8,11 @@ import pytest
 
 from marketstrata.jobs import all_jobs
 from marketstrata.sources.declarations import SOURCES
+from marketstrata.sources.inputs import read_feed
 from marketstrata.storage.warehouse import AUDIT, RAW
 from marketstrata.streaming.orders import count_daily_orders
 from marketstrata.streaming.reviews import stream_deduplicate_reviews
-from marketstrata.streaming.runner import Streams, read_feed
+from marketstrata.streaming.runner import Streams
 from tests.support.comparing import assert_same_rows, expected, rows_of
 from tests.support.failures import stopping_at
 from tests.support.inputs import deliver
