@@ -10,10 +10,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstrata.functions.measures import or_zero
+from marketstrata.functions.measures import ratio, weighted_mean
 from marketstrata.jobs import job
 from marketstrata.learning import evaluation
 from marketstrata.learning.stored_model import StoredModel
@@ -29,8 +31,8 @@ _MEASURES = [field.staged_name for field in PRODUCTS.typed_fields]
 # Labelled products whose id ends in one of these digits are kept out of training, to judge the model.
 _HELD_OUT_ENDINGS = ("0", "1", "2")
 
-# About this many category profiles, some 200 bytes each, are sent to every task. More take several passes.
-_CATEGORIES_PER_PASS = 10_000
+# About this many category profiles are sent to every task. More of them take several passes.
+_CATEGORIES_PER_PASS = 1000
 _LEAST_VARIANCE = 1e-4
 
 
@@ -38,6 +40,20 @@ def _size(measure: str) -> Column:
     return F.when(F.col(measure) >= 0, F.log1p(measure))
 
 
+def _likeliest(rivals: pd.DataFrame, variances: dict[str, float]) -> Column:
+    """The ``cost`` and ``category`` of the best of ``rivals``, which have their ``products`` and mean sizes."""
+
+    @F.pandas_udf("cost double, category string")
+    def choose(sizes: pd.DataFrame) -> pd.DataFrame:
+        costs = np.tile(-np.log(rivals["products"].to_numpy()), (len(sizes), 1))
+        for measure, variance in variances.items():
+            gaps = np.subtract.outer(sizes[measure].to_numpy(float), rivals[measure].to_numpy(float))
+            costs += np.nan_to_num(gaps) ** 2 / (2 * variance)
+        return pd.DataFrame({"cost": costs.min(axis=1), "category": rivals["category"].array[costs.argmin(axis=1)]})
+
+    return choose(F.struct(*(_size(measure).alias(measure) for measure in variances)))
+
+
 @dataclass(frozen=True)
 class CategoryModel(StoredModel):
     """Each category's number of products, and the mean and scatter of each of their measures."""
@@ -62,27 +78,28 @@ class CategoryModel(StoredModel):
         return cls(spark.read.parquet(folder))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_category``, the likeliest one given the measures; null if the model knows none."""
-        pooled = (F.try_divide(F.sum(f"{measure}.scatter"), F.sum(f"{measure}.known")) for measure in _MEASURES)
-        categories, *variances = self.profiles.agg(F.count("*"), *pooled).first()
-
-        def rating(profile: Column) -> Column:
-            cost = -F.log(profile["products"])
-            for measure, variance in zip(_MEASURES, variances):
-                gap = or_zero(F.col(f"log_{measure}") - profile[measure]["mean"])
-                cost += gap**2 / (2 * max(variance or 0, _LEAST_VARIANCE))
-            return F.struct(cost.alias("cost"), profile["category"].alias("category"))
-
-        rated = rows.withColumns({f"log_{measure}": _size(measure) for measure in _MEASURES} | {"best": F.lit(None)})
-        passes = max(math.ceil(categories / _CATEGORIES_PER_PASS), 1)
+        """Add ``predicted_category``, the likeliest one given the measures; null if the model knows none.
+
+        A category in which a measure was never known is taken to be average in it.
+        """
+
+        def pooled(measure: str) -> Column:
+            variance = F.greatest(ratio(F.sum(f"{measure}.scatter"), F.sum(f"{measure}.known")), F.lit(_LEAST_VARIANCE))
+            figures = {"mean": weighted_mean(f"{measure}.mean", f"{measure}.known"), "variance": variance}
+            return F.struct(*named(figures)).alias(measure)
+
+        overall = self.profiles.agg(F.count("*").alias("categories"), *map(pooled, _MEASURES)).first()
+        means = {measure: F.coalesce(f"{measure}.mean", F.lit(overall[measure].mean)) for measure in _MEASURES}
+        variances = {measure: overall[measure].variance for measure in _MEASURES}
+        categories = self.profiles.select("category", "products", *named(means))
+
+        rated = rows.withColumn("best", F.lit(None).cast("struct<cost double, category string>"))
+        passes = math.ceil(overall.categories / _CATEGORIES_PER_PASS)
         for number in range(passes):
-            rivals = self.profiles.where(F.pmod(F.xxhash64("category"), passes) == number)
-            rated = (
-                (materialize(rated) if number > 0 else rated)
-                .withColumn("rivals", rivals.agg(F.collect_list(F.struct("*"))).scalar())
-                .withColumn("best", F.least("best", F.array_min(F.transform("rivals", rating))))
-                .drop("rivals")
-            )
+            rivals = categories.where(F.pmod(F.xxhash64("category"), passes) == number).toPandas()
+            if not rivals.empty:
+                best = F.least("best", _likeliest(rivals.sort_values("category"), variances))
+                rated = (materialize(rated) if number > 0 else rated).withColumn("best", best)
         return rated.select(*rows.columns, F.col("best.category").alias("predicted_category"))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,30 +78,36 @@ def _log_days(days: str) -> Column:
     return F.log1p(F.greatest(F.col(days), F.lit(0)))
 
 
-def _vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*(or_zero(feature.cast("double")) for feature in features))).alias("features")
+def _numbers(*features: Column) -> list[Column]:
+    return [or_zero(feature.cast("double")) for feature in features]
 
 
 def _route_features() -> list[Column]:
     distance = F.col("distance_km")
     log_grams = F.log1p(F.greatest("grams", F.lit(0)))
-    return [distance, F.sqrt(distance), distance.isNull(), F.col("within_state"), log_grams]
+    return _numbers(distance, F.sqrt(distance), distance.isNull(), F.col("within_state"), log_grams)
 
 
 def _risk_features() -> list[Column]:
     slack = F.when(F.isnotnull("promised_days"), _log_days("promised_days") - F.col("expected"))
-    return [slack, slack.isNull(), F.col("expected")]
+    return _numbers(slack, slack.isNull(), F.col("expected"))
 
 
 def _examples(rows: DataFrame, features: Sequence[Column], prior_labels: list[float]) -> DataFrame:
-    """``rows``, which have a ``label`` and a ``weight``, as MLlib takes them.
+    """``rows``, which have a ``label`` and a ``weight``, as MLlib takes them. It reads them several times.
 
     Almost weightless examples with the ``prior_labels`` let a model exist without history or with one class only.
     """
     prior = rows.sparkSession.range(1, numPartitions=1).select(
-        _vector([F.lit(0)] * len(features)), F.explode(F.lit(prior_labels)).alias("label"), F.lit(1e-3).alias("weight")
+        F.lit([0.0] * len(features)), F.explode(F.lit(prior_labels)), F.lit(1e-3)
     )
-    return rows.select(_vector(features), "label", "weight").unionByName(prior)
+    examples = rows.select(F.array(*features).alias("features"), "label", "weight").union(prior)
+    return examples.withColumn("features", array_to_vector(F.col("features")))
+
+
+def _linear(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    """The model's weighted sum as plain arithmetic, which spares building a vector for every row."""
+    return sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), model.intercept)
 
 
 @dataclass(frozen=True)
@@ -117,13 +123,14 @@ class DurationModel(StoredModel):
     def fit(cls, examples: DataFrame, folder: str) -> DurationModel:
         labelled = examples.withColumns({"label": _log_days("delivery_days"), "weight": F.lit(1.0)})
         regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
-        route = regression.fit(_examples(labelled, _route_features(), [math.log1p(_DAYS_WITHOUT_HISTORY)]))
+        features = _route_features()
+        route = regression.fit(_examples(labelled, features, [math.log1p(_DAYS_WITHOUT_HISTORY)]))
         route.save(f"{folder}/route")
 
         levels = one_row_each({"factor": factor, "level": F.col(factor)} for factor in _SHRINKAGE)
         effects = (
-            route.transform(labelled.select("*", _vector(_route_features())))
-            .select(levels, (F.col("label") - F.col("prediction")).alias("residual"))
+            labelled.withColumn("residual", F.col("label") - _linear(route, features))
+            .select(levels, "residual")
             .groupBy("factor", "level")
             .agg(F.sum("residual").alias("residual_sum"), F.count("*").alias("deliveries"))
         )
@@ -141,9 +148,9 @@ class DurationModel(StoredModel):
 
     def with_expected(self, rows: DataFrame, leave_out_own: bool = False) -> DataFrame:
         """Add the ``expected`` log days. A training row must not see its own outcome in the effects."""
-        routed = self.route.transform(rows.select("*", _vector(_route_features()))).drop("features")
-        own_residual = (_log_days("delivery_days") - F.col("prediction")) if leave_out_own else F.lit(0.0)
-        expected = F.col("prediction")
+        routed = rows.withColumn("by_route", _linear(self.route, _route_features()))
+        expected = F.col("by_route")
+        own_residual = (_log_days("delivery_days") - expected) if leave_out_own else F.lit(0.0)
         for factor, shrinkage in _SHRINKAGE.items():
             effect = self.effects.where(F.col("factor") == factor).select("level", "residual_sum", "deliveries")
             routed = lookup(routed, effect.toDF(factor, f"{factor}_sum", f"{factor}_count"), factor)
@@ -169,7 +176,7 @@ class LatenessModel(StoredModel):
             F.round("expected", 2).alias("expected"), "promised_days", F.col("is_late_delivery").alias("label")
         )
         classifier = LogisticRegression(regParam=1e-4, tol=1e-4, weightCol="weight")
-        risk = classifier.fit(_examples(with_copies(outcomes, "weight"), _risk_features(), [0.0, 1.0]))
+        risk = classifier.fit(_examples(materialize(with_copies(outcomes, "weight")), _risk_features(), [0.0, 1.0]))
         risk.save(f"{folder}/risk")
         return cls(duration, risk)
 
@@ -179,8 +186,8 @@ class LatenessModel(StoredModel):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``late_probability``."""
-        scored = self.risk.transform(self.duration.with_expected(rows).select("*", _vector(_risk_features())))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("late_probability"))
+        probability = 1 / (1 + F.exp(-_linear(self.risk, _risk_features())))
+        return self.duration.with_expected(rows).select(*rows.columns, probability.alias("late_probability"))
 
 
 def _split_at(cutoff: date, models: Models) -> tuple[DataFrame, DataFrame]:

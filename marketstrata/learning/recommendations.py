@@ -1,14 +1,17 @@
-"""Recommending products from what other people bought just before and after the same ones.
+"""Recommending to each person the best-selling products of the sellers that they have bought from.
 
-Only neighbours in a person's purchase sequence are linked, so the work grows with the number of purchases
-and not with its square. Where those links give fewer than ten ideas, the bestsellers fill the list.
+Customers who come back often return to the same seller. Where a person's sellers have fewer than ten new
+products to offer, the bestsellers of the whole marketplace fill the list.
+
+No pairs of products or people are formed. Each seller, and the marketplace, has a chart of its products that
+is cut into pages, and a person reads on in a chart until a page holds ten products that are new to them.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.analytics.customers import PERSON
@@ -27,82 +30,94 @@ from marketstrata.storage.warehouse import BI, Warehouse
 RECOMMENDATIONS = "product_recommendations"
 LIST_LENGTH = 10
 
-# The model's shape: how far apart two purchases may be to count as related, and the related products kept.
-_SEQUENCE_REACH = 3
-_RELATED_PRODUCTS = 2 * LIST_LENGTH
-
-# The sequence of a person with more products than this, such as a reseller, is dealt into several.
-_LONGEST_SEQUENCE = 10_000
+# Somewhat more than a list, so that nearly everybody needs first pages only.
+_PAGE_LENGTH = 16
 
 
 def first_purchases(fct_orders: DataFrame, fct_order_items: DataFrame) -> DataFrame:
-    """Each person and product with the time when the person first bought it."""
-    orders = fct_orders.dropna(subset=PERSON).select("order_id", PERSON, PURCHASED)
-    contents = fct_order_items.select("order_id", "product_id").dropna().distinct()
-    purchases = lookup(orders, contents, "order_id", "inner").groupBy(PERSON, "product_id")
-    return purchases.agg(F.min(PURCHASED).alias("bought_at")).dropna()
+    """Each person and product with the time when, and the seller from whom, the person first bought it."""
+    orders = fct_orders.groupBy("order_id", PERSON).agg(F.min(PURCHASED).alias("bought_at")).dropna()
+    lines = fct_order_items.dropna(subset="product_id")
+    return (
+        lookup(lines, orders, "order_id", "inner")
+        .groupBy(PERSON, "product_id")
+        .agg(F.min(F.struct("bought_at", "seller_id")).alias("first"))
+        .select(PERSON, "product_id", "first.*")
+    )
+
 
+def _listed_by(order: str, value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
 
-def _related_products(histories: DataFrame) -> DataFrame:
-    """For each product, the ``candidate`` products most often next to it, with their ``affinity``.
 
-    A long history says less about each of its products, so its links weigh less.
+def _charts(purchases: DataFrame) -> DataFrame:
+    """Each product's ``position`` and ``page`` by number of buyers, in two charts.
+
+    One ``chart`` is named after the seller who sold the product last. The marketplace's has no name.
     """
-    hand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _LONGEST_SEQUENCE))
-    sequence = Window.partitionBy(PERSON, hand).orderBy("bought_at", "product_id")
-    nearby = F.collect_list("product_id").over(sequence.rowsBetween(-_SEQUENCE_REACH, _SEQUENCE_REACH))
-    links = (
-        histories.where(F.col("owned") > 1)
-        .withColumn("nearby", nearby)
-        .select("product_id", "owned", F.explode(F.array_remove("nearby", F.col("product_id"))).alias("candidate"))
-        .groupBy("product_id", "candidate")
-        .agg(F.sum((1 / F.sqrt(F.col("owned") - 1)).cast("decimal(7,6)")).cast("double").alias("affinity"))
+    products = purchases.groupBy("product_id").agg(
+        F.count("*").alias("buyers"), F.max(F.struct("bought_at", "seller_id"))["seller_id"].alias("seller_id")
     )
-    return top_per_group(links, ["product_id"], [F.desc("affinity"), "candidate"], _RELATED_PRODUCTS).drop("position")
+    chart = F.explode(F.array_distinct(F.array("seller_id", F.lit(None))))
+    entries = products.select(chart.alias("chart"), "product_id", "buyers")
+    charts = ranked(entries, [F.desc("buyers"), "product_id"], keys=["chart"])
+    return charts.withColumn("page", F.expr(f"(position - 1) DIV {_PAGE_LENGTH}"))
+
 
+def _pages_to_read(purchases: DataFrame, charts: DataFrame) -> DataFrame:
+    """The pages of their charts that each person needs, with the products on them that are already ``owned``.
 
-def _bestsellers_for(people: DataFrame, purchases: DataFrame) -> DataFrame:
-    """For a person with n products, the n + 10 with most buyers: at least ten of them must be new."""
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    chart = ranked(buyers, [F.desc("buyers"), "product_id"]).selectExpr("product_id", "position AS chart_place")
-    last, start = F.col("owned") + LIST_LENGTH, F.col("start")
-    places = people.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_LONGEST_SEQUENCE)))).select(
-        PERSON, F.explode(F.sequence(start, F.least(start + _LONGEST_SEQUENCE - 1, last))).alias("chart_place")
+    A first page also carries the person's ``loyalty``: how many products of the whole chart they own.
+    """
+    holdings = (
+        lookup(purchases, charts, "product_id", "inner")
+        .groupBy(PERSON, "chart", "page")
+        .agg(F.collect_list("product_id").alias("owned"))
+    )
+    owned_count = F.size("owned")
+    visits = [
+        holdings,
+        holdings.select(PERSON, "chart", F.lit(0).alias("page"), owned_count.alias("loyalty")),
+        holdings.where(owned_count > _PAGE_LENGTH - LIST_LENGTH).select(
+            PERSON, "chart", (F.col("page") + 1).alias("page"), F.lit(0).alias("loyalty")
+        ),
+    ]
+    return (
+        union_all(visits)
+        .groupBy(PERSON, "chart", "page")
+        .agg(F.sum("loyalty").alias("loyalty"), F.flatten(F.collect_list("owned")).alias("owned"))
+        .dropna(subset="loyalty")
     )
-    return lookup(places, materialize(chart), "chart_place", "inner")
 
 
 def recommend(purchases: DataFrame) -> DataFrame:
-    """Ten products for each person of ``purchases`` that others have bought and they have not, best first."""
-    people = materialize(purchases.groupBy(PERSON).agg(F.count("*").alias("owned")))
-    related = _related_products(lookup(purchases, people, PERSON, "inner"))
-    ideas = union_all(
-        [
-            lookup(purchases, related, "product_id", "inner").selectExpr(PERSON, "candidate AS product_id", "affinity"),
-            _bestsellers_for(people, purchases),
-            purchases.select(PERSON, "product_id", F.lit(True).alias("is_owned")),
-        ]
+    """Ten products for each person of :func:`first_purchases` that others have bought and they have not."""
+    charts = materialize(_charts(purchases))
+    pages = charts.groupBy("chart", "page").agg(_listed_by("position", "product_id").alias("products"))
+    offers = (
+        lookup(_pages_to_read(purchases, charts), pages, ["chart", "page"], "inner", nulls_match=True)
+        .withColumn("products", F.slice(F.array_except("products", "owned"), 1, LIST_LENGTH))
+        .where(F.size("products") > 0)
     )
-    new_ideas = (
-        ideas.groupBy(PERSON, "product_id")
-        .agg(
-            F.round(F.sum("affinity"), 6).alias("affinity"),
-            F.min("chart_place").alias("chart_place"),
-            F.count("is_owned").alias("times_owned"),
-        )
-        .where(F.col("times_owned") == 0)
+    # A product is on two pages at most, so twice as many pages as a list is long always fill it.
+    best_first = [F.isnull("chart"), "page", F.desc("loyalty"), "chart"]
+    best_offers = top_per_group(offers, [PERSON], best_first, 2 * LIST_LENGTH)
+    products = F.slice(F.array_distinct(F.flatten(_listed_by("position", "products"))), 1, LIST_LENGTH)
+    return (
+        best_offers.groupBy(PERSON)
+        .agg(products.alias("products"))
+        .select(PERSON, F.posexplode("products").alias("index", "product_id"))
+        .select(PERSON, (F.col("index") + 1).alias("position"), "product_id")
     )
-    order = [F.desc_nulls_last("affinity"), F.asc_nulls_last("chart_place"), "product_id"]
-    return top_per_group(new_ideas, [PERSON], order, LIST_LENGTH).select(PERSON, "position", "product_id")
 
 
 def hit_rate(recommendations: DataFrame, later_purchases: DataFrame) -> dict[str, float | None]:
     """Among the advised people who went on to buy something new, the share who bought from their list."""
-    advised = recommendations.where(F.col("position") == 1).select(PERSON)
+    lists = recommendations.groupBy(PERSON).agg(F.collect_list("product_id").alias("advised"))
     judged = (
-        lookup(lookup(later_purchases, advised, PERSON, "inner"), recommendations, [PERSON, "product_id"])
+        lookup(later_purchases, lists, PERSON, "inner")
         .groupBy(PERSON)
-        .agg((F.count("position") > 0).alias("is_hit"))
+        .agg(F.bool_or(F.array_contains("advised", F.col("product_id"))).alias("is_hit"))
     )
     rate = ratio(F.count_if("is_hit"), F.count("*"))
     return judged.agg(F.count("*").alias("judged_people"), rate.alias("hit_rate")).first().asDict()

@@ -1,5 +1,6 @@
 """The learnt models: their held-out quality, their blindness to held-out labels, and their stored form."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -214,9 +215,28 @@ def test_recommendations_beat_the_bestsellers(spark, large_sample_dir, warehouse
     assert reported(warehouse) == {"judged_people": len(news), "hit_rate": pytest.approx(hits / len(news))}
 
 
-def test_people_who_own_nearly_everything_get_what_is_left(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "_LONGEST_SEQUENCE", 4)
-    owned = {"all": set(range(30)), "most": set(range(27)), "": {3, 29}, "one": {0}}
-    rows = [(person, product, CUTOFF) for person, products in owned.items() for product in products]
-    purchases = constant_rows(spark, rows, "customer_unique_id string, product_id int, bought_at timestamp_ntz")
-    assert sorted(checked_lists(recommendations.recommend(purchases), owned)["most"]) == [27, 28, 29]
+def purchase_rows(spark, owned, seller_of):
+    rows = [(person, product, CUTOFF, seller_of(product)) for person, products in owned.items() for product in products]
+    schema = "customer_unique_id string, product_id int, bought_at timestamp_ntz, seller_id string"
+    return constant_rows(spark, rows, schema)
+
+
+def test_people_who_own_nearly_everything_get_what_is_left(spark):
+    owned = {"all": set(range(500)), "most": set(range(497)), "": {3, 499}, "one": {0}}
+    purchases = purchase_rows(spark, owned, lambda product: [None, "", "s"][product % 3])
+    assert sorted(checked_lists(recommendations.recommend(purchases), owned)["most"]) == [497, 498, 499]
+
+
+def test_lists_are_those_of_reading_the_whole_charts(spark):
+    dice = random.Random(3)
+    stock = {"large": range(100), "small": range(100, 104), None: range(104, 110)}
+    seller_of = {product: seller for seller, products in stock.items() for product in products}
+    shops = {f"person {number}": dice.choice(list(stock)) for number in range(60)}
+    owned = {person: set(dice.choices(stock[shop], k=dice.choice([1, 3, 40, 300]))) for person, shop in shops.items()}
+    lists = checked_lists(recommendations.recommend(purchase_rows(spark, owned, seller_of.get)), owned)
+
+    buyers = Counter(product for products in owned.values() for product in products)
+    for person, shop in shops.items():
+        preferred = stock[shop] if shop else ()
+        chart = sorted(buyers, key=lambda product: (product not in preferred, -buyers[product], product))
+        assert lists[person] == [product for product in chart if product not in owned[person]][:10]
