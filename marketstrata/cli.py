@@ -19,11 +19,9 @@ from marketstrata.plans.nightly import run_nightly
 from marketstrata.quality.core_tests import core_tables, run_and_record
 from marketstrata.quality.profiling import profile_row_counts
 from marketstrata.session import create_session, fit_shuffles_to
-from marketstrata.sources.inspection import drop_report
 from marketstrata.sources.landing import Landing, open_landing
 from marketstrata.sources.raw_load import IncompleteDelivery, replace_raw_tables
 from marketstrata.storage import files
-from marketstrata.storage.scratch import materialize
 from marketstrata.storage.warehouse import LAYERS, Warehouse
 from marketstrata.streaming.files import load_arriving_files
 from marketstrata.streaming.runner import Streams
@@ -66,7 +64,7 @@ def _emit(rows: DataFrame, options: Options) -> None:
 
 def _check(options: Options) -> bool:
     """Tell whether every drop in a landing folder is complete and readable, without loading it."""
-    report = materialize(drop_report(_landing(options).files()))
+    report = _landing(options).report()
     _emit(report.orderBy("drop_ready", "drop_id", "file_name"), options)
     return not report.isEmpty() and report.where("NOT drop_ready").isEmpty()
 

@@ -20,7 +20,7 @@ from marketstrata.operators.frames import union_all
 from marketstrata.operators.joins import having_key_in, lookup
 from marketstrata.sources.declarations import CUSTOMERS, ORDERS, Source
 from marketstrata.sources.inputs import RawLayer, raw_layer
-from marketstrata.storage.scratch import materialize
+from marketstrata.storage.scratch import materialize, scratch_scope
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import CORE, Warehouse
 
@@ -52,6 +52,7 @@ def _touched_orders(known: RawLayer, since: int) -> DataFrame:
     return orders.where("new_order_id OR new_customer_id").select(*ORDERS.columns)
 
 
+@scratch_scope()
 def refresh(table: StoredTable, raw: RawLayer, through: int) -> None:
     """Bring ``table`` up to the loads before the position ``through``; build it if it does not exist.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketstrata.functions.times import SECONDS_PER_HOUR
 from marketstrata.jobs import job
 from marketstrata.operators.joins import lookup
 from marketstrata.sources.declarations import ORDERS
@@ -13,12 +14,11 @@ from marketstrata.storage.warehouse import CORE, Warehouse
 
 HISTORY = "order_status_history"
 
-_WEEK = ["order_id", "week"]
-_SECONDS_PER_WEEK = 7 * 24 * 3600
+_HOUR = ["order_id", "hour"]
 
 
-def _runs_within_weeks(raw_updates: DataFrame) -> DataFrame:
-    """The updates that open a week or change the status within it, numbered in ``run``.
+def _runs_within_hours(raw_updates: DataFrame) -> DataFrame:
+    """The updates that open an hour or change the status within it, numbered in ``run``.
 
     The status is wrapped in a struct, so that a null status equals itself and differs from "no update".
     """
@@ -27,51 +27,51 @@ def _runs_within_weeks(raw_updates: DataFrame) -> DataFrame:
         raw_updates.dropna(subset="order_id")
         .groupBy("order_id", F.col("updated_at").alias("valid_from"))
         .agg(F.max_by(status, "update_id").alias("status"))
-        .withColumn("week", F.floor(F.unix_seconds("valid_from") / _SECONDS_PER_WEEK))
+        .withColumn("hour", F.floor(F.unix_seconds("valid_from") / SECONDS_PER_HOUR))
     )
-    in_week = Window.partitionBy(*_WEEK).orderBy("valid_from")
+    in_hour = Window.partitionBy(*_HOUR).orderBy("valid_from")
     return (
-        versions.withColumn("is_unchanged", F.col("status").eqNullSafe(F.lag("status").over(in_week)))
+        versions.withColumn("is_unchanged", F.col("status").eqNullSafe(F.lag("status").over(in_hour)))
         .where("NOT is_unchanged")
-        .withColumns({"run": F.row_number().over(in_week), "next_run": F.lead("valid_from").over(in_week)})
+        .withColumns({"run": F.row_number().over(in_hour), "next_run": F.lead("valid_from").over(in_hour)})
     )
 
 
-def _week_links(runs: DataFrame) -> DataFrame:
-    """Per order and week: whether it opens inside a period, the periods before it, and the next one after."""
-    weeks = runs.groupBy(*_WEEK).agg(
+def _hour_links(runs: DataFrame) -> DataFrame:
+    """Per order and hour: whether it opens inside a period, the periods before it, and the next one after."""
+    hours = runs.groupBy(*_HOUR).agg(
         F.count("*").alias("runs"),
         F.min_by(F.struct("status", "valid_from", "next_run"), "run").alias("first"),
         F.max_by("status", "run").alias("last_status"),
     )
-    forwards = Window.partitionBy("order_id").orderBy("week")
-    later_weeks = Window.partitionBy("order_id").orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, -1)
+    forwards = Window.partitionBy("order_id").orderBy("hour")
+    later_hours = Window.partitionBy("order_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("continues")
     opened = F.col("runs") - continues.cast("int")
     first_opening = F.when(continues, F.col("first.next_run")).otherwise(F.col("first.valid_from"))
-    return weeks.withColumn("continues", F.col("first.status").eqNullSafe(F.lag("last_status").over(forwards))).select(
-        *_WEEK,
+    return hours.withColumn("continues", F.col("first.status").eqNullSafe(F.lag("last_status").over(forwards))).select(
+        *_HOUR,
         "continues",
         (F.sum(opened).over(forwards) - opened).alias("periods_before"),
-        F.min(first_opening).over(later_weeks).alias("next_opening"),
+        F.min(first_opening).over(later_hours).alias("next_opening"),
     )
 
 
 def status_periods(raw_updates: DataFrame) -> DataFrame:
     """One row per order and unbroken stretch of one status. Of simultaneous updates, the last sent counts.
 
-    Stretches are found week by week and then joined up across weeks. So an order that a faulty system
-    updates without end is spread over many tasks, and only one row per week meets in a single window.
+    Stretches are found hour by hour and then joined up across hours. So an order that a faulty system
+    updates without end is spread over many tasks, and only one row per hour meets in a single window.
     """
-    runs = _runs_within_weeks(raw_updates)
-    number_in_week = F.col("run") - F.col("continues").cast("int")
+    runs = _runs_within_hours(raw_updates)
+    number_in_hour = F.col("run") - F.col("continues").cast("int")
     valid_to = F.coalesce("next_run", "next_opening")
     return (
-        lookup(runs, _week_links(runs), _WEEK, "inner")
-        .where(number_in_week > 0)
+        lookup(runs, _hour_links(runs), _HOUR, "inner")
+        .where(number_in_hour > 0)
         .select(
             "order_id",
-            (F.col("periods_before") + number_in_week).cast("int").alias("version"),
+            (F.col("periods_before") + number_in_hour).cast("int").alias("version"),
             F.col("status.name").alias("order_status"),
             "valid_from",
             valid_to.alias("valid_to"),

@@ -21,6 +21,7 @@ from marketstrata.sources.inputs import DELIVERED_FILES, input_path, read_feed,
 from marketstrata.sources.inspection import drop_report, header_report, inspect_files, table_of_file
 from marketstrata.sources.large_files import inspect_large_files
 from marketstrata.storage import files
+from marketstrata.storage.scratch import materialize
 
 # A file up to this size is read whole by one task. A larger one is split, which costs a shuffle.
 WHOLE_FILE_BYTES = 64 << 20
@@ -45,6 +46,10 @@ class Landing(ABC):
         """One row for each file, with its status and header."""
         return self.inspect().where("is_first")
 
+    def report(self) -> DataFrame:
+        """The :func:`drop_report` on the files. It reads the findings twice, so they are stored first."""
+        return drop_report(materialize(self.files().select("drop_id", "file_name", "status", "record_count")))
+
     def delivery(self, wanted: Column | str = "true") -> Delivery:
         """The files that are there now, ready to be loaded."""
         return Delivery(self.inspect(wanted))
@@ -142,7 +147,7 @@ def open_landing(spark: SparkSession, path: str, file_names: Mapping[str, str] |
 @job
 def check_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each drop holds all nine files and each can be read, so that a load holds no surprises."""
-    return drop_report(open_landing(spark, data_dir).files())
+    return open_landing(spark, data_dir).report()
 
 
 @job

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketstrata.operators.frames import named
-from marketstrata.storage import files
+from marketstrata.storage.files import TemporaryFolder
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -28,6 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block materialises when it ends, instead of when the application does."""
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Compute ``rows`` once into a temporary table and return that table.
 
@@ -35,10 +47,11 @@ def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     broadcasts it if, and only if, it is small.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/marketstrata/scratch-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    rows.write.mode("append").partitionBy(*partition_columns).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/marketstrata")
+    if removals := _SCOPE.get():
+        removals.callback(folder.remove)
+    rows.write.mode("append").partitionBy(*partition_columns).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

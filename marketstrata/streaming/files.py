@@ -14,6 +14,7 @@ from marketstrata.sources.declarations import SOURCES, Source
 from marketstrata.sources.delivery import Delivery
 from marketstrata.sources.inspection import inspect_files
 from marketstrata.sources.landing import open_landing
+from marketstrata.storage.scratch import scratch_scope
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import AUDIT, RAW, Warehouse
 from marketstrata.streaming.runner import Streams
@@ -36,6 +37,7 @@ def load_arriving_files(streams: Streams, files: DataFrame) -> StoredTable:
         if not table.has_applied(number):
             table.append(delivery.rows(source), number)
 
+    @scratch_scope()
     def load(batch: DataFrame, number: int) -> None:
         if ledger.has_applied(number):
             return

@@ -129,9 +129,21 @@ def test_a_folder_is_listed_whatever_its_names_hold(spark, tmp_path):
     assert sorted(files.names_in(spark, f"{folder}/")) == ["x,y", "z}"]
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
+def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files.uuid, "uuid4", lambda: SimpleNamespace(hex="taken"))
+    (tmp_path / "scratch-taken").mkdir()
     with pytest.raises(FileExistsError):
-        files.create_temporary_folder(spark, str(tmp_path))
+        files.TemporaryFolder(spark, str(tmp_path))
+
+
+def test_a_scope_removes_its_own_intermediate_results_only_even_if_it_fails(spark):
+    before = scratch.materialize(spark.range(1))
+    with pytest.raises(ConnectionError), scratch.scratch_scope():
+        own_files = scratch.materialize(before).inputFiles()
+        raise ConnectionError
+    after = scratch.materialize(before)
+    assert own_files and not any(files.exists(spark, path) for path in own_files)
+    assert rows_of(before) == rows_of(after) == [(0,)]
 
 
 def test_actions_that_run_together_all_finish_before_an_error_is_raised(spark):
