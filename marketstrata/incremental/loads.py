@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketstrata.functions.measures import or_zero
 from marketstrata.operators.frames import union_all
 from marketstrata.sources.declarations import LOADED_AT
+from marketstrata.sources.inputs import RawLayer
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -25,6 +26,12 @@ def loaded_before(position: int) -> Column:
     return F.col(LOADED_AT) < F.timestamp_micros(F.lit(position))
 
 
+def loaded_until(raw: RawLayer, position: int) -> RawLayer:
+    """The raw layer as it was when the loads had reached ``position``."""
+    is_loaded = loaded_before(position)
+    return lambda source: raw(source).where(is_loaded)
+
+
 def load_span(raw_tables: Iterable[DataFrame]) -> tuple[int, int]:
     """The positions before the first and after the last load of the tables; (0, 0) if they are empty."""
     loads = union_all(table.select(F.unix_micros(LOADED_AT).alias("at")) for table in raw_tables)

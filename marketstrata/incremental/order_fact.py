@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstrata.incremental.loads import load_span, loaded_before, position_of
+from marketstrata.incremental.loads import load_span, loaded_before, loaded_until, position_of
 from marketstrata.jobs import job
 from marketstrata.models.access import ORDER_DETAILS, Models
 from marketstrata.operators.frames import union_all
@@ -24,7 +24,7 @@ from marketstrata.storage.scratch import materialize, scratch_scope
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import CORE, Warehouse
 
-_INPUTS = (ORDERS, CUSTOMERS, *ORDER_DETAILS)
+ORDER_SOURCES = (ORDERS, CUSTOMERS, *ORDER_DETAILS)
 
 _FIRST_STOPS = (datetime(2018, 12, 1, tzinfo=UTC), datetime(2019, 1, 1, tzinfo=UTC))
 
@@ -36,9 +36,10 @@ def refreshed_fact(warehouse: Warehouse) -> StoredTable:
 
 def _touched_orders(known: RawLayer, since: int) -> DataFrame:
     """The raw orders that rows loaded from ``since`` on affect, with all other rows of the same key."""
+    is_new = ~loaded_before(since)
 
     def new(source: Source) -> DataFrame:
-        return known(source).where(~loaded_before(since))
+        return known(source).where(is_new)
 
     def marked(ids: list[DataFrame], key: str) -> DataFrame:
         return union_all(rows.select(key) for rows in ids).distinct().withColumn(f"new_{key}", F.lit(True))
@@ -63,10 +64,7 @@ def refresh(table: StoredTable, raw: RawLayer, through: int) -> None:
     if table.has_applied(through):
         return
 
-    def known(source: Source) -> DataFrame:
-        return raw(source).where(loaded_before(through))
-
-    since = table.position()
+    known, since = loaded_until(raw, through), table.position()
     if since is None:
         table.replace(Models(known).fct_orders(), through)
         return
@@ -83,7 +81,7 @@ def refresh_fct_orders_incrementally(
 ) -> DataFrame:
     """Bring the stored order fact up to the latest load, pausing at ``stops`` on the way, and return it."""
     table, raw = refreshed_fact(warehouse or Warehouse.trial(spark)), raw_layer(spark, data_dir)
-    _, after_last_load = load_span(map(raw, _INPUTS))
+    _, after_last_load = load_span(map(raw, ORDER_SOURCES))
     for position in [*map(position_of, stops), after_last_load]:
         refresh(table, raw, min(position, after_last_load))
     return table.read()

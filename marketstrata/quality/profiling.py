@@ -14,13 +14,11 @@ from marketstrata.operators.frames import named, one_row_each, union_all
 from marketstrata.operators.joins import lookup
 from marketstrata.operators.ranking import ranked, top_rows
 from marketstrata.sources import declarations as sources
-from marketstrata.sources.declarations import LOADED_AT, SOURCE_FILE, SOURCES, Source
+from marketstrata.sources.declarations import SOURCES, Source
 from marketstrata.sources.inputs import raw_layer
 
 WORST_OFFENDERS = 10
 
-_ORIGIN = (SOURCE_FILE, LOADED_AT)
-
 # Each list of repeated keys: its table, its key and the fewest rows that make a key worth listing.
 _REPEATED_KEYS = {
     "zip_prefixes": (sources.GEOLOCATION, "geolocation_zip_code_prefix", 1),
@@ -51,6 +49,14 @@ def unreadable_values(source: Source, raw: DataFrame) -> DataFrame:
     )
 
 
+def by_format(unreadable: DataFrame) -> DataFrame:
+    """:func:`unreadable_values` summed up by ``format``: each run of digits as a 9, each of letters as an a."""
+    shape = F.regexp_replace(F.regexp_replace("raw_value", "[0-9]+", "9"), "[A-Za-z]+", "a")
+    return unreadable.groupBy("table_name", "column_name", shape.alias("format")).agg(
+        F.sum("row_count").alias("row_count"), F.count("*").alias("spellings"), F.min("raw_value").alias("example")
+    )
+
+
 @job
 def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of each raw table, largest first: the first thing to look at after a load."""
@@ -62,14 +68,6 @@ def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rows(counts, [F.desc("row_count"), "table_name"], len(SOURCES))
 
 
-@job
-def raw_source_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each load took from each file, to trace a gap or a glut in a table back to its delivery."""
-    raw = raw_layer(spark, data_dir)
-    origins = union_all(raw(source).select(F.lit(source.raw_table).alias("table_name"), *_ORIGIN) for source in SOURCES)
-    return origins.groupBy("table_name", *_ORIGIN).count().toDF("table_name", "source_file", "loaded_at", "row_count")
-
-
 @job
 def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every source column: its nulls, blank and padded values, exact distinct count and longest value."""
@@ -141,3 +139,9 @@ def profile_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts hiding in time and number columns that staging cannot read, and how often each occurs."""
     raw = raw_layer(spark, data_dir)
     return union_all(unreadable_values(source, raw(source)) for source in SOURCES if source.typed_fields)
+
+
+@job
+def profile_unreadable_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats of the unreadable values, such as 9/9/9 or 9,9, to see which are worth teaching to staging."""
+    return by_format(profile_unreadable_values(spark, data_dir))

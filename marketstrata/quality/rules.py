@@ -88,14 +88,17 @@ class References(Rule):
         return F.when(F.isnotnull(*self.columns) & (F.col(self.parent) == 0), F.col(self.model))
 
 
+def count_by_model(tables: Tables, columns: Sequence[str]) -> DataFrame:
+    """Each value of ``columns`` with its number of rows in each of ``tables``, named as the table."""
+    values = union_all(table.select(*columns, F.lit(model).alias("_model")) for model, table in tables.items())
+    return values.groupBy(*columns).agg(*(F.count_if(F.col("_model") == model).alias(model) for model in tables))
+
+
 def census(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """Each value of the columns that ``rules`` share, with one row count per model, named as the model."""
+    """:func:`count_by_model` for the columns that ``rules`` share. If only nulls matter, only they are read."""
     columns = rules[0].columns
-    models = list(dict.fromkeys(model for rule in rules for model in rule.models))
-    values = union_all(tables[model].select(*columns, F.lit(model).alias("_model")) for model in models)
-    if all(isinstance(rule, NotNull) for rule in rules):
-        values = values.where(F.isnull(*columns))
-    return values.groupBy(*columns).agg(*(F.count_if(F.col("_model") == model).alias(model) for model in models))
+    counts = count_by_model({model: tables[model] for rule in rules for model in rule.models}, columns)
+    return counts.where(F.isnull(*columns)) if all(isinstance(rule, NotNull) for rule in rules) else counts
 
 
 def evaluate(tables: Tables, rules: Iterable[Rule]) -> DataFrame:

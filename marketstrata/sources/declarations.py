@@ -47,11 +47,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Source:
-    """An export, delivered as ``<name>_dataset.csv``, stored as ``raw_<name>``, served as ``stg_<name>``."""
+    """An export, delivered as ``<name>_dataset.csv``, stored as ``raw_<name>``, served as ``stg_<name>``.
+
+    ``key`` names the staged columns that should identify a row, if any do. Nothing enforces it.
+    """
 
     name: str
     description: str
     fields: tuple[Field, ...]
+    key: tuple[str, ...] = ()
 
     @property
     def file_name(self) -> str:
@@ -90,6 +94,7 @@ ORDERS = Source(
         Field("order_delivered_customer_date", as_time),
         Field("order_estimated_delivery_date", as_time),
     ),
+    key=("order_id",),
 )
 CUSTOMERS = Source(
     "customers",
@@ -101,6 +106,7 @@ CUSTOMERS = Source(
         Field("customer_city", as_trimmed),
         Field("customer_state", as_trimmed),
     ),
+    key=("customer_id",),
 )
 ORDER_ITEMS = Source(
     "order_items",
@@ -114,6 +120,7 @@ ORDER_ITEMS = Source(
         Field("price", as_money),
         Field("freight_value", as_money),
     ),
+    key=("order_id", "order_item_id"),
 )
 ORDER_PAYMENTS = Source(
     "order_payments",
@@ -125,6 +132,7 @@ ORDER_PAYMENTS = Source(
         Field("payment_installments", as_integer),
         Field("payment_value", as_money),
     ),
+    key=("order_id", "payment_sequential"),
 )
 ORDER_REVIEWS = Source(
     "order_reviews",
@@ -138,6 +146,7 @@ ORDER_REVIEWS = Source(
         Field("review_creation_date", as_time),
         Field("review_answer_timestamp", as_time),
     ),
+    key=("review_id", "order_id"),
 )
 PRODUCTS = Source(
     "products",
@@ -153,6 +162,7 @@ PRODUCTS = Source(
         Field("product_height_cm", as_integer),
         Field("product_width_cm", as_integer),
     ),
+    key=("product_id",),
 )
 SELLERS = Source(
     "sellers",
@@ -163,6 +173,7 @@ SELLERS = Source(
         Field("seller_city", as_trimmed),
         Field("seller_state", as_trimmed),
     ),
+    key=("seller_id",),
 )
 GEOLOCATION = Source(
     "geolocation",
@@ -182,6 +193,7 @@ CATEGORY_TRANSLATION = Source(
         Field("_product_category_name", as_trimmed, renamed="product_category_name"),
         Field("product_category_name_english", as_trimmed),
     ),
+    key=("product_category_name",),
 )
 
 SOURCES = (
