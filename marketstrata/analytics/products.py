@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketstrata.functions.measures import money_sum, ratio
+from marketstrata.functions.measures import money_sum, ratio, weighted_mean
 from marketstrata.functions.orders import PURCHASED, is_delivered
 from marketstrata.functions.times import month_of
 from marketstrata.jobs import job
@@ -15,7 +15,7 @@ from marketstrata.operators.components import connected_components
 from marketstrata.operators.joins import having_key_in, lookup, with_copies
 from marketstrata.operators.pairs import basket_count, recurring_pairs, sized_baskets
 from marketstrata.operators.ranking import top_per_group
-from marketstrata.sources.declarations import ORDERS
+from marketstrata.sources.declarations import ORDER_REVIEWS, ORDERS
 
 BESTSELLERS = 10
 
@@ -63,6 +63,23 @@ def bestsellers(
     return best.select("category", "position", "product_id", "units", "revenue")
 
 
+def satisfaction_by_category(fct_order_items: DataFrame, fct_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Late rate and review scores of the orders with a product of each category, each order counting once."""
+    contents = _with_category(fct_order_items, dim_products).select("order_id", "category").distinct()
+    outcomes = with_copies(fct_orders.select("order_id", "is_late_delivery", "avg_review_score"), "copies")
+    on_time_score = F.when(F.col("is_late_delivery") == 0, F.col("avg_review_score"))
+    return (
+        lookup(contents, outcomes, "order_id", "inner")
+        .groupBy("category")
+        .agg(
+            F.sum("copies").alias("orders"),
+            weighted_mean("is_late_delivery", "copies").alias("late_rate"),
+            weighted_mean("avg_review_score", "copies").alias("avg_review_score"),
+            weighted_mean(on_time_score, "copies").alias("on_time_review_score"),
+        )
+    )
+
+
 def product_pairs(fct_order_items: DataFrame) -> DataFrame:
     """The pairs of products that share at least two orders, and how much more often than by chance."""
     baskets = sized_baskets(fct_order_items, "order_id", "product_id")
@@ -101,6 +118,14 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return bestsellers(models.fct_order_items(), models.staged(ORDERS), models.dim_products())
 
 
+@job
+def category_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review scores per category, also for punctual orders alone, to tell poor goods from poor delivery."""
+    models = open_models(spark, data_dir)
+    orders = models.fct_orders(totals_of=[ORDER_REVIEWS])
+    return satisfaction_by_category(models.fct_order_items(), orders, models.dim_products())
+
+
 @job
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs that keep sharing orders, with their lift, as candidates for cross-selling."""

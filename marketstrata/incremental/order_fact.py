@@ -48,8 +48,10 @@ def _touched_orders(known: RawLayer, since: int) -> DataFrame:
     by_customer = marked(
         [new(CUSTOMERS).dropna(subset="customer_id"), new(ORDERS).where(F.isnull("order_id"))], "customer_id"
     )
-    orders = lookup(known(ORDERS), materialize(by_order), "order_id")
-    orders = lookup(orders, materialize(by_customer), "customer_id", nulls_match=True)
+    marks = materialize(union_all([by_order, by_customer]))
+    orders = lookup(known(ORDERS), marks.where("new_order_id").select(*by_order.columns), "order_id")
+    by_customer = marks.where("new_customer_id").select(*by_customer.columns)
+    orders = lookup(orders, by_customer, "customer_id", nulls_match=True)
     return orders.where("new_order_id OR new_customer_id").select(*ORDERS.columns)
 
 

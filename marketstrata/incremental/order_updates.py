@@ -11,9 +11,10 @@ from marketstrata.concurrency import run_together
 from marketstrata.incremental.loads import load_span, loaded_before
 from marketstrata.jobs import job
 from marketstrata.models.staging import stg_orders, typed_rows
-from marketstrata.operators.joins import lookup
+from marketstrata.operators.joins import having_key_in, lookup
 from marketstrata.sources.declarations import ORDERS
 from marketstrata.sources.inputs import ORDER_UPDATES, read_input
+from marketstrata.storage.scratch import materialize, scratch_scope
 from marketstrata.storage.warehouse import AUDIT, CORE, Warehouse
 
 BATCHES = 3
@@ -36,15 +37,15 @@ class CurrentOrders:
         no_version = {"update_id": F.lit(None).cast("long"), "updated_at": F.lit(None).cast("timestamp")}
         self.orders.replace(staged_orders.withColumns(no_version))
 
+    @scratch_scope()
     def apply(self, raw_updates: DataFrame, position: int | None = None) -> None:
         """Merge a batch. Only versions newer than the stored ones count, so repeating it changes nothing."""
         updates = typed_rows(ORDERS, raw_updates.dropna(subset="order_id"), "update_id", "updated_at")
-        newest = updates.groupBy("order_id").agg(F.max_by(F.struct(*updates.columns), order_version()).alias("row"))
-        stored_versions = (
-            self.orders.read().where(F.isnotnull("update_id")).select("order_id", order_version().alias("stored"))
-        )
+        newest_row = F.max_by(F.struct(*updates.columns), order_version()).alias("row")
+        newest = materialize(updates.groupBy("order_id").agg(newest_row).select("row.*"))
+        rivals = having_key_in(self.orders.read().dropna(subset="update_id"), newest, "order_id")
         changes = (
-            lookup(newest.select("row.*"), stored_versions, "order_id")
+            lookup(newest, rivals.select("order_id", order_version().alias("stored")), "order_id")
             .where(F.isnull("stored") | (order_version() > F.col("stored")))
             .drop("stored")
         )

@@ -36,7 +36,8 @@ def ranking_quality(scored: DataFrame, score: str, label: str) -> dict[str, floa
 
 def report_quality(warehouse: Warehouse, model: str, metrics: dict[str, float | None]) -> None:
     """Log a model's held-out quality and add it to the audit layer, where it can be followed over time."""
-    log.info("Held-out quality of %s: %s", model, metrics)
-    rows = [(model, metric, None if value is None else float(value)) for metric, value in metrics.items()]
+    values = {metric: None if value is None else float(value) for metric, value in metrics.items()}
+    log.info("Held-out quality of %s: %s", model, values)
+    rows = [(model, metric, value) for metric, value in values.items()]
     report = constant_rows(warehouse.spark, rows, "model string, metric string, value double")
     warehouse.table(AUDIT, QUALITY).append(report.withColumn("measured_at", F.current_timestamp()).coalesce(1))

@@ -9,7 +9,7 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketstrata.analytics.reviews import LOW_SCORES
@@ -22,9 +22,10 @@ from marketstrata.models.access import open_models
 from marketstrata.operators.frames import constant_rows, named, union_all
 from marketstrata.sources.declarations import ORDER_REVIEWS
 from marketstrata.storage.scratch import materialize, materialize_with
-from marketstrata.storage.warehouse import Warehouse
+from marketstrata.storage.warehouse import BI, Warehouse
 
 TOPICS = 6
+TOPIC_SUMMARY = "complaint_topics"
 
 _TITLE, _MESSAGE, _ANSWERED = "review_comment_title", "review_comment_message", "review_answer_timestamp"
 _REVIEW = ("review_id", "order_id", "review_score")
@@ -111,6 +112,15 @@ def complaint_topics(stg_reviews: DataFrame, topics: int = TOPICS, seed: int = 0
     return assigned.unionByName(unassigned)
 
 
+def topic_summary(topics: DataFrame) -> DataFrame:
+    """One row for each of the few :func:`complaint_topics`: its messages, their share and their mean score."""
+    return (
+        topics.groupBy("topic_id", "topic_terms")
+        .agg(F.count("*").alias("messages"), F.avg("review_score").alias("avg_review_score"))
+        .withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy()))
+    )
+
+
 @job
 def classify_review_text(
     spark: SparkSession,
@@ -137,6 +147,8 @@ def classify_review_text(
 
 
 @job
-def discover_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring themes of low-score messages, with each message assigned to one."""
-    return complaint_topics(open_models(spark, data_dir).staged(ORDER_REVIEWS))
+def discover_complaint_topics(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Find the recurring themes of low-score messages, store their sizes and return each message's theme."""
+    topics = materialize(complaint_topics(open_models(spark, data_dir).staged(ORDER_REVIEWS)))
+    (warehouse or Warehouse.trial(spark)).replace_table(BI, TOPIC_SUMMARY, topic_summary(topics))
+    return topics

@@ -33,7 +33,10 @@ def lookup(
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``others``. Repeats there are merged before they are shuffled."""
+    """The rows whose ``key`` occurs in ``others``. Repeats there are merged before they are shuffled.
+
+    If ``others`` is a stored table that Spark finds small, ``rows`` are only scanned and never shuffled.
+    """
     return lookup(rows, others.select(key).distinct(), key, "inner")
 
 

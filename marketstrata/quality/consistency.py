@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from marketstrata.functions.text import comparable_name
 from marketstrata.functions.times import in_hours, seconds_between
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
-from marketstrata.operators.frames import one_row_each, union_all
-from marketstrata.operators.joins import lookup
-from marketstrata.sources.declarations import CUSTOMERS, GEOLOCATION, ORDER_PAYMENTS, ORDERS
+from marketstrata.operators.frames import computed_once, one_row_each, union_all
+from marketstrata.operators.joins import lookup, with_copies
+from marketstrata.operators.quantiles import exact_quantiles
+from marketstrata.sources.declarations import CUSTOMERS, GEOLOCATION, ORDER_PAYMENTS, ORDERS, SELLERS
 
 # Each rule about the sequence of steps, with the time that should come first and the one that should follow.
 _SEQUENCE_RULES = {
@@ -23,6 +26,10 @@ _SEQUENCE_RULES = {
     "delivered_before_purchase": (PURCHASED, DELIVERED),
 }
 
+# A price is suspect if it is this many times above or below its product's median over at least so many lines.
+PRICE_FACTOR = 3
+_FEWEST_LINES_FOR_A_MEDIAN = 3
+
 
 def timeline_violations(stg_orders: DataFrame) -> DataFrame:
     """One row per order and broken rule, with the hours by which two steps are out of order."""
@@ -109,6 +116,44 @@ def address_mismatches(stg_customers: DataFrame, stg_geolocation: DataFrame) ->
     return compared.where(F.isnotnull("problem"))
 
 
+def suspect_prices(fct_order_items: DataFrame) -> DataFrame:
+    """The lines whose price is not positive, or far from the ``usual_price`` of their product.
+
+    That is the exact median of the product's positive prices, which the suspects cannot pull towards themselves.
+    """
+    price, usual = F.col("price"), F.col("usual_price")
+    lines = fct_order_items.select("order_id", "order_item_id", "product_id", computed_once(price=price))
+    medians = exact_quantiles(lines.where(price > 0), ["product_id"], "price", {"usual_price": Fraction(1, 2)})
+    problem = (
+        F.when(price <= 0, "not_positive")
+        .when(price > usual * PRICE_FACTOR, "too_high")
+        .when(price * PRICE_FACTOR < usual, "too_low")
+    )
+    return (
+        lookup(lines, medians.where(F.col("value_count") >= _FEWEST_LINES_FOR_A_MEDIAN), "product_id")
+        .select(*lines.columns, usual, problem.alias("problem"))
+        .dropna(subset="problem")
+    )
+
+
+def spelling_variants(addresses: DataFrame) -> DataFrame:
+    """Each spelling of a ``city`` that is not the most frequent one in its ``state``, with that ``usual_city``.
+
+    Spellings belong together if they differ only in case, accents, punctuation and spacing.
+    """
+    spellings = (
+        with_copies(addresses.select("state", "city").dropna(), "row_count")
+        .select("*", computed_once(name=comparable_name("city")))
+        .where(F.col("name") != "")
+    )
+    most_frequent = F.min_by("city", F.struct(-F.col("row_count"), "city")).alias("usual_city")
+    return (
+        lookup(spellings, spellings.groupBy("state", "name").agg(most_frequent), ["state", "name"], "inner")
+        .where(F.col("city") != F.col("usual_city"))
+        .select("state", "city", "usual_city", "row_count")
+    )
+
+
 @job
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose steps are out of order, or whose delivery time contradicts their status."""
@@ -127,3 +172,20 @@ def customer_address_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
     """Customer addresses that cannot be located or disagree with what is known about their zip prefix."""
     models = open_models(spark, data_dir)
     return address_mismatches(models.staged(CUSTOMERS), models.staged(GEOLOCATION))
+
+
+@job
+def order_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with a readable but implausible price, which would otherwise go into the revenue unnoticed."""
+    return suspect_prices(open_models(spark, data_dir).fct_order_items())
+
+
+@job
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings by which customers and sellers split one city into several, each with the usual one."""
+    models = open_models(spark, data_dir)
+    addresses = (
+        models.staged(source).select(f"{role}_state", f"{role}_city").toDF("state", "city")
+        for role, source in (("customer", CUSTOMERS), ("seller", SELLERS))
+    )
+    return spelling_variants(union_all(addresses))

@@ -11,9 +11,10 @@ from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.models.staging import typed_rows
 from marketstrata.operators.frames import union_all
-from marketstrata.operators.joins import lookup, with_copies
+from marketstrata.operators.joins import having_key_in, lookup, with_copies
 from marketstrata.sources.declarations import ORDER_REVIEWS
 from marketstrata.sources.inputs import read_feed
+from marketstrata.storage.scratch import materialize, scratch_scope
 from marketstrata.storage.warehouse import BI, CORE, Warehouse
 from marketstrata.streaming.runner import Streams
 
@@ -57,6 +58,7 @@ class LiveSatisfaction:
         """The served figures as of the last finished batch."""
         return self._figures.read().select("delivery_status", "total_orders", "avg_review_score")
 
+    @scratch_scope()
     def _apply(self, raw_reviews: DataFrame, number: int) -> None:
         """The score totals are published last, so a replayed batch finds the same old means again."""
         if self._scores.has_applied(number):
@@ -76,7 +78,10 @@ class LiveSatisfaction:
             .agg(F.count("review_score").alias("added_count"), F.sum("review_score").alias("added_sum"))
             .where(F.col("added_count") > 0)
         )
-        earlier = self._scores.read().select("order_id", "count", "sum") if self._scores.exists() else added.limit(0)
+        earlier = added.limit(0)
+        if self._scores.exists():
+            added = materialize(added)
+            earlier = having_key_in(self._scores.read(), added, "order_id").select("order_id", "count", "sum")
         return lookup(added, earlier.toDF("order_id", "old_count", "old_sum"), "order_id").select(
             "order_id",
             (or_zero("old_count") + F.col("added_count")).alias("count"),

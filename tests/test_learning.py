@@ -11,7 +11,7 @@ import pytest
 from marketstrata.crosscheck import crosscheck_sql
 from marketstrata.learning import categories, delivery, demand, evaluation, recommendations, review_text
 from marketstrata.operators.frames import constant_rows
-from marketstrata.storage.warehouse import AUDIT
+from marketstrata.storage.warehouse import AUDIT, BI
 from tests.support.comparing import assert_same_rows, duckdb_over, expected, rows_of
 from tests.support.inputs import write_inputs
 from tests.support.odd_marketplace import odd_tables
@@ -119,11 +119,13 @@ def test_topics_separate_unrelated_complaints_and_leave_no_message_out(spark):
     assert "atrasou" in labels[1] and "quebrou" in labels[2]
 
 
-def test_every_low_score_message_of_the_sample_gets_a_topic(spark, sample_dir):
-    topics = review_text.discover_complaint_topics(spark, sample_dir)
+def test_every_low_score_message_of_the_sample_gets_a_topic(spark, sample_dir, warehouse):
+    topics = review_text.discover_complaint_topics(spark, sample_dir, warehouse)
     wanted = expected(sample_dir, "stg_order_reviews", f"{WITH_MESSAGE} AND review_score IN (1, 2)")
     assert_same_rows(topics.select("review_id", "order_id", "review_score"), wanted)
     assert topics.where("topic_id > 0").select("topic_id", "topic_terms").distinct().count() == review_text.TOPICS
+    shares = [(topic, count / len(wanted)) for topic, count in topics.groupBy("topic_id").count().collect()]
+    assert_same_rows(warehouse.read(BI, review_text.TOPIC_SUMMARY).select("topic_id", "share"), shares)
 
 
 def test_suggested_categories_are_often_the_true_ones(spark, large_sample_dir, warehouse):
