@@ -12,8 +12,8 @@ from marketstrata.functions.orders import PURCHASED, delivery_status, is_deliver
 from marketstrata.functions.times import day_of, month_of
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
-from marketstrata.operators.frames import aggregate_at_levels, constant_rows, named, one_row_each
-from marketstrata.operators.joins import lookup
+from marketstrata.operators.frames import aggregate_at_levels, computed_once, constant_rows, named, one_row_each
+from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.operators.quantiles import exact_quantiles
 from marketstrata.sources.declarations import CUSTOMERS, ORDER_ITEMS, ORDERS
 from marketstrata.storage.scratch import materialize_with
@@ -105,11 +105,11 @@ def rfm_scores(fct_orders: DataFrame) -> DataFrame:
 
 def active_customers(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Orders and estimated buyers per state and month. Totals merge the sketches, so nobody counts twice."""
-    purchases = stg_orders.dropna(subset=PURCHASED).select("customer_id", month_of(PURCHASED).alias("purchase_month"))
+    purchases = stg_orders.select("customer_id", computed_once(purchase_month=month_of(PURCHASED))).dropna()
     finest = (
-        lookup(purchases, stg_customers.dropna(subset=PERSON), "customer_id", "inner")
+        lookup(stg_customers.dropna(subset=PERSON), with_copies(purchases, "orders"), "customer_id", "inner")
         .groupBy("customer_state", "purchase_month")
-        .agg(F.count("*").alias("orders"), distinct_sketch(PERSON).alias("people"))
+        .agg(F.sum("orders").alias("orders"), distinct_sketch(PERSON).alias("people"))
     )
     return aggregate_at_levels(
         finest,

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstrata.functions.measures import money, ratio
+from marketstrata.functions.measures import money, or_zero, ratio
 from marketstrata.functions.orders import is_delivered
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.operators.frames import aggregate_at_levels, named, one_row_each, union_all
+from marketstrata.operators.joins import copies_of
 
 CARDS = ("revenue", "avg_ticket", "late_rate", "avg_review_score")
 
@@ -30,15 +31,17 @@ _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _PERCENTILE_ACCURACY = 2000
 
 
-def _additive_parts() -> dict[str, Column]:
+def _additive_parts(bi_orders: DataFrame) -> dict[str, Column]:
+    copies, late, score = copies_of(bi_orders), F.col("is_late_delivery"), F.col("avg_review_score")
+    delivered_copies = F.when(is_delivered(), copies)
     return {
-        "total_orders": F.count("*"),
-        "delivered_orders": F.count_if(is_delivered()),
-        "delivered_value": F.sum(F.when(is_delivered(), F.col("order_value"))),
-        "late_orders": F.sum("is_late_delivery"),
-        "arrived_orders": F.count("is_late_delivery"),
-        "score_sum": F.sum("avg_review_score"),
-        "scored_orders": F.count("avg_review_score"),
+        "total_orders": or_zero(F.sum(copies)),
+        "delivered_orders": or_zero(F.sum(delivered_copies)),
+        "delivered_value": F.sum(F.col("order_value") * delivered_copies),
+        "late_orders": F.sum(late * copies),
+        "arrived_orders": F.sum(F.when(late.isNotNull(), copies)),
+        "score_sum": F.sum(score * copies),
+        "scored_orders": F.sum(F.when(score.isNotNull(), copies)),
     }
 
 
@@ -56,13 +59,13 @@ def _measures(parts: DataFrame, *dimensions: str) -> DataFrame:
 
 def kpis(bi_orders: DataFrame, *dimensions: str) -> DataFrame:
     """Orders, revenue, average ticket, late rate and mean review by any columns of the base view."""
-    return _measures(bi_orders.groupBy(*dimensions).agg(*named(_additive_parts())), *dimensions)
+    return _measures(bi_orders.groupBy(*dimensions).agg(*named(_additive_parts(bi_orders))), *dimensions)
 
 
 def drilldown(bi_orders: DataFrame) -> DataFrame:
     """The measures at every drill-down level. The orders are summed once, and the levels from those sums."""
     dimensions = ("order_status", "customer_state", "customer_city", "purchase_month")
-    parts = _additive_parts()
+    parts = _additive_parts(bi_orders)
     finest = bi_orders.groupBy(*dimensions).agg(*named(parts))
     levels = aggregate_at_levels(finest, DRILLDOWN_LEVELS, *(F.sum(name).alias(name) for name in parts))
     return _measures(levels, "level", *dimensions)
@@ -101,19 +104,19 @@ def dashboard_figures(
 @job
 def kpi_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cards: revenue, average ticket, late delivery rate and mean review."""
-    return kpis(open_models(spark, data_dir).bi_orders())
+    return kpis(open_models(spark, data_dir).bi_orders(counted=True))
 
 
 @job
 def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cards for each purchase month."""
-    return kpis(open_models(spark, data_dir).bi_orders(), "purchase_month")
+    return kpis(open_models(spark, data_dir).bi_orders(counted=True), "purchase_month")
 
 
 @job
 def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cards in total and by status, state, city, and state and month."""
-    return drilldown(open_models(spark, data_dir).bi_orders())
+    return drilldown(open_models(spark, data_dir).bi_orders(counted=True))
 
 
 @job

@@ -96,7 +96,7 @@ def daily_backlog(stg_orders: DataFrame) -> DataFrame:
 def shipments(models: Models) -> DataFrame:
     """Order lines with their seller's and customer's state, the distance between the two, and the outcome.
 
-    ``copies`` says for how many combinations of repeated order and seller rows a row stands.
+    ``copies`` says for how many combinations of repeated order, customer and seller rows a row stands.
     """
     outcomes = models.staged(ORDERS).select(
         "order_id",
@@ -107,11 +107,12 @@ def shipments(models: Models) -> DataFrame:
     customers = models.dim_customers().select("customer_id", "customer_state", "customer_lat", "customer_lng")
     sellers = models.dim_sellers().select("seller_id", "seller_state", "seller_lat", "seller_lng")
 
-    destinations = lookup(with_copies(outcomes, "order_copies"), customers, "customer_id", "inner")
+    orders = with_copies(outcomes, "order_copies")
+    destinations = lookup(orders, with_copies(customers, "customer_copies"), "customer_id", "inner")
     lines = lookup(models.fct_order_items(), with_copies(sellers, "seller_copies"), "seller_id", "inner")
     return lookup(lines, destinations, "order_id", "inner").withColumns(
         {
-            "copies": F.col("order_copies") * F.col("seller_copies"),
+            "copies": F.col("order_copies") * F.col("customer_copies") * F.col("seller_copies"),
             "distance_km": great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"),
         }
     )

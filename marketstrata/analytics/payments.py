@@ -10,6 +10,7 @@ from marketstrata.functions.orders import PURCHASED
 from marketstrata.functions.times import month_of
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
+from marketstrata.operators.frames import computed_once
 from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.sources.declarations import ORDER_PAYMENTS, ORDERS
 from marketstrata.storage.scratch import materialize
@@ -17,7 +18,7 @@ from marketstrata.storage.scratch import materialize
 
 def payment_mix(stg_payments: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Per purchase month and payment type: payments, orders, value, share of the month and installments."""
-    months = stg_orders.select("order_id", month_of(PURCHASED).alias("purchase_month")).dropna()
+    months = stg_orders.select("order_id", computed_once(purchase_month=month_of(PURCHASED))).dropna()
     mix = materialize(
         lookup(stg_payments, with_copies(months, "copies"), "order_id", "inner")
         .groupBy("purchase_month", "payment_type")

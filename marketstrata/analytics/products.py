@@ -12,6 +12,7 @@ from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.models.core import UNKNOWN_CATEGORY
 from marketstrata.operators.components import connected_components
+from marketstrata.operators.frames import computed_once
 from marketstrata.operators.joins import having_key_in, lookup, with_copies
 from marketstrata.operators.pairs import basket_count, recurring_pairs, sized_baskets
 from marketstrata.operators.ranking import top_per_group
@@ -32,8 +33,8 @@ def _with_category(rows: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 def monthly_category_revenue(fct_order_items: DataFrame, stg_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Delivered revenue per English category and purchase month, beside that of the calendar month before."""
-    months = stg_orders.where(is_delivered()).select("order_id", month_of(PURCHASED).alias("purchase_month")).dropna()
-    lines = lookup(fct_order_items, with_copies(months, "order_copies"), "order_id", "inner")
+    months = stg_orders.where(is_delivered()).select("order_id", computed_once(purchase_month=month_of(PURCHASED)))
+    lines = lookup(fct_order_items, with_copies(months.dropna(), "order_copies"), "order_id", "inner")
     copies = F.col("order_copies") * F.col("product_copies")
     totals = (
         _with_category(lines, dim_products)

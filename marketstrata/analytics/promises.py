@@ -10,8 +10,8 @@ from marketstrata.functions.orders import DELIVERED, ESTIMATED, PURCHASED, SHIPP
 from marketstrata.functions.times import calendar_days, in_hours, month_of, seconds_between
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
-from marketstrata.operators.frames import computed_once
-from marketstrata.operators.joins import lookup
+from marketstrata.operators.frames import computed_once, named
+from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.sources.declarations import CUSTOMERS, ORDER_REVIEWS, ORDERS
 
 # A safe promise is one that this many deliveries in a hundred would have kept.
@@ -52,11 +52,13 @@ def promise_calibration(stg_orders: DataFrame, stg_customers: DataFrame) -> Data
     """
     timings = computed_once(days=delivery_days(), promised=calendar_days(PURCHASED, ESTIMATED), late=late_flag())
     deliveries = stg_orders.select("customer_id", timings).dropna(subset=["days", "promised"])
+    states = with_copies(stg_customers.select("customer_id", "customer_state"), "copies")
+    sums = {"orders": F.sum("copies"), **{name: F.sum(F.col(name) * F.col("copies")) for name in ("promised", "late")}}
     state = Window.partitionBy("customer_state")
     histogram = (
-        lookup(deliveries, stg_customers, "customer_id", "inner")
+        lookup(deliveries, states, "customer_id", "inner")
         .groupBy("customer_state", "days")
-        .agg(F.count("*").alias("orders"), F.sum("promised").alias("promised"), F.sum("late").alias("late"))
+        .agg(*named(sums))
         .withColumns({"arrived": F.sum("orders").over(state.orderBy("days")), "total": F.sum("orders").over(state)})
     )
 

@@ -11,6 +11,7 @@ from marketstrata.functions.text import words
 from marketstrata.functions.times import calendar_days
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
+from marketstrata.operators.frames import computed_once
 from marketstrata.operators.joins import lookup
 from marketstrata.sources.declarations import ORDER_REVIEWS
 from marketstrata.storage.scratch import materialize_with
@@ -26,8 +27,9 @@ def score_by_delay(fct_orders: DataFrame) -> DataFrame:
     """Review scores by the number of calendar days that an order arrived after its estimate."""
     score = F.col("avg_review_score")
     return (
-        fct_orders.dropna(subset=[DELIVERED, ESTIMATED])
-        .groupBy(calendar_days(ESTIMATED, DELIVERED).alias("days_late"))
+        fct_orders.select(score, computed_once(days_late=calendar_days(ESTIMATED, DELIVERED)))
+        .dropna(subset="days_late")
+        .groupBy("days_late")
         .agg(
             F.count("*").alias("orders"),
             F.count(score).alias("reviewed_orders"),

@@ -12,7 +12,7 @@ from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.operators.effects import member_effects
 from marketstrata.operators.frames import computed_once, named
-from marketstrata.operators.joins import having_key_in, lookup
+from marketstrata.operators.joins import having_key_in, lookup, with_copies
 from marketstrata.operators.ranking import ranked
 from marketstrata.sources.declarations import CUSTOMERS, ORDER_REVIEWS, ORDERS
 from marketstrata.storage.scratch import materialize_with
@@ -120,9 +120,9 @@ def adjusted_delivery_days(fct_order_items: DataFrame, stg_orders: DataFrame, st
     durations = stg_orders.select("order_id", "customer_id", computed_once(days=delivery_days())).dropna()
     states = stg_customers.select("customer_id", F.col("customer_state").alias("setting")).dropna()
     deliveries = (
-        lookup(durations, states, "customer_id", "inner")
+        lookup(durations, with_copies(states, "copies"), "customer_id", "inner")
         .groupBy("order_id", "setting")
-        .agg(F.count("*").alias("count"), F.sum("days").alias("total"))
+        .agg(F.sum("copies").alias("count"), F.sum(F.col("days") * F.col("copies")).alias("total"))
     )
     sums = [F.sum(name).alias(name) for name in ("count", "total")]
     cells, overall = materialize_with(

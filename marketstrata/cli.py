@@ -19,6 +19,7 @@ from marketstrata.plans.nightly import run_nightly
 from marketstrata.quality.core_tests import core_tables, run_and_record
 from marketstrata.quality.profiling import profile_row_counts
 from marketstrata.session import create_session, fit_shuffles_to
+from marketstrata.sources.declarations import SOURCES
 from marketstrata.sources.landing import Landing, open_landing
 from marketstrata.sources.raw_load import IncompleteDelivery, replace_raw_tables
 from marketstrata.storage import files
@@ -36,6 +37,12 @@ _JOB_OPTIONS = {
     "interval": "is no stream and cannot run --every so often",
 }
 
+# Each format with its writer options. CSV is quoted as spreadsheets expect it, and keeps padded values as they are.
+_OUTPUT_FORMATS = {
+    "parquet": {},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
+
 
 def _session(options: Options) -> SparkSession:
     spark = create_session()
@@ -52,12 +59,13 @@ def _warehouse(options: Options) -> Warehouse:
 
 
 def _landing(options: Options) -> Landing:
-    return open_landing(_session(options), options.landing, dict(options.file))
+    prefixed = {source.name: options.prefix + source.file_name for source in SOURCES if options.prefix}
+    return open_landing(_session(options), options.landing, prefixed | dict(options.file))
 
 
 def _emit(rows: DataFrame, options: Options) -> None:
     if options.output:
-        rows.write.parquet(options.output)
+        rows.write.format(options.format).options(**_OUTPUT_FORMATS[options.format]).save(options.output)
     else:
         rows.show(options.rows, truncate=60)
 
@@ -163,12 +171,14 @@ def _parser() -> argparse.ArgumentParser:
 
     repeatable = {"type": _assignment, "action": "append", "default": []}
     output, naming, warehouse, landing, strict, raw, every = (options() for _ in range(7))
-    output.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+    output.add_argument("--output", help="write the whole result to this new folder instead of showing it")
+    output.add_argument("--format", choices=_OUTPUT_FORMATS, default="parquet", help="of --output (default: parquet)")
     output.add_argument("--rows", type=int, default=50, help="how many rows to show (default: 50)")
     naming.add_argument("--namespace", metavar="LAYER=NAME", help="catalog namespace of a layer", **repeatable)
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     landing.add_argument("landing", help="folder with the delivered CSV files")
     landing.add_argument("--file", metavar="SOURCE=NAME", help="another file name for a source", **repeatable)
+    landing.add_argument("--prefix", help="what stands before the usual file names, as in PREFIXorders_dataset.csv")
     strict.add_argument("--strict", action="store_true", help="load nothing if a file is missing, empty or malformed")
     raw.add_argument("--raw", help="take the raw tables from this folder of Parquet inputs")
     every.add_argument("--every", dest="interval", help="keep a stream running at this interval, such as '5 minutes'")

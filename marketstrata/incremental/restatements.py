@@ -45,4 +45,4 @@ def kpi_restatements(spark: SparkSession, data_dir: str, age: timedelta = DEFAUL
     raw = raw_layer(spark, data_dir)
     _, after_last_load = load_span(map(raw, ORDER_SOURCES))
     earlier = loaded_until(raw, after_last_load - age // timedelta(microseconds=1))
-    return monthly_changes(Models(earlier).bi_orders(), Models(raw).bi_orders())
+    return monthly_changes(Models(earlier).bi_orders(counted=True), Models(raw).bi_orders(counted=True))

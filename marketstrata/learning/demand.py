@@ -20,7 +20,7 @@ from marketstrata.learning import evaluation
 from marketstrata.learning.evaluation import DEFAULT_CUTOFF
 from marketstrata.models.access import open_models
 from marketstrata.operators.frames import computed_once, one_row_each, union_all
-from marketstrata.operators.joins import lookup
+from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.sources.declarations import CUSTOMERS, ORDERS
 from marketstrata.storage.scratch import materialize
 from marketstrata.storage.warehouse import Warehouse
@@ -35,8 +35,9 @@ _FEWEST_WEEKS_FOR_A_TREND = 8
 def daily_orders(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """The number of ``orders`` per ``customer_state`` and ``day`` of purchase."""
     purchases = stg_orders.select("customer_id", computed_once(day=day_of(PURCHASED))).dropna()
-    located = lookup(purchases, stg_customers.dropna(subset="customer_state"), "customer_id", "inner")
-    return located.groupBy("customer_state", "day").agg(F.count("*").alias("orders"))
+    states = with_copies(stg_customers.select("customer_id", "customer_state").dropna(), "copies")
+    located = lookup(purchases, states, "customer_id", "inner")
+    return located.groupBy("customer_state", "day").agg(F.sum("copies").alias("orders"))
 
 
 def _weekly_trend(weeks: int, weighted_orders: float, weighted_age: float) -> tuple[float, float]:

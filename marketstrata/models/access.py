@@ -54,9 +54,10 @@ class Models:
         details = {source.staging_view: self.staged(source) for source in totals_of}
         return core.fct_orders(self.staged(sources.ORDERS), self.dim_customers(coordinates=False), **details)
 
-    def bi_orders(self) -> DataFrame:
+    def bi_orders(self, counted: bool = False) -> DataFrame:
+        """A reader that only adds rows up should take repeated ones ``counted``, in the column ``copies``."""
         orders = self.fct_orders([ORDER_ITEMS, ORDER_REVIEWS])
-        return bi.bi_orders(orders, self.dim_customers(coordinates=False))
+        return bi.bi_orders(orders, self.dim_customers(coordinates=False), counted)
 
     def bi_delivery_satisfaction(self) -> DataFrame:
         return bi.bi_delivery_satisfaction(self.fct_orders([ORDER_REVIEWS]))

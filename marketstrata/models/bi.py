@@ -10,13 +10,26 @@ from pyspark.sql import DataFrame
 
 from marketstrata.functions.orders import DELIVERY_STATUS_SQL, PURCHASED
 
-ORDERS_QUERY = f"""
-    SELECT order_id, order_status, customer_state, customer_city,
-           CAST(trunc(CAST({PURCHASED} AS DATE), 'month') AS TIMESTAMP_NTZ) AS purchase_month,
-           order_value, is_late_delivery, avg_review_score
-    FROM {{fct_orders}} LEFT JOIN {{dim_customers}} USING (customer_id)
+
+def _counted_orders(columns: str, address: str) -> str:
+    """Orders with an ``address``. The rows of a repeated customer id are counted in ``copies``, not paired up."""
+    return f"""
+        SELECT {columns}, coalesce(copies, 1) AS copies
+        FROM {{fct_orders}}
+        LEFT JOIN (SELECT customer_id, {address}, count(*) AS copies FROM {{dim_customers}} GROUP BY ALL) AS addresses
+        USING (customer_id)
+    """
+
+
+_ORDER_COLUMNS = f"""
+    order_id, order_status, customer_state, customer_city,
+    CAST(trunc(CAST({PURCHASED} AS DATE), 'month') AS TIMESTAMP_NTZ) AS purchase_month,
+    order_value, is_late_delivery, avg_review_score
 """
 
+ORDERS_QUERY = f"SELECT {_ORDER_COLUMNS} FROM {{fct_orders}} LEFT JOIN {{dim_customers}} USING (customer_id)"
+_COUNTED_ORDERS_QUERY = _counted_orders(_ORDER_COLUMNS, address="customer_state, customer_city")
+
 DELIVERY_SATISFACTION_QUERY = f"""
     SELECT {DELIVERY_STATUS_SQL} AS delivery_status,
            count(order_id) AS total_orders, avg(avg_review_score) AS avg_review_score
@@ -24,26 +37,21 @@ DELIVERY_SATISFACTION_QUERY = f"""
     GROUP BY is_late_delivery
 """
 
-# The rows of a repeated customer id are counted before the join, which would otherwise pair each with all others.
-REVIEWS_BY_STATE_QUERY = """
-    WITH customer_states AS (
-        SELECT customer_id, customer_state, count(*) AS copies
-        FROM {dim_customers}
-        GROUP BY customer_id, customer_state
-    ), located_orders AS (
-        SELECT customer_state, avg_review_score AS score, coalesce(copies, 1) AS copies
-        FROM {fct_orders} LEFT JOIN customer_states USING (customer_id)
-    )
+REVIEWS_BY_STATE_QUERY = f"""
     SELECT customer_state, sum(copies) AS total_orders,
-           sum(score * copies) / sum(copies) FILTER (WHERE score IS NOT NULL) AS avg_review_score
-    FROM located_orders
+           sum(avg_review_score * copies) / sum(copies) FILTER (WHERE avg_review_score IS NOT NULL) AS avg_review_score
+    FROM ({_counted_orders("customer_state, avg_review_score", address="customer_state")})
     GROUP BY customer_state
 """
 
 
-def bi_orders(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Orders with the customer's address and the purchase month, ready to be aggregated."""
-    return fct_orders.sparkSession.sql(ORDERS_QUERY, fct_orders=fct_orders, dim_customers=dim_customers)
+def bi_orders(fct_orders: DataFrame, dim_customers: DataFrame, counted: bool = False) -> DataFrame:
+    """Orders with the customer's address and the purchase month, ready to be aggregated.
+
+    If they are ``counted``, each row stands for as many as its further column ``copies`` says.
+    """
+    query = _COUNTED_ORDERS_QUERY if counted else ORDERS_QUERY
+    return fct_orders.sparkSession.sql(query, fct_orders=fct_orders, dim_customers=dim_customers)
 
 
 def bi_delivery_satisfaction(fct_orders: DataFrame) -> DataFrame:

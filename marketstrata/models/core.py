@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketstrata.functions import orders as order_rules
 from marketstrata.functions.measures import money, or_zero
 from marketstrata.operators.frames import named, union_all
-from marketstrata.operators.joins import lookup
+from marketstrata.operators.joins import lookup, lookup_many
 
 UNKNOWN_CATEGORY = "unknown"
 
@@ -115,7 +115,7 @@ def fct_orders(
     if details:
         totals = union_all(details).groupBy("order_id").agg(*named(amounts | counts | means))
         facts = lookup(facts, totals, "order_id")
-    facts = lookup(facts, dim_customers.select("customer_id", "customer_unique_id"), "customer_id").withColumns(
+    facts = lookup_many(facts, dim_customers.select("customer_id", "customer_unique_id"), "customer_id").withColumns(
         {
             **{name: money(name) for name in amounts},
             **{name: or_zero(name) for name in counts},

@@ -1,16 +1,23 @@
-"""Joins of many rows to few that stay balanced when one key dominates."""
+"""Joins that stay balanced when one key dominates."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.session import allow_hot_key_splits
+from marketstrata.storage.scratch import materialize
 
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
+# One task can take all of a table up to this size, so its keys are not examined.
+_HARMLESS_BYTES = 256 << 20
+# A key is hot if this sample of the rows meets it this often, so from about a million rows on.
+_SAMPLED_FRACTION = 1e-4
+_HOT_SIGHTINGS = 100
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
@@ -32,6 +39,35 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _hot_keys(table: DataFrame, key: str) -> DataFrame | None:
+    if _estimated_bytes(table) <= _HARMLESS_BYTES:
+        return None
+    sightings = table.select(key).dropna().sample(_SAMPLED_FRACTION, seed=0).groupBy(key).count()
+    hot = materialize(sightings.where(F.col("count") >= _HOT_SIGHTINGS).select(key))
+    return None if hot.isEmpty() else hot
+
+
+def lookup_many(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left :func:`lookup` in which ``table`` too may have very many rows of one key.
+
+    Spark can split only the left side of a left join. But a key that is hot in ``table`` surely has matches, so
+    its rows can take an inner join, of which both sides are split. The sample that finds such keys only
+    decides which of the two joins a row takes, and has no bearing on the result.
+    """
+    hot = _hot_keys(table, key)
+    if hot is None:
+        return lookup(rows, table, key)
+
+    def joined(selection: str, how: str) -> DataFrame:
+        return lookup(lookup(rows, hot, key, selection), lookup(table, hot, key, selection), key, how)
+
+    return joined("left_anti", "left").unionByName(joined("left_semi", "inner"))
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``others``. Repeats there are merged before they are shuffled.
 
@@ -47,3 +83,8 @@ def with_copies(rows: DataFrame, name: str) -> DataFrame:
     the combinations, which for a key repeated on both sides would be quadratically many.
     """
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each of ``rows`` stands for: its ``copies``, or one if there is no such column."""
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)

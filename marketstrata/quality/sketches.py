@@ -31,6 +31,9 @@ _KEYS_THAT_RUN_HOT = {
 
 HEAVY_SHARE = 0.002
 
+# A frequent-items sketch takes up to half a megabyte, so those of all tasks are first merged in this many groups.
+_MERGE_GROUPS = 256
+
 
 def estimated_cardinalities(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Per column, the exact number of filled rows and about how many different values they hold."""
@@ -53,14 +56,19 @@ def heavy_values(table: DataFrame, column: str, share: float = HEAVY_SHARE) -> D
     keep that below a quarter of ``share``, and the cut lies halfway between the two bounds.
     """
     counters, most_heavy_values = math.ceil(16 / share), math.ceil(2 / share)
-    sketched = table.dropna(subset=column).agg(
-        F.count("*").alias("filled_rows"),
-        F.expr(f"approx_top_k({column}, {most_heavy_values}, {counters})").alias("top"),
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_heavy_values})")
+    sketched = (
+        table.dropna(subset=column)
+        .select(column, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({column}, {counters})").alias("sketch"))
+        .groupBy(F.lit(column).alias("column_name"))
+        .agg(F.sum("rows").alias("filled_rows"), top.alias("top"))
     )
     return (
-        sketched.select("filled_rows", F.inline("top").alias("key_value", "approx_rows"))
+        sketched.select("column_name", "filled_rows", F.inline("top").alias("key_value", "approx_rows"))
         .where(F.col("approx_rows") >= F.col("filled_rows") * (0.75 * share))
-        .select(F.lit(column).alias("column_name"), "key_value", "filled_rows", "approx_rows")
+        .select("column_name", "key_value", "filled_rows", "approx_rows")
     )
 
 

@@ -13,6 +13,7 @@ from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.models.staging import is_in_country, typed_points
 from marketstrata.operators.frames import named, one_row_each, union_all
+from marketstrata.operators.joins import copies_of
 from marketstrata.quality.core_tests import core_tables
 from marketstrata.sources import declarations as sources
 from marketstrata.sources.declarations import GEOLOCATION, SOURCES, Source
@@ -122,7 +123,7 @@ def bi_totals(
     orders, state = F.col("total_orders"), F.col("customer_state")
     totals = _side_by_side(
         fct_orders.agg(F.count("*").alias("fact_rows")),
-        bi_orders.agg(F.count("*").alias("bi_orders_rows")),
+        bi_orders.agg(F.sum(copies_of(bi_orders)).alias("bi_orders_rows")),
         bi_delivery_satisfaction.agg(F.sum(orders).alias("delivery_total")),
         bi_reviews_by_state.agg(
             F.sum(orders).alias("state_total"),
@@ -147,10 +148,9 @@ def bi_totals(
 def bi_order_differences(fct_orders: DataFrame, bi_orders: DataFrame) -> DataFrame:
     """The orders that the base view shows more or less often than the fact, or with other figures."""
     shared = ["order_id", "order_status", "order_value", "is_late_delivery", "avg_review_score"]
-    both = fct_orders.select(*shared, F.lit(True).alias("in_fact")).unionByName(
-        bi_orders.select(*shared, F.lit(False).alias("in_fact"))
-    )
-    counts = {"fact_rows": F.count_if("in_fact"), "view_rows": F.count_if(~F.col("in_fact"))}
+    sides = {"fact_rows": fct_orders, "view_rows": bi_orders}
+    both = union_all(rows.select(*shared, copies_of(rows).alias(name)) for name, rows in sides.items())
+    counts = {name: or_zero(F.sum(name)) for name in sides}
     return both.groupBy(*shared).agg(*named(counts)).where(F.col("fact_rows") != F.col("view_rows"))
 
 
@@ -190,13 +190,13 @@ def validate_geolocation_points(spark: SparkSession, data_dir: str) -> DataFrame
 def validate_bi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the totals of the three BI views with the order fact."""
     models = open_models(spark, data_dir)
-    return bi_totals(
-        models.fct_orders([]), models.bi_orders(), models.bi_delivery_satisfaction(), models.bi_reviews_by_state()
-    )
+    views = models.bi_orders(counted=True), models.bi_delivery_satisfaction(), models.bi_reviews_by_state()
+    return bi_totals(models.fct_orders(totals_of=[]), *views)
 
 
 @job
 def validate_bi_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the base view with the order fact row for row, to name the orders behind a wrong total."""
     models = open_models(spark, data_dir)
-    return bi_order_differences(models.fct_orders([sources.ORDER_ITEMS, sources.ORDER_REVIEWS]), models.bi_orders())
+    orders = models.fct_orders(totals_of=[sources.ORDER_ITEMS, sources.ORDER_REVIEWS])
+    return bi_order_differences(orders, models.bi_orders(counted=True))

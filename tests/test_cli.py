@@ -1,5 +1,7 @@
 """The command line, from a landing folder to a query on the BI layer."""
 
+import csv
+
 import pytest
 
 from marketstrata.cli import main
@@ -61,6 +63,17 @@ def test_failed_checks_show_in_the_exit_code(spark, landing, tmp_path, capsys):
     assert capsys.readouterr().out.strip().endswith("landing_report/part-000001")
 
 
+def test_files_under_other_names_load_and_a_comment_survives_the_way_back_to_csv(spark, landing, tmp_path):
+    for source in SOURCES:
+        name = "english.csv" if source.name == "category_translation" else f"shop_{source.file_name}"
+        (landing / source.file_name).rename(landing / name)
+    root, names = tmp_path / "warehouse", ("--prefix", "shop_", "--file", "category_translation=english.csv")
+    assert run("load", landing, "--warehouse", root, "--strict", *names) == 0
+    assert run("run", "stg_order_reviews", root, "--output", tmp_path / "out", "--format", "csv") == 0
+    with next((tmp_path / "out").glob("*.csv")).open(newline="") as written:
+        assert [row["review_comment_message"] for row in csv.DictReader(written)] == ["Atrasou,\nque pena"]
+
+
 def test_watching_loads_each_file_once(spark, landing, tmp_path):
     root = tmp_path / "warehouse"
     assert run("watch", landing, "--warehouse", root) == 0

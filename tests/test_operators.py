@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketstrata.operators import geometric_median, pairs
+from marketstrata.operators import geometric_median, joins, pairs
 from marketstrata.operators.clustering import weighted_kmeans
 from marketstrata.operators.components import connected_components
 from marketstrata.operators.frames import aggregate_at_levels, constant_rows
@@ -23,6 +23,12 @@ from tests.support.inputs import session_settings
 
 # Small data would otherwise be merged into one partition and never exercise the distributed steps.
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SMALL_LIMITS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 
 @pytest.fixture
@@ -39,17 +45,24 @@ def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 60_000, 1, 8).select(key, F.md5(F.col("id").cast("string")).alias("text"))
     totals = rows.groupBy("key").count()
-    small_limits = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with session_settings(spark, small_limits):
+    with session_settings(spark, SMALL_LIMITS):
         assert "skew=true" in executed_plan(lookup(rows, totals, "key").agg(F.max("text"), F.sum("count")))
         assert "skew=true" not in executed_plan(rows.join(totals, "key", "left").agg(F.max("text"), F.sum("count")))
 
 
+def test_a_key_that_is_hot_on_the_right_of_a_left_join_is_split_too(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_HARMLESS_BYTES", 0)
+    monkeypatch.setattr(joins, "_SAMPLED_FRACTION", 0.1)
+    rows = spark.range(-5, 50).selectExpr("nullif(id, -1) AS key")
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    table = spark.range(0, 60_000, 1, 8).selectExpr(key, "md5(string(id)) AS text")
+    with session_settings(spark, SMALL_LIMITS):
+        split, plain = joins.lookup_many(rows, table, "key"), lookup(rows, table, "key")
+        assert "skew=true" in executed_plan(split) and "skew=true" not in executed_plan(plain)
+        assert_same_rows(split, plain)
+        assert "Union" not in executed_plan(joins.lookup_many(rows, table.where("key > 0"), "key"))
+
+
 def test_the_top_of_each_group_is_cut_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).withColumn("group", F.col("id") % 2), ["group"], [F.desc("id")], 2)
     assert rows_of(top) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
