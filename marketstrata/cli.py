@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -45,6 +46,8 @@ _OUTPUT_FORMATS = {
 
 
 def _session(options: Options) -> SparkSession:
+    # On one machine all tasks share this memory, and Spark's 1 GB is too little. Any Spark setting overrides it.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     spark = create_session()
     folders = filter(None, (getattr(options, name, None) for name in ("landing", "raw", "data_dir", "warehouse")))
     fit_shuffles_to(spark, files.total_bytes(spark, next(folders)))
@@ -87,7 +90,7 @@ def _load(options: Options) -> None:
 def _watch(options: Options) -> None:
     """Append the files that are new in a landing folder to the raw layer."""
     streams = Streams(_warehouse(options), options.interval)
-    ledger = load_arriving_files(streams, _landing(options).arriving_files())
+    ledger = load_arriving_files(streams, _landing(options))
     streams.wait()
     _emit(ledger.read(), options)
 

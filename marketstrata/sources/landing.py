@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +23,26 @@ from marketstrata.sources.large_files import inspect_large_files
 from marketstrata.storage import files
 from marketstrata.storage.scratch import materialize
 
-# A file up to this size is read whole by one task. A larger one is split, which costs a shuffle.
-WHOLE_FILE_BYTES = 64 << 20
+# A file up to this size is read whole, which takes over ten times its size in memory. A larger one is split.
+WHOLE_FILE_BYTES = 8 << 20
 
+# The paths of a batch are gathered in one list. Further files wait for the next batch.
 _FILES_PER_BATCH = 1000
+
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _without_wildcards(path: str) -> str:
+    """Spark takes every path for a pattern, in which brackets and stars would have a meaning."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def _decoded(url_part: Column | str) -> Column:
+    """In the URL of a file, unlike in that of a form, a plus is no blank."""
+    return F.url_decode(F.replace(url_part, F.lit("+"), F.lit("%2B")))
+
+
 class Landing(ABC):
     """Delivered files. Where a method takes ``wanted``, that is a condition on ``file_name`` and ``arrived_at``."""
 
@@ -40,7 +52,11 @@ class Landing(ABC):
 
     @abstractmethod
     def arriving_files(self) -> DataFrame:
-        """The files as a stream of ``file_path``, ``drop_id``, ``file_name`` and ``content``."""
+        """A stream with one row for each file that arrives."""
+
+    @abstractmethod
+    def inspect_arrived(self, batch: DataFrame) -> DataFrame:
+        """Like :meth:`inspect`, for one batch of :meth:`arriving_files`."""
 
     def files(self) -> DataFrame:
         """One row for each file, with its status and header."""
@@ -68,6 +84,9 @@ class PackedFiles(Landing):
     def arriving_files(self) -> DataFrame:
         return read_feed(self._spark, self._path, DELIVERED_FILES)
 
+    def inspect_arrived(self, batch: DataFrame) -> DataFrame:
+        return inspect_files(batch)
+
 
 class LooseFiles(Landing):
     """The files below a folder. ``file_names`` gives the delivered name of sources whose files differ from usual."""
@@ -81,56 +100,64 @@ class LooseFiles(Landing):
         self._usual_names = {name: usual_names[source] for source, name in file_names.items()}
 
     def inspect(self, wanted: Column | str = "true") -> DataFrame:
+        return self._inspect([self._path], wanted)
+
+    def arriving_files(self) -> DataFrame:
+        """Only paths are streamed. A file must get its name once it is complete; an empty one is passed over."""
+        reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_BATCH)
+        return reader.load(_without_wildcards(self._path)).select("path")
+
+    def inspect_arrived(self, batch: DataFrame) -> DataFrame:
+        return self._inspect([file.path for file in batch.collect()], "true")
+
+    def _inspect(self, paths: Sequence[str], wanted: Column | str) -> DataFrame:
         """Stray files are listed but never opened."""
+        patterns = [_without_wildcards(path) for path in paths]
         reader = self._spark.read.option("recursiveFileLookup", True)
-        binary = reader.format("binaryFile").load(self._path)
-        expected = self._located(binary).where(table_of_file().isNotNull())
+        binary = reader.format("binaryFile").load(patterns)
+        is_expected = F.col("file_name").isin([source.file_name for source in SOURCES])
         is_large = F.col("file_size") > WHOLE_FILE_BYTES
+        expected = self._described(binary).where(is_expected)
 
         # Spark's scan passes over empty files, but its listing has them.
-        listing = constant_rows(self._spark, ((url,) for url in binary.inputFiles()), "url string")
-        unopened = listing.select(self._relative_path("url")).join(expected, "file_path", "left_anti")
-        whole = [self._with_text(expected.where(~is_large)), self._named(unopened).withColumn("content", F.lit(""))]
-        blocks = [inspect_files(union_all(whole).where(wanted))]
+        listing = constant_rows(self._spark, ((url,) for url in binary.inputFiles()), "file_path string")
+        unopened = self._placed(listing).join(self._placed(expected), "file_path", "left_anti")
+        small = expected.where(~is_large).select("file_path", "arrived_at", F.col("content").cast("string"))
+        whole = union_all([self._placed(small), unopened.withColumn("content", F.lit(""))])
+        blocks = [inspect_files(whole.where(wanted))]
 
         if not expected.where(is_large).where(wanted).isEmpty():
-            lines = self._located(reader.text(self._path, lineSep="\n"))
-            large = inspect_large_files(lines.where(table_of_file().isNotNull() & is_large).where(wanted))
-            blocks.append(self._named(large).withColumn("table_name", table_of_file()))
+            lines = self._described(reader.text(patterns, lineSep="\n"))
+            large = inspect_large_files(lines.where(is_expected & is_large).where(wanted))
+            blocks.append(self._placed(large).withColumn("table_name", table_of_file()))
         return union_all(blocks)
 
-    def arriving_files(self) -> DataFrame:
-        """Each file is read whole, so it must appear complete. Empty files are passed over."""
-        reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        binary = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_BATCH).load(self._path)
-        return self._with_text(self._located(binary))
-
-    def _located(self, scan: DataFrame) -> DataFrame:
+    def _described(self, scan: DataFrame) -> DataFrame:
         """Add what is known about each row's file. Spark applies filters on that before it opens the file."""
-        return self._named(
-            scan.select(
-                "*",
-                self._relative_path("_metadata.file_path"),
-                "_metadata.file_size",
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.col("_metadata.file_modification_time").alias("arrived_at"),
-            )
+        return scan.select(
+            "*",
+            "_metadata.file_path",
+            "_metadata.file_size",
+            self._usual_name(_decoded("_metadata.file_name")).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
         )
 
-    def _relative_path(self, url: str) -> Column:
-        encoded = F.replace(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Turn ``file_path`` from a URL into a path within the landing folder, and add its two parts."""
         folder = re.sub(_SCHEME_AND_HOST, "", self._path).rstrip("/")
-        return F.substr(F.url_decode(encoded), F.lit(len(folder) + 2)).alias("file_path")
-
-    def _named(self, rows: DataFrame) -> DataFrame:
-        name = F.substring_index("file_path", "/", -1)
-        usual = (F.when(name == delivered, usual) for delivered, usual in self._usual_names.items())
-        drop = F.regexp_replace("file_path", r"/?[^/]*\z", "")
-        return rows.withColumns({"drop_id": drop, "file_name": F.coalesce(*usual, name)})
+        path = F.substr(_decoded(F.regexp_replace("file_path", _SCHEME_AND_HOST, "")), F.lit(len(folder) + 2))
+        return rows.withColumn("file_path", path).withColumns(
+            {
+                "drop_id": F.regexp_replace("file_path", r"/?[^/]*\z", ""),
+                "file_name": self._usual_name(F.substring_index("file_path", "/", -1)),
+            }
+        )
 
-    @staticmethod
-    def _with_text(binary: DataFrame) -> DataFrame:
-        return binary.select("file_path", "drop_id", "file_name", "arrived_at", F.col("content").cast("string"))
+    def _usual_name(self, name: Column) -> Column:
+        renaming = F.create_map(*(F.lit(text) for pair in self._usual_names.items() for text in pair))
+        return F.coalesce(renaming[name], name) if self._usual_names else name
 
 
 def open_landing(spark: SparkSession, path: str, file_names: Mapping[str, str] | None = None) -> Landing:

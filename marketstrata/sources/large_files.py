@@ -3,12 +3,17 @@
 Spark splits the file into lines, which are gathered into chunks. A chunk cannot tell whether it begins
 inside a quoted field, so it reports where it would end in either case. Following those reports through
 the file settles the question for every chunk. Each chunk then keeps its whole records, and only the few
-records that straddle two chunks are pieced together.
+records that straddle two chunks are shuffled and pieced together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.measures import or_zero
@@ -26,8 +31,25 @@ _LONGEST_RECORD_BYTES = 1 << 29
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def _joined_in_order(order: str, text: Column | str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))["text"], "")
+def _gathered(lines: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` successive lines of a split as one ``text``, joined by the task that has read them."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines_before = 0
+        for batch in batches:
+            is_first = np.arange(batch.num_rows) % size == 0
+            for origin in (batch["file_path"], batch["split_start"]):
+                is_first[1:] |= np.asarray(pc.not_equal(origin[1:], origin[:-1]), bool)
+            firsts = np.flatnonzero(is_first)
+            texts = pc.binary_join(pa.ListArray.from_arrays([*firsts, batch.num_rows], batch["value"]), b"\n")
+            origins = batch.drop_columns("value").take(firsts)
+            yield origins.append_column("line", pa.array(firsts + lines_before)).append_column("text", texts)
+            lines_before += batch.num_rows
+
+    as_bytes = lines.select("file_path", "file_size", "split_start", F.col("value").cast("binary"))
+    joined = as_bytes.mapInArrow(gather, "file_path string, file_size long, split_start long, line long, text binary")
+    text = F.concat(F.col("text").cast("string"), F.lit("\n"))
+    return joined.select("file_path", "file_size", F.struct("split_start", "line").alias("chunk"), text.alias("text"))
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
@@ -35,13 +57,7 @@ def _chunks(lines: DataFrame) -> DataFrame:
 
     The line reader hides a byte-order mark and whether the last line had an end. The file's size tells both.
     """
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    chunk = F.struct("split_start", F.expr(f"line DIV {_LINES_PER_CHUNK}").alias("number")).alias("chunk")
-    chunks = materialize(
-        numbered.groupBy("file_path", "file_size", chunk).agg(
-            _joined_in_order("line", F.concat("value", F.lit("\n")).alias("text")).alias("text")
-        )
-    )
+    chunks = materialize(_gathered(lines, _LINES_PER_CHUNK))
     unseen_bytes = F.max("file_size") - F.sum(F.octet_length("text"))
     ends = chunks.groupBy("file_path").agg(
         F.when(unseen_bytes >= 2, F.min("chunk")).alias("marked_chunk"),
@@ -117,11 +133,8 @@ def _blocks(chunks: DataFrame) -> DataFrame:
     ).where((text != "") | F.col("is_damaged"))
 
     place = F.struct("seam", "is_fragment").alias("place")
-    stitched = (
-        pieces.where("is_fragment")
-        .groupBy("file_path", place)
-        .agg(F.bool_or("is_damaged"), _joined_in_order("chunk", "text"))
-    )
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "text")))["text"], "")
+    stitched = pieces.where("is_fragment").groupBy("file_path", place).agg(F.bool_or("is_damaged"), record)
     return pieces.where("NOT is_fragment").select("file_path", place, "is_damaged", text.alias("block")).union(stitched)
 
 

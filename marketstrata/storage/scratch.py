@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from marketstrata.operators.frames import named
 from marketstrata.storage.files import TemporaryFolder
 
+# Small row groups let many tasks read what one has written, and bound the memory that rows of long texts take.
+_ROW_GROUP_BYTES = 16 << 20
+
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -50,7 +53,8 @@ def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/marketstrata")
     if removals := _SCOPE.get():
         removals.callback(folder.remove)
-    rows.write.mode("append").partitionBy(*partition_columns).parquet(folder.path)
+    writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy(*partition_columns).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

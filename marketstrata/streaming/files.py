@@ -12,8 +12,7 @@ from marketstrata.functions.measures import or_zero
 from marketstrata.jobs import job
 from marketstrata.sources.declarations import SOURCES, Source
 from marketstrata.sources.delivery import Delivery
-from marketstrata.sources.inspection import inspect_files
-from marketstrata.sources.landing import open_landing
+from marketstrata.sources.landing import Landing, open_landing
 from marketstrata.storage.scratch import scratch_scope
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import AUDIT, RAW, Warehouse
@@ -22,7 +21,7 @@ from marketstrata.streaming.runner import Streams
 _LEDGER_SCHEMA = "file_path string, table_name string, status string, rows_loaded bigint"
 
 
-def load_arriving_files(streams: Streams, files: DataFrame) -> StoredTable:
+def load_arriving_files(streams: Streams, landing: Landing) -> StoredTable:
     """Append each sound file to its raw table and enter every file in the returned ledger.
 
     Each table remembers the last batch that it took, and the ledger is written last. So a batch that is
@@ -41,12 +40,12 @@ def load_arriving_files(streams: Streams, files: DataFrame) -> StoredTable:
     def load(batch: DataFrame, number: int) -> None:
         if ledger.has_applied(number):
             return
-        delivery = Delivery(inspect_files(batch))
+        delivery = Delivery(landing.inspect_arrived(batch))
         run_together(batch.sparkSession, *(partial(append, delivery, source, number) for source in SOURCES))
         rows_loaded = or_zero("record_count").alias("rows_loaded")
         ledger.append(delivery.files.select("file_path", "table_name", "status", rows_loaded), number)
 
-    streams.start(ledger.name, files.writeStream.foreachBatch(load))
+    streams.start(ledger.name, landing.arriving_files().writeStream.foreachBatch(load))
     return ledger
 
 
@@ -56,6 +55,6 @@ def stream_load_raw_files(
 ) -> DataFrame:
     """Load the files that have arrived since the last run, and return the ledger of all files."""
     streams = Streams(warehouse or Warehouse.trial(spark), interval)
-    ledger = load_arriving_files(streams, open_landing(spark, data_dir).arriving_files())
+    ledger = load_arriving_files(streams, open_landing(spark, data_dir))
     streams.wait()
     return ledger.read()

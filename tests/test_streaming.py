@@ -7,16 +7,20 @@ from collections import Counter
 import pytest
 
 from marketstrata.jobs import all_jobs
+from marketstrata.sources import landing
 from marketstrata.sources.declarations import SOURCES
 from marketstrata.sources.inputs import read_feed
+from marketstrata.storage import files, scratch
 from marketstrata.storage.warehouse import AUDIT, RAW
+from marketstrata.streaming.files import stream_load_raw_files
 from marketstrata.streaming.orders import count_daily_orders
 from marketstrata.streaming.reviews import stream_deduplicate_reviews
 from marketstrata.streaming.runner import Streams
+from tests.support import plain_csv
 from tests.support.comparing import assert_same_rows, expected, rows_of
 from tests.support.failures import stopping_at
-from tests.support.inputs import deliver
-from tests.support.odd_marketplace import odd_tables
+from tests.support.inputs import deliver, session_settings, write_landing_folder
+from tests.support.odd_marketplace import ODD_FILES, odd_tables
 
 
 @pytest.fixture
@@ -79,6 +83,18 @@ def test_the_ledger_agrees_with_the_rows_in_the_raw_tables(run_with_stops, wareh
     assert stored == Counter(dict(ledger.select("file_path", "rows_loaded").collect()))
 
 
+def test_a_watched_folder_has_its_large_files_split_and_leaves_no_scratch(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 40)
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path))
+    delivered = [file for file in ODD_FILES if file["content"]]
+    delivered.append({**delivered[0], "file_path": "drop [4] {a,b}* 100%/sellers_dataset.csv"})
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "40"}):
+        ledger = stream_load_raw_files(spark, write_landing_folder(tmp_path / "in [box]", delivered), warehouse)
+    judged = {file["file_path"]: plain_csv.read_file(file) for file in delivered}
+    assert_same_rows(ledger.drop("table_name"), [(path, status, len(rows)) for path, (status, rows) in judged.items()])
+    assert files.names_in(spark, tmp_path / "marketstrata") == []
+
+
 def test_a_running_stream_keeps_its_table_current_and_leaves_the_session_as_it_was(spark, tmp_path, warehouse):
     order = {"order_purchase_timestamp": "2018-05-30 10:00:00"}
     settings = spark.conf.getAll
