@@ -17,8 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs never earn back what the optimising compiler spends on them.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:ReservedCodeCacheSize=1g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = create_session("local[*]", settings)

@@ -1,10 +1,13 @@
 """The command line, from a landing folder to a query on the BI layer."""
 
 import csv
+import re
+from pathlib import Path
 
 import pytest
 
 from marketstrata.cli import main
+from marketstrata.jobs import all_jobs
 from marketstrata.sources.declarations import SOURCES
 from tests.support.comparing import rows_of
 
@@ -108,3 +111,8 @@ def test_jobs_and_lineage_are_listed(capsys):
     assert run("jobs") == run("lineage") == 0
     listed = capsys.readouterr().out
     assert "kpi_headline" in listed and "core.dim_sellers (table) <- stg_sellers, stg_geolocation" in listed
+
+
+def test_the_readme_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "README.md").read_text("utf-8").partition("## The jobs")[2]
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(all_jobs())
