@@ -7,9 +7,11 @@ import inspect
 import logging
 import os
 import sys
+import traceback
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstrata.jobs import all_jobs
@@ -24,6 +26,7 @@ from marketstrata.sources.declarations import SOURCES
 from marketstrata.sources.landing import Landing, open_landing
 from marketstrata.sources.raw_load import IncompleteDelivery, replace_raw_tables
 from marketstrata.storage import files
+from marketstrata.storage.scratch import materialize
 from marketstrata.storage.warehouse import LAYERS, Warehouse
 from marketstrata.streaming.files import load_arriving_files
 from marketstrata.streaming.runner import Streams
@@ -124,7 +127,7 @@ def _sql(options: Options) -> None:
     _emit(warehouse.spark.sql(options.query), options)
 
 
-def _run(options: Options) -> None:
+def _run(options: Options) -> bool:
     """Run one job on a folder of Parquet inputs or on a warehouse."""
     job = all_jobs().get(options.job)
     if job is None:
@@ -134,7 +137,12 @@ def _run(options: Options) -> None:
         raise ValueError(f"{options.job} {_JOB_OPTIONS[refused[0]]}")
     if options.warehouse:
         arguments["warehouse"] = _warehouse(options)
-    _emit(job(_session(options), options.data_dir, **arguments), options)
+    result = job(_session(options), options.data_dir, **arguments)
+    is_check = "passed" in result.columns
+    if is_check:
+        result = materialize(result)
+    _emit(result, options)
+    return not is_check or result.where("NOT passed").isEmpty()
 
 
 def _jobs(options: Options) -> None:
@@ -230,6 +238,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("marketstrata").setLevel(logging.INFO)
     try:
         return 1 if options.action(options) is False else 0
-    except (FileNotFoundError, IncompleteDelivery, ValueError) as problem:
+    except (AnalysisException, FileNotFoundError, IncompleteDelivery, ValueError) as problem:
         print(f"marketstrata: {problem}", file=sys.stderr)
-        return 2
+    except Exception:
+        # Left to Python, a crash would exit with 1 and look like a failed check to the scheduler.
+        traceback.print_exc()
+    return 2

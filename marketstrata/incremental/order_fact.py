@@ -2,7 +2,7 @@
 
 Lines, payments, reviews and customers can load long before or after their order. A refresh therefore
 finds the orders that its new rows touch and recomputes just those, with the model's own logic, from
-everything loaded so far.
+everything loaded so far. It expects loads to add rows: an order that vanishes from the raw layer stays.
 """
 
 from __future__ import annotations

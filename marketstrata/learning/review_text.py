@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, Normalizer, StopWordsRemover
@@ -73,6 +74,13 @@ class ComplaintModel(StoredModel):
         return self.classifier.transform(_with_term_vector(rows)).select(*rows.columns, probability)
 
 
+def _labels(centres: list[np.ndarray], terms: list[str]) -> list[str]:
+    """For each centre, the terms that weigh most in it beyond their mean weight in the other centres."""
+    total, others = sum(centres), max(len(centres) - 1, 1)
+    leads = (centre - (total - centre) / others for centre in centres)
+    return [" ".join(terms[at] for at in (-lead).argsort()[:_TERMS_PER_LABEL] if lead[at] > 0) for lead in leads]
+
+
 def complaint_topics(stg_reviews: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Each low-score message with its ``topic_id``, from 1 for the most common, and the topic's main words.
 
@@ -98,11 +106,7 @@ def complaint_topics(stg_reviews: DataFrame, topics: int = TOPICS, seed: int = 0
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     clustering = KMeans(k=topics, seed=seed, initSteps=5).fit(vectors)
 
-    terms, sizes = vocabulary.vocabulary, clustering.summary.clusterSizes
-    labels = [
-        " ".join(terms[index] for index in (-centre).argsort()[:_TERMS_PER_LABEL] if centre[index] > 0)
-        for centre in clustering.clusterCenters()
-    ]
+    labels, sizes = _labels(clustering.clusterCenters(), vocabulary.vocabulary), clustering.summary.clusterSizes
     by_size = sorted(range(len(labels)), key=lambda cluster: -sizes[cluster])
     assigned = clustering.transform(vectors).select(
         *_REVIEW,

@@ -21,6 +21,13 @@ from marketstrata.streaming.runner import Streams
 _LEDGER_SCHEMA = "file_path string, table_name string, status string, rows_loaded bigint"
 
 
+def _refuse_after_full_load(warehouse: Warehouse) -> None:
+    """The stream does not know which files a full load has taken, and would add them again."""
+    for source in SOURCES:
+        if any(part.position is None for part in warehouse.table(RAW, source.raw_table).live_parts()):
+            raise ValueError(f"{source.raw_table} comes from a full load; watch into another warehouse")
+
+
 def load_arriving_files(streams: Streams, landing: Landing) -> StoredTable:
     """Append each sound file to its raw table and enter every file in the returned ledger.
 
@@ -28,6 +35,7 @@ def load_arriving_files(streams: Streams, landing: Landing) -> StoredTable:
     replayed after a stop completes just the tables that had not got it.
     """
     warehouse = streams.warehouse
+    _refuse_after_full_load(warehouse)
     ledger = warehouse.table(AUDIT, "file_ledger")
     ledger.declare(StructType.fromDDL(_LEDGER_SCHEMA))
 
@@ -45,7 +53,7 @@ def load_arriving_files(streams: Streams, landing: Landing) -> StoredTable:
         rows_loaded = or_zero("record_count").alias("rows_loaded")
         ledger.append(delivery.files.select("file_path", "table_name", "status", rows_loaded), number)
 
-    streams.start(ledger.name, landing.arriving_files().writeStream.foreachBatch(load))
+    streams.start(ledger, landing.arriving_files().writeStream.foreachBatch(load))
     return ledger
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketstrata.sources.inputs import read_feed
+from marketstrata.storage import files
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import Warehouse
 
@@ -51,9 +52,14 @@ class Streams:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start or resume the stream of that name."""
-        checkpoint = f"{self.warehouse.root}/checkpoints/{name}"
+    def start(self, table: StoredTable, writer: DataStreamWriter) -> None:
+        """Start or resume the stream that writes ``table``.
+
+        Without its checkpoint a stream would number its batches anew, and the table would skip them as known.
+        """
+        checkpoint = f"{self.warehouse.root}/checkpoints/{table.name}"
+        if table.position() is not None and not files.exists(table.spark, checkpoint):
+            raise FileNotFoundError(f"{checkpoint} is gone; restore it, or set {table.path} aside to start over")
         with _STARTING, _state_defaults(self.warehouse.spark):
             self._queries.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start())
 
@@ -74,7 +80,7 @@ class Streams:
                 write(batch, number)
 
         table.declare(rows.schema)
-        self.start(table.name, rows.writeStream.outputMode(output_mode).foreachBatch(write_once))
+        self.start(table, rows.writeStream.outputMode(output_mode).foreachBatch(write_once))
 
     def wait(self) -> None:
         """Wait until all streams have ended. If one fails, stop the others and raise its error."""

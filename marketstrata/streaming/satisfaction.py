@@ -52,7 +52,7 @@ class LiveSatisfaction:
                 F.lit(0).cast(_SUM_OF_MEANS).alias("sum_of_means"),
             )
             self._figures.replace(self._added_up(unreviewed))
-        streams.start(self._figures.name, raw_reviews.writeStream.foreachBatch(self._apply))
+        streams.start(self._figures, raw_reviews.writeStream.foreachBatch(self._apply))
 
     def read(self) -> DataFrame:
         """The served figures as of the last finished batch."""

@@ -46,5 +46,5 @@ def assert_same_rows(actual, wanted):
 
     actual, wanted = rows_of(actual), rows_of(wanted)
     for found, sought in zip(actual, wanted):
-        assert found == tolerant(sought), f"found {found}, expected {sought}"
+        assert found == sought or found == tolerant(sought), f"found {found}, expected {sought}"
     assert len(actual) == len(wanted), f"found {len(actual)} rows, expected {len(wanted)}"

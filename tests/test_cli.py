@@ -62,6 +62,11 @@ def test_failed_checks_show_in_the_exit_code(spark, landing, tmp_path, capsys):
     assert run("nightly", landing, "--warehouse", root, "--strict") == 2
     assert run("nightly", landing, "--warehouse", root) == 1
     assert "avg_ticket" in capsys.readouterr().out
+    assert run("run", "validate_row_parity", root) == 0
+    assert run("run", "validate_bi_totals", root) == 1
+    assert run("sql", "SELECT nothing FROM bi.bi_orders", "--warehouse", root) == 2
+    assert run("watch", landing, "--warehouse", root) == 2
+    assert "comes from a full load" in capsys.readouterr().err
     assert run("unused", "--warehouse", root) == 0
     assert capsys.readouterr().out.strip().endswith("landing_report/part-000001")
 
@@ -107,6 +112,12 @@ def test_mistakes_are_explained(spark, capsys, arguments, message):
     assert message in capsys.readouterr().err
 
 
+def test_a_crash_does_not_look_like_a_failed_check(monkeypatch, capsys):
+    monkeypatch.setattr("marketstrata.cli.all_jobs", lambda: 1 / 0)
+    assert run("jobs") == 2
+    assert "ZeroDivisionError" in capsys.readouterr().err
+
+
 def test_jobs_and_lineage_are_listed(capsys):
     assert run("jobs") == run("lineage") == 0
     listed = capsys.readouterr().out

@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from marketstrata.analytics import customers, dashboard, geography, logistics, sellers
@@ -11,7 +12,6 @@ from marketstrata.crosscheck import crosscheck_sql
 from marketstrata.operators.frames import constant_rows
 from marketstrata.quality import sketches
 from tests.support.comparing import assert_same_rows, duckdb_over, expected, rows_of
-from tests.support.inputs import read_rows
 
 
 @pytest.fixture(params=["odd_dir", "large_sample_dir"])
@@ -20,7 +20,7 @@ def folder(request):
 
 
 def value_counts(folder, table, column):
-    return Counter(row[column] for row in read_rows(folder, table) if row[column] is not None)
+    return Counter(pq.read_table(f"{folder}/{table}.parquet")[column].drop_null().to_pylist())
 
 
 def is_close_count(estimate, exact):

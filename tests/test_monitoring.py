@@ -46,6 +46,7 @@ def test_the_size_of_a_join_that_would_never_finish(spark):
 
 
 def test_a_null_conflicts_with_a_value_but_not_with_another_null(spark):
-    rows = [("copy", 1, None)] * 2 + [("edit", 1, None), ("edit", 1, ""), ("once", 1, "x"), (None, 1, ""), (None, 2, "")]
+    rows = [("copy", 1, None)] * 2 + [("edit", 1, None), ("edit", 1, "")]
+    rows += [("once", 1, "x"), (None, 1, ""), (None, 2, "")]
     conflicts = keys.key_conflicts(constant_rows(spark, rows, "key string, size int, note string"), ["key"])
     assert rows_of(conflicts) == [("copy", 2, ""), ("edit", 2, "note")]

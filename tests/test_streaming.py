@@ -11,7 +11,7 @@ from marketstrata.sources import landing
 from marketstrata.sources.declarations import SOURCES
 from marketstrata.sources.inputs import read_feed
 from marketstrata.storage import files, scratch
-from marketstrata.storage.warehouse import AUDIT, RAW
+from marketstrata.storage.warehouse import AUDIT, RAW, STAGING
 from marketstrata.streaming.files import stream_load_raw_files
 from marketstrata.streaming.orders import count_daily_orders
 from marketstrata.streaming.reviews import stream_deduplicate_reviews
@@ -95,6 +95,12 @@ def test_a_watched_folder_has_its_large_files_split_and_leaves_no_scratch(spark,
     assert files.names_in(spark, tmp_path / "marketstrata") == []
 
 
+def test_a_table_without_its_checkpoint_is_refused_rather_than_left_incomplete(spark, odd_dir, warehouse):
+    warehouse.table(STAGING, "unique_reviews").append(spark.range(1), position=3)
+    with pytest.raises(FileNotFoundError, match="checkpoints/unique_reviews"):
+        stream_deduplicate_reviews(spark, odd_dir, warehouse)
+
+
 def test_a_running_stream_keeps_its_table_current_and_leaves_the_session_as_it_was(spark, tmp_path, warehouse):
     order = {"order_purchase_timestamp": "2018-05-30 10:00:00"}
     settings = spark.conf.getAll
