@@ -6,7 +6,7 @@ others are neither late nor on time, and the review score over orders that have
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.measures import money, or_zero, ratio
@@ -27,8 +27,10 @@ DRILLDOWN_LEVELS = {
 }
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A percentile's rank is off by at most one in this many rows.
-_PERCENTILE_ACCURACY = 2000
+# A sketch misplaces a value by at most one in this many rows, and is read out at this many even steps.
+# Together they keep a percentile's rank within 0.15% of the rows.
+_SKETCH_ACCURACY = 2000
+_SKETCH_STEPS = 500
 
 
 def _additive_parts(bi_orders: DataFrame) -> dict[str, Column]:
@@ -72,13 +74,25 @@ def drilldown(bi_orders: DataFrame) -> DataFrame:
 
 
 def order_value_percentiles(bi_orders: DataFrame) -> DataFrame:
-    """Estimated percentiles of delivered order value per state, each the value of an actual order."""
-    estimates = F.percentile_approx("order_value", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
-    return (
+    """Estimated percentiles of delivered order value per state, each the value of an actual order.
+
+    Spark's sketch takes no weights. So orders with equally many copies are sketched together, and the few
+    sketches of a state are then merged by their weights.
+    """
+    steps = ", ".join(f"{(step + 0.5) / _SKETCH_STEPS}D" for step in range(_SKETCH_STEPS))
+    sketch = F.expr(f"percentile_approx(order_value, array({steps}), {_SKETCH_ACCURACY})")
+    state, weight = Window.partitionBy("customer_state"), F.sum("weight")
+    values = (
         bi_orders.where(is_delivered())
-        .groupBy("customer_state")
-        .agg(F.count("*").alias("orders"), *(estimates[index].alias(name) for index, name in enumerate(_PERCENTILES)))
+        .withColumn("weight", copies_of(bi_orders))
+        .groupBy("customer_state", F.col("weight").alias("copies"))
+        .agg(weight.alias("weight"), sketch.alias("values"))
+        .select("customer_state", "weight", F.explode("values").alias("value"))
+        .withColumn("share", weight.over(state.orderBy("value")) / weight.over(state))
     )
+    percentiles = {name: F.min(F.when(F.col("share") >= share, F.col("value"))) for name, share in _PERCENTILES.items()}
+    orders = F.expr(f"sum(weight) DIV {_SKETCH_STEPS}").alias("orders")
+    return values.groupBy("customer_state").agg(orders, *named(percentiles))
 
 
 def dashboard_figures(
@@ -122,4 +136,4 @@ def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of delivered order value per state, which the average ticket hides."""
-    return order_value_percentiles(open_models(spark, data_dir).bi_orders())
+    return order_value_percentiles(open_models(spark, data_dir).bi_orders(counted=True))

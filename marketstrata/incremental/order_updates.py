@@ -11,7 +11,7 @@ from marketstrata.concurrency import run_together
 from marketstrata.incremental.loads import load_span, loaded_before
 from marketstrata.jobs import job
 from marketstrata.models.staging import stg_orders, typed_rows
-from marketstrata.operators.joins import having_key_in, lookup
+from marketstrata.operators.joins import lookup
 from marketstrata.sources.declarations import ORDERS
 from marketstrata.sources.inputs import ORDER_UPDATES, read_input
 from marketstrata.storage.scratch import materialize, scratch_scope
@@ -43,7 +43,7 @@ class CurrentOrders:
         updates = typed_rows(ORDERS, raw_updates.dropna(subset="order_id"), "update_id", "updated_at")
         newest_row = F.max_by(F.struct(*updates.columns), order_version()).alias("row")
         newest = materialize(updates.groupBy("order_id").agg(newest_row).select("row.*"))
-        rivals = having_key_in(self.orders.read().dropna(subset="update_id"), newest, "order_id")
+        rivals = lookup(self.orders.read().dropna(subset="update_id"), newest, "order_id", "left_semi")
         changes = (
             lookup(newest, rivals.select("order_id", order_version().alias("stored")), "order_id")
             .where(F.isnull("stored") | (order_version() > F.col("stored")))

@@ -110,12 +110,13 @@ def build(
 def publish_existing(warehouse: Warehouse, data_dir: str | None = None) -> None:
     """Enter what an earlier session stored, and the views on it, in this session's catalog, computing nothing.
 
-    This is needed only where the catalog does not outlast its session.
+    Each table also becomes a session view of its bare name, which is the only name of a table with merges.
     """
     for layer in LAYERS:
         for table in warehouse.stored_tables(layer):
             if table.exists():
                 warehouse.publish_table(layer, table)
+                table.read().createOrReplaceTempView(table.name)
     for source in SOURCES if data_dir else ():
         publish_source(warehouse, data_dir, source)
     for model in MODELS.values():

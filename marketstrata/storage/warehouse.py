@@ -84,10 +84,11 @@ class Warehouse:
     def publish_table(self, layer: str, table: StoredTable, description: str = "") -> None:
         """Point the catalog at a table's current contents.
 
-        The files of a table with merges are not its rows, so until it is compacted it becomes a temporary view.
+        The files of a table with merges are not its rows, so it has no entry until it is compacted.
         """
         if table.has_merges():
-            table.read().createOrReplaceTempView(table.name)
+            if self._has_own_entry(name := self.catalog_name(layer, table.name)):
+                self.spark.sql(f"DROP TABLE {name}")
             return
         folders = [part.path.rpartition("/")[2] for part in table.live_parts()]
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
@@ -96,16 +97,14 @@ class Warehouse:
     def publish_files(self, layer: str, name: str, path: str, schema: StructType, description: str) -> None:
         """Publish existing Parquet files as an external table, so that the catalog never owns them."""
         self._create_namespace(layer)
-        catalog, table = self.spark.catalog, self.catalog_name(layer, name)
+        table = self.catalog_name(layer, name)
         path = files.qualified(self.spark, path)
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table; choose another namespace")
+        if self._has_own_entry(table):
             if self.spark.table(table).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
                 return
             self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, path, "parquet", schema.toNullable(), description)
+        self.spark.catalog.createTable(table, path, "parquet", schema.toNullable(), description)
 
     def publish_view(self, layer: str, name: str, query: str, description: str = "") -> None:
         """Create or replace a view, which stores no data and is computed when it is read."""
@@ -121,6 +120,13 @@ class Warehouse:
         """The folders that no table needs any more. The library never deletes them itself."""
         return [part for layer in LAYERS for table in self.stored_tables(layer) for part in table.unused_parts()]
 
+    def _has_own_entry(self, table: str) -> bool:
+        """Only an external table can be this library's, and only such a one keeps its files when it is dropped."""
+        exists = self.spark.catalog.tableExists(table)
+        if exists and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table; choose another namespace")
+        return exists
+
     def _create_namespace(self, layer: str) -> None:
         namespace = self.namespace(layer)
         location = _literal(f"{self.root}/namespaces/{namespace}")

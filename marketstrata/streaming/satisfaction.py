@@ -11,7 +11,7 @@ from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.models.staging import typed_rows
 from marketstrata.operators.frames import union_all
-from marketstrata.operators.joins import having_key_in, lookup, with_copies
+from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.sources.declarations import ORDER_REVIEWS
 from marketstrata.sources.inputs import read_feed
 from marketstrata.storage.scratch import materialize, scratch_scope
@@ -81,7 +81,7 @@ class LiveSatisfaction:
         earlier = added.limit(0)
         if self._scores.exists():
             added = materialize(added)
-            earlier = having_key_in(self._scores.read(), added, "order_id").select("order_id", "count", "sum")
+            earlier = lookup(self._scores.read(), added, "order_id", "left_semi").select("order_id", "count", "sum")
         return lookup(added, earlier.toDF("order_id", "old_count", "old_sum"), "order_id").select(
             "order_id",
             (or_zero("old_count") + F.col("added_count")).alias("count"),

@@ -85,6 +85,17 @@ def test_order_value_percentiles(spark, folder):
             assert bisect_right(values, value) >= (share - 0.005) * count - 1
 
 
+def test_percentiles_weigh_each_order_by_its_copies(spark):
+    copies = "CASE WHEN id < 3000 THEN 40 WHEN id = 20000 THEN 9000 ELSE 1 + id % 2 END AS copies"
+    orders = spark.range(30_000).selectExpr("'VQ' customer_state", "'delivered' order_status", "id order_value", copies)
+    values = np.repeat(*np.array(orders.select("order_value", "copies").collect()).T)
+    _, count, *percentiles = dashboard.order_value_percentiles(orders).first()
+    assert count == len(values)
+    for share, value in zip((0.5, 0.9, 0.99), percentiles):
+        assert np.mean(values < value) - 0.0015 <= share <= np.mean(values <= value) + 0.0015
+    assert dashboard.order_value_percentiles(orders.drop("copies")).first().orders == 30_000
+
+
 def test_seller_delay_effects_solve_the_penalised_least_squares_problem(spark, folder):
     observed = duckdb_over(folder).sql(f"""
         SELECT seller_id, customer_state, delivery_days

@@ -34,6 +34,7 @@ def test_the_dashboard_and_its_checks_outlast_copies_of_a_customer(spark, tmp_pa
     folder, pairs = flooded(tmp_path, "raw_customers"), COPIES**2
     assert dashboard.kpi_headline(spark, folder).first() == (pairs, pairs, 2 * pairs, 2.0, None, None)
     assert single_models.bi_reviews_by_state(spark, folder).first() == ("VQ", pairs, None)
+    assert dashboard.approx_order_value_percentiles(spark, folder).first() == ("VQ", pairs, 2, 2, 2)
     assert ("bi_orders_rows", COPIES, pairs, False) in validation.validate_bi_totals(spark, folder).collect()
 
 

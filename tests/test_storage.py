@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.concurrency import run_together
 from marketstrata.operators.frames import constant_rows
+from marketstrata.plans.build import publish_existing
 from marketstrata.storage import files, scratch, tables
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import BI, CORE, STAGING, Warehouse
@@ -64,12 +65,23 @@ def test_only_the_writer_of_a_merged_table_needs_to_know_its_key(spark, warehous
     for value in (1, 2):
         warehouse.table(BI, "merged_notes", ["key"]).merge(pairs(("a", value)), position=-value)
     table = warehouse.table(BI, "merged_notes")
-    warehouse.publish_table(BI, table)
+    publish_existing(warehouse)
     assert (rows_of(spark.table("merged_notes")), table.position()) == ([("a", 2)], -2)
     with pytest.raises(ValueError, match="key"):
         table.merge(pairs(("a", 3)))
 
 
+def test_a_merge_leaves_no_catalog_entry_with_outdated_rows(spark, warehouse, pairs):
+    table = warehouse.table(BI, "edited_notes", ["key"])
+    warehouse.replace_table(BI, table.name, pairs(("a", 1), ("b", 1)))
+    table.merge(pairs(("a", 2)))
+    warehouse.publish_table(BI, table)
+    assert not spark.catalog.tableExists(warehouse.catalog_name(BI, table.name))
+    table.compact()
+    warehouse.publish_table(BI, table)
+    assert rows_of(warehouse.read(BI, table.name)) == [("a", 2), ("b", 1)]
+
+
 def test_appended_rows_may_bring_new_columns_into_the_catalog(warehouse, pairs):
     table = warehouse.table(CORE, "notes")
     table.append(pairs(("a", 1)))
