@@ -1,3 +1,4 @@
+-- The dashboard's measures at every drill-down level and by month.
 SELECT CASE grouping(order_status, customer_state, customer_city, purchase_month)
            WHEN 15 THEN 'total' WHEN 7 THEN 'status' WHEN 11 THEN 'state' WHEN 9 THEN 'city'
            WHEN 10 THEN 'state_month' ELSE 'month' END AS level,

@@ -1,3 +1,4 @@
+-- Every combination of a line with its order, customer and seller, and the distance between the last two.
 SELECT order_id, product_id, seller_state, customer_state, freight_value, delivery_days, is_late_delivery,
        2 * 6371 * asin(sqrt(
            sin(radians(customer_lat - seller_lat) / 2) ** 2

@@ -1,3 +1,4 @@
+-- The order updates, cleaned and typed like the staged orders.
 SELECT order_id, customer_id, trim(order_status, ' ') AS order_status,
        read_time(order_purchase_timestamp) AS order_purchase_timestamp,
        read_time(order_approved_at) AS order_approved_at,

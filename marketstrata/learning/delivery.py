@@ -121,6 +121,7 @@ class DurationModel(StoredModel):
 
     @classmethod
     def fit(cls, examples: DataFrame, folder: str) -> DurationModel:
+        """Fit the route first, and then add up what it leaves unexplained for each seller, state and week."""
         labelled = examples.withColumns({"label": _log_days("delivery_days"), "weight": F.lit(1.0)})
         regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
         features = _route_features()

@@ -29,6 +29,7 @@ class Models:
         return getattr(self, name)()
 
     def staged(self, source: Source) -> DataFrame:
+        """The rows of a source's staging view."""
         return staging.stage(source, self.raw(source))
 
     @cached_property
@@ -41,12 +42,15 @@ class Models:
         return core.dim_customers(self.staged(sources.CUSTOMERS), self._mean_points if coordinates else None)
 
     def dim_sellers(self, coordinates: bool = True) -> DataFrame:
+        """Sellers, with their ``coordinates`` unless the reader needs none."""
         return core.dim_sellers(self.staged(sources.SELLERS), self._mean_points if coordinates else None)
 
     def dim_products(self) -> DataFrame:
+        """Products with their English category."""
         return core.dim_products(self.staged(sources.PRODUCTS), self.staged(sources.CATEGORY_TRANSLATION))
 
     def fct_order_items(self) -> DataFrame:
+        """Order lines with their total value."""
         return core.fct_order_items(self.staged(ORDER_ITEMS))
 
     def fct_orders(self, totals_of: Sequence[Source] = ORDER_DETAILS) -> DataFrame:
@@ -60,9 +64,11 @@ class Models:
         return bi.bi_orders(orders, self.dim_customers(coordinates=False), counted)
 
     def bi_delivery_satisfaction(self) -> DataFrame:
+        """Orders and mean review score per delivery outcome."""
         return bi.bi_delivery_satisfaction(self.fct_orders([ORDER_REVIEWS]))
 
     def bi_reviews_by_state(self) -> DataFrame:
+        """Orders and mean review score per customer state."""
         return bi.bi_reviews_by_state(self.fct_orders([ORDER_REVIEWS]), self.dim_customers(coordinates=False))
 
 

@@ -73,7 +73,7 @@ def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
     If ``others`` is a stored table that Spark finds small, ``rows`` are only scanned and never shuffled.
     """
-    return lookup(rows, others.select(key).distinct(), key, "inner")
+    return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
 
 def with_copies(rows: DataFrame, name: str) -> DataFrame:

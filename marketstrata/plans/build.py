@@ -56,6 +56,7 @@ class _Build:
         self._mean_points_lock = Lock()
 
     def publish(self, model: Model) -> None:
+        """Publish a model whose inputs are published. A table that this build has stored already is kept."""
         warehouse, table = self._warehouse, self._warehouse.table(model.layer, model.name)
         for source in SOURCES:
             if source.raw_table in model.inputs:

@@ -1,3 +1,4 @@
+-- Each filled value of a number or time column, and whether staging can read it.
 SELECT table_name, column_name, value,
        CASE kind WHEN 'time' THEN read_time(value) IS NOT NULL
                  WHEN 'money' THEN read_money(value) IS NOT NULL

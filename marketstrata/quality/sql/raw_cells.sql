@@ -1,3 +1,4 @@
+-- The raw tables with one row for each cell.
 SELECT * FROM (
     SELECT 'raw_orders' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_orders)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))

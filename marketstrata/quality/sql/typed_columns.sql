@@ -1,3 +1,4 @@
+-- The kind of value that staging reads in each typed column.
 SELECT table_name, column_name,
        CASE WHEN regexp_matches(column_name, '_(timestamp|at|date)$') THEN 'time'
             WHEN regexp_matches(column_name, '^price$|_value$') THEN 'money'

@@ -109,6 +109,7 @@ class LooseFiles(Landing):
         return reader.load(_without_wildcards(self._path)).select("path")
 
     def inspect_arrived(self, batch: DataFrame) -> DataFrame:
+        """Only the batch's bounded list of paths is collected. Tasks read the files, and split the large ones."""
         return self._inspect([file.path for file in batch.collect()], "true")
 
     def _inspect(self, paths: Sequence[str], wanted: Column | str) -> DataFrame:

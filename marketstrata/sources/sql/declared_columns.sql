@@ -1,3 +1,4 @@
+-- The columns that each export is declared to have.
 SELECT * FROM (VALUES
     ('raw_orders', ['order_id', 'customer_id', 'order_status', 'order_purchase_timestamp', 'order_approved_at',
         'order_delivered_carrier_date', 'order_delivered_customer_date', 'order_estimated_delivery_date']),

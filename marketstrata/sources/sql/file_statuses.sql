@@ -1,3 +1,4 @@
+-- Whether each file is sound, malformed, empty or unknown.
 WITH shapes AS (
     SELECT file_path, count(*) - 1 AS data_records, bool_and(is_covered) AND min(width) = max(width) AS is_regular
     FROM (SELECT file_path, record, is_covered, count(*) AS width FROM file_fields GROUP BY ALL)
