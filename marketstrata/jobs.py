@@ -14,11 +14,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import marketstrata
-
 Job = Callable[..., DataFrame]
 _J = TypeVar("_J", bound=Job)
 
+_PACKAGES = ("analytics", "incremental", "learning", "models", "plans", "quality", "sources", "streaming")
 _JOBS: dict[str, Job] = {}
 
 
@@ -29,7 +28,9 @@ def job(function: _J) -> _J:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library by name, grouped by module."""
-    for module in pkgutil.walk_packages(marketstrata.__path__, "marketstrata."):
-        importlib.import_module(module.name)
+    """Every job of the warehouse by name, grouped by module."""
+    for name in _PACKAGES:
+        package = importlib.import_module(f"marketstrata.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items(), key=lambda item: item[1].__module__))

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.session import allow_hot_key_splits
-from marketstrata.storage.scratch import materialize
+from marketstrata.storage.scratch import materialize, materialize_with
 
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
-# One task can take all of a table up to this size, so its keys are not examined.
-_HARMLESS_BYTES = 256 << 20
-# A key is hot if this sample of the rows meets it this often, so from about a million rows on.
-_SAMPLED_FRACTION = 1e-4
-_HOT_SIGHTINGS = 100
+# A key that makes more pairs of rows than this is cut into tiles of about that many.
+_PAIRS_PER_TILE = 1 << 22
+_MOST_PARTITIONS = 100_000
 
 
 def lookup(
@@ -39,33 +38,40 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _tile_grids(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The keys that make too many pairs for one task, with the number of parts to cut each side into."""
+    sides = rows.select(key, F.lit(True).alias("left")).union(table.select(key, F.lit(False)))
+    counts = sides.dropna().groupBy(key).agg(F.count_if("left").alias("n"), F.count_if(~F.col("left")).alias("m"))
+    left_per_tile = F.least("n", F.greatest(F.lit(isqrt(_PAIRS_PER_TILE)), _PAIRS_PER_TILE / F.col("m")))
+    return counts.where(F.col("n").cast("double") * F.col("m") > _PAIRS_PER_TILE).select(
+        key,
+        F.ceil(F.col("n") / left_per_tile).alias("_left_part"),
+        F.ceil(F.col("m") * left_per_tile / _PAIRS_PER_TILE).alias("_right_part"),
+    )
 
 
-def _hot_keys(table: DataFrame, key: str) -> DataFrame | None:
-    if _estimated_bytes(table) <= _HARMLESS_BYTES:
-        return None
-    sightings = table.select(key).dropna().sample(_SAMPLED_FRACTION, seed=0).groupBy(key).count()
-    hot = materialize(sightings.where(F.col("count") >= _HOT_SIGHTINGS).select(key))
-    return None if hot.isEmpty() else hot
+def lookup_many(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner :func:`lookup` in which a key may be repeated on both sides.
 
-
-def lookup_many(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left :func:`lookup` in which ``table`` too may have very many rows of one key.
-
-    Spark can split only the left side of a left join. But a key that is hot in ``table`` surely has matches, so
-    its rows can take an inner join, of which both sides are split. The sample that finds such keys only
-    decides which of the two joins a row takes, and has no bearing on the result.
+    Adaptive execution splits a key by the bytes going in, and so misses one whose few thousand rows on each side make
+    billions. Here the pairs of every key are counted first. The rows of a key with too many are dealt to the parts of
+    their side, and each combination of two parts is joined on its own.
     """
-    hot = _hot_keys(table, key)
-    if hot is None:
-        return lookup(rows, table, key)
-
-    def joined(selection: str, how: str) -> DataFrame:
-        return lookup(lookup(rows, hot, key, selection), lookup(table, hot, key, selection), key, how)
-
-    return joined("left_anti", "left").unionByName(joined("left_semi", "inner"))
+    tiles = F.sum(F.col("_left_part") * F.col("_right_part"))
+    grids, measured = materialize_with(_tile_grids(rows, table, key), tiles=tiles)
+    if not measured["tiles"]:
+        return lookup(rows, table, key, how)
+    tile = [key, "_left_part", "_right_part"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        # Only chance can part identical rows, and only storing its outcome makes that safe against retries.
+        dealt = materialize(lookup(side, grids, key, "inner").withColumn(own, F.floor(F.rand(0) * F.col(own))))
+        offered = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return offered.repartition(min(measured["tiles"], _MOST_PARTITIONS), *tile)
+
+    hot = tiled(rows, "_left_part", "_right_part").join(tiled(table, "_right_part", "_left_part"), tile)
+    calm = lookup(lookup(rows, grids, key, "left_anti"), lookup(table, grids, key, "left_anti"), key, how)
+    return calm.unionByName(hot.select(calm.columns))
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

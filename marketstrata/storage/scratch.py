@@ -43,6 +43,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that is removed at the end of the :func:`scratch_scope`, or else of the application."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/marketstrata")
+    if removals := _SCOPE.get():
+        removals.callback(folder.remove)
+    return folder.path
+
+
 def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Compute ``rows`` once into a temporary table and return that table.
 
@@ -50,12 +58,10 @@ def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     broadcasts it if, and only if, it is small.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/marketstrata")
-    if removals := _SCOPE.get():
-        removals.callback(folder.remove)
+    folder = scratch_folder(spark)
     writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy(*partition_columns).parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    writer.partitionBy(*partition_columns).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
