@@ -51,8 +51,8 @@ _LABELLED_SECRET = (
     rf"""(?<=[=:] ?["']?)(?<=(?i:{_SECRET_LABELS})["']? ?[=:] ?["']?)"""
     r"""(?:(?<!: ?)|(?=[^\s"']{0,2000}\d))[\p{L}\p{N}][^\s"',;]{3,2000}(?<![.)])"""
 )
-# Every form has a digit or a sign right after its first letters, which rules out ordinary words at little cost.
-_NO_PLAIN_WORD = r"(?=\p{L}{0,64}+[\p{N}._%+@(:-]\S)"
+# Every form starts with two capitals or has a digit or sign after its first letters, which rules out most words early.
+_NO_PLAIN_WORD = r"(?=[A-Z]{2}|\p{L}{0,64}+[\p{N}._%+@(:-]\S)"
 _STRUCTURED = f"{_NO_PLAIN_WORD}(?:{'|'.join(FORMS.values())})|{_LABELLED_SECRET}"
 
 _ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)

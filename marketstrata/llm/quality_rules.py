@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +24,34 @@ def _has_word(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE)) != ""
 
 
+def _twins(values: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The values that, once sorted, are the ``same`` as a neighbour."""
+
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: same(own, F.get(ordered, at - 1)) | same(own, F.get(ordered, at + 1)))
+
+    return let(F.sort_array(values), among)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the hashed windows brings equal ones together, so a text of n words takes n log n steps."""
+    """Sorting brings equal windows together. A quick sort of hash and start in one integer finds those worth it."""
 
     def window(start: Column) -> Column:
-        return F.struct(F.xxhash64(*(words[start + step] for step in range(_WINDOW_WORDS))).alias("hash"), start.alias("start"))
-
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, index: Column) -> Column:
-            return (own["hash"] == F.get(windows, index - 1)["hash"]) | (own["hash"] == F.get(windows, index + 1)["hash"])
+        return F.slice(words, start + 1, _WINDOW_WORDS)
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelt_out(packed: Column) -> Column:
+        start = F.pmod(packed, 1 << 32).cast("int")
+        return F.struct(F.array_join(window(start), " ").alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
+        gaps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_WINDOW_WORDS)))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window))
-    return F.when(F.size(words) > _WINDOW_WORDS, let(let(windows, repeated_starts), covered)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.hash(window(start)).cast("long"), 32) + start)
+    suspects = _twins(hashed, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    repeated = _twins(F.transform(suspects, spelt_out), lambda one, other: one["text"] == other["text"])
+    return F.when(F.size(words) > _WINDOW_WORDS, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
 
 def _measures(words: Column) -> Column:
@@ -73,8 +85,8 @@ def measure_texts(documents: DataFrame, min_words: int = 50, max_repeat_percent:
 
 
 def _normalised(line: Column) -> Column:
-    single_blanks = F.regexp_replace(F.btrim(line, F.lit(WHITE_SPACE)), r"\s\s+|[\x09-\x0D]", " ")
-    return F.lower(F.regexp_replace(single_blanks, "[0-9]+", "0"))
+    spaced = F.when(line.contains("  ") | line.contains("\t"), F.regexp_replace(line, r"[ \t]+", " ")).otherwise(line)
+    return F.lower(F.regexp_replace(F.btrim(spaced, F.lit(WHITE_SPACE)), r"\d+", "0"))
 
 
 def remove_boilerplate(
@@ -87,7 +99,7 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Add ``kept_text`` without the host's boilerplate, ``n_lines_removed``, ``chars_left`` and ``depleted``.
 
-    Lines are compared in lower case, with runs of white space and of digits made alike. A line is boilerplate on a
+    Lines are compared trimmed, in lower case, with runs of blanks and of digits made alike. A line is boilerplate on a
     host if more than ``max_documents`` documents and more than ``max_share`` of the host's documents hold it; it then
     goes from all of them. A document is depleted if it loses lines and retains fewer than ``min_chars_left`` code
     points or less than ``min_share_left`` of those it had.

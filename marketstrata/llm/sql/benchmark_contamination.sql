@@ -10,12 +10,12 @@ WITH all_words AS (
     SELECT item_id, unnest(list_transform(range(1, len(words) - width + 2), lambda i: words[i:i + width - 1])) AS run
     FROM item_words
 ), document_windows AS (
-    SELECT
-        doc_id,
-        unnest(list_transform(range(1, len(words) - width + 2), lambda i: words[i:i + width - 1])) AS run,
-        unnest(range(1, len(words) - width + 2)) AS place
-    FROM all_words, (SELECT DISTINCT width FROM item_words)
-    WHERE doc_id IS NOT NULL
+    SELECT doc_id, place, ten_words[:width] AS run
+    FROM (
+        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) ten_words
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM all_words)
+        WHERE doc_id IS NOT NULL
+    ), (SELECT DISTINCT width FROM item_words)
 ), hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
     FROM (

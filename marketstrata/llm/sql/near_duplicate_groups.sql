@@ -3,11 +3,19 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), runs AS (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word) OVER onward, lead(word, 2) OVER onward, lead(word, 3) OVER onward, lead(word, 4) OVER onward
+    ) AS shingle
+    FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), shingled AS (
-    SELECT doc_id, list_sort(list_distinct(list_transform(
-        range(1, least(len(words), greatest(len(words) - 4, 1)) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
-    ))) AS shingles
-    FROM split
+    SELECT doc_id, coalesce(list_sort(list(shingle) FILTER (shingle IS NOT NULL)), []) AS shingles
+    FROM split LEFT JOIN runs USING (doc_id)
+    GROUP BY doc_id
 ), classes AS (
     SELECT *, CASE WHEN len(shingles) = 0 THEN doc_id ELSE min(doc_id) OVER (PARTITION BY shingles) END AS class_id
     FROM shingled

@@ -6,16 +6,18 @@ WITH texts AS (
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(list_transform(range(1, len(words) - 1), lambda i: {'place': i, 'run': words[i:i + 2]})) AS w
-    FROM texts
+    SELECT doc_id, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
-    FROM (SELECT doc_id, w.place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, w.run) > 1), range(3) steps(step)
+    FROM (SELECT * FROM windows QUALIFY count(run) OVER (PARTITION BY doc_id, run) > 1), range(3) steps(step)
     GROUP BY doc_id
 ), filled_lines AS (
     SELECT
         *,
-        lower(regexp_replace(trim(regexp_replace(line, '[\x20\x09-\x0D]+', ' ', 'g'), ' '), '[0-9]+', '0', 'g')) AS form
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS trimmed,
+        lower(regexp_replace(regexp_replace(trimmed, '[ \t]+', ' ', 'g'), '[0-9]+', '0', 'g')) AS form
     FROM (SELECT doc_id, host, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), boilerplate AS (
