@@ -135,9 +135,14 @@ class Restorer:
         classes = _CLASS_TABLE.take(codes, mode="clip")
         letters = self._look_alikes.take(codes, axis=0, mode="clip")
         is_letter = (classes > _BOUNDARY) & (classes < _DIGIT)
-        repeat = (codes == np.roll(codes, 1)) & (ranges(0, np.diff(bounds)) > 0) & (is_letter | (letters[:, 0] > 0))
-        stretched = repeat & (np.roll(repeat, 1) | np.roll(repeat, -1))
         filler = np.isin(codes, list(map(ord, FILLERS)))
+
+        # Repeats are counted across fillers, so that a word can be both stretched and spaced.
+        spelt = np.flatnonzero(~filler)
+        run_lengths = np.diff(run_starts(codes[spelt], owners[spelt]), append=len(spelt))
+        repeat, stretched = np.zeros((2, len(codes)), bool)
+        repeat[spelt] = (ranges(0, run_lengths) > 0) & (is_letter | (letters[:, 0] > 0))[spelt]
+        stretched[spelt] = repeat[spelt] & np.repeat(run_lengths > 2, run_lengths)
         dropping = np.select([stretched, filler, repeat], [_STRETCHED, _FILLER, _DOUBLED], np.inf)
         costs = np.column_stack([np.zeros(len(codes)), dropping, np.where(letters > 0, _SUBSTITUTED, np.inf)])
 
