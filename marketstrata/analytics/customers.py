@@ -1,10 +1,14 @@
-"""Customer retention. A customer here is a person, ``customer_unique_id``, never the per-order id."""
+"""Customer retention. A customer here is a person, ``customer_unique_id``, never the per-order id.
+
+The functions take the orders apart from their ``buyers``, the pairs of customer id and person with their ``copies``.
+Orders are summed up per customer id before they meet the people, so an id that is repeated on both sides stays cheap.
+"""
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.measures import MONEY_TOTAL, distinct_sketch, money_sum, ratio
@@ -32,20 +36,23 @@ _ACTIVITY_LEVELS = {
 }
 
 
-def repurchase_rates(fct_orders: DataFrame) -> DataFrame:
+def _by_person(orders: DataFrame, buyers: DataFrame, /, **summary: Column) -> GroupedData:
+    """The ``summary`` of each customer id's dated orders, grouped by the people who have that id."""
+    per_id = orders.dropna(subset=PURCHASED).groupBy("customer_id").agg(*named(summary))
+    return lookup(buyers.dropna(subset=PERSON), per_id, "customer_id", "inner").groupBy(PERSON)
+
+
+def repurchase_rates(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """The share of people with two or more orders, overall and by how their first order was delivered."""
     worst_outcome_first = -F.coalesce("is_late_delivery", F.lit(-1))
-    sequence = F.struct(PURCHASED, "order_id", worst_outcome_first)
-    people = (
-        fct_orders.dropna(subset=["order_id", PERSON, PURCHASED])
-        .groupBy(PERSON)
-        .agg(
-            F.min_by("is_late_delivery", sequence).alias("is_late_delivery"),
-            (F.min("order_id") != F.max("order_id")).alias("came_back"),
-        )
+    sequence = F.struct(PURCHASED, "order_id", worst_outcome_first, "is_late_delivery")
+    extremes = {"first": F.min(sequence), "lowest_id": F.min("order_id"), "highest_id": F.max("order_id")}
+    people = _by_person(orders.dropna(subset="order_id"), buyers, **extremes).agg(
+        F.min("first")["is_late_delivery"].alias("is_late_delivery"),
+        (F.min("lowest_id") != F.max("highest_id")).alias("came_back"),
     )
     labelled = people.select(F.explode(F.array(delivery_status(), F.lit("all"))).alias("first_delivery"), "came_back")
-    always_shown = constant_rows(fct_orders.sparkSession, [("all", None)], "first_delivery string, came_back boolean")
+    always_shown = constant_rows(orders.sparkSession, [("all", None)], "first_delivery string, came_back boolean")
     return (
         labelled.unionByName(always_shown)
         .groupBy("first_delivery")
@@ -54,16 +61,14 @@ def repurchase_rates(fct_orders: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(fct_orders: DataFrame) -> DataFrame:
+def cohort_retention(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """For the people who first bought in each month, how many bought in each later month.
 
     A person's set of months is bounded by the calendar, however many orders they place.
     """
-    people = (
-        fct_orders.dropna(subset=[PERSON, PURCHASED])
-        .groupBy(PERSON)
-        .agg(F.collect_set(month_of(PURCHASED)).alias("months"))
-    )
+    months = orders.select("customer_id", computed_once(month=month_of(PURCHASED))).dropna().distinct()
+    active = lookup(buyers.dropna(subset=PERSON), months, "customer_id", "inner")
+    people = active.groupBy(PERSON).agg(F.collect_set("month").alias("months"))
     activity = people.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     months_since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     return (
@@ -74,20 +79,18 @@ def cohort_retention(fct_orders: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(fct_orders: DataFrame) -> DataFrame:
+def rfm_scores(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Each person's recency, frequency and spend over delivered orders, each scored from 1 to 5.
 
     A score is 1 plus the number of whole fifths of all people who are strictly worse. That is the number
     of exact quintiles that the person exceeds, so nobody has to be ranked and equal figures score alike.
     """
+    summary = {"last_purchase": F.max(PURCHASED), "orders": F.count("*"), "spend": F.sum("order_value")}
     people, measured = materialize_with(
-        fct_orders.where(is_delivered())
-        .dropna(subset=[PERSON, PURCHASED])
-        .groupBy(PERSON)
-        .agg(
-            F.unix_date(F.max(day_of(PURCHASED))).alias("last_day"),
-            F.count("*").alias("frequency"),
-            money_sum("order_value").alias("monetary"),
+        _by_person(orders.where(is_delivered()), buyers, **summary).agg(
+            F.unix_date(F.max(day_of("last_purchase"))).alias("last_day"),
+            F.sum(F.col("orders") * F.col("copies")).alias("frequency"),
+            money_sum(F.col("spend") * F.col("copies")).alias("monetary"),
         ),
         latest_day=F.max("last_day"),
     )
@@ -122,19 +125,22 @@ def active_customers(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFra
 @job
 def customer_repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers buy again, and whether a bad first delivery keeps them away."""
-    return repurchase_rates(open_models(spark, data_dir).fct_orders(totals_of=[]))
+    models = open_models(spark, data_dir)
+    return repurchase_rates(models.order_facts(totals_of=[]), models.buyers())
 
 
 @job
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts of customers and the share of each that buys in every later month."""
-    return cohort_retention(open_models(spark, data_dir).fct_orders(totals_of=[]))
+    models = open_models(spark, data_dir)
+    return cohort_retention(models.staged(ORDERS), models.buyers())
 
 
 @job
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend scores for every customer, to choose whom a campaign addresses."""
-    return rfm_scores(open_models(spark, data_dir).fct_orders(totals_of=[ORDER_ITEMS]))
+    models = open_models(spark, data_dir)
+    return rfm_scores(models.order_facts(totals_of=[ORDER_ITEMS]), models.buyers())
 
 
 @job

@@ -15,6 +15,8 @@ from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.operators.frames import aggregate_at_levels, named, one_row_each, union_all
 from marketstrata.operators.joins import copies_of
+from marketstrata.plans.single_models import dashboard_orders
+from marketstrata.storage.warehouse import Warehouse
 
 CARDS = ("revenue", "avg_ticket", "late_rate", "avg_review_score")
 
@@ -116,21 +118,21 @@ def dashboard_figures(
 
 
 @job
-def kpi_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_headline(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The four cards: revenue, average ticket, late delivery rate and mean review."""
-    return kpis(open_models(spark, data_dir).bi_orders(counted=True))
+    return kpis(dashboard_orders(spark, data_dir, warehouse))
 
 
 @job
-def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_month(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The four cards for each purchase month."""
-    return kpis(open_models(spark, data_dir).bi_orders(counted=True), "purchase_month")
+    return kpis(dashboard_orders(spark, data_dir, warehouse), "purchase_month")
 
 
 @job
-def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_drilldown(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The four cards in total and by status, state, city, and state and month."""
-    return drilldown(open_models(spark, data_dir).bi_orders(counted=True))
+    return drilldown(dashboard_orders(spark, data_dir, warehouse))
 
 
 @job

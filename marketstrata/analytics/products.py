@@ -13,7 +13,7 @@ from marketstrata.models.access import open_models
 from marketstrata.models.core import UNKNOWN_CATEGORY
 from marketstrata.operators.components import connected_components
 from marketstrata.operators.frames import computed_once
-from marketstrata.operators.joins import having_key_in, lookup, with_copies
+from marketstrata.operators.joins import copies_of, having_key_in, lookup, with_copies
 from marketstrata.operators.pairs import basket_count, recurring_pairs, sized_baskets
 from marketstrata.operators.ranking import top_per_group
 from marketstrata.sources.declarations import ORDER_REVIEWS, ORDERS
@@ -67,7 +67,8 @@ def bestsellers(
 def satisfaction_by_category(fct_order_items: DataFrame, fct_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Late rate and review scores of the orders with a product of each category, each order counting once."""
     contents = _with_category(fct_order_items, dim_products).select("order_id", "category").distinct()
-    outcomes = with_copies(fct_orders.select("order_id", "is_late_delivery", "avg_review_score"), "copies")
+    copies = copies_of(fct_orders).alias("copies")
+    outcomes = with_copies(fct_orders.select("order_id", "is_late_delivery", "avg_review_score", copies), "copies")
     on_time_score = F.when(F.col("is_late_delivery") == 0, F.col("avg_review_score"))
     return (
         lookup(contents, outcomes, "order_id", "inner")
@@ -123,7 +124,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores per category, also for punctual orders alone, to tell poor goods from poor delivery."""
     models = open_models(spark, data_dir)
-    orders = models.fct_orders(totals_of=[ORDER_REVIEWS])
+    orders = models.counted_orders(totals_of=[ORDER_REVIEWS])
     return satisfaction_by_category(models.fct_order_items(), orders, models.dim_products())
 
 

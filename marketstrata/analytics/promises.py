@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketstrata.functions.measures import ratio
+from marketstrata.functions.measures import ratio, weighted_mean
 from marketstrata.functions.orders import DELIVERED, ESTIMATED, PURCHASED, SHIPPED, delivery_days, late_flag
 from marketstrata.functions.times import calendar_days, in_hours, month_of, seconds_between
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.operators.frames import computed_once, named
-from marketstrata.operators.joins import lookup, with_copies
+from marketstrata.operators.joins import copies_of, count_rows, lookup, with_copies
 from marketstrata.sources.declarations import CUSTOMERS, ORDER_REVIEWS, ORDERS
 
 # A safe promise is one that this many deliveries in a hundred would have kept.
@@ -37,9 +37,9 @@ def lateness_causes(fct_orders: DataFrame, fct_order_items: DataFrame) -> DataFr
         lookup(fct_orders.where(F.col("is_late_delivery") == 1), deadlines, "order_id")
         .groupBy(month_of(PURCHASED).alias("purchase_month"), cause.alias("cause"))
         .agg(
-            F.count("*").alias("late_orders"),
-            F.avg(in_hours(delay)).alias("avg_hours_late"),
-            F.avg("avg_review_score").alias("avg_review_score"),
+            count_rows(fct_orders).alias("late_orders"),
+            weighted_mean(in_hours(delay), copies_of(fct_orders)).alias("avg_hours_late"),
+            weighted_mean("avg_review_score", copies_of(fct_orders)).alias("avg_review_score"),
         )
     )
 
@@ -78,7 +78,7 @@ def promise_calibration(stg_orders: DataFrame, stg_customers: DataFrame) -> Data
 def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sellers or carriers make orders late, month by month, to know whom to talk to."""
     models = open_models(spark, data_dir)
-    return lateness_causes(models.fct_orders(totals_of=[ORDER_REVIEWS]), models.fct_order_items())
+    return lateness_causes(models.counted_orders(totals_of=[ORDER_REVIEWS]), models.fct_order_items())
 
 
 @job

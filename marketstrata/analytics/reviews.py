@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstrata.functions.measures import or_zero, ratio
+from marketstrata.functions.measures import or_zero, ratio, weighted_mean
 from marketstrata.functions.orders import DELIVERED, ESTIMATED, delivery_status
 from marketstrata.functions.text import words
 from marketstrata.functions.times import calendar_days
 from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.operators.frames import computed_once
-from marketstrata.operators.joins import lookup
+from marketstrata.operators.joins import copies_of, count_rows, lookup
 from marketstrata.sources.declarations import ORDER_REVIEWS
 from marketstrata.storage.scratch import materialize_with
 
@@ -26,21 +26,23 @@ _ANY_WORD = "*"
 def score_by_delay(fct_orders: DataFrame) -> DataFrame:
     """Review scores by the number of calendar days that an order arrived after its estimate."""
     score = F.col("avg_review_score")
+    reviewed = count_rows(fct_orders, score.isNotNull())
     return (
-        fct_orders.select(score, computed_once(days_late=calendar_days(ESTIMATED, DELIVERED)))
+        fct_orders.select("*", computed_once(days_late=calendar_days(ESTIMATED, DELIVERED)))
         .dropna(subset="days_late")
         .groupBy("days_late")
         .agg(
-            F.count("*").alias("orders"),
-            F.count(score).alias("reviewed_orders"),
-            F.avg(score).alias("avg_review_score"),
-            ratio(F.count_if(score <= max(LOW_SCORES)), F.count(score)).alias("low_score_share"),
+            count_rows(fct_orders).alias("orders"),
+            reviewed.alias("reviewed_orders"),
+            weighted_mean(score, copies_of(fct_orders)).alias("avg_review_score"),
+            ratio(count_rows(fct_orders, score <= max(LOW_SCORES)), reviewed).alias("low_score_share"),
         )
     )
 
 
 def weighting_comparison(fct_orders: DataFrame, stg_reviews: DataFrame) -> DataFrame:
     """Per delivery outcome, the mean score with every order weighing the same and with every review doing so."""
+    copies = copies_of(fct_orders)
     scores = stg_reviews.groupBy("order_id").agg(
         F.count("review_score").alias("scores"), F.sum("review_score").alias("score_sum")
     )
@@ -48,11 +50,11 @@ def weighting_comparison(fct_orders: DataFrame, stg_reviews: DataFrame) -> DataF
         lookup(fct_orders, scores.where(F.col("scores") > 0), "order_id", "inner")
         .groupBy(delivery_status().alias("delivery_status"))
         .agg(
-            F.count("*").alias("reviewed_orders"),
-            F.count_if(F.col("scores") > 1).alias("multi_review_orders"),
-            F.sum("scores").alias("reviews"),
-            F.avg(ratio("score_sum", "scores")).alias("mean_per_order"),
-            ratio(F.sum("score_sum"), F.sum("scores")).alias("mean_per_review"),
+            count_rows(fct_orders).alias("reviewed_orders"),
+            count_rows(fct_orders, F.col("scores") > 1).alias("multi_review_orders"),
+            F.sum(copies * F.col("scores")).alias("reviews"),
+            weighted_mean(ratio("score_sum", "scores"), copies).alias("mean_per_order"),
+            ratio(F.sum(copies * F.col("score_sum")), F.sum(copies * F.col("scores"))).alias("mean_per_review"),
         )
     )
 
@@ -81,14 +83,14 @@ def term_lifts(stg_reviews: DataFrame) -> DataFrame:
 @job
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How satisfaction changes with each day that an order arrives early or late."""
-    return score_by_delay(open_models(spark, data_dir).fct_orders(totals_of=[ORDER_REVIEWS]))
+    return score_by_delay(open_models(spark, data_dir).counted_orders(totals_of=[ORDER_REVIEWS]))
 
 
 @job
 def review_weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the dashboard's mean of per-order means differs from the plain mean over all reviews."""
     models = open_models(spark, data_dir)
-    return weighting_comparison(models.fct_orders(totals_of=[]), models.staged(ORDER_REVIEWS))
+    return weighting_comparison(models.counted_orders(totals_of=[]), models.staged(ORDER_REVIEWS))
 
 
 @job

@@ -12,7 +12,7 @@ from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.operators.effects import member_effects
 from marketstrata.operators.frames import computed_once, named
-from marketstrata.operators.joins import having_key_in, lookup, with_copies
+from marketstrata.operators.joins import copies_of, count_rows, having_key_in, lookup, with_copies
 from marketstrata.operators.ranking import ranked
 from marketstrata.sources.declarations import CUSTOMERS, ORDER_REVIEWS, ORDERS
 from marketstrata.storage.scratch import materialize_with
@@ -39,11 +39,10 @@ def scorecard(fct_order_items: DataFrame, fct_orders: DataFrame) -> DataFrame:
 
     An order counts once for a seller, however many of its lines are that seller's.
     """
-    order_sums = {
-        "orders": F.count("*"),
-        **{f"{name}_sum": F.sum(column) for name, column in _ORDER_MEANS.items()},
-        **{f"{name}_count": F.count(column) for name, column in _ORDER_MEANS.items()},
-    }
+    order_sums = {"orders": count_rows(fct_orders)}
+    for name, column in _ORDER_MEANS.items():
+        order_sums[f"{name}_sum"] = F.sum(F.col(column) * copies_of(fct_orders))
+        order_sums[f"{name}_count"] = count_rows(fct_orders, F.isnotnull(column))
     orders = fct_orders.groupBy("order_id").agg(
         F.bool_or(is_delivered()).alias("is_delivered"), F.max(SHIPPED).alias("last_handover"), *named(order_sums)
     )
@@ -143,7 +142,7 @@ def adjusted_delivery_days(fct_order_items: DataFrame, stg_orders: DataFrame, st
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue, punctuality and satisfaction for every seller."""
     models = open_models(spark, data_dir)
-    return scorecard(models.fct_order_items(), models.fct_orders(totals_of=[ORDER_REVIEWS]))
+    return scorecard(models.fct_order_items(), models.counted_orders(totals_of=[ORDER_REVIEWS]))
 
 
 @job

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,20 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     The actions inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+    return run_when_ready(spark, {str(number): ((), action) for number, action in enumerate(actions)})
+
+
+def run_when_ready(spark: SparkSession, steps: Mapping[str, tuple[Iterable[str], Callable[[], Any]]]) -> list[Any]:
+    """Like :func:`run_together` for named steps, each of which waits for those earlier ones that it names."""
+
+    def run(needed: list[Future], action: Callable[[], Any]) -> Any:
+        for earlier in needed:
+            earlier.result()
+        return action()
+
+    futures: dict[str, Future] = {}
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        for name, (needs, action) in steps.items():
+            needed = [futures[need] for need in needs if need in futures]
+            futures[name] = pool.submit(inheritable_thread_target(spark)(run), needed, action)
+    return [future.result() for future in futures.values()]

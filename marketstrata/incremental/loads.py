@@ -1,9 +1,10 @@
-"""Load times as table positions: microseconds since 1970 in UTC, before which all loads are applied."""
+"""Which loads a job has applied. A position is a load time in microseconds since 1970 in UTC."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from marketstrata.functions.measures import or_zero
 from marketstrata.operators.frames import union_all
 from marketstrata.sources.declarations import LOADED_AT
 from marketstrata.sources.inputs import RawLayer
+from marketstrata.storage.scratch import materialize
+from marketstrata.storage.warehouse import AUDIT, Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -37,3 +40,44 @@ def load_span(raw_tables: Iterable[DataFrame]) -> tuple[int, int]:
     loads = union_all(table.select(F.unix_micros(LOADED_AT).alias("at")) for table in raw_tables)
     first, after_last = loads.agg(or_zero(F.min("at")), or_zero(F.max("at") + 1)).first()
     return first, after_last
+
+
+class Span(NamedTuple):
+    """The positions before the first and after the last of some loads."""
+
+    start: int
+    end: int
+
+
+class LoadLedger:
+    """How many rows of each load of each table a job has applied, kept in the audit layer.
+
+    The rows of one load share their load time but need not land together, and tables need not keep pace. So no single
+    position could say what is done. Instead, a load is due whenever it has more rows than were applied.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, tables: Mapping[str, DataFrame]) -> None:
+        """Count the loads of ``tables`` as they are now, which reads nothing but their load times."""
+        self._applied = warehouse.table(AUDIT, name)
+        loads = union_all(rows.select(F.lit(name).alias("table_name"), LOADED_AT) for name, rows in tables.items())
+        self._present = materialize(loads.groupBy("table_name", LOADED_AT).agg(F.count("*").alias("rows")))
+        self._applied.declare(self._present.schema)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been recorded yet."""
+        return not self._applied.exists()
+
+    def position(self) -> int:
+        """The position that was recorded last, or 0."""
+        return self._applied.position() or 0
+
+    def due(self) -> dict[str, Span]:
+        """The tables that have loads which are not, or not fully, applied, each with the span of those loads."""
+        at = F.unix_micros(LOADED_AT)
+        loads = self._present.join(self._applied.read(), self._present.columns, "left_anti")
+        spans = loads.groupBy("table_name").agg(F.min(at), F.max(at) + 1)
+        return {name: Span(start, end) for name, start, end in spans.collect()}
+
+    def record(self, position: int) -> None:
+        """Note that all loads before ``position`` are applied. Call this only once their effects are published."""
+        self._applied.replace(self._present.where(loaded_before(position)), position)

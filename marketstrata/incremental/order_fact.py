@@ -3,6 +3,9 @@
 Lines, payments, reviews and customers can load long before or after their order. A refresh therefore
 finds the orders that its new rows touch and recomputes just those, with the model's own logic, from
 everything loaded so far. It expects loads to add rows: an order that vanishes from the raw layer stays.
+
+The table refreshed is the core layer's own, so the BI views show each refresh at once. If the warehouse has
+a customer dimension, from which they take the addresses, it gets the new customers too.
 """
 
 from __future__ import annotations
@@ -13,11 +16,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstrata.incremental.loads import load_span, loaded_before, loaded_until, position_of
+from marketstrata.incremental.loads import LoadLedger, loaded_before, loaded_until, position_of
 from marketstrata.jobs import job
 from marketstrata.models.access import ORDER_DETAILS, Models
+from marketstrata.models.glossary import documented
 from marketstrata.operators.frames import union_all
 from marketstrata.operators.joins import having_key_in, lookup
+from marketstrata.plans.graph import MODELS
 from marketstrata.sources.declarations import CUSTOMERS, ORDERS, Source
 from marketstrata.sources.inputs import RawLayer, raw_layer
 from marketstrata.storage.scratch import materialize, scratch_scope
@@ -25,21 +30,18 @@ from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import CORE, Warehouse
 
 ORDER_SOURCES = (ORDERS, CUSTOMERS, *ORDER_DETAILS)
+APPLIED_LOADS = "order_fact_loads"
 
 _FIRST_STOPS = (datetime(2018, 12, 1, tzinfo=UTC), datetime(2019, 1, 1, tzinfo=UTC))
 
 
 def refreshed_fact(warehouse: Warehouse) -> StoredTable:
-    """The incrementally kept order fact. The customer is part of its key for the sake of orders without id."""
-    return warehouse.table(CORE, "fct_orders_incremental", key=["order_id", "customer_id"])
-
+    """The order fact, opened for merges. The customer is part of its key for the sake of orders without id."""
+    return warehouse.table(CORE, "fct_orders", key=["order_id", "customer_id"])
 
-def _touched_orders(known: RawLayer, since: int) -> DataFrame:
-    """The raw orders that rows loaded from ``since`` on affect, with all other rows of the same key."""
-    is_new = ~loaded_before(since)
 
-    def new(source: Source) -> DataFrame:
-        return known(source).where(is_new)
+def _touched_orders(known: RawLayer, new: RawLayer) -> DataFrame:
+    """The raw orders that the ``new`` rows affect, with all other rows of the same key."""
 
     def marked(ids: list[DataFrame], key: str) -> DataFrame:
         return union_all(rows.select(key) for rows in ids).distinct().withColumn(f"new_{key}", F.lit(True))
@@ -55,35 +57,59 @@ def _touched_orders(known: RawLayer, since: int) -> DataFrame:
     return orders.where("new_order_id OR new_customer_id").select(*ORDERS.columns)
 
 
+def _refresh_customers(warehouse: Warehouse, raw: RawLayer, new_customers: DataFrame) -> None:
+    table = warehouse.table(CORE, "dim_customers", key=["customer_id"])
+    if table.exists() and not new_customers.isEmpty():
+        ids = materialize(new_customers.select("customer_id").distinct())
+        customers = lookup(raw(CUSTOMERS), ids, "customer_id", "left_semi", nulls_match=True)
+        table.merge(Models(lambda source: customers if source is CUSTOMERS else raw(source)).dim_customers())
+        warehouse.publish_table(table, MODELS[table.name].description)
+
+
+def _changed_facts(known: RawLayer, new: RawLayer) -> DataFrame:
+    """The touched orders are stored before they are joined, so that Spark can broadcast them if they are few."""
+    orders = materialize(_touched_orders(known, new))
+    touched = {source: having_key_in(known(source), orders, "order_id") for source in ORDER_DETAILS}
+    touched |= {ORDERS: orders, CUSTOMERS: materialize(having_key_in(known(CUSTOMERS), orders, "customer_id"))}
+    return Models(touched.__getitem__).fct_orders()
+
+
 @scratch_scope()
-def refresh(table: StoredTable, raw: RawLayer, through: int) -> None:
-    """Bring ``table`` up to the loads before the position ``through``; build it if it does not exist.
+def refresh(warehouse: Warehouse, raw: RawLayer, until: datetime | None = None) -> None:
+    """Bring the order fact up to all loads, or to those before ``until``. The very first refresh builds it whole.
 
-    The position is stored together with the rows, so a refresh that is repeated does nothing and one that
-    was stopped starts over. The touched keys are stored before they are joined: Spark then knows their
-    size, and can filter the history by a broadcast instead of shuffling it.
+    The loads are recorded as applied last, and applying them twice is harmless. So a refresh that was stopped is
+    simply started again, and one with nothing new to apply writes nothing.
     """
-    if table.has_applied(through):
-        return
+    table = refreshed_fact(warehouse)
+    ledger = LoadLedger(warehouse, APPLIED_LOADS, {source.raw_table: raw(source) for source in ORDER_SOURCES})
+    due = ledger.due()
+    newest = max((span.end for span in due.values()), default=0)
+    through = max(newest if until is None else min(newest, position_of(until)), ledger.position())
+    known = loaded_until(raw, through)
 
-    known, since = loaded_until(raw, through), table.position()
-    if since is None:
-        table.replace(Models(known).fct_orders(), through)
+    def new(source: Source) -> DataFrame:
+        start = due[source.raw_table].start if source.raw_table in due else through
+        return known(source).where(~loaded_before(start))
+
+    if ledger.is_new() or not table.exists():
+        table.replace(documented(Models(known).fct_orders()))
+    elif any(span.start < through for span in due.values()):
+        table.merge(_changed_facts(known, new))
+    else:
         return
-
-    orders = materialize(_touched_orders(known, since))
-    touched = {source: having_key_in(known(source), orders, "order_id") for source in ORDER_DETAILS}
-    touched |= {ORDERS: orders, CUSTOMERS: having_key_in(known(CUSTOMERS), orders, "customer_id")}
-    table.merge(Models(touched.__getitem__).fct_orders(), through)
+    _refresh_customers(warehouse, raw, new(CUSTOMERS))
+    warehouse.publish_table(table, MODELS[table.name].description)
+    ledger.record(through)
 
 
 @job
 def refresh_fct_orders_incrementally(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, stops: Sequence[datetime] = _FIRST_STOPS
 ) -> DataFrame:
-    """Bring the stored order fact up to the latest load, pausing at ``stops`` on the way, and return it."""
-    table, raw = refreshed_fact(warehouse or Warehouse.trial(spark)), raw_layer(spark, data_dir)
-    _, after_last_load = load_span(map(raw, ORDER_SOURCES))
-    for position in [*map(position_of, stops), after_last_load]:
-        refresh(table, raw, min(position, after_last_load))
+    """Bring the stored order fact up to the latest load and return it. A new one is filled in steps, at ``stops``."""
+    warehouse, raw = warehouse or Warehouse.trial(spark), raw_layer(spark, data_dir)
+    table = refreshed_fact(warehouse)
+    for until in [None] if table.exists() else [*stops, None]:
+        refresh(warehouse, raw, until)
     return table.read()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.concurrency import run_together
-from marketstrata.incremental.loads import load_span, loaded_before
+from marketstrata.incremental.loads import LoadLedger, loaded_before
 from marketstrata.jobs import job
 from marketstrata.models.staging import stg_orders, typed_rows
 from marketstrata.operators.joins import lookup
@@ -18,6 +19,7 @@ from marketstrata.storage.scratch import materialize, scratch_scope
 from marketstrata.storage.warehouse import AUDIT, CORE, Warehouse
 
 BATCHES = 3
+APPLIED_LOADS = "order_update_loads"
 
 
 def order_version() -> Column:
@@ -29,6 +31,7 @@ class CurrentOrders:
     """The stored, typed orders, each in its newest version, and the updates that named no order."""
 
     def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
         self.orders = warehouse.table(CORE, "current_orders", key=["order_id"])
         self.rejected = warehouse.table(AUDIT, "updates_without_order", key=["update_id"])
 
@@ -38,7 +41,7 @@ class CurrentOrders:
         self.orders.replace(staged_orders.withColumns(no_version))
 
     @scratch_scope()
-    def apply(self, raw_updates: DataFrame, position: int | None = None) -> None:
+    def apply(self, raw_updates: DataFrame) -> None:
         """Merge a batch. Only versions newer than the stored ones count, so repeating it changes nothing."""
         updates = typed_rows(ORDERS, raw_updates.dropna(subset="order_id"), "update_id", "updated_at")
         newest_row = F.max_by(F.struct(*updates.columns), order_version()).alias("row")
@@ -49,22 +52,23 @@ class CurrentOrders:
             .where(F.isnull("stored") | (order_version() > F.col("stored")))
             .drop("stored")
         )
-        # The position is published last, so a stop in between repeats the batch instead of losing its rejects.
-        part, _ = run_together(
-            raw_updates.sparkSession,
-            partial(self.orders.write_unpublished, changes),
-            partial(self.rejected.merge, raw_updates.where(F.isnull("order_id"))),
-        )
-        self.orders.publish_merge(part, position)
+        rejects = raw_updates.where(F.isnull("order_id"))
+        merges = partial(self.orders.merge, changes), partial(self.rejected.merge, rejects)
+        run_together(raw_updates.sparkSession, *merges)
 
+    @scratch_scope()
     def catch_up(self, raw_updates: DataFrame, batches: int = BATCHES) -> None:
-        """Apply all updates loaded since the last call, in ``batches`` equal spans of load time."""
-        applied = self.orders.position()
-        pending = raw_updates if applied is None else raw_updates.where(~loaded_before(applied))
-        first, after_last = load_span([pending])
+        """Apply all new or grown loads, in ``batches`` equal spans of load time, and publish the tables."""
+        ledger = LoadLedger(self._warehouse, APPLIED_LOADS, {ORDER_UPDATES: raw_updates})
+        first, after_last = ledger.due().get(ORDER_UPDATES, (0, 0))
         borders = sorted({first + (after_last - first) * step // batches for step in range(batches + 1)})
-        for start, end in zip(borders, borders[1:]):
-            self.apply(pending.where(~loaded_before(start) & loaded_before(end)), end)
+        all_loads = max(after_last, ledger.position())
+        for start, end in pairwise(borders):
+            self.apply(raw_updates.where(~loaded_before(start) & loaded_before(end)))
+            ledger.record(end if end < after_last else all_loads)
+        for table in (self.orders, self.rejected):
+            if table.exists():
+                self._warehouse.publish_table(table)
 
     def read(self) -> DataFrame:
         """The orders with the ``update_id`` that they come from, null for those that never had an update."""

@@ -24,6 +24,7 @@ from marketstrata.models.access import open_models
 from marketstrata.operators.frames import union_all
 from marketstrata.operators.joins import lookup
 from marketstrata.operators.ranking import ranked, top_per_group
+from marketstrata.sources.declarations import ORDERS
 from marketstrata.storage.scratch import materialize
 from marketstrata.storage.warehouse import BI, Warehouse
 
@@ -34,14 +35,18 @@ LIST_LENGTH = 10
 _PAGE_LENGTH = 16
 
 
-def first_purchases(fct_orders: DataFrame, fct_order_items: DataFrame) -> DataFrame:
+def first_purchases(stg_orders: DataFrame, buyers: DataFrame, fct_order_items: DataFrame) -> DataFrame:
     """Each person and product with the time when, and the seller from whom, the person first bought it."""
-    orders = fct_orders.groupBy("order_id", PERSON).agg(F.min(PURCHASED).alias("bought_at")).dropna()
-    lines = fct_order_items.dropna(subset="product_id")
+    orders = stg_orders.groupBy("order_id", "customer_id").agg(F.min(PURCHASED).alias("bought_at")).dropna()
+    per_customer_id = (
+        lookup(fct_order_items.dropna(subset="product_id"), orders, "order_id", "inner")
+        .groupBy("customer_id", "product_id")
+        .agg(F.min(F.struct("bought_at", "seller_id")).alias("first"))
+    )
     return (
-        lookup(lines, orders, "order_id", "inner")
+        lookup(buyers.dropna(subset=PERSON), per_customer_id, "customer_id", "inner")
         .groupBy(PERSON, "product_id")
-        .agg(F.min(F.struct("bought_at", "seller_id")).alias("first"))
+        .agg(F.min("first").alias("first"))
         .select(PERSON, "product_id", "first.*")
     )
 
@@ -129,7 +134,7 @@ def recommend_products(
 ) -> DataFrame:
     """Store and return ten new products for each customer who bought before the cutoff."""
     warehouse, models = warehouse or Warehouse.trial(spark), open_models(spark, data_dir)
-    purchases = materialize(first_purchases(models.fct_orders(totals_of=[]), models.fct_order_items()))
+    purchases = materialize(first_purchases(models.staged(ORDERS), models.buyers(), models.fct_order_items()))
     is_known = is_before("bought_at", cutoff)
     recommendations = warehouse.replace_table(BI, RECOMMENDATIONS, recommend(purchases.where(is_known)))
     evaluation.report_quality(warehouse, RECOMMENDATIONS, hit_rate(recommendations, purchases.where(~is_known)))

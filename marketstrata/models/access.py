@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketstrata.models import bi, core, staging
+from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.sources import declarations as sources
 from marketstrata.sources.declarations import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, Source
 from marketstrata.sources.inputs import RawLayer, raw_layer
@@ -17,6 +19,8 @@ from marketstrata.storage.warehouse import CORE, Warehouse
 CORE_TABLES = ("dim_customers", "dim_sellers", "dim_products", "fct_order_items", "fct_orders")
 ORDER_DETAILS = (ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS)
 
+_DERIVED = (*CORE_TABLES, "counted_orders", "bi_orders", "bi_delivery_satisfaction", "bi_reviews_by_state")
+
 
 class Models:
     """Derives each model from the raw tables when it is read, so that no build is needed first."""
@@ -25,7 +29,12 @@ class Models:
         self.raw = raw
 
     def named(self, name: str) -> DataFrame:
-        """The core or BI model of that name, with all its columns."""
+        """The staging, core or BI model of that name, with all its columns."""
+        for source in sources.SOURCES:
+            if source.staging_view == name:
+                return self.staged(source)
+        if name not in _DERIVED:
+            raise ValueError(f"There is no model named {name}")
         return getattr(self, name)()
 
     def staged(self, source: Source) -> DataFrame:
@@ -53,23 +62,37 @@ class Models:
         """Order lines with their total value."""
         return core.fct_order_items(self.staged(ORDER_ITEMS))
 
-    def fct_orders(self, totals_of: Sequence[Source] = ORDER_DETAILS) -> DataFrame:
-        """``totals_of`` names the detail tables whose totals the reader needs."""
+    def order_facts(self, totals_of: Sequence[Source] = ORDER_DETAILS) -> DataFrame:
+        """Each staged order once, without its buyer. ``totals_of`` names the details whose totals the reader needs."""
         details = {source.staging_view: self.staged(source) for source in totals_of}
-        return core.fct_orders(self.staged(sources.ORDERS), self.dim_customers(coordinates=False), **details)
+        return core.order_facts(self.staged(sources.ORDERS), **details)
+
+    def buyers(self) -> DataFrame:
+        """Each different ``customer_id`` and ``customer_unique_id`` of the customers, with its ``copies``."""
+        return with_copies(self.dim_customers(coordinates=False).select("customer_id", "customer_unique_id"), "copies")
+
+    def fct_orders(self, totals_of: Sequence[Source] = ORDER_DETAILS, counted: bool = False) -> DataFrame:
+        """An order once for each row of its customer. If ``counted``, a person's rows may be one, with ``copies``."""
+        people = self.dim_customers(coordinates=False).select("customer_id", "customer_unique_id")
+        return core.with_buyers(self.order_facts(totals_of), self.buyers() if counted else people)
+
+    def counted_orders(self, totals_of: Sequence[Source] = ORDER_DETAILS) -> DataFrame:
+        """The order fact for readers that only add it up: without the person, and with its repeats in ``copies``."""
+        customers = with_copies(self.dim_customers(coordinates=False).select("customer_id"), "copies")
+        return lookup(self.order_facts(totals_of), customers, "customer_id").fillna({"copies": 1})
 
     def bi_orders(self, counted: bool = False) -> DataFrame:
         """A reader that only adds rows up should take repeated ones ``counted``, in the column ``copies``."""
-        orders = self.fct_orders([ORDER_ITEMS, ORDER_REVIEWS])
+        orders = (self.counted_orders if counted else self.fct_orders)([ORDER_ITEMS, ORDER_REVIEWS])
         return bi.bi_orders(orders, self.dim_customers(coordinates=False), counted)
 
     def bi_delivery_satisfaction(self) -> DataFrame:
         """Orders and mean review score per delivery outcome."""
-        return bi.bi_delivery_satisfaction(self.fct_orders([ORDER_REVIEWS]))
+        return bi.bi_delivery_satisfaction(self.counted_orders([ORDER_REVIEWS]))
 
     def bi_reviews_by_state(self) -> DataFrame:
         """Orders and mean review score per customer state."""
-        return bi.bi_reviews_by_state(self.fct_orders([ORDER_REVIEWS]), self.dim_customers(coordinates=False))
+        return bi.bi_reviews_by_state(self.counted_orders([ORDER_REVIEWS]), self.dim_customers(coordinates=False))
 
 
 class BuiltModels(Models):
@@ -94,9 +117,12 @@ class BuiltModels(Models):
     def fct_order_items(self) -> DataFrame:
         return self._stored("fct_order_items")
 
-    def fct_orders(self, totals_of: Sequence[Source] = ORDER_DETAILS) -> DataFrame:
+    def fct_orders(self, totals_of: Sequence[Source] = ORDER_DETAILS, counted: bool = False) -> DataFrame:
         return self._stored("fct_orders")
 
+    def counted_orders(self, totals_of: Sequence[Source] = ORDER_DETAILS) -> DataFrame:
+        return self._stored("fct_orders").drop("customer_unique_id").withColumn("copies", F.lit(1).cast("long"))
+
 
 def open_models(spark: SparkSession, data_dir: str) -> Models:
     """The models of ``data_dir``: the stored ones if it is a fully built warehouse, else derived ones."""

@@ -9,57 +9,95 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketstrata.functions.orders import DELIVERY_STATUS_SQL, PURCHASED
+from marketstrata.operators.joins import SPLITTABLE
 
+# The base view with the rows of a repeated customer id counted in ``copies``, for readers that only add it up.
+COUNTED_ORDERS = "bi_orders_counted"
 
-def _counted_orders(columns: str, address: str) -> str:
-    """Orders with an ``address``. The rows of a repeated customer id are counted in ``copies``, not paired up."""
-    return f"""
-        SELECT {columns}, coalesce(copies, 1) AS copies
-        FROM {{fct_orders}}
-        LEFT JOIN (SELECT customer_id, {address}, count(*) AS copies FROM {{dim_customers}} GROUP BY ALL) AS addresses
-        USING (customer_id)
-    """
-
+# The orders of a customer id with more rows than this are spread over as many tasks, or more.
+_MANY_CUSTOMER_ROWS = 64
 
 _ORDER_COLUMNS = f"""
     order_id, order_status, customer_state, customer_city,
     CAST(trunc(CAST({PURCHASED} AS DATE), 'month') AS TIMESTAMP_NTZ) AS purchase_month,
     order_value, is_late_delivery, avg_review_score
 """
+_MEAN_SCORE = "sum(avg_review_score * copies) / sum(copies) FILTER (WHERE avg_review_score IS NOT NULL)"
 
 ORDERS_QUERY = f"SELECT {_ORDER_COLUMNS} FROM {{fct_orders}} LEFT JOIN {{dim_customers}} USING (customer_id)"
-_COUNTED_ORDERS_QUERY = _counted_orders(_ORDER_COLUMNS, address="customer_state, customer_city")
 
-DELIVERY_SATISFACTION_QUERY = f"""
-    SELECT {DELIVERY_STATUS_SQL} AS delivery_status,
-           count(order_id) AS total_orders, avg(avg_review_score) AS avg_review_score
-    FROM {{fct_orders}}
-    GROUP BY is_late_delivery
+_CROWDED_IDS = f"""
+    SELECT customer_id, greatest({_MANY_CUSTOMER_ROWS}, int(sqrt(count(*)))) AS salts
+    FROM {{dim_customers}} GROUP BY customer_id HAVING count(customer_id) > {_MANY_CUSTOMER_ROWS}
 """
-
-REVIEWS_BY_STATE_QUERY = f"""
-    SELECT customer_state, sum(copies) AS total_orders,
-           sum(avg_review_score * copies) / sum(copies) FILTER (WHERE avg_review_score IS NOT NULL) AS avg_review_score
-    FROM ({_counted_orders("customer_state, avg_review_score", address="customer_state")})
-    GROUP BY customer_state
+_SALTED_ORDERS_QUERY = f"""
+    WITH crowded AS ({_CROWDED_IDS}), orders AS (
+        SELECT *, pmod(hash(order_id, customer_unique_id, {PURCHASED}), coalesce(salts, 1)) AS salt
+        FROM {{fct_orders}} LEFT JOIN crowded USING (customer_id)
+    ), customers AS (
+        SELECT customer_id, customer_state, customer_city, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+        FROM {{dim_customers}} LEFT JOIN crowded USING (customer_id)
+    )
+    SELECT /*+ MERGE(customers) */ {_ORDER_COLUMNS} FROM orders LEFT JOIN customers USING (customer_id, salt)
 """
 
 
+def orders_query(dim_customers: DataFrame) -> str:
+    """The query of the base view. It pays for a salted join, which gives the same rows, only if an id needs one."""
+    crowded = dim_customers.sparkSession.sql(_CROWDED_IDS, dim_customers=dim_customers)
+    return ORDERS_QUERY if crowded.isEmpty() else _SALTED_ORDERS_QUERY
+
+
+def counted_orders_query(
+    copies: str = "1", columns: str = _ORDER_COLUMNS, address: str = "customer_state, customer_city"
+) -> str:
+    """Orders with an ``address``, where each row of the fact stands for ``copies``. No rows are paired up."""
+    return f"""
+        SELECT {columns}, {copies} * coalesce(customer_rows, 1) AS copies
+        FROM {{fct_orders}} LEFT JOIN (
+            SELECT {SPLITTABLE} customer_id, {address}, count(*) AS customer_rows FROM {{dim_customers}} GROUP BY ALL
+        ) AS addresses USING (customer_id)
+    """
+
+
+def delivery_satisfaction_query(copies: str = "1") -> str:
+    """Orders and mean score per delivery outcome, where each row of the fact stands for ``copies``."""
+    return f"""
+        SELECT {DELIVERY_STATUS_SQL} AS delivery_status,
+               sum(if(order_id IS NULL, 0, copies)) AS total_orders, {_MEAN_SCORE} AS avg_review_score
+        FROM (SELECT order_id, is_late_delivery, avg_review_score, {copies} AS copies FROM {{fct_orders}})
+        GROUP BY is_late_delivery
+    """
+
+
+def reviews_by_state_query(copies: str = "1") -> str:
+    """Orders and mean score per customer state, where each row of the fact stands for ``copies``."""
+    return f"""
+        SELECT customer_state, sum(copies) AS total_orders, {_MEAN_SCORE} AS avg_review_score
+        FROM ({counted_orders_query(copies, "customer_state, avg_review_score", address="customer_state")})
+        GROUP BY customer_state
+    """
+
+
+def _copies(fct_orders: DataFrame) -> str:
+    return "copies" if "copies" in fct_orders.columns else "1"
+
+
 def bi_orders(fct_orders: DataFrame, dim_customers: DataFrame, counted: bool = False) -> DataFrame:
     """Orders with the customer's address and the purchase month, ready to be aggregated.
 
     If they are ``counted``, each row stands for as many as its further column ``copies`` says.
     """
-    query = _COUNTED_ORDERS_QUERY if counted else ORDERS_QUERY
+    query = counted_orders_query(_copies(fct_orders)) if counted else orders_query(dim_customers)
     return fct_orders.sparkSession.sql(query, fct_orders=fct_orders, dim_customers=dim_customers)
 
 
 def bi_delivery_satisfaction(fct_orders: DataFrame) -> DataFrame:
     """Orders and mean review score for late, punctual and undelivered orders."""
-    return fct_orders.sparkSession.sql(DELIVERY_SATISFACTION_QUERY, fct_orders=fct_orders)
+    return fct_orders.sparkSession.sql(delivery_satisfaction_query(_copies(fct_orders)), fct_orders=fct_orders)
 
 
 def bi_reviews_by_state(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Orders and mean review score per customer state. Orders without a state form a group too."""
-    spark = fct_orders.sparkSession
-    return spark.sql(REVIEWS_BY_STATE_QUERY, fct_orders=fct_orders, dim_customers=dim_customers)
+    query = reviews_by_state_query(_copies(fct_orders))
+    return fct_orders.sparkSession.sql(query, fct_orders=fct_orders, dim_customers=dim_customers)

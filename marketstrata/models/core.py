@@ -80,14 +80,13 @@ def fct_order_items(stg_order_items: DataFrame) -> DataFrame:
     return stg_order_items.withColumn("item_total_value", line_value())
 
 
-def fct_orders(
+def order_facts(
     stg_orders: DataFrame,
-    dim_customers: DataFrame,
     stg_order_items: DataFrame | None = None,
     stg_order_payments: DataFrame | None = None,
     stg_order_reviews: DataFrame | None = None,
 ) -> DataFrame:
-    """Orders with their buyer, their line, payment and review totals, and their delivery outcome.
+    """Each staged order once, with its line, payment and review totals and its delivery outcome.
 
     The three detail tables are reduced to one row per order together, in a single shuffle, before they
     meet the orders. So they cannot multiply rows, and the wide order rows move once instead of three
@@ -115,7 +114,7 @@ def fct_orders(
     if details:
         totals = union_all(details).groupBy("order_id").agg(*named(amounts | counts | means))
         facts = lookup(facts, totals, "order_id")
-    facts = lookup_many(facts, dim_customers.select("customer_id", "customer_unique_id"), "customer_id").withColumns(
+    return facts.withColumns(
         {
             **{name: money(name) for name in amounts},
             **{name: or_zero(name) for name in counts},
@@ -123,4 +122,14 @@ def fct_orders(
             "is_late_delivery": order_rules.late_flag(),
         }
     )
-    return facts.select(*(column for column in FCT_ORDERS_COLUMNS if column in facts.columns))
+
+
+def with_buyers(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """:func:`order_facts` once for each row that ``buyers`` has for their customer id, with its ``copies`` if any."""
+    facts = lookup_many(orders, buyers, "customer_id").fillna({"copies": 1} if "copies" in buyers.columns else {})
+    return facts.select(*(column for column in (*FCT_ORDERS_COLUMNS, "copies") if column in facts.columns))
+
+
+def fct_orders(stg_orders: DataFrame, dim_customers: DataFrame, **details: DataFrame) -> DataFrame:
+    """Orders with their buyer, the totals of the given staged ``details``, and their delivery outcome."""
+    return with_buyers(order_facts(stg_orders, **details), dim_customers.select("customer_id", "customer_unique_id"))

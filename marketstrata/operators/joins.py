@@ -12,6 +12,8 @@ from marketstrata.session import allow_hot_key_splits
 from marketstrata.storage.scratch import materialize, materialize_with
 
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
+# The hint that does for an aggregate in SQL what :func:`lookup` does for its ``table``.
+SPLITTABLE = f"/*+ COALESCE({_MORE_PARTITIONS_THAN_ANY_SHUFFLE}) */"
 
 # A key that makes more pairs of rows than this is cut into tiles of about that many.
 _PAIRS_PER_TILE = 1 << 22
@@ -88,9 +90,16 @@ def with_copies(rows: DataFrame, name: str) -> DataFrame:
     A report that counts every combination of two tables can multiply these numbers instead of forming
     the combinations, which for a key repeated on both sides would be quadratically many.
     """
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+    values = [column for column in rows.columns if column != "copies"]
+    return rows.groupBy(*values).agg(count_rows(rows).alias(name))
 
 
 def copies_of(rows: DataFrame) -> Column:
     """How many rows each of ``rows`` stands for: its ``copies``, or one if there is no such column."""
     return F.col("copies") if "copies" in rows.columns else F.lit(1)
+
+
+def count_rows(rows: DataFrame, condition: Column | None = None) -> Column:
+    """The aggregate for how many rows ``rows`` stand for, or how many of them that meet ``condition``."""
+    copies = copies_of(rows) if condition is None else F.when(condition, copies_of(rows))
+    return F.coalesce(F.sum(copies), F.lit(0)) if "copies" in rows.columns else F.count(copies)

@@ -15,12 +15,14 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstrata.concurrency import run_together
+from marketstrata.concurrency import run_when_ready
 from marketstrata.functions.measures import MONEY_TOTAL, money_sum
 from marketstrata.jobs import job
+from marketstrata.models import bi
 from marketstrata.models.core import UNKNOWN_CATEGORY
 from marketstrata.models.glossary import documented
 from marketstrata.operators.frames import constant_rows, named, one_row_each, union_all
+from marketstrata.operators.joins import count_rows
 from marketstrata.plans.graph import MODELS, Model, build_steps, models_of
 from marketstrata.sources.declarations import GEOLOCATION, SOURCES
 from marketstrata.sources.inputs import publish_source
@@ -36,9 +38,20 @@ def _catalog_name(warehouse: Warehouse, name: str) -> str:
     return warehouse.catalog_name(MODELS[name].layer if name in MODELS else RAW, name)
 
 
-def _publish_view(warehouse: Warehouse, model: Model) -> None:
-    query = model.definition.format(**{name: _catalog_name(warehouse, name) for name in model.inputs})
-    warehouse.publish_view(model.layer, model.name, query, model.description)
+def publish_view(warehouse: Warehouse, model: Model) -> None:
+    """Publish a view over its published inputs. The base view of the BI layer comes with its counted form."""
+    queries = {model.name: model.definition}
+    if model.name == "bi_orders":
+        queries[model.name] = bi.orders_query(warehouse.read(CORE, "dim_customers"))
+        queries[bi.COUNTED_ORDERS] = bi.counted_orders_query()
+    inputs = {name: _catalog_name(warehouse, name) for name in model.inputs}
+    for name, query in queries.items():
+        warehouse.publish_view(model.layer, name, query.format(**inputs), model.description)
+
+
+def read_counted(warehouse: Warehouse, name: str) -> DataFrame:
+    """A published model for a reader that only adds it up, and so can take repeated rows as ``copies``."""
+    return warehouse.read(MODELS[name].layer, bi.COUNTED_ORDERS if name == "bi_orders" else name)
 
 
 def store_table(warehouse: Warehouse, model: Model, rows: DataFrame, build_number: int | None = None) -> DataFrame:
@@ -62,9 +75,9 @@ class _Build:
             if source.raw_table in model.inputs:
                 publish_source(warehouse, self._data_dir, source)
         if model.materialization == "view":
-            _publish_view(warehouse, model)
+            publish_view(warehouse, model)
         elif table.has_applied(self._number):
-            warehouse.publish_table(model.layer, table, model.description)
+            warehouse.publish_table(table, model.description)
         else:
             rows = model.definition(**{name: self._read(name) for name in model.inputs})
             store_table(warehouse, model, rows, self._number)
@@ -104,26 +117,26 @@ def build(
     With ``resume``, the tables that the last build has stored are kept, so the raw data must be unchanged.
     """
     run = _Build(warehouse, data_dir or warehouse.root, _start_build(warehouse, resume))
-    for models in build_steps(targets):
-        run_together(warehouse.spark, *(partial(run.publish, model) for model in models))
+    models = [model for step in build_steps(targets) for model in step]
+    run_when_ready(warehouse.spark, {model.name: (model.inputs, partial(run.publish, model)) for model in models})
 
 
 def publish_existing(warehouse: Warehouse, data_dir: str | None = None) -> None:
     """Enter what an earlier session stored, and the views on it, in this session's catalog, computing nothing.
 
-    Each table also becomes a session view of its bare name, which is the only name of a table with merges.
+    Each table also becomes a session view of its bare name; if layers share a name, it goes to the earliest.
     """
-    for layer in LAYERS:
+    for layer in reversed(LAYERS):
         for table in warehouse.stored_tables(layer):
             if table.exists():
-                warehouse.publish_table(layer, table)
+                warehouse.publish_table(table)
                 table.read().createOrReplaceTempView(table.name)
     for source in SOURCES if data_dir else ():
         publish_source(warehouse, data_dir, source)
     for model in MODELS.values():
         has_inputs = all(warehouse.spark.catalog.tableExists(_catalog_name(warehouse, name)) for name in model.inputs)
         if model.materialization == "view" and has_inputs:
-            _publish_view(warehouse, model)
+            publish_view(warehouse, model)
 
 
 def check_renamed_columns(warehouse: Warehouse) -> None:
@@ -182,13 +195,13 @@ def core_totals(warehouse: Warehouse) -> DataFrame:
 
 def row_counts(warehouse: Warehouse, names: Sequence[str] = tuple(MODELS)) -> DataFrame:
     """The number of rows that each published model gives."""
-    return union_all(
-        warehouse.read(model.layer, model.name).agg(
-            *named({"model": model.name, "layer": model.layer, "materialization": model.materialization}),
-            F.count("*").alias("row_count"),
-        )
-        for model in map(MODELS.get, names)
-    )
+
+    def count(model: Model) -> DataFrame:
+        rows = read_counted(warehouse, model.name)
+        labels = named({"model": model.name, "layer": model.layer, "materialization": model.materialization})
+        return rows.agg(*labels, count_rows(rows).alias("row_count"))
+
+    return union_all(count(MODELS[name]) for name in names)
 
 
 @job
@@ -210,8 +223,13 @@ def build_core_layer(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 @job
 def build_all_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build all 17 models and count their rows, rehearsing on the way that a stopped build can be resumed."""
-    warehouse = warehouse or Warehouse.trial(spark)
-    build(warehouse, data_dir, [name for name in models_of(CORE) if name != "fct_orders"])
+    """Build all 17 models and count their rows, rehearsing on the way that a stopped build can be resumed.
+
+    The first run is abandoned at the worst moment, with the order fact written but not yet published.
+    """
+    warehouse, fact = warehouse or Warehouse.trial(spark), MODELS["fct_orders"]
+    build(warehouse, data_dir, fact.inputs)
+    rows = fact.definition(**{name: warehouse.read(MODELS[name].layer, name) for name in fact.inputs})
+    warehouse.table(CORE, fact.name).write_unpublished(rows)
     build(warehouse, data_dir, resume=True)
     return row_counts(warehouse)

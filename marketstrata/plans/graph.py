@@ -85,14 +85,14 @@ _BI_MODELS = (
         "bi_delivery_satisfaction",
         BI,
         ("fct_orders",),
-        bi.DELIVERY_SATISFACTION_QUERY,
+        bi.delivery_satisfaction_query(),
         "Orders and mean review score per delivery outcome.",
     ),
     Model(
         "bi_reviews_by_state",
         BI,
         ("fct_orders", "dim_customers"),
-        bi.REVIEWS_BY_STATE_QUERY,
+        bi.reviews_by_state_query(),
         "Orders and mean review score per customer state.",
     ),
 )

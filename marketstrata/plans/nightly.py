@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketstrata.analytics.dashboard import dashboard_figures
 from marketstrata.concurrency import run_together
 from marketstrata.jobs import job
-from marketstrata.plans.build import build
+from marketstrata.plans.build import build, read_counted
 from marketstrata.plans.graph import models_of
 from marketstrata.quality.core_tests import run_and_record
 from marketstrata.quality.validation import bi_totals
@@ -35,7 +35,7 @@ class Outcome:
 
 
 def _layer(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
-    return {name: warehouse.read(layer, name) for name in models_of(layer)}
+    return {name: read_counted(warehouse, name) for name in models_of(layer)}
 
 
 def _check_bi_totals(warehouse: Warehouse) -> bool:

@@ -1,15 +1,16 @@
-"""Producing one model on its own, straight from the raw tables and without building those upstream."""
+"""Producing one model on its own: a core table straight from the raw tables, or a BI view over its core tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstrata.jobs import job
-from marketstrata.models.access import Models, open_models
-from marketstrata.plans.build import build, store_table
+from marketstrata.models.access import Models
+from marketstrata.models.bi import COUNTED_ORDERS
+from marketstrata.plans.build import build, publish_view, store_table
 from marketstrata.plans.graph import MODELS
 from marketstrata.sources.inputs import raw_layer
-from marketstrata.storage.warehouse import BI, Warehouse
+from marketstrata.storage.warehouse import BI, CORE, Warehouse
 
 
 def _store(name: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
@@ -17,13 +18,28 @@ def _store(name: str, spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return store_table(warehouse or Warehouse.trial(spark), MODELS[name], rows)
 
 
-def _serve(name: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
-    """A lasting view needs its core tables stored; without a warehouse, the view is the session's own."""
-    if warehouse is not None:
+def _served(name: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+    """Publish a BI view. Its core tables are built first, unless ``data_dir`` is a warehouse that has them."""
+    warehouse = warehouse or Warehouse.trial(spark)
+    stored = [Warehouse(spark, data_dir).table(CORE, used) for used in MODELS[name].inputs]
+    if all(table.exists() for table in stored):
+        for table in stored:
+            warehouse.publish_table(table, MODELS[table.name].description)
+        publish_view(warehouse, MODELS[name])
+    else:
         build(warehouse, data_dir, [name])
-        return warehouse.read(BI, name)
-    open_models(spark, data_dir).named(name).createOrReplaceTempView(name)
-    return spark.table(name)
+    return warehouse
+
+
+def _serve(name: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    return _served(name, spark, data_dir, warehouse).read(BI, name)
+
+
+def dashboard_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The BI layer's counted base view, which is published first unless ``warehouse`` already has it."""
+    if warehouse is None or not warehouse.is_published(BI, COUNTED_ORDERS):
+        warehouse = _served("bi_orders", spark, data_dir, warehouse)
+    return warehouse.read(BI, COUNTED_ORDERS)
 
 
 @job

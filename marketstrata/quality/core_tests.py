@@ -56,19 +56,19 @@ class Verdict:
 
 
 def core_tables(models: Models) -> Tables:
-    """The five core models with at least the columns that the tests look at."""
+    """The five core models with at least the columns that the tests look at, and the orders counted."""
     return {
         "dim_customers": models.dim_customers(coordinates=False),
         "dim_sellers": models.dim_sellers(coordinates=False),
         "dim_products": models.dim_products(),
         "fct_order_items": models.fct_order_items(),
-        "fct_orders": models.fct_orders([ORDER_ITEMS]),
+        "fct_orders": models.counted_orders([ORDER_ITEMS]),
     }
 
 
-def run_and_record(warehouse: Warehouse, tables: Tables) -> Verdict:
+def run_and_record(warehouse: Warehouse, tables: Tables, report: str = RESULTS) -> Verdict:
     """Run all tests, keep their results in the audit layer and log the failed ones."""
-    results = warehouse.replace_table(AUDIT, RESULTS, evaluate(tables, CORE_RULES))
+    results = warehouse.replace_table(AUDIT, report, evaluate(tables, CORE_RULES))
     failed = [
         f"{result.test} on {result.model}.{result.column_name} ({result.failures})"
         for result in results.where("NOT passed").collect()
@@ -98,7 +98,8 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def rows_with_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core rows that lack a required value, once per such column, with the ids that they do have."""
-    tables = core_tables(open_models(spark, data_dir))
+    models = open_models(spark, data_dir)
+    tables = {**core_tables(models), "fct_orders": models.fct_orders([ORDER_ITEMS])}
 
     def offending_rows(rule: NotNull) -> DataFrame:
         table = tables[rule.model]

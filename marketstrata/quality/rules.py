@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.functions.measures import or_zero
 from marketstrata.operators.frames import one_row_each, union_all
+from marketstrata.operators.joins import copies_of
 
 Tables = Mapping[str, DataFrame]
 
@@ -30,9 +31,9 @@ class Rule(ABC):
         self.columns = columns
 
     @property
-    def models(self) -> tuple[str, ...]:
-        """The models whose rows the rule needs counted."""
-        return (self.model,)
+    def counts(self) -> dict[str, tuple[str, Sequence[str]]]:
+        """The counts that the rule needs in the census, each with the model and the columns that it is taken from."""
+        return {self.model: (self.model, self.columns)}
 
     @abstractmethod
     def failures(self) -> Column:
@@ -72,32 +73,39 @@ class UniqueGrain(Rule):
 
 
 class References(Rule):
-    """Every value, nulls aside, is in the parent's column of the same name. Each orphan row is a failure."""
+    """Every value, nulls aside, is in the parent's column, by default that of the same name. Each orphan row fails."""
 
     kind = "relationships"
 
-    def __init__(self, model: str, column: str, parent: str) -> None:
+    def __init__(self, model: str, column: str, parent: str, parent_column: str | None = None) -> None:
         super().__init__(model, column)
         self.parent = parent
+        self.parent_column = parent_column or column
+        self._parent_count = parent if self.parent_column == column else f"{parent}_by_{parent_column}"
 
     @property
-    def models(self) -> tuple[str, ...]:
-        return (self.model, self.parent)
+    def counts(self) -> dict[str, tuple[str, Sequence[str]]]:
+        return super().counts | {self._parent_count: (self.parent, [self.parent_column])}
 
     def failures(self) -> Column:
-        return F.when(F.isnotnull(*self.columns) & (F.col(self.parent) == 0), F.col(self.model))
+        return F.when(F.isnotnull(*self.columns) & (F.col(self._parent_count) == 0), F.col(self.model))
 
 
 def count_by_model(tables: Tables, columns: Sequence[str]) -> DataFrame:
-    """Each value of ``columns`` with its number of rows in each of ``tables``, named as the table."""
-    values = union_all(table.select(*columns, F.lit(model).alias("_model")) for model, table in tables.items())
-    return values.groupBy(*columns).agg(*(F.count_if(F.col("_model") == model).alias(model) for model in tables))
+    """Each value of ``columns`` with its number of rows, or copies, in each of ``tables``, named as the table."""
+    values = union_all(table.select(*columns, copies_of(table).alias(model)) for model, table in tables.items())
+    return values.groupBy(*columns).agg(*(or_zero(F.sum(model)).alias(model) for model in tables))
 
 
 def census(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """:func:`count_by_model` for the columns that ``rules`` share. If only nulls matter, only they are read."""
     columns = rules[0].columns
-    counts = count_by_model({model: tables[model] for rule in rules for model in rule.models}, columns)
+    values = {
+        name: tables[model].select(*own_columns, copies_of(tables[model])).toDF(*columns, "copies")
+        for rule in rules
+        for name, (model, own_columns) in rule.counts.items()
+    }
+    counts = count_by_model(values, columns)
     return counts.where(F.isnull(*columns)) if all(isinstance(rule, NotNull) for rule in rules) else counts
 
 

@@ -13,7 +13,7 @@ from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.models.staging import is_in_country, typed_points
 from marketstrata.operators.frames import named, one_row_each, union_all
-from marketstrata.operators.joins import copies_of
+from marketstrata.operators.joins import copies_of, count_rows
 from marketstrata.quality.core_tests import core_tables
 from marketstrata.sources import declarations as sources
 from marketstrata.sources.declarations import GEOLOCATION, SOURCES, Source
@@ -47,7 +47,7 @@ def _side_by_side(*counts: DataFrame) -> DataFrame:
 
 def row_parity(tables: Mapping[str, DataFrame], row_sources: Mapping[str, str]) -> DataFrame:
     """Compare the row count of each target in ``row_sources`` with that of its source."""
-    counts = _side_by_side(*(table.agg(F.count("*").alias(name)) for name, table in tables.items()))
+    counts = _side_by_side(*(table.agg(count_rows(table).alias(name)) for name, table in tables.items()))
     pairs = one_row_each(
         {"source_name": source, "target_name": target, "source_rows": F.col(source), "target_rows": F.col(target)}
         for target, source in row_sources.items()
@@ -122,8 +122,8 @@ def bi_totals(
     """Whether each BI view accounts for exactly the orders of the fact, and the map for exactly all states."""
     orders, state = F.col("total_orders"), F.col("customer_state")
     totals = _side_by_side(
-        fct_orders.agg(F.count("*").alias("fact_rows")),
-        bi_orders.agg(F.sum(copies_of(bi_orders)).alias("bi_orders_rows")),
+        fct_orders.agg(count_rows(fct_orders).alias("fact_rows")),
+        bi_orders.agg(count_rows(bi_orders).alias("bi_orders_rows")),
         bi_delivery_satisfaction.agg(F.sum(orders).alias("delivery_total")),
         bi_reviews_by_state.agg(
             F.sum(orders).alias("state_total"),
@@ -191,12 +191,12 @@ def validate_bi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the totals of the three BI views with the order fact."""
     models = open_models(spark, data_dir)
     views = models.bi_orders(counted=True), models.bi_delivery_satisfaction(), models.bi_reviews_by_state()
-    return bi_totals(models.fct_orders(totals_of=[]), *views)
+    return bi_totals(models.counted_orders(totals_of=[]), *views)
 
 
 @job
 def validate_bi_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the base view with the order fact row for row, to name the orders behind a wrong total."""
     models = open_models(spark, data_dir)
-    orders = models.fct_orders(totals_of=[sources.ORDER_ITEMS, sources.ORDER_REVIEWS])
+    orders = models.counted_orders(totals_of=[sources.ORDER_ITEMS, sources.ORDER_REVIEWS])
     return bi_order_differences(orders, models.bi_orders(counted=True))

@@ -10,8 +10,9 @@ from marketstrata.sources.declarations import LOADED_AT, SOURCE_FILE, Source
 from marketstrata.sources.inspection import SOUND
 from marketstrata.storage.scratch import materialize
 
-# Files that lack their header line bring data as column names, and would widen the tables without end.
-MOST_COLUMNS = 10_000
+# The filled values of the columns that a source does not declare, by column name. They share one map, because files
+# that lack their header line bring data as column names, and would otherwise widen the tables without end.
+OTHER_COLUMNS = "_other_columns"
 
 
 class Delivery:
@@ -24,32 +25,42 @@ class Delivery:
     def __init__(self, blocks: DataFrame) -> None:
         self._blocks = materialize(blocks, "table_name")
         self.files = self._blocks.where("is_first").drop("block", "is_first")
+
+    def header_columns(self) -> DataFrame:
+        """Each ``table_name`` and ``column_name`` that the header of any sound file names."""
         sound_files = self.files.where(F.col("status") == SOUND)
-        names = sound_files.select("table_name", F.explode("columns")).distinct().take(MOST_COLUMNS + 1)
-        if len(names) > MOST_COLUMNS:
-            raise ValueError(f"The headers name over {MOST_COLUMNS} columns; do all files start with a header?")
-        self._header_columns = sorted((table, column.lower()) for table, column in names)
+        return sound_files.select("table_name", F.explode("columns").alias("column_name")).distinct()
 
-    def header_columns(self, source: Source) -> list[str]:
-        """The columns that any sound file of the source names."""
-        return [column for table, column in self._header_columns if table == source.raw_table]
+    def tables_with_rows(self) -> set[str]:
+        """The raw tables for which there is at least one record."""
+        tables = self.files.where("record_count > 0").select("table_name").distinct()
+        return {table.table_name for table in tables.collect()}
 
     def rows(self, source: Source) -> DataFrame:
-        """The source's raw rows: its declared columns, any further ones, and the load metadata."""
-        names = list(dict.fromkeys([*source.columns, *self.header_columns(source)]))
-        places = ", ".join(f"int(array_position(columns, '{name.upper()}')) - 1" for name in names)
+        """The source's raw rows: its declared columns, a map of any further ones, and the load metadata."""
+        declared = ", ".join(f"'{name.upper()}'" for name in source.columns)
+        placed_names = "transform(columns, (name, place) -> (name, place))"
         records = (
             self._blocks.where(F.col("table_name") == source.raw_table)
-            .selectExpr("file_path", "block", f"array({places}) AS places")
+            .selectExpr(
+                "file_path",
+                "block",
+                f"transform(array({declared}), name -> int(array_position(columns, name)) - 1) AS places",
+                f"filter({placed_names}, c -> c.name NOT IN ({declared})) AS others",
+            )
             .withColumn("record", F.explode(csv_syntax.records(F.col("block"))))
             .withColumn("fields", csv_syntax.fields(F.col("record")))
         )
-        written = {name: f"get(fields, places[{index}])" for index, name in enumerate(names)}
+        written = {name: f"get(fields, places[{index}])" for index, name in enumerate(source.columns)}
         texts = records.selectExpr(
-            *(f"{csv_syntax.field_text(written[name])} AS `{name}`" for name in names), f"file_path AS {SOURCE_FILE}"
+            *(f"{csv_syntax.field_text(field)} AS `{name}`" for name, field in written.items()),
+            f"transform(others, c -> (c.name, {csv_syntax.field_text('fields[c.place]')} AS text)) AS others",
+            f"file_path AS {SOURCE_FILE}",
         )
+        filled_others = f"filter(others, c -> {csv_syntax.null_if_unfilled('c.text')} IS NOT NULL)"
         return texts.selectExpr(
-            *(f"{csv_syntax.null_if_unfilled(f'`{name}`')} AS `{name}`" for name in names),
+            *(f"{csv_syntax.null_if_unfilled(f'`{name}`')} AS `{name}`" for name in source.columns),
+            f"map_from_entries({filled_others}) AS {OTHER_COLUMNS}",
             f"current_timestamp() AS {LOADED_AT}",
             SOURCE_FILE,
         )

@@ -68,7 +68,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = input_path(data_dir, name)
     if files.exists(spark, path):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _loaded_table(spark, data_dir, name).read()
+    return _loaded_table(spark, data_dir, name).read().select(SCHEMAS[name].names)
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,4 +95,4 @@ def publish_source(warehouse: Warehouse, data_dir: str, source: Source) -> None:
     if files.exists(spark, path):
         warehouse.publish_files(RAW, name, path, SCHEMAS[name], source.description)
     else:
-        warehouse.publish_table(RAW, _loaded_table(spark, data_dir, name), source.description)
+        warehouse.publish_table(_loaded_table(spark, data_dir, name), source.description)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,13 @@ from marketstrata.sources.declarations import SOURCES
 from marketstrata.sources.delivery import Delivery
 from marketstrata.sources.inputs import DELIVERED_FILES, input_path, read_feed, read_input
 from marketstrata.sources.inspection import drop_report, header_report, inspect_files, table_of_file
-from marketstrata.sources.large_files import inspect_large_files
+from marketstrata.sources.large_files import BYTE_ORDER_MARK, inspect_lines
 from marketstrata.storage import files
 from marketstrata.storage.scratch import materialize
 
-# A file up to this size is read whole, which takes over ten times its size in memory. A larger one is split.
-WHOLE_FILE_BYTES = 8 << 20
-
 # The paths of a batch are gathered in one list. Further files wait for the next batch.
 _FILES_PER_BATCH = 1000
+_FILES_PER_LISTING_PAGE = 100_000
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -58,6 +57,10 @@ class Landing(ABC):
     def inspect_arrived(self, batch: DataFrame) -> DataFrame:
         """Like :meth:`inspect`, for one batch of :meth:`arriving_files`."""
 
+    def inspect_unstreamed(self) -> DataFrame | None:
+        """Like :meth:`inspect`, for the files that :meth:`arriving_files` passes over, if there can be any."""
+        return None
+
     def files(self) -> DataFrame:
         """One row for each file, with its status and header."""
         return self.inspect().where("is_first")
@@ -100,39 +103,47 @@ class LooseFiles(Landing):
         self._usual_names = {name: usual_names[source] for source, name in file_names.items()}
 
     def inspect(self, wanted: Column | str = "true") -> DataFrame:
-        return self._inspect([self._path], wanted)
+        return self._inspect([self._path], self._listing(), wanted)
 
     def arriving_files(self) -> DataFrame:
-        """Only paths are streamed. A file must get its name once it is complete; an empty one is passed over."""
+        """No content is streamed. A file must get its name only once it is complete."""
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_BATCH)
-        return reader.load(_without_wildcards(self._path)).select("path")
+        arrivals = self._described(reader.load(_without_wildcards(self._path)))
+        return self._relative(arrivals).select("path", "file_path", "file_size", "arrived_at")
 
     def inspect_arrived(self, batch: DataFrame) -> DataFrame:
-        """Only the batch's bounded list of paths is collected. Tasks read the files, and split the large ones."""
-        return self._inspect([file.path for file in batch.collect()], "true")
-
-    def _inspect(self, paths: Sequence[str], wanted: Column | str) -> DataFrame:
-        """Stray files are listed but never opened."""
-        patterns = [_without_wildcards(path) for path in paths]
+        """Only the batch's bounded list of paths is collected. Tasks read and split the files."""
+        return self._inspect([file.path for file in batch.select("path").collect()], batch.drop("path"), "true")
+
+    def inspect_unstreamed(self) -> DataFrame:
+        """Spark streams neither empty files nor those whose names start with ``_`` or ``.``."""
+        unseen = (F.col("file_size") == 0) | F.col("file_path").rlike(r"(\A|/)[_.][^/]*\z")
+        return self._inspect_lineless(self._placed(self._listing().where(unseen)))
+
+    def _listing(self) -> DataFrame:
+        """``file_path``, ``file_size`` and ``arrived_at`` of all files, stored a page at a time."""
+        entries, schema = files.walk(self._spark, self._path), "file_path string, file_size long, arrived_at long"
+        pages = iter(lambda: list(islice(entries, _FILES_PER_LISTING_PAGE)), [])
+        stored = [materialize(constant_rows(self._spark, page, schema).coalesce(1)) for page in pages]
+        listing = union_all(stored or [constant_rows(self._spark, [], schema)])
+        return listing.withColumn("arrived_at", F.timestamp_millis("arrived_at"))
+
+    def _inspect(self, paths: Sequence[str], listing: DataFrame, wanted: Column | str) -> DataFrame:
+        """Files of all sizes are read as lines, by as many tasks as they need. Stray files are never opened."""
         reader = self._spark.read.option("recursiveFileLookup", True)
-        binary = reader.format("binaryFile").load(patterns)
+        lines = self._described(reader.text([_without_wildcards(path) for path in paths], lineSep="\n"))
         is_expected = F.col("file_name").isin([source.file_name for source in SOURCES])
-        is_large = F.col("file_size") > WHOLE_FILE_BYTES
-        expected = self._described(binary).where(is_expected)
-
-        # Spark's scan passes over empty files, but its listing has them.
-        listing = constant_rows(self._spark, ((url,) for url in binary.inputFiles()), "file_path string")
-        unopened = self._placed(listing).join(self._placed(expected), "file_path", "left_anti")
-        small = expected.where(~is_large).select("file_path", "arrived_at", F.col("content").cast("string"))
-        whole = union_all([self._placed(small), unopened.withColumn("content", F.lit(""))])
-        blocks = [inspect_files(whole.where(wanted))]
-
-        if not expected.where(is_large).where(wanted).isEmpty():
-            lines = self._described(reader.text(patterns, lineSep="\n"))
-            large = inspect_large_files(lines.where(is_expected & is_large).where(wanted))
-            blocks.append(self._placed(large).withColumn("table_name", table_of_file()))
-        return union_all(blocks)
+        blocks = inspect_lines(lines.where(is_expected).where(wanted))
+        read = self._placed(self._relative(blocks)).withColumn("table_name", table_of_file())
+        unread = self._placed(listing).where(wanted).join(read.where("is_first"), "file_path", "left_anti")
+        return union_all([read, self._inspect_lineless(unread)])
+
+    @staticmethod
+    def _inspect_lineless(listing: DataFrame) -> DataFrame:
+        """An expected file without a line is empty, or holds nothing but a byte-order mark."""
+        is_mark = F.col("file_size") == len(BYTE_ORDER_MARK.encode())
+        return inspect_files(listing.withColumn("content", F.when(is_mark, BYTE_ORDER_MARK).otherwise("")))
 
     def _described(self, scan: DataFrame) -> DataFrame:
         """Add what is known about each row's file. Spark applies filters on that before it opens the file."""
@@ -145,11 +156,15 @@ class LooseFiles(Landing):
             F.col("_metadata.file_modification_time").alias("arrived_at"),
         )
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """Turn ``file_path`` from a URL into a path within the landing folder, and add its two parts."""
+    def _relative(self, rows: DataFrame) -> DataFrame:
+        """Turn ``file_path`` from a URL into a path within the landing folder."""
         folder = re.sub(_SCHEME_AND_HOST, "", self._path).rstrip("/")
-        path = F.substr(_decoded(F.regexp_replace("file_path", _SCHEME_AND_HOST, "")), F.lit(len(folder) + 2))
-        return rows.withColumn("file_path", path).withColumns(
+        path = _decoded(F.regexp_replace("file_path", _SCHEME_AND_HOST, ""))
+        return rows.withColumn("file_path", F.substr(path, F.lit(len(folder) + 2)))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the two parts of ``file_path``, which is a path within the landing folder."""
+        return rows.withColumns(
             {
                 "drop_id": F.regexp_replace("file_path", r"/?[^/]*\z", ""),
                 "file_name": self._usual_name(F.substring_index("file_path", "/", -1)),

@@ -25,10 +25,7 @@ from marketstrata.storage.scratch import materialize
 
 _LINES_PER_CHUNK = 1000
 
-# A quote that stays open for this many bytes is taken for damage, not for a field.
-_LONGEST_RECORD_BYTES = 1 << 29
-
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _gathered(lines: DataFrame, size: int) -> DataFrame:
@@ -63,7 +60,7 @@ def _chunks(lines: DataFrame) -> DataFrame:
         F.when(unseen_bytes >= 2, F.min("chunk")).alias("marked_chunk"),
         F.when(unseen_bytes.isin(-1, 2), F.max("chunk")).alias("unended_chunk"),
     )
-    mark = F.when(F.col("chunk") == F.col("marked_chunk"), _BYTE_ORDER_MARK).otherwise("")
+    mark = F.when(F.col("chunk") == F.col("marked_chunk"), BYTE_ORDER_MARK).otherwise("")
     unended = F.when(F.col("chunk") == F.col("unended_chunk"), F.left("text", F.length("text") - 1))
     return lookup(chunks, materialize(ends), "file_path").select(
         "file_path", "chunk", F.concat(mark, F.coalesce(unended, "text")).alias("text")
@@ -74,19 +71,19 @@ def _chunk_starts(chunks: DataFrame) -> DataFrame:
     """Whether each chunk ``starts_quoted`` and ``has_record_start``, and the ``seam`` of its last record.
 
     A chunk either ends the same way however it starts, or passes its starting state on, or inverts it. So the
-    state after it is that of the last chunk of the first kind, inverted once for each inversion since.
+    state after it is that of the last chunk of the first kind, inverted once for each inversion since. A file that
+    ends inside a quote, or is not UTF-8, ``is_damaged``, and none of its records is pieced together.
     """
     text, continued = F.col("text"), F.concat(F.lit('"'), "text")
     from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
     in_file = Window.partitionBy("file_path").orderBy("chunk")
-    at_seam = Window.partitionBy("file_path", "seam")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inversions = F.col("inversions")
     settled_state = F.last(F.when(from_outside == from_inside, from_outside.cast("int") + inversions), True)
     return (
         chunks.select(
             "file_path",
             "chunk",
-            F.octet_length(text).alias("bytes"),
             F.is_valid_utf8(text).alias("is_text"),
             (~csv_syntax.is_whole_records(text)).alias("open_from_outside"),
             (~csv_syntax.is_whole_records(continued)).alias("open_from_inside"),
@@ -97,7 +94,7 @@ def _chunk_starts(chunks: DataFrame) -> DataFrame:
         .withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(in_file))
         .withColumn("has_record_start", ~F.col("starts_quoted") | F.col("can_close"))
         .withColumn("seam", F.count_if("has_record_start").over(in_file))
-        .withColumn("is_damaged", ~F.col("is_text") | (F.sum("bytes").over(at_seam) > _LONGEST_RECORD_BYTES))
+        .withColumn("is_damaged", ~F.bool_and("is_text").over(whole_file) | F.last("ends_quoted").over(whole_file))
         .select("file_path", "chunk", "starts_quoted", "has_record_start", "seam", "is_damaged")
     )
 
@@ -118,7 +115,7 @@ def _blocks(chunks: DataFrame) -> DataFrame:
     )
     tail = F.substr("rest", F.length("middle") + 1)
     pieces = materialize(
-        cut.where(F.col("has_record_start") | ~F.col("is_damaged")).select(
+        cut.where(~F.col("is_damaged") | (F.col("has_record_start") & (seam == 1))).select(
             "file_path",
             "chunk",
             "is_damaged",
@@ -138,11 +135,11 @@ def _blocks(chunks: DataFrame) -> DataFrame:
     return pieces.where("NOT is_fragment").select("file_path", place, "is_damaged", text.alias("block")).union(stitched)
 
 
-def inspect_large_files(lines: DataFrame) -> DataFrame:
+def inspect_lines(lines: DataFrame) -> DataFrame:
     """Judge files that are given as lines, and cut them into blocks of records.
 
     ``lines`` has ``file_path``, ``file_size``, ``split_start`` and ``value``, in the order in which they were
-    read. The result has the form that :func:`inspect_files` gives to files that are read whole.
+    read. The result has the form that :func:`inspect_files` gives to packed files.
     """
     blocks, block = _blocks(_chunks(lines)), F.col("block")
     beginnings = blocks.groupBy("file_path").agg(

@@ -15,18 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.concurrency import run_together
-from marketstrata.functions.measures import or_zero
 from marketstrata.jobs import job
-from marketstrata.operators.columns import summarise_values
+from marketstrata.operators.frames import named, one_row_each, union_all
+from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.sources.declarations import ORDER_REVIEWS, ORDERS, SOURCE_FILE, SOURCES, Source
-from marketstrata.sources.delivery import Delivery
+from marketstrata.sources.delivery import OTHER_COLUMNS, Delivery
 from marketstrata.sources.inspection import SOUND, UNKNOWN, drop_report
 from marketstrata.sources.landing import open_landing
+from marketstrata.storage.scratch import scratch_scope
 from marketstrata.storage.warehouse import AUDIT, RAW, Warehouse
 
 log = logging.getLogger(__name__)
 
 LANDING_REPORT = "landing_report"
+DELIVERED_COLUMNS = "delivered_columns"
 
 
 class IncompleteDelivery(Exception):
@@ -39,8 +41,10 @@ def _report(warehouse: Warehouse, delivery: Delivery, sources: Sequence[Source])
     problems = dict(report.where(F.col("status") != SOUND).groupBy("status").count().collect())
     if problems:
         log.warning("Files not loaded: %s. See %s.", problems, warehouse.catalog_name(AUDIT, LANDING_REPORT))
+    declared = sorted({column.upper() for source in sources for column in source.columns})
+    delivered = set(delivery.header_columns().where(F.col("column_name").isin(declared)).collect())
     for source in sources:
-        if absent := sorted(set(source.columns) - set(delivery.header_columns(source))):
+        if absent := [column for column in source.columns if (source.raw_table, column.upper()) not in delivered]:
             log.warning("No file of %s has the columns %s; they stay null.", source.raw_table, absent)
     return problems
 
@@ -68,21 +72,27 @@ def replace_raw_tables(
     run_together(warehouse.spark, *steps)
 
 
-def load_totals(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Control totals for each delivered column, taken from the stored tables."""
-    tables = {
-        source.raw_table: warehouse.read(RAW, source.raw_table).select(*delivery.header_columns(source))
-        for source in SOURCES
+def _cells(warehouse: Warehouse, source: Source) -> DataFrame:
+    """The filled cells of a stored raw table, as ``table_name``, ``column_name`` and ``value``."""
+    table = warehouse.read(RAW, source.raw_table)
+    declared = one_row_each({"column_name": name.upper(), "value": F.col(name)} for name in source.columns)
+    others = F.explode(OTHER_COLUMNS).alias("column_name", "value")
+    return table.select(declared).dropna().union(table.select(others)).withColumn("table_name", F.lit(source.raw_table))
+
+
+def load_totals(warehouse: Warehouse, header_columns: DataFrame) -> DataFrame:
+    """Control totals, taken from the stored tables, for each of a delivery's ``header_columns``."""
+    column = ["table_name", "column_name"]
+    measures = {
+        "filled_count": F.sum("count"),
+        "distinct_count": F.count("*"),
+        "total_chars": F.sum(F.length("value") * F.col("count")),
     }
-    value, rows = F.col("value"), F.col("rows")
-    totals = summarise_values(
-        tables,
-        row_count=F.sum(rows),
-        filled_count=or_zero(F.sum(F.when(value.isNotNull(), rows))),
-        distinct_count=F.count(value),
-        total_chars=or_zero(F.sum(F.length(value) * rows)),
-    )
-    return totals.withColumn("column_name", F.upper("column_name"))
+    values = union_all(_cells(warehouse, source) for source in SOURCES).groupBy(*column, "value").count()
+    names = [source.raw_table for source in SOURCES]
+    rows = union_all(warehouse.read(RAW, name).select(F.lit(name).alias("table_name")) for name in names)
+    sized = lookup(header_columns, with_copies(rows, "row_count"), "table_name")
+    return lookup(sized, values.groupBy(*column).agg(*named(measures)), column).fillna(0)
 
 
 def _is_file_of(source: Source) -> Column:
@@ -97,9 +107,11 @@ def _traced_rows(warehouse: Warehouse, source: Source) -> DataFrame:
 def load_raw_layer(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace all nine raw tables from the files in a landing folder and return control totals per column."""
     warehouse = warehouse or Warehouse.trial(spark)
-    delivery = open_landing(spark, data_dir).delivery()
-    replace_raw_tables(warehouse, delivery)
-    return load_totals(warehouse, delivery)
+    with scratch_scope():
+        delivery = open_landing(spark, data_dir).delivery()
+        keep_columns = partial(warehouse.replace_table, AUDIT, DELIVERED_COLUMNS, delivery.header_columns())
+        columns, _ = run_together(spark, keep_columns, partial(replace_raw_tables, warehouse, delivery))
+    return load_totals(warehouse, columns)
 
 
 @job

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -40,6 +41,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{file_system.makeQualified(location).toString()}/")[1:]
 
 
+def walk(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[tuple[str, int, int]]:
+    """Each file below a folder with its relative path, its size, and its time of change in milliseconds.
+
+    Unlike in Spark's own listing, files whose names start with ``_`` or ``.`` are included. Such folders are not.
+    """
+    file_system, location = _locate(spark, f"{folder}/{prefix}")
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if not entry.isDirectory():
+            yield prefix + name, entry.getLen(), entry.getModificationTime()
+        elif not name.startswith(("_", ".")):
+            yield from walk(spark, folder, f"{prefix}{name}/")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder; 0 if there is neither."""
     file_system, location = _locate(spark, path)
@@ -52,18 +69,36 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-class TemporaryFolder:
-    """A new folder below ``parent`` that is removed when the application ends, if not before."""
+class OwnFolder:
+    """A folder that this object makes, and that nothing else in the library can remove. It must not exist yet."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        self._markers: list[JavaObject] = []
         if self._file_system.exists(self._location):
-            raise FileExistsError(self.path)
+            raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
+
+    def mark(self, suffix: str) -> None:
+        """Create an empty file beside the folder, named like it with ``suffix``."""
+        marker = self._location.suffix(suffix)
+        self._file_system.create(marker, False).close()
+        self._markers.append(marker)
+
+    def remove(self) -> None:
+        """Remove the markers, and then the folder with all that was written to it."""
+        for location in (*self._markers, self._location):
+            self._file_system.delete(location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder below ``parent`` that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Remove the folder with all that was written to it."""
-        self._file_system.delete(self._location, True)
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._location)

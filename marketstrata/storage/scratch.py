@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketstrata.operators.frames import named
+from marketstrata.session import is_local
 from marketstrata.storage.files import TemporaryFolder
 
 # Small row groups let many tasks read what one has written, and bound the memory that rows of long texts take.
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return _local_folder()
 

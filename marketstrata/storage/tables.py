@@ -6,42 +6,75 @@ new numbered folder instead, and counts only once an empty marker file stands be
     part-000001/   part-000001.replace
     part-000002/                                      stopped in mid-write: ignored
     part-000003/   part-000003.merge-order_id.17      merged by order_id, input applied up to position 17
+    part-000004/   part-000004.merge-order_id.18
+    part-000005/   part-000005.merge-order_id.18~3    the parts from 3 on, folded into one
 
 Rows and position become visible together, so a batch that is repeated after a stop can be
-recognised. Nothing is deleted. A table has one writer at a time.
+recognised. A process removes the superseded parts that it has written itself, and no others.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketstrata.operators.frames import union_all
-from marketstrata.operators.joins import lookup
+from marketstrata.operators.joins import SPLITTABLE
+from marketstrata.session import allow_hot_key_splits
 from marketstrata.storage import files
 
 REPLACE, APPEND, MERGE = "replace", "append", "merge"
 
-# Each merged batch makes reads a little slower, so the table is rewritten after this many.
-MERGES_BEFORE_COMPACTION = 32
+# Each part makes reads a little slower, so the newest are folded into one when there are more than this many.
+MOST_LIVE_PARTS = 16
 
 _FOLDER = re.compile(r"part-(\d+)")
-_MARKER = re.compile(r"part-(?P<number>\d+)\.(?P<mode>replace|append|merge)(?P<key>(-\w+)*)(\.(?P<position>-?\d+))?")
+_MARKER = re.compile(
+    r"part-(?P<number>\d+)\.(?P<mode>replace|append|merge)(?P<key>(-\w+)*)(\.(?P<position>-?\d+))?(~(?P<folds>\d+))?"
+)
+
+# For each table, the parts that this process has made and not yet removed.
+_OWN_PARTS: defaultdict[str, dict[str, files.OwnFolder]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
 class Part:
-    """A finished write."""
+    """A finished write. It takes the place of the earlier parts from the number ``supersedes`` on, if any."""
 
     path: str
+    number: int
     mode: str
     key: Sequence[str]
     position: int | None
+    supersedes: int
+
+
+def _live(parts: Sequence[Part]) -> list[Part]:
+    live: list[Part] = []
+    for part in parts:
+        live = [*(earlier for earlier in live if earlier.number < part.supersedes), part]
+    return live
+
+
+def _current_rows_query(parts: Sequence[Part], columns: Sequence[str], relations: Sequence[str]) -> str:
+    """SQL for the rows of ``parts`` that no later merge has replaced, given the name of each part's relation."""
+    key = [f"`{column}`" for column in next(part.key for part in parts if part.mode == MERGE)]
+    selected = ", ".join(f"`{column}`" for column in columns)
+    scans = [f"SELECT {selected}, {part.number} AS _part FROM {name}" for part, name in zip(parts, relations)]
+    merges = [scan for scan, part in zip(scans, parts) if part.mode == MERGE]
+    return f"""
+        SELECT {selected} FROM ({" UNION ALL ".join(scans)}) AS stored
+        LEFT ANTI JOIN (
+            SELECT {SPLITTABLE} {", ".join(key)}, max(_part) AS _last_merge
+            FROM ({" UNION ALL ".join(merges)}) GROUP BY ALL
+        ) AS merged
+        ON {" AND ".join(f"stored.{column} <=> merged.{column}" for column in key)} AND _part < _last_merge
+    """
 
 
 class PartFolder:
@@ -57,28 +90,48 @@ class PartFolder:
         found = map(_FOLDER.match, files.names_in(self.spark, self.path))
         return f"{self.path}/part-{max((int(name[1]) for name in found if name), default=0) + 1:06d}"
 
-    def publish(self, part: str, mode: str = REPLACE, position: int | None = None, key: Sequence[str] = ()) -> None:
-        """Make a completely written part count."""
-        marker = f"{part}.{'-'.join([mode, *key])}"
-        files.create_marker(self.spark, marker if position is None else f"{marker}.{position}")
+    def publish(
+        self, part: str, mode: str = REPLACE, position: int | None = None, key: Sequence[str] = (), folds: int = 0
+    ) -> None:
+        """Make a completely written part count. If it ``folds`` the parts from that number on, they cease to."""
+        suffix = "." + "-".join([mode, *key])
+        suffix += "" if position is None else f".{position}"
+        suffix += f"~{folds}" if folds else ""
+        own = _OWN_PARTS[self.path]
+        if part in own:
+            own[part].mark(suffix)
+        else:
+            files.create_marker(self.spark, part + suffix)
+        if len(own) > 2 and (folds or mode == REPLACE):
+            self._remove_own_superseded_parts()
+
+    def _remove_own_superseded_parts(self) -> None:
+        """The parts that the newest one has just superseded stay for now, since a reader may still be at them."""
+        parts, own = self.published_parts(), _OWN_PARTS[self.path]
+        positioned = [part for part in parts if part.position is not None]
+        needed = {part.path for part in (*_live(parts[:-1]), parts[-1], *positioned[-1:])}
+        for part in parts:
+            if part.path in own and part.path not in needed:
+                own.pop(part.path).remove()
 
     def published_parts(self) -> list[Part]:
-        """All finished writes, oldest first."""
+        """All finished writes that are still there, oldest first."""
         markers = filter(None, map(_MARKER.fullmatch, files.names_in(self.spark, self.path)))
         return [
             Part(
                 path=f"{self.path}/part-{marker['number']}",
+                number=int(marker["number"]),
                 mode=marker["mode"],
                 key=marker["key"].split("-")[1:],
                 position=int(marker["position"]) if marker["position"] else None,
+                supersedes=0 if marker["mode"] == REPLACE else int(marker["folds"] or marker["number"]),
             )
             for marker in sorted(markers, key=lambda marker: int(marker["number"]))
         ]
 
     def live_parts(self) -> list[Part]:
-        """The last replacement and everything after it."""
-        parts = self.published_parts()
-        return parts[max((index for index, part in enumerate(parts) if part.mode == REPLACE), default=0) :]
+        """The parts that make up the current contents."""
+        return _live(self.published_parts())
 
     def unused_parts(self) -> list[str]:
         """Superseded and abandoned parts, which may be deleted while no job is running."""
@@ -121,8 +174,10 @@ class StoredTable(PartFolder):
     def write_unpublished(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new part that readers do not see yet, and return its path."""
         part = self.new_part()
-        rows.write.parquet(part)
-        self._written_schemas[part] = rows.schema.toNullable()
+        _OWN_PARTS[self.path][part] = files.OwnFolder(self.spark, part)
+        rows.write.mode("append").parquet(part)
+        recent = list(self._written_schemas.items())[-MOST_LIVE_PARTS:]
+        self._written_schemas = dict([*recent, (part, rows.schema.toNullable())])
         return part
 
     def read_unpublished(self, part: str) -> DataFrame:
@@ -136,6 +191,7 @@ class StoredTable(PartFolder):
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add ``rows``, which may bring new columns."""
         self.publish(self.write_unpublished(rows), APPEND, position)
+        self._fold_newest_parts()
 
     def merge(self, rows: DataFrame, position: int | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with the same key, null equal to null.
@@ -149,32 +205,49 @@ class StoredTable(PartFolder):
         if not self.key:
             raise ValueError(f"The table at {self.path} must be opened with a key to take merges")
         self.publish(part, MERGE if self.exists() else REPLACE, position, self.key)
-        if sum(part.mode == MERGE for part in self.live_parts()) >= MERGES_BEFORE_COMPACTION:
+        self._fold_newest_parts()
+
+    def _fold_newest_parts(self) -> None:
+        """A part is rewritten only once the later ones outweigh it, so small batches never rewrite a large history."""
+        parts = self.live_parts()
+        if len(parts) <= MOST_LIVE_PARTS:
+            return
+        sizes = [files.total_bytes(self.spark, part.path) for part in parts]
+        outweighed = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
+        first = next(outweighed, len(parts) - 2)
+        newest = parts[-1]
+        if first == 0 or any(part.mode != newest.mode for part in parts[first:]):
             self.compact()
+        else:
+            folded = self.write_unpublished(self._rows_of(parts[first:]))
+            self.publish(folded, newest.mode, self.position(), newest.key, parts[first].number)
 
     def compact(self) -> None:
         """Rewrite the current rows as one part."""
         self.replace(self.read(), self.position())
 
     def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
+        """The rows as of now. They stay readable, and unchanged, until the table has been rewritten twice."""
         parts = self.live_parts()
         if not parts and self._declared_schema is not None:
             return self.spark.read.schema(self._declared_schema).parquet()
         if not parts:
             raise FileNotFoundError(f"No table has been written to {self.path}")
+        return self._rows_of(parts)
+
+    def merged_query(self) -> str:
+        """SQL over the files of a table that :meth:`has_merges`, which gives its rows as of now."""
+        parts = self.live_parts()
+        relations = ["parquet.`" + part.path.replace("`", "``") + "`" for part in parts]
+        return _current_rows_query(parts, self._scan([parts[0].path]).columns, relations)
+
+    def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
         if all(part.mode != MERGE for part in parts):
             return self._scan([part.path for part in parts])
-
-        key = next(part.key for part in parts if part.mode == MERGE)
-        numbered = [self._scan([part.path]).withColumn("_part", F.lit(index)) for index, part in enumerate(parts)]
-        merged = union_all(rows for rows, part in zip(numbered, parts) if part.mode == MERGE)
-        last_merges = merged.groupBy(*key).agg(F.max("_part").alias("_last_merge"))
-        return (
-            lookup(union_all(numbered), last_merges, key, nulls_match=True)
-            .where(F.col("_last_merge").isNull() | (F.col("_part") >= F.col("_last_merge")))
-            .drop("_part", "_last_merge")
-        )
+        allow_hot_key_splits(self.spark)
+        scans = {f"part_{index}": self._scan([part.path]) for index, part in enumerate(parts)}
+        query = _current_rows_query(parts, scans["part_0"].columns, [f"{{{name}}}" for name in scans])
+        return self.spark.sql(query, **scans)
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         """Finding out a schema takes a Spark job, which is spared for parts that this object has written."""

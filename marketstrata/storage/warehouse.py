@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 RAW, STAGING, CORE, BI = "raw", "staging", "core", "bi"
 # Reports on the other layers: file ledgers, test results, lineage, rejected rows and model quality.
 AUDIT = "audit"
-LAYERS = (RAW, STAGING, CORE, BI, AUDIT)
+# The rows of the star schema that pass all data tests, and the others.
+TESTED, QUARANTINE = "tested", "quarantine"
+LAYERS = (RAW, STAGING, CORE, BI, AUDIT, TESTED, QUARANTINE)
 
 
 def _literal(text: str) -> str:
@@ -72,23 +74,29 @@ class Warehouse:
         """A published table or view, as any other user of the catalog sees it."""
         return self.spark.table(self.catalog_name(layer, name))
 
+    def is_published(self, layer: str, name: str) -> bool:
+        """Whether the catalog has a table or view of that name."""
+        return self.spark.catalog.tableExists(self.catalog_name(layer, name))
+
     def replace_table(
         self, layer: str, name: str, rows: DataFrame, description: str = "", position: int | None = None
     ) -> DataFrame:
         """Store ``rows`` in place of the table's earlier contents, publish it, and read it back."""
         table = self.table(layer, name)
         table.replace(rows, position)
-        self.publish_table(layer, table, description)
+        self.publish_table(table, description)
         return self.read(layer, name)
 
-    def publish_table(self, layer: str, table: StoredTable, description: str = "") -> None:
-        """Point the catalog at a table's current contents.
+    def publish_table(self, table: StoredTable, description: str = "") -> None:
+        """Point the catalog at the current contents of a table, which may be another warehouse's.
 
-        The files of a table with merges are not its rows, so it has no entry until it is compacted.
+        The files of a table with merges are not its rows, so its entry is a view that leaves out the replaced ones.
         """
+        layer = table.path.split("/")[-2]
         if table.has_merges():
-            if self._has_own_entry(name := self.catalog_name(layer, table.name)):
+            if self._kind_of_entry(name := self.catalog_name(layer, table.name)) == "TABLE":
                 self.spark.sql(f"DROP TABLE {name}")
+            self.publish_view(layer, table.name, table.merged_query(), description)
             return
         folders = [part.path.rpartition("/")[2] for part in table.live_parts()]
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
@@ -99,11 +107,11 @@ class Warehouse:
         self._create_namespace(layer)
         table = self.catalog_name(layer, name)
         path = files.qualified(self.spark, path)
-        if self._has_own_entry(table):
-            if self.spark.table(table).schema.simpleString() == schema.simpleString():
+        if kind := self._kind_of_entry(table):
+            if kind == "TABLE" and self.spark.table(table).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
                 return
-            self.spark.sql(f"DROP TABLE {table}")
+            self.spark.sql(f"DROP {kind} {table}")
         self.spark.catalog.createTable(table, path, "parquet", schema.toNullable(), description)
 
     def publish_view(self, layer: str, name: str, query: str, description: str = "") -> None:
@@ -117,15 +125,17 @@ class Warehouse:
         return [self.table(layer, name) for name in sorted(files.names_in(self.spark, f"{self.root}/{layer}"))]
 
     def unused_parts(self) -> list[str]:
-        """The folders that no table needs any more. The library never deletes them itself."""
+        """The folders that no table needs any more. The library never deletes those that an earlier run wrote."""
         return [part for layer in LAYERS for table in self.stored_tables(layer) for part in table.unused_parts()]
 
-    def _has_own_entry(self, table: str) -> bool:
-        """Only an external table can be this library's, and only such a one keeps its files when it is dropped."""
-        exists = self.spark.catalog.tableExists(table)
-        if exists and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table; choose another namespace")
-        return exists
+    def _kind_of_entry(self, name: str) -> str | None:
+        """TABLE, VIEW or none. A managed table cannot be this library's, and would lose its files if dropped."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        kind = self.spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} exists and is not an external table; choose another namespace")
+        return "TABLE" if kind == "EXTERNAL" else kind
 
     def _create_namespace(self, layer: str) -> None:
         namespace = self.namespace(layer)

@@ -13,7 +13,7 @@ from marketstrata.jobs import job
 from marketstrata.sources.declarations import SOURCES, Source
 from marketstrata.sources.delivery import Delivery
 from marketstrata.sources.landing import Landing, open_landing
-from marketstrata.storage.scratch import scratch_scope
+from marketstrata.storage.scratch import materialize, scratch_scope
 from marketstrata.storage.tables import StoredTable
 from marketstrata.storage.warehouse import AUDIT, RAW, Warehouse
 from marketstrata.streaming.runner import Streams
@@ -32,27 +32,46 @@ def load_arriving_files(streams: Streams, landing: Landing) -> StoredTable:
     """Append each sound file to its raw table and enter every file in the returned ledger.
 
     Each table remembers the last batch that it took, and the ledger is written last. So a batch that is
-    replayed after a stop completes just the tables that had not got it.
+    replayed after a stop completes just the tables that had not got it. Empty and hidden files, which no stream shows,
+    are looked for at the start, and after each batch of a stream that keeps running.
     """
     warehouse = streams.warehouse
     _refuse_after_full_load(warehouse)
     ledger = warehouse.table(AUDIT, "file_ledger")
     ledger.declare(StructType.fromDDL(_LEDGER_SCHEMA))
 
-    def append(delivery: Delivery, source: Source, number: int) -> None:
+    def append(delivery: Delivery, source: Source, number: int, has_rows: bool) -> None:
         table = warehouse.table(RAW, source.raw_table)
-        if not table.has_applied(number):
-            table.append(delivery.rows(source), number)
+        if has_rows or not table.exists():
+            if not table.has_applied(number):
+                table.append(delivery.rows(source), number)
+            warehouse.publish_table(table)
+
+    def enter(files: DataFrame, number: int | None = None) -> None:
+        rows_loaded = or_zero("record_count").alias("rows_loaded")
+        ledger.append(files.select("file_path", "table_name", "status", rows_loaded), number)
+        warehouse.publish_table(ledger)
+
+    @scratch_scope()
+    def enter_unstreamed() -> None:
+        if (files := landing.inspect_unstreamed()) is not None:
+            unknown = materialize(files.join(ledger.read(), "file_path", "left_anti"))
+            if not unknown.isEmpty():
+                enter(unknown)
 
     @scratch_scope()
     def load(batch: DataFrame, number: int) -> None:
         if ledger.has_applied(number):
             return
         delivery = Delivery(landing.inspect_arrived(batch))
-        run_together(batch.sparkSession, *(partial(append, delivery, source, number) for source in SOURCES))
-        rows_loaded = or_zero("record_count").alias("rows_loaded")
-        ledger.append(delivery.files.select("file_path", "table_name", "status", rows_loaded), number)
+        filled = delivery.tables_with_rows()
+        appends = (partial(append, delivery, source, number, source.raw_table in filled) for source in SOURCES)
+        run_together(batch.sparkSession, *appends)
+        enter(delivery.files, number)
+        if streams.interval:
+            enter_unstreamed()
 
+    enter_unstreamed()
     streams.start(ledger, landing.arriving_files().writeStream.foreachBatch(load))
     return ledger
 

@@ -17,23 +17,25 @@ from marketstrata.streaming.runner import Streams, follow_feeds
 
 ALERT_DAYS = 7
 
+_INPUT_GROUPS = 256
+
 
 def deduplicate_reviews(streams: Streams, raw_reviews: DataFrame) -> StoredTable:
     """Append each different staged review once, however far apart its copies arrive.
 
-    ``dropDuplicates`` would shuffle every copy to one task. An aggregate merges copies before the shuffle,
-    and a review is new exactly if all its sightings carry the timestamp of one and the same batch.
+    The state holds a digest of each review, never its comments. Copies are first dropped within each of some groups of
+    input partitions and only then overall, so that no task receives all copies of a much repeated review.
     """
     reviews = typed_rows(ORDER_REVIEWS, raw_reviews)
+    as_text = F.to_json(F.array(*(F.col(column).cast("string") for column in reviews.columns)))
     first_sightings = (
-        reviews.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*reviews.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        reviews.withColumns({"digest": F.unhex(F.sha2(as_text, 256)), "group": F.spark_partition_id() % _INPUT_GROUPS})
+        .dropDuplicates(["digest", "group"])
+        .dropDuplicates(["digest"])
+        .select(reviews.columns)
     )
     table = streams.warehouse.table(STAGING, "unique_reviews")
-    streams.append_to(table, first_sightings, output_mode="update")
+    streams.append_to(table, first_sightings)
     return table
 
 
@@ -41,12 +43,20 @@ def _period(time: str) -> Column:
     return F.floor(F.unix_date(day_of(time)) / ALERT_DAYS)
 
 
-def alert_on_low_reviews(streams: Streams, raw_orders: DataFrame, raw_reviews: DataFrame) -> StoredTable:
+def alert_on_low_reviews(
+    streams: Streams, raw_orders: DataFrame, raw_reviews: DataFrame, spread: int = 4
+) -> StoredTable:
     """Append an alert for each low score given within a week of delivery, whichever side arrives first.
 
-    Only delivered orders and low reviews enter the join's state. They meet by order and by week of
-    delivery, which spreads the rows of a much repeated order id over many tasks.
+    Only delivered orders and low reviews enter the join's state. They meet by order, by week of delivery, and in a grid
+    of ``spread`` by ``spread`` cells: a delivery is kept in all cells of a random row, and a review in all cells of a
+    random column. So each pair meets once, and a much repeated order id is shared by that many tasks each week.
     """
+
+    def in_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.withColumn(own, (F.rand() * spread).cast("int"))
+        return dealt.withColumn(other, F.explode(F.lit(list(range(spread)))))
+
     deliveries = (
         typed_rows(ORDERS, raw_orders)
         .select("order_id", F.col(DELIVERED).alias("delivered_at"), late_flag().alias("is_late_delivery"))
@@ -59,7 +69,8 @@ def alert_on_low_reviews(streams: Streams, raw_orders: DataFrame, raw_reviews: D
         .withColumn("period", F.explode(F.array(_period("answered_at") - 1, _period("answered_at"))))
     )
     alerts = (
-        deliveries.join(complaints, ["order_id", "period"])
+        in_grid(deliveries, "row", "column")
+        .join(in_grid(complaints, "column", "row"), ["order_id", "period", "row", "column"])
         .where(seconds_between("delivered_at", "answered_at").between(0, ALERT_DAYS * 24 * SECONDS_PER_HOUR))
         .select("order_id", "review_id", "review_score", "delivered_at", "answered_at", "is_late_delivery")
     )

@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketstrata.session import is_local, temporary_settings
 from marketstrata.sources.inputs import read_feed
 from marketstrata.storage import files
 from marketstrata.storage.tables import StoredTable
@@ -21,6 +22,23 @@ _STARTING = Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A stream keeps its number of state partitions for life, while a cluster often starts small and grows.
+STATE_PARTITIONS = "spark.marketstrata.statePartitions"
+_FEWEST_STATE_PARTITIONS_ON_A_CLUSTER = 1024
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The number that the session names for state or for shuffles, or else one that fits the cluster at its largest."""
+    if chosen := spark.conf.get(STATE_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    most_executors = int(spark.conf.get("spark.dynamicAllocation.maxExecutors", "0"))
+    most_cores = most_executors * int(spark.conf.get("spark.executor.cores", "1"))
+    return max(cores, most_cores, _FEWEST_STATE_PARTITIONS_ON_A_CLUSTER)
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
@@ -28,16 +46,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    with temporary_settings(spark, {**settings, _SHUFFLE_PARTITIONS: str(state_partitions(spark))}):
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 class Streams:
@@ -49,6 +61,7 @@ class Streams:
 
     def __init__(self, warehouse: Warehouse, interval: str | None = None) -> None:
         self.warehouse = warehouse
+        self.interval = interval
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
 
@@ -63,9 +76,9 @@ class Streams:
         with _STARTING, _state_defaults(self.warehouse.spark):
             self._queries.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start())
 
-    def append_to(self, table: StoredTable, rows: DataFrame, output_mode: str = "append") -> None:
+    def append_to(self, table: StoredTable, rows: DataFrame) -> None:
         """Add every row that the stream emits to ``table`` exactly once."""
-        self._write(table, rows, output_mode, table.append)
+        self._write(table, rows, "append", table.append)
 
     def merge_into(self, table: StoredTable, totals: DataFrame) -> None:
         """Keep ``table`` equal to a streaming aggregate, writing only the groups that each batch changes."""
@@ -78,6 +91,7 @@ class Streams:
                 batch.write.format("noop").mode("append").save()
             else:
                 write(batch, number)
+            self.warehouse.publish_table(table)
 
         table.declare(rows.schema)
         self.start(table, rows.writeStream.outputMode(output_mode).foreachBatch(write_once))

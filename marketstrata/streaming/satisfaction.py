@@ -11,7 +11,7 @@ from marketstrata.jobs import job
 from marketstrata.models.access import open_models
 from marketstrata.models.staging import typed_rows
 from marketstrata.operators.frames import union_all
-from marketstrata.operators.joins import lookup, with_copies
+from marketstrata.operators.joins import copies_of, lookup, with_copies
 from marketstrata.sources.declarations import ORDER_REVIEWS
 from marketstrata.sources.inputs import read_feed
 from marketstrata.storage.scratch import materialize, scratch_scope
@@ -36,6 +36,7 @@ class LiveSatisfaction:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
         self._outcomes = warehouse.table(CORE, "order_outcomes")
         self._scores = warehouse.table(CORE, "order_score_totals", key=["order_id"])
         self._figures = warehouse.table(BI, "live_delivery_satisfaction")
@@ -43,7 +44,8 @@ class LiveSatisfaction:
     def start(self, streams: Streams, fct_orders: DataFrame, raw_reviews: DataFrame) -> None:
         """Follow the reviews. The orders are fixed as they are at the very first start."""
         if not self._figures.exists():
-            outcomes = fct_orders.select("order_id", delivery_status().alias("delivery_status"))
+            copies = copies_of(fct_orders).alias("copies")
+            outcomes = fct_orders.select("order_id", delivery_status().alias("delivery_status"), copies)
             self._outcomes.replace(with_copies(outcomes, "copies"))
             unreviewed = self._outcomes.read().select(
                 "delivery_status",
@@ -52,6 +54,7 @@ class LiveSatisfaction:
                 F.lit(0).cast(_SUM_OF_MEANS).alias("sum_of_means"),
             )
             self._figures.replace(self._added_up(unreviewed))
+        self._warehouse.publish_table(self._figures)
         streams.start(self._figures, raw_reviews.writeStream.foreachBatch(self._apply))
 
     def read(self) -> DataFrame:
@@ -68,6 +71,7 @@ class LiveSatisfaction:
         if not self._figures.has_applied(number):
             changes = self._changes(self._scores.read_unpublished(part))
             self._figures.replace(self._added_up(union_all([self._figures.read(), changes])), number)
+        self._warehouse.publish_table(self._figures)
         self._scores.publish_merge(part, number)
 
     def _revised_scores(self, reviews: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def stream_delivery_satisfaction(
     """Work the newly loaded reviews into the orders and mean review score per delivery outcome."""
     streams = Streams(warehouse or Warehouse.trial(spark), interval)
     satisfaction = LiveSatisfaction(streams.warehouse)
-    orders = open_models(spark, data_dir).fct_orders(totals_of=[])
+    orders = open_models(spark, data_dir).counted_orders(totals_of=[])
     satisfaction.start(streams, orders, read_feed(spark, data_dir, ORDER_REVIEWS.raw_table))
     streams.wait()
     return satisfaction.read()

@@ -31,13 +31,20 @@ def warehouse(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sets sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_dir(samples):
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

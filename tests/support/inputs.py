@@ -1,6 +1,5 @@
-"""Writing small input tables, and running Spark with other settings."""
+"""Writing small input tables."""
 
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -53,18 +52,3 @@ def write_landing_folder(folder, files):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["content"].encode())
     return str(folder)
-
-
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

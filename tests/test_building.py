@@ -2,7 +2,8 @@
 
 import pytest
 
-from marketstrata.analytics.dashboard import kpi_headline
+from marketstrata.analytics.dashboard import kpi_by_month, kpi_drilldown, kpi_headline
+from marketstrata.models.bi import COUNTED_ORDERS
 from marketstrata.models.glossary import GLOSSARY
 from marketstrata.operators.frames import constant_rows
 from marketstrata.plans import build, graph, nightly, single_models
@@ -68,6 +69,19 @@ def test_jobs_read_the_stored_star_schema_of_a_built_warehouse(spark, built, odd
     assert_same_rows(kpi_headline(spark, built.root), expected(odd_dir, "kpi_headline"))
 
 
+@pytest.mark.parametrize("job", [kpi_headline, kpi_by_month, kpi_drilldown])
+def test_the_dashboard_shows_whatever_the_bi_layer_serves(spark, built, warehouse, job):
+    late_only = f"SELECT * FROM {built.catalog_name(BI, COUNTED_ORDERS)} WHERE is_late_delivery = 1"
+    warehouse.publish_view(BI, COUNTED_ORDERS, late_only)
+    assert set(rows_of(job(spark, built.root, warehouse).select("late_rate"))) == {(1.0,)}
+
+
+def test_a_bi_view_is_served_from_stored_core_tables_without_a_warehouse_too(spark, odd_dir):
+    served = single_models.bi_reviews_by_state(spark, odd_dir)
+    ((trial, layer),) = {tuple(path.split("/")[-5:-3]) for path in served.inputFiles()}
+    assert layer == CORE and spark.catalog.getTable(f"{trial}_bi.bi_reviews_by_state").tableType == "VIEW"
+
+
 def test_a_selection_builds_its_inputs_first_and_nothing_else():
     steps = [[model.name for model in step] for step in graph.build_steps(["dim_products", "stg_products"])]
     assert steps == [["stg_category_translation", "stg_products"], ["dim_products"]]

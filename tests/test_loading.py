@@ -5,15 +5,16 @@ from collections import Counter
 
 import pytest
 
+from marketstrata.session import temporary_settings
 from marketstrata.sources import inspection, landing, large_files, raw_load
 from marketstrata.sources.declarations import ORDERS, SELLERS, SOURCES
-from marketstrata.sources.delivery import Delivery
+from marketstrata.sources.delivery import OTHER_COLUMNS, Delivery
 from marketstrata.sources.landing import open_landing
 from marketstrata.sources.raw_load import LANDING_REPORT, IncompleteDelivery, replace_raw_tables
 from marketstrata.storage.warehouse import AUDIT, RAW
 from tests.support import plain_csv
 from tests.support.comparing import assert_same_rows, expected, rows_of
-from tests.support.inputs import delivered_file, input_frame, session_settings, write_landing_folder
+from tests.support.inputs import delivered_file, input_frame, write_inputs, write_landing_folder
 from tests.support.odd_marketplace import ODD_FILES
 
 
@@ -40,6 +41,7 @@ def random_files(count):
 
 
 def filled_values(rows):
+    rows = [{name.lower(): value for name, value in row.pop(OTHER_COLUMNS, [])} | row for row in rows]
     kept = ({name: value for name, value in row.items() if value is not None and name != "_loaded_at"} for row in rows)
     return Counter(frozenset(row.items()) for row in kept)
 
@@ -74,13 +76,13 @@ def test_a_huge_field_and_many_records_are_read_whole(spark):
 
 def test_a_landing_folder_is_read_with_its_empty_and_stray_files(spark, tmp_path):
     files = [*ODD_FILES, {**ODD_FILES[0], "file_path": "late drop + 100% é/sellers_dataset.csv"}]
+    files += [delivered_file(1, "_notes.txt", "hello"), delivered_file(1, ".keep", "")]
     folder = open_landing(spark, write_landing_folder(tmp_path / "in box", files))
     assert_read_like_the_plain_reader(folder.delivery(), files)
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 4])
 def test_files_that_are_split_over_tasks_are_read_like_whole_ones(spark, tmp_path, monkeypatch, lines_per_chunk):
-    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 20)
     monkeypatch.setattr(large_files, "_LINES_PER_CHUNK", lines_per_chunk)
     long_file = delivered_file(9, SELLERS.file_name, "seller_id,seller_city\r\n" + 's,"a\r\n""\nb"\r\n' * 1000)
     files = [*ODD_FILES, *random_files(300), long_file]
@@ -90,22 +92,21 @@ def test_files_that_are_split_over_tasks_are_read_like_whole_ones(spark, tmp_pat
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.sources.binaryFile.maxLength": "20",
     }
-    with session_settings(spark, small_reads):
+    with temporary_settings(spark, small_reads):
         delivery = folder.delivery()
     assert_read_like_the_plain_reader(delivery, files)
 
 
-def test_a_quote_that_stays_open_for_ever_is_not_gathered_in_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_files, "_LONGEST_RECORD_BYTES", 100)
+def test_a_quote_that_spans_many_chunks_is_damage_only_if_it_never_closes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_files, "_LINES_PER_CHUNK", 5)
-    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 0)
-    files = [delivered_file(1, SELLERS.file_name, 'seller_id\ns1\n"s2\n' + "s3\n" * 500)]
+    opened = 'seller_id\ns1\n"s2\n' + "s3\n" * 500
+    contents = [opened, opened + '"', "\N{BYTE ORDER MARK}", "\n", '"']
+    files = [delivered_file(drop, SELLERS.file_name, content) for drop, content in enumerate(contents)]
     delivery = open_landing(spark, write_landing_folder(tmp_path, files)).delivery()
     assert_read_like_the_plain_reader(delivery, files, [SELLERS])
 
 
-def test_a_file_in_another_encoding_is_refused_rather_than_garbled(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 15)
+def test_a_file_in_another_encoding_is_refused_rather_than_garbled(spark, tmp_path):
     (tmp_path / SELLERS.file_name).write_bytes("seller_city\nsão joão\n".encode("latin-1"))
     (tmp_path / ORDERS.file_name).write_bytes("order_id\nã\n".encode("latin-1"))
     delivery = open_landing(spark, tmp_path).delivery()
@@ -132,10 +133,16 @@ def test_loose_files_give_the_same_result_as_packed_ones(spark, tmp_path, odd_di
     assert_same_rows(job(spark, write_landing_folder(tmp_path, ODD_FILES)), expected(odd_dir, job.__name__))
 
 
-def test_files_without_a_header_line_cannot_widen_a_table_without_end(spark, monkeypatch):
-    monkeypatch.setattr("marketstrata.sources.delivery.MOST_COLUMNS", 5)
-    with pytest.raises(ValueError, match="header"):
-        delivery_of(spark, *(delivered_file(drop, SELLERS.file_name, f"s{drop}") for drop in range(6)))
+def test_any_number_of_unknown_columns_loads_without_widening_the_table(spark, tmp_path, warehouse):
+    def content(drop):
+        return ",".join(["seller_id", *(f"x{drop}_{number}" for number in range(8))]) + "\ns,a,b,c,d,e,f,g,NULL"
+
+    folder = write_inputs(
+        tmp_path, csv_files=[delivered_file(drop, SELLERS.file_name, content(drop)) for drop in range(1300)]
+    )
+    totals = raw_load.load_raw_layer(spark, folder, warehouse).drop("table_name", "column_name")
+    assert Counter(rows_of(totals)) == {(1300, 1300, 1, 1300): 1, (1300, 1, 1, 1): 7 * 1300, (1300, 0, 0, 0): 1300}
+    assert len(warehouse.read(RAW, SELLERS.raw_table).columns) == 7
 
 
 def test_a_reload_replaces_the_table_and_reports_what_it_left_out(spark, warehouse, caplog):
@@ -149,8 +156,10 @@ def test_a_reload_replaces_the_table_and_reports_what_it_left_out(spark, warehou
     for _ in range(2):
         replace_raw_tables(warehouse, delivery, [SELLERS])
         stored = warehouse.read(RAW, SELLERS.raw_table)
-        assert rows_of(stored.drop("_loaded_at")) == [("s1", None, None, None, "x", "drop_1/sellers_dataset.csv")] * 2
-    assert {name: kind for name, kind in stored.dtypes if kind != "string"} == {"_loaded_at": "timestamp"}
+        wanted = ("s1", None, None, None, {"TAG": "x"}, "drop_1/sellers_dataset.csv")
+        assert stored.drop("_loaded_at").collect() == [wanted] * 2
+    not_text = {name: kind for name, kind in stored.dtypes if kind != "string"}
+    assert not_text == {OTHER_COLUMNS: "map<string,string>", "_loaded_at": "timestamp"}
     report = warehouse.read(AUDIT, LANDING_REPORT).select("drop_id", "status")
     assert rows_of(report) == [(1, "sound"), (2, "malformed"), (3, "missing"), (3, "unknown")]
     assert "Files not loaded" in caplog.text and "seller_city" in caplog.text

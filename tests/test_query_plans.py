@@ -8,13 +8,13 @@ from marketstrata.incremental.loads import loaded_until
 from marketstrata.models import staging
 from marketstrata.models.access import open_models
 from marketstrata.quality import profiling, validation
+from marketstrata.session import temporary_settings
 from marketstrata.sources.declarations import GEOLOCATION, ORDERS, SOURCES
-from tests.support.inputs import session_settings
 
 
 @pytest.fixture
 def models(spark, odd_dir):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield open_models(spark, odd_dir)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marketstrata.concurrency import run_together
+from marketstrata.concurrency import run_together, run_when_ready
 from marketstrata.operators.frames import constant_rows
 from marketstrata.plans.build import publish_existing
 from marketstrata.storage import files, scratch, tables
@@ -53,7 +53,7 @@ def test_merging_replaces_all_rows_of_a_key_and_writes_only_the_batch(spark, pai
 
 
 def test_many_merges_are_compacted_without_losing_the_position(pairs, reopen, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(tables, "MOST_LIVE_PARTS", 2)
     for number in range(3):
         reopen().merge(pairs(("a", number), (str(number), 0)), position=number)
     assert len(reopen().live_parts()) == 1
@@ -71,22 +71,47 @@ def test_only_the_writer_of_a_merged_table_needs_to_know_its_key(spark, warehous
         table.merge(pairs(("a", 3)))
 
 
-def test_a_merge_leaves_no_catalog_entry_with_outdated_rows(spark, warehouse, pairs):
-    table = warehouse.table(BI, "edited_notes", ["key"])
-    warehouse.replace_table(BI, table.name, pairs(("a", 1), ("b", 1)))
-    table.merge(pairs(("a", 2)))
-    warehouse.publish_table(BI, table)
-    assert not spark.catalog.tableExists(warehouse.catalog_name(BI, table.name))
-    table.compact()
-    warehouse.publish_table(BI, table)
-    assert rows_of(warehouse.read(BI, table.name)) == [("a", 2), ("b", 1)]
+def test_the_catalog_and_its_views_follow_a_table_through_merges_and_compaction(warehouse, pairs):
+    table = warehouse.table(CORE, "edited_notes", ["key"])
+    warehouse.replace_table(CORE, table.name, pairs(("a", 1), ("b", 1), (None, 1)))
+    warehouse.publish_view(BI, "notes", f"SELECT * FROM {warehouse.catalog_name(CORE, table.name)}")
+    for change in (lambda: table.merge(pairs(("a", 2), (None, 2)).select("value", "key")), table.compact):
+        change()
+        warehouse.publish_table(table)
+        assert rows_of(warehouse.read(CORE, table.name)) == [("a", 2), ("b", 1), (None, 2)]
+        assert rows_of(warehouse.read(BI, "notes")) == [("a", 2), ("b", 1), (None, 2)]
+
+
+@pytest.mark.parametrize(("write", "rows_per_key"), [(StoredTable.merge, 1), (StoredTable.append, 12)])
+def test_small_batches_leave_few_parts_and_never_rewrite_a_large_history(
+    spark, pairs, reopen, monkeypatch, write, rows_per_key
+):
+    monkeypatch.setattr(tables, "MOST_LIVE_PARTS", 3)
+    table = reopen()
+    table.replace(spark.range(5000).selectExpr("md5(string(id)) AS key", "int(id) AS value"))
+    history = table.live_parts()[0]
+    for number in range(12):
+        write(table, pairs(("a", number), (str(number), 0)), number)
+        assert len(table.live_parts()) <= 3 and len(files.names_in(spark, table.path)) <= 2 * 6
+    assert (table.live_parts()[0], reopen().position()) == (history, 11)
+    assert reopen().read().count() == 5000 + 12 + rows_per_key
+    assert rows_of(reopen().read().where("key = 'a'")) == [("a", number) for number in range(12 - rows_per_key, 12)]
+
+
+def test_a_process_removes_only_the_superseded_parts_that_it_wrote_itself(pairs, reopen, monkeypatch):
+    reopen().replace(pairs(("from an earlier run", 0)))
+    monkeypatch.delitem(tables._OWN_PARTS, reopen().path)
+    for value in range(4):
+        reopen().replace(pairs(("a", value)))
+    assert [part.number for part in reopen().published_parts()] == [1, 4, 5]
+    assert [path[-1] for path in reopen().unused_parts()] == ["1", "4"]
 
 
 def test_appended_rows_may_bring_new_columns_into_the_catalog(warehouse, pairs):
     table = warehouse.table(CORE, "notes")
     table.append(pairs(("a", 1)))
     table.append(pairs(("a", 1)).withColumn("extra", F.lit("x")))
-    warehouse.publish_table(CORE, table)
+    warehouse.publish_table(table)
     assert rows_of(warehouse.read(CORE, "notes")) == [("a", 1, "x"), ("a", 1, None)]
 
 
@@ -163,3 +188,16 @@ def test_actions_that_run_together_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_a_step_waits_for_its_own_inputs_only_and_is_skipped_if_one_fails(spark):
+    finished = []
+    steps = {
+        "broken": ([], lambda: 1 / 0),
+        "sound": ([], lambda: finished.append("sound")),
+        "after broken": (["broken", "sound"], lambda: finished.append("after broken")),
+        "after sound": (["sound"], lambda: finished.append("after sound")),
+    }
+    with pytest.raises(ZeroDivisionError):
+        run_when_ready(spark, steps)
+    assert finished == ["sound", "after sound"]

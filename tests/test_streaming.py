@@ -3,23 +3,24 @@
 import random
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
 from marketstrata.jobs import all_jobs
-from marketstrata.sources import landing
+from marketstrata.session import temporary_settings
 from marketstrata.sources.declarations import SOURCES
 from marketstrata.sources.inputs import read_feed
 from marketstrata.storage import files, scratch
-from marketstrata.storage.warehouse import AUDIT, RAW, STAGING
+from marketstrata.storage.warehouse import AUDIT, LAYERS, RAW, STAGING
 from marketstrata.streaming.files import stream_load_raw_files
 from marketstrata.streaming.orders import count_daily_orders
-from marketstrata.streaming.reviews import stream_deduplicate_reviews
-from marketstrata.streaming.runner import Streams
+from marketstrata.streaming.reviews import stream_deduplicate_reviews, stream_low_review_alerts
+from marketstrata.streaming.runner import STATE_PARTITIONS, Streams, state_partitions
 from tests.support import plain_csv
 from tests.support.comparing import assert_same_rows, expected, rows_of
 from tests.support.failures import stopping_at
-from tests.support.inputs import deliver, session_settings, write_landing_folder
+from tests.support.inputs import deliver, delivered_file, write_landing_folder
 from tests.support.odd_marketplace import ODD_FILES, odd_tables
 
 
@@ -45,6 +46,9 @@ def run_with_stops(spark, tmp_path, warehouse):
         result = deliver_and_run(2)
         assert_same_rows(result, expected(tmp_path, name))
         assert not spark.streams.active
+        served = "live_delivery_satisfaction" if name == "stream_delivery_satisfaction" else table
+        (layer,) = (layer for layer in LAYERS if warehouse.is_published(layer, served))
+        assert_same_rows(warehouse.read(layer, served).select(result.columns), result)
         return result
 
     return run
@@ -83,12 +87,11 @@ def test_the_ledger_agrees_with_the_rows_in_the_raw_tables(run_with_stops, wareh
     assert stored == Counter(dict(ledger.select("file_path", "rows_loaded").collect()))
 
 
-def test_a_watched_folder_has_its_large_files_split_and_leaves_no_scratch(spark, tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 40)
+def test_a_watched_folder_has_every_file_in_its_ledger_and_leaves_no_scratch(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path))
-    delivered = [file for file in ODD_FILES if file["content"]]
+    delivered = [*ODD_FILES, delivered_file(1, "_notes.txt", "hello")]
     delivered.append({**delivered[0], "file_path": "drop [4] {a,b}* 100%/sellers_dataset.csv"})
-    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "40"}):
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "40"}):
         ledger = stream_load_raw_files(spark, write_landing_folder(tmp_path / "in [box]", delivered), warehouse)
     judged = {file["file_path"]: plain_csv.read_file(file) for file in delivered}
     assert_same_rows(ledger.drop("table_name"), [(path, status, len(rows)) for path, (status, rows) in judged.items()])
@@ -121,3 +124,26 @@ def test_a_running_stream_keeps_its_table_current_and_leaves_the_session_as_it_w
     finally:
         streams.stop()
     assert not any("stateStore" in key for key in spark.conf.getAll.keys() - settings.keys())
+
+
+def test_a_cluster_that_starts_small_gets_state_partitions_for_its_full_size():
+    def on(master, settings):
+        return state_partitions(
+            SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, defaultParallelism=2))
+        )
+
+    assert (on("local[2]", {}), on("yarn", {})) == (2, 1024)
+    assert on("yarn", {"spark.dynamicAllocation.maxExecutors": "1000", "spark.executor.cores": "4"}) == 4000
+    assert on("yarn", {STATE_PARTITIONS: "7", "spark.sql.shuffle.partitions": "9"}) == 7
+
+
+def test_the_alerts_of_one_much_repeated_order_come_from_several_tasks(spark, tmp_path, warehouse):
+    deliver(tmp_path, "raw_orders", [{"order_id": "o", "order_delivered_customer_date": "2018-01-01"}] * 100)
+    deliver(
+        tmp_path,
+        "raw_order_reviews",
+        [{"order_id": "o", "review_score": "1", "review_answer_timestamp": "2018-01-02"}] * 100,
+    )
+    alerts = stream_low_review_alerts(spark, str(tmp_path), warehouse)
+    per_file = [count for _, count in alerts.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_file) == 100 * 100 and len(per_file) > 2
