@@ -19,7 +19,7 @@ from marketstrata.jobs import job
 from marketstrata.learning import evaluation
 from marketstrata.learning.evaluation import DEFAULT_CUTOFF
 from marketstrata.models.access import open_models
-from marketstrata.operators.frames import computed_once, one_row_each, union_all
+from marketstrata.operators.frames import computed_once, named, one_row_each, union_all
 from marketstrata.operators.joins import lookup, with_copies
 from marketstrata.sources.declarations import CUSTOMERS, ORDERS
 from marketstrata.storage.scratch import materialize
@@ -29,7 +29,6 @@ DEMAND_MODEL = "daily_orders"
 HORIZON_DAYS = 28
 
 _WEEKLY_DECAY = 0.5 ** (1 / 12)
-_FEWEST_WEEKS_FOR_A_TREND = 8
 
 
 def daily_orders(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
@@ -40,15 +39,23 @@ def daily_orders(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     return located.groupBy("customer_state", "day").agg(F.sum("copies").alias("orders"))
 
 
-def _weekly_trend(weeks: int, weighted_orders: float, weighted_age: float) -> tuple[float, float]:
-    """The latest week's orders and their growth per week, by weighted least squares; empty weeks count too."""
+def _weekly_trend(
+    weeks: int, weighted_orders: float, weighted_age: float, weighted_squares: float
+) -> tuple[float, float]:
+    """The latest week's orders and their growth per week, by weighted ridge regression; empty weeks count too.
+
+    The penalty is set by the scatter around the trend, which shrinks the slope by t² / (1 + t²). So a short or
+    erratic history gives hardly any growth, and a long, steady one gives all of it.
+    """
     age = np.arange(weeks)
     weight = _WEEKLY_DECAY**age
-    if weeks < _FEWEST_WEEKS_FOR_A_TREND:
-        return weighted_orders / weight.sum(), 0.0
-    design = [[weight.sum(), weight @ age], [weight @ age, weight @ age**2]]
-    level, per_week_of_age = np.linalg.solve(design, [weighted_orders, weighted_age])
-    return float(level), float(-per_week_of_age)
+    mean_age, mean_orders = weight @ age / weight.sum(), weighted_orders / weight.sum()
+    covariation = weighted_age - mean_age * weighted_orders
+    slope = covariation / (weight @ (age - mean_age) ** 2 or 1.0)
+    evidence = slope * covariation * max(weeks - 2, 0)
+    scatter = max(weighted_squares - mean_orders * weighted_orders - slope * covariation, 0.0)
+    slope *= evidence / (evidence + scatter or 1.0)
+    return float(mean_orders - slope * mean_age), float(-slope)
 
 
 def forecast(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
@@ -57,18 +64,20 @@ def forecast(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFra
     age = F.floor((days_ago - 1) / 7)
     weighted = F.col("orders") * F.pow(F.lit(_WEEKLY_DECAY), age)
     history = daily.where(days_ago > 0)
-    weeks, weighted_orders, weighted_age, *by_weekday = history.agg(
-        or_zero(F.max(age)) + 1,
-        or_zero(F.sum(weighted)),
-        or_zero(F.sum(weighted * age)),
-        *(or_zero(F.sum(F.when(F.weekday("day") == weekday, F.col("orders")))) + 1 for weekday in range(7)),
+    weekdays = {f"weekday_{day}": F.sum(F.when(F.weekday("day") == day, F.col("orders"))) for day in range(7)}
+    sums = {"orders": F.sum("orders"), "weighted": F.sum(weighted), **weekdays}
+    weekly = history.groupBy(age.alias("age")).agg(*named(sums))
+    weeks, weighted_orders, weighted_age, weighted_squares, *by_weekday = weekly.agg(
+        or_zero(F.max("age")) + 1,
+        *(or_zero(F.sum(F.col("weighted") * factor)) for factor in (F.lit(1), F.col("age"), F.col("orders"))),
+        *(or_zero(F.sum(weekday)) + 1 for weekday in weekdays),
     ).first()
-    level, growth = _weekly_trend(weeks, weighted_orders, weighted_age)
+    level, growth = _weekly_trend(weeks, weighted_orders, weighted_age, weighted_squares)
 
     def national(offset: int) -> dict[str, object]:
         day = start + timedelta(days=offset)
-        weekly = max(level + growth * (1 + offset // 7), 0.0)
-        return {"day": day, "national": float(weekly * by_weekday[day.weekday()] / sum(by_weekday))}
+        expected = max(level + growth * (1 + offset // 7), 0.0)
+        return {"day": day, "national": float(expected * by_weekday[day.weekday()] / sum(by_weekday))}
 
     shares = history.groupBy("customer_state").agg((F.sum(weighted) / (weighted_orders or 1.0)).alias("share"))
     return shares.select("*", one_row_each(map(national, range(days)))).select(

@@ -1,16 +1,14 @@
-"""Learning from what customers write: which reviews are complaints, and what the complaints are about."""
+"""Learning from what customers write: which reviews are complaints."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.analytics.reviews import LOW_SCORES
@@ -20,19 +18,15 @@ from marketstrata.learning import evaluation
 from marketstrata.learning.evaluation import DEFAULT_CUTOFF, is_before
 from marketstrata.learning.stored_model import StoredModel
 from marketstrata.models.access import open_models
-from marketstrata.operators.frames import constant_rows, named, union_all
+from marketstrata.operators.frames import constant_rows, union_all
 from marketstrata.sources.declarations import ORDER_REVIEWS
-from marketstrata.storage.scratch import materialize, materialize_with
-from marketstrata.storage.warehouse import BI, Warehouse
-
-TOPICS = 6
-TOPIC_SUMMARY = "complaint_topics"
+from marketstrata.storage.scratch import materialize
+from marketstrata.storage.warehouse import Warehouse
 
 _TITLE, _MESSAGE, _ANSWERED = "review_comment_title", "review_comment_message", "review_answer_timestamp"
 _REVIEW = ("review_id", "order_id", "review_score")
 _HASHED_TERMS = 1 << 17
 _UNSEEN_TERM_WEIGHT = 1e-3
-_TERMS_PER_LABEL = 6
 
 
 def _with_term_vector(reviews: DataFrame) -> DataFrame:
@@ -74,57 +68,6 @@ class ComplaintModel(StoredModel):
         return self.classifier.transform(_with_term_vector(rows)).select(*rows.columns, probability)
 
 
-def _labels(centres: list[np.ndarray], terms: list[str]) -> list[str]:
-    """For each centre, the terms that weigh most in it beyond their mean weight in the other centres."""
-    total, others = sum(centres), max(len(centres) - 1, 1)
-    leads = (centre - (total - centre) / others for centre in centres)
-    return [" ".join(terms[at] for at in (-lead).argsort()[:_TERMS_PER_LABEL] if lead[at] > 0) for lead in leads]
-
-
-def complaint_topics(stg_reviews: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Each low-score message with its ``topic_id``, from 1 for the most common, and the topic's main words.
-
-    Messages are clustered by the direction of their TF-IDF vectors. Those without a meaningful word get
-    topic 0 and no words.
-    """
-    # "não" stays, as in a complaint it is what tells "arrived" from "did not arrive".
-    stop_words = words(F.lit(" ".join(set(StopWordsRemover.loadDefaultStopWords("portuguese")) - {"não"})))
-    has_terms = F.size("terms") > 0
-    messages, measured = materialize_with(
-        stg_reviews.where(F.col("review_score").isin(*LOW_SCORES) & (F.col(_MESSAGE) != "")).select(
-            *_REVIEW, F.array_except(words(_MESSAGE), stop_words).alias("terms")
-        ),
-        with_terms=F.count_if(has_terms),
-    )
-    unassigned = messages.where(~has_terms).select(*_REVIEW, *named({"topic_id": 0, "topic_terms": ""}))
-    if measured["with_terms"] == 0:
-        return unassigned
-
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="counts", binary=True).fit(messages.where(has_terms))
-    counted = vocabulary.transform(messages.where(has_terms))
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    clustering = KMeans(k=topics, seed=seed, initSteps=5).fit(vectors)
-
-    labels, sizes = _labels(clustering.clusterCenters(), vocabulary.vocabulary), clustering.summary.clusterSizes
-    by_size = sorted(range(len(labels)), key=lambda cluster: -sizes[cluster])
-    assigned = clustering.transform(vectors).select(
-        *_REVIEW,
-        F.array_position(F.lit(by_size), F.col("prediction")).cast("int").alias("topic_id"),
-        F.lit(labels)[F.col("prediction")].alias("topic_terms"),
-    )
-    return assigned.unionByName(unassigned)
-
-
-def topic_summary(topics: DataFrame) -> DataFrame:
-    """One row for each of the few :func:`complaint_topics`: its messages, their share and their mean score."""
-    return (
-        topics.groupBy("topic_id", "topic_terms")
-        .agg(F.count("*").alias("messages"), F.avg("review_score").alias("avg_review_score"))
-        .withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy()))
-    )
-
-
 @job
 def classify_review_text(
     spark: SparkSession,
@@ -148,11 +91,3 @@ def classify_review_text(
     quality = evaluation.ranking_quality(scored, "complaint_probability", "is_complaint")
     evaluation.report_quality(warehouse, model.name, quality)
     return scored.drop("is_complaint")
-
-
-@job
-def discover_complaint_topics(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Find the recurring themes of low-score messages, store their sizes and return each message's theme."""
-    topics = materialize(complaint_topics(open_models(spark, data_dir).staged(ORDER_REVIEWS)))
-    (warehouse or Warehouse.trial(spark)).replace_table(BI, TOPIC_SUMMARY, topic_summary(topics))
-    return topics

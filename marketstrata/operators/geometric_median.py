@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ EXCESS_PER_POINT = 5e-7
 
 _FIRST_SECTORS = 128
 _INNERMOST_RADIUS = 1e-7
-_GROUPS_PER_CALL = 256
+_CELLS_PER_CALL = 50_000
 _SOLVER_TOLERANCE = 5e-4
 _SOLVER_STEPS = 20_000
 
@@ -98,6 +99,20 @@ def _solve(cells: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _solve_sorted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Solve cells that come sorted by key, holding about ``_CELLS_PER_CALL`` of them and one group at a time."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _CELLS_PER_CALL:
+            cells = pd.concat(held)
+            is_complete = cells["key"] != cells["key"].iat[-1]
+            yield _solve(cells[is_complete])
+            held = [cells[~is_complete]]
+    if held:
+        yield _solve(pd.concat(held))
+
+
 def _polar_cells(points: DataFrame, centres: DataFrame, sectors: int) -> DataFrame:
     dx, dy = F.col("x") - F.col("centre_x"), F.col("y") - F.col("centre_y")
     square = dx * dx + dy * dy
@@ -127,8 +142,8 @@ def geometric_medians(rows: DataFrame, key: str, x: str, y: str) -> DataFrame:
     unsettled = True
     while unsettled:
         cells = _polar_cells(points, centres, _FIRST_SECTORS << len(finished))
-        batches = cells.withColumn("batch", F.floor(F.col("key") / _GROUPS_PER_CALL)).groupBy("batch")
-        medians, measured = materialize_with(batches.applyInPandas(_solve, schema), left=F.count_if(~F.col("settled")))
+        solved = cells.repartition("key").sortWithinPartitions("key").mapInPandas(_solve_sorted, schema)
+        medians, measured = materialize_with(solved, left=F.count_if(~F.col("settled")))
         finished.append(medians.where("settled"))
         centres = medians.where("NOT settled").select("key", "centre_x", "centre_y")
         unsettled = measured["left"] > 0

@@ -3,13 +3,17 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from marketstrata.crosscheck import crosscheck_sql
+from marketstrata.functions.text import folded
 from marketstrata.learning import categories, delivery, demand, evaluation, recommendations, review_text
+from marketstrata.learning.topics import TOPIC_COUNTS, TOPIC_SUMMARY, complaint_topics, discover_complaint_topics
+from marketstrata.models.staging import stg_order_reviews
 from marketstrata.operators.frames import constant_rows
 from marketstrata.storage.warehouse import AUDIT, BI
 from tests.support.comparing import assert_same_rows, duckdb_over, expected, rows_of
@@ -112,20 +116,37 @@ def test_topics_separate_unrelated_complaints_and_leave_no_message_out(spark):
     rows = [(kind, None, 1, text) for kind, texts in (("late", late), ("broken", broken)) for text in texts]
     rows += [("wordless", None, 2, "?!"), ("content", None, 5, "A entrega voou"), ("silent", None, 1, None)]
     schema = "review_id string, order_id string, review_score int, review_comment_message string"
-    topics = review_text.complaint_topics(constant_rows(spark, rows, schema), topics=2)
+    topics = complaint_topics(constant_rows(spark, rows, schema), counts=[2])
     sizes = topics.groupBy("topic_id", "review_id").count()
     assert rows_of(sizes) == [(0, "wordless", 1), (1, "late", 12), (2, "broken", 9)]
     labels = dict(topics.select("topic_id", "topic_terms").collect())
     assert "atrasou" in labels[1] and "quebrou" in labels[2]
 
 
+def test_the_causes_of_the_sample_complaints_fall_into_different_topics(spark, large_sample_dir):
+    reviews = stg_order_reviews(spark, large_sample_dir).withColumn("review_id", folded("review_comment_message"))
+    topics = complaint_topics(reviews).toPandas()
+    causes = ["quebrou|rachou|entortou", "atrasou|demorou", "cobranca", "ninguem atende"]
+    spread = [Counter(topics.topic_id[topics.review_id.str.contains(words)]) for words in causes]
+    for one, other in combinations(spread, 2):
+        assert (one & other).total() < 0.25 * min(one.total(), other.total())
+    assert not topics.topic_terms.str.contains("pronta|testar|encantou").any()
+
+
+def test_no_word_is_too_rare_to_place_its_message(spark):
+    word = "translate(concat('x', id * 1000 + step), '0123456789', 'abcdefghij')"
+    message = f"array_join(transform(sequence(0, 999), step -> {word}), ' ') AS review_comment_message"
+    reviews = spark.range(300).selectExpr("string(id) AS review_id", "'o' AS order_id", "1 AS review_score", message)
+    assert complaint_topics(reviews, counts=[2]).where("topic_id > 0").count() == 300
+
+
 def test_every_low_score_message_of_the_sample_gets_a_topic(spark, sample_dir, warehouse):
-    topics = review_text.discover_complaint_topics(spark, sample_dir, warehouse)
+    topics = discover_complaint_topics(spark, sample_dir, warehouse)
     wanted = expected(sample_dir, "stg_order_reviews", f"{WITH_MESSAGE} AND review_score IN (1, 2)")
     assert_same_rows(topics.select("review_id", "order_id", "review_score"), wanted)
-    assert topics.where("topic_id > 0").select("topic_id", "topic_terms").distinct().count() == review_text.TOPICS
+    assert topics.where("topic_id > 0").select("topic_id", "topic_terms").distinct().count() in TOPIC_COUNTS
     shares = [(topic, count / len(wanted)) for topic, count in topics.groupBy("topic_id").count().collect()]
-    assert_same_rows(warehouse.read(BI, review_text.TOPIC_SUMMARY).select("topic_id", "share"), shares)
+    assert_same_rows(warehouse.read(BI, TOPIC_SUMMARY).select("topic_id", "share"), shares)
 
 
 def test_suggested_categories_are_often_the_true_ones(spark, large_sample_dir, warehouse):
@@ -175,6 +196,17 @@ def test_the_forecast_continues_a_trend_and_ignores_later_days(spark):
     assert_same_rows(demand.forecast(daily, CUTOFF.date()), wanted)
 
 
+@pytest.mark.parametrize(
+    ("weekly", "growth"), [([700], 0), ([700, 1400], 0), ([700, 1400, 2100], 700), ([700, 2100, 770], 0)]
+)
+def test_the_forecast_trusts_a_trend_as_far_as_the_history_bears_it_out(spark, weekly, growth):
+    days = pd.date_range(end="2018-09-30", periods=7 * len(weekly)).date
+    history = [("VQ", day, weekly[index // 7] // 7) for index, day in enumerate(days)]
+    daily = constant_rows(spark, history, "customer_state string, day date, orders long")
+    weeks = np.reshape([orders for *_, orders in rows_of(demand.forecast(daily, CUTOFF.date()))], (4, 7)).sum(axis=1)
+    assert np.diff(weeks) == pytest.approx(growth, abs=1)
+
+
 def test_the_forecast_stays_finite_after_nothing_but_an_ancient_order(spark):
     daily = constant_rows(spark, [("", date(1, 1, 1), 1)], "customer_state string, day date, orders long")
     assert [row.forecast_orders for row in demand.forecast(daily, CUTOFF.date()).collect()] == [0.0] * 28

@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import accumulate, combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ from marketstrata.operators.joins import lookup
 from marketstrata.operators.nearest import nearest_sites
 from marketstrata.operators.quantiles import exact_quantiles
 from marketstrata.operators.ranking import ranked, top_per_group
+from marketstrata.session import temporary_settings
 from tests.support.comparing import assert_same_rows, rows_of
-from tests.support.inputs import session_settings
 
 # Small data would otherwise be merged into one partition and never exercise the distributed steps.
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -45,22 +46,23 @@ def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 60_000, 1, 8).select(key, F.md5(F.col("id").cast("string")).alias("text"))
     totals = rows.groupBy("key").count()
-    with session_settings(spark, SMALL_LIMITS):
+    with temporary_settings(spark, SMALL_LIMITS):
         assert "skew=true" in executed_plan(lookup(rows, totals, "key").agg(F.max("text"), F.sum("count")))
         assert "skew=true" not in executed_plan(rows.join(totals, "key", "left").agg(F.max("text"), F.sum("count")))
 
 
-def test_a_key_that_is_hot_on_the_right_of_a_left_join_is_split_too(spark, monkeypatch):
-    monkeypatch.setattr(joins, "_HARMLESS_BYTES", 0)
-    monkeypatch.setattr(joins, "_SAMPLED_FRACTION", 0.1)
-    rows = spark.range(-5, 50).selectExpr("nullif(id, -1) AS key")
-    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
-    table = spark.range(0, 60_000, 1, 8).selectExpr(key, "md5(string(id)) AS text")
-    with session_settings(spark, SMALL_LIMITS):
-        split, plain = joins.lookup_many(rows, table, "key"), lookup(rows, table, "key")
-        assert "skew=true" in executed_plan(split) and "skew=true" not in executed_plan(plain)
-        assert_same_rows(split, plain)
-        assert "Union" not in executed_plan(joins.lookup_many(rows, table.where("key > 0"), "key"))
+@pytest.mark.parametrize(("left_copies", "right_copies"), [(1, 20_000), (300, 300)])
+def test_a_key_with_many_pairs_is_spread_over_tasks_even_if_its_rows_are_all_alike(
+    spark, monkeypatch, left_copies, right_copies
+):
+    monkeypatch.setattr(joins, "_PAIRS_PER_TILE", left_copies * right_copies // 16)
+    rows = spark.range(-5, left_copies).selectExpr("nullif(least(id, 0), -1) AS key")
+    table = spark.range(-3, right_copies).selectExpr("nullif(least(id, 0), -1) AS key", "'found' AS text")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.lookup_many(rows, table, "key")
+        assert_same_rows(joined, lookup(rows, table, "key"))
+        assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < joined.count() / 3
+        assert "Union" not in executed_plan(joins.lookup_many(rows, table.where("key < 0"), "key"))
 
 
 def test_the_top_of_each_group_is_cut_before_the_shuffle(spark):
@@ -86,7 +88,7 @@ def test_positions_and_running_totals_continue_across_partitions(spark, dice):
         members = sorted((row for row in rows if row[0] == group), key=lambda row: (-row[1], row[2]))
         sums = list(accumulate(row[1] for row in members))
         wanted += [(*row, place + 1, sums[place], sums[-1]) for place, row in enumerate(members)]
-    with session_settings(spark, MANY_PARTITIONS):
+    with temporary_settings(spark, MANY_PARTITIONS):
         frame = constant_rows(spark, rows, "group string, value int, key int")
         result = ranked(frame, [F.desc("value"), "key"], ["group"], {"total": F.col("value")})
         assert_same_rows(result.select(*frame.columns, "position", "total", "total_overall"), wanted)
@@ -218,3 +220,14 @@ def test_kmeans_uses_every_centre_and_ends_in_a_fixed_point(spark, dice, differe
     assert (np.abs(points - centres) <= np.abs(points[:, None] - centres).min(axis=1) + 1e-12).all()
     for members in result.groupby("cluster").indices.values():
         assert abs(np.average(points[members], weights=result.weight[members]) - centres[members[0]]) <= 0.01
+
+
+def test_the_median_solver_holds_a_bounded_number_of_cells_and_splits_no_group(monkeypatch):
+    monkeypatch.setattr(geometric_median, "_CELLS_PER_CALL", 20)
+    keys = np.repeat(np.arange(30), [50, *[5] * 29])
+    cells = pd.DataFrame(
+        {"key": keys, "points": 1} | dict.fromkeys(["centre_x", "centre_y", "dx", "dy", "mean_square"], 0.0)
+    )
+    solved = list(geometric_median._solve_sorted(cells[start : start + 7] for start in range(0, len(cells), 7)))
+    assert pd.concat(solved).points.tolist() == [50, *[5] * 29]
+    assert max(medians.points[medians.key > 0].sum() for medians in solved) <= 20 + 7
