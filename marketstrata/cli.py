@@ -20,6 +20,7 @@ from marketstrata.plans.build import build, publish_existing, row_counts
 from marketstrata.plans.graph import MODELS
 from marketstrata.plans.nightly import run_nightly
 from marketstrata.quality.core_tests import core_tables, run_and_record
+from marketstrata.quality.custom_tests import read_sql_tests
 from marketstrata.quality.profiling import profile_row_counts
 from marketstrata.session import create_session, fit_shuffles_to
 from marketstrata.sources.declarations import SOURCES
@@ -39,6 +40,7 @@ _JOB_OPTIONS = {
     "cutoff": "learns nothing from the past and takes no --cutoff",
     "retrain": "stores no model that --reuse-model could load",
     "interval": "is no stream and cannot run --every so often",
+    "tests": "takes no --tests; run_custom_tests does",
 }
 
 # Each format with its writer options. CSV is quoted as spreadsheets expect it, and keeps padded values as they are.
@@ -137,6 +139,8 @@ def _run(options: Options) -> bool:
         raise ValueError(f"{options.job} {_JOB_OPTIONS[refused[0]]}")
     if options.warehouse:
         arguments["warehouse"] = _warehouse(options)
+    if options.tests:
+        arguments["tests"] = read_sql_tests(options.tests)
     result = job(_session(options), options.data_dir, **arguments)
     is_check = "passed" in result.columns
     if is_check:
@@ -222,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--reuse-model", dest="retrain", action="store_false", default=None, help="score with the last stored model"
     )
+    run.add_argument("--tests", help="a folder of .sql files, each of which selects the rows that fail a test")
     command(_jobs)
     command(_lineage)
     compact = command(_compact, warehouse, naming)

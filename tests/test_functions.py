@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.functions import casts, geo, text, times
 from marketstrata.operators.frames import constant_rows
-from tests.support.inputs import session_settings
+from marketstrata.session import temporary_settings
 
 
 def apply(spark, expression, values):
@@ -62,7 +62,7 @@ def test_times_are_wall_clock_times_in_every_zone(spark, zone):
     }
     unreadable = [None, "", "2018", "2018-03", "2018-02-30", "2018-1-5", "31/01/2018", " 2018-01-31", "0000-01-01"]
     unreadable += ["2018-01-31 24:00", "2018-01-31 10", "2018-01-31 10:11Z", "2018-01-31\n", "2018-01-31 10:11:60"]
-    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         assert_reads(spark, casts.as_time, readable | dict.fromkeys(unreadable))
 
 
@@ -72,7 +72,7 @@ def test_trimming_removes_blanks_only(spark):
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
     row = (datetime(2018, 11, 3, 23), datetime(2018, 11, 4, 0, 30, 0, 5), datetime(2018, 11, 4, 0, 15, tzinfo=UTC))
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
         rows = constant_rows(spark, [row], "a timestamp_ntz, b timestamp_ntz, at timestamp")
         figures = [times.seconds_between("a", "b"), times.calendar_days("a", "b"), times.month_of("b")]
         result = rows.select(*figures, times.utc_wall_clock("at")).first()

@@ -1,13 +1,19 @@
 """Floods of copies of one row, whose combinations must be counted because forming them would not finish."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+
 import pytest
 
 from marketstrata.analytics import customers, dashboard, logistics, payments, products
+from marketstrata.jobs import all_jobs
 from marketstrata.operators import joins
-from marketstrata.plans import single_models
+from marketstrata.plans import build, single_models
 from marketstrata.quality import validation
+from marketstrata.storage.warehouse import BI, CORE
 from tests.support.comparing import assert_same_rows, expected
-from tests.support.inputs import write_inputs
+from tests.support.inputs import LOADED, write_inputs
+from tests.support.odd_marketplace import odd_tables
 
 COPIES = 200_000
 
@@ -36,6 +42,55 @@ def test_the_dashboard_and_its_checks_outlast_copies_of_a_customer(spark, tmp_pa
     assert single_models.bi_reviews_by_state(spark, folder).first() == ("VQ", pairs, None)
     assert dashboard.approx_order_value_percentiles(spark, folder).first() == ("VQ", pairs, 2, 2, 2)
     assert ("bi_orders_rows", COPIES, pairs, False) in validation.validate_bi_totals(spark, folder).collect()
+    assert ("bi_orders", "bi", "view", pairs) in build.build_all_models(spark, folder).collect()
+
+
+# Each job that only adds up the order fact, with a value that its result must hold.
+ADDING_UP = {
+    "approx_order_value_percentiles": COPIES**3,
+    "category_satisfaction": COPIES**2,
+    "customer_cohort_retention": COPIES // 2,
+    "customer_repurchase_rate": COPIES // 2,
+    "customer_rfm_scores": 2 * COPIES,
+    "kpi_restatements": COPIES**3,
+    "late_delivery_causes": COPIES**2,
+    "orphaned_keys": "unlisted",
+    "recommend_products": "unlisted",
+    "repeated_keys": COPIES**2,
+    "resolve_real_customers": "u0",
+    "review_score_by_delay": COPIES**2,
+    "review_weighting_comparison": COPIES**2,
+    "run_core_tests": 1,
+    "run_custom_tests": 0,
+    "stream_delivery_satisfaction": COPIES**2,
+    "validate_bi_orders": COPIES**3,
+    "validate_bi_totals": COPIES**3 + 1,
+    "validate_row_parity": COPIES**2 + 1,
+}
+
+
+def test_reports_outlast_a_customer_id_that_many_orders_and_many_people_share(spark, tmp_path):
+    late = {"order_estimated_delivery_date": "2018-01-05", "order_delivered_customer_date": "2018-01-09"}
+    other = {"order_id": "o2", "customer_id": "c2", "_loaded_at": LOADED + timedelta(days=100)}
+    folder = write_inputs(
+        tmp_path,
+        raw_orders=[ROWS["raw_orders"] | late] * COPIES + [other | {"order_purchase_timestamp": "2018-02-01"}],
+        raw_customers=[
+            *(ROWS["raw_customers"] | {"customer_unique_id": f"u{number // 2}"} for number in range(COPIES)),
+            other | {"customer_unique_id": "other"},
+        ],
+        raw_order_items=[ROWS["raw_order_items"], other | {"product_id": "unlisted"}],
+        raw_order_reviews=[{"order_id": "o", "review_score": "2"}],
+        raw_products=[{"product_id": "p", "product_category_name": "cestos"}],
+        raw_category_translation=[{"_product_category_name": "cestos", "product_category_name_english": "baskets"}],
+    )
+    jobs = all_jobs()
+
+    def holds_its_value(name):
+        return any(ADDING_UP[name] in column.to_pylist() for column in jobs[name](spark, folder).toArrow().columns)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        assert dict(zip(ADDING_UP, pool.map(holds_its_value, ADDING_UP))) == dict.fromkeys(ADDING_UP, True)
 
 
 @pytest.mark.parametrize(
@@ -51,8 +106,12 @@ def test_reports_multiply_the_copies_of_an_order_by_those_of_another_table(spark
     assert job(spark, flooded(tmp_path, "raw_orders", other_table)).first()[count] == COPIES**2
 
 
-def test_the_order_fact_is_the_same_when_repeated_customers_are_joined_apart(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(joins, "_HARMLESS_BYTES", 0)
-    monkeypatch.setattr(joins, "_SAMPLED_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "_HOT_SIGHTINGS", 3)
-    assert_same_rows(single_models.fct_orders(spark, odd_dir), expected(odd_dir, "fct_orders"))
+def test_the_orders_are_the_same_when_repeated_customers_are_joined_apart(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "_PAIRS_PER_TILE", 25)
+    tables = odd_tables()
+    tables["raw_customers"] += [ROWS["raw_customers"] | {"customer_city": str(number % 9)} for number in range(70)]
+    tables["raw_orders"] += [ROWS["raw_orders"] | {"order_id": str(number)} for number in range(3)]
+    folder = write_inputs(tmp_path, **tables)
+    assert_same_rows(single_models.bi_orders(spark, folder, warehouse), expected(folder, "bi_orders"))
+    assert_same_rows(warehouse.read(CORE, "fct_orders"), expected(folder, "fct_orders"))
+    assert "salt" in spark.sql(f"SHOW CREATE TABLE {warehouse.catalog_name(BI, 'bi_orders')}").first()[0]
