@@ -1,7 +1,7 @@
 """From raw documents to token shards: identify, deduplicate, decontaminate, mix and encode.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir``
-is the folder of the corpus tables. All stages but the last return rows of ``docs`` unchanged.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
+``sf_dir`` is the folder of the corpus tables. All stages but the last return rows of ``docs`` unchanged.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///shards
 """
@@ -71,7 +71,8 @@ def main() -> None:
     parser.add_argument("corpus", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("shards", help="a new folder for the token shards")
     options = parser.parse_args()
-    run(create_session(), options.corpus, options.shards).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+    written = run(create_session(), options.corpus, options.shards)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
 if __name__ == "__main__":
