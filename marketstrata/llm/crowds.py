@@ -54,13 +54,15 @@ def pivot_pairs(buckets: DataFrame) -> DataFrame:
 def undecided_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """All pairs within reach in a bucket that ``components``, of ``doc_id`` and ``component``, does not yet connect."""
     placed = lookup(buckets.withColumn("doc_id", F.col("one.doc_id")), components, "doc_id")
-    members = materialize(placed.select("bit", F.col("one").withField("component", F.coalesce("component", "doc_id")).alias("one")))
+    one = F.col("one").withField("component", F.coalesce("component", "doc_id"))
+    members = materialize(placed.select("bit", one.alias("one")))
+    largest = F.max(F.struct("members", "component")).alias("largest")
     smallest, widest = F.min("smallest").alias("smallest"), F.max("widest").alias("widest")
     divided = (
         members.groupBy("bit", "one.component")
         .agg(F.count("*").alias("members"), F.min("one.size").alias("smallest"), F.max("one.reach").alias("widest"))
         .groupBy("bit")
-        .agg(F.count("*").alias("components"), F.max(F.struct("members", "component")).alias("largest"), smallest, widest)
+        .agg(F.count("*").alias("components"), largest, smallest, widest)
         .where(F.col("components") > 1)
     )
     contenders = materialize(
@@ -73,5 +75,6 @@ def undecided_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
     meets = F.explode(F.when(F.col("outsider"), F.lit([False, True])).otherwise(F.lit([True])))
     smaller = contenders.where(F.col("one.reach") >= F.col("one.size")).withColumn("outsider", meets)
     group = F.struct("bit", "outsider").alias("group")
-    pairs = lookup_many(contenders.select(group, F.col("one").alias("other")), smaller.select(group, "one"), "group", "inner")
+    partners = contenders.select(group, F.col("one").alias("other"))
+    pairs = lookup_many(partners, smaller.select(group, "one"), "group", "inner")
     return _within_reach(pairs.where(F.col("one.component") != F.col("other.component")))

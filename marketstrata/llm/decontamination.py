@@ -28,7 +28,11 @@ from marketstrata.storage.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
 
-_SPANS = "array<struct<start: long, end: long>>"
+_DOCUMENT_REPORT = """
+    doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>,
+    longest_match long, longest_match_at long
+"""
+_ITEM_REPORT = "item_id string, longest_match long, item_at long, doc_id long, document_at long"
 
 
 def _numbered(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,20 +86,21 @@ class _Shard:
                 window_ends[positions] = positions + length
                 holders = pa.table({"window": windows, "document": self._document_at[positions]})
                 origins = pa.table({"window": lows[whole], "item": self._items.item_at[starts[whole]]})
-                holders, origins = (rows.group_by(rows.column_names, False).aggregate([]) for rows in (holders, origins))
+                holders, origins = _distinct(holders), _distinct(origins)
                 pairs = holders.join(origins, "window", use_threads=False)
                 found.append(pairs["document"].to_numpy() * len(self._items.ids) + pairs["item"].to_numpy())
 
         hit = np.maximum.accumulate(window_ends) > np.arange(len(self._words))
         starts, ends = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
         origin = self._bounds[self._document_at[starts]]
+        spans = as_struct(start=starts - origin, end=ends - origin)
         documents, items = np.divmod(np.unique(np.concatenate(found)), max(len(self._items.ids), 1))
         best, at = _first_maxima(longest, self._bounds)
         return pa.record_batch(
             {
                 "doc_id": self._ids,
                 "n_words": np.diff(self._bounds) - 1,
-                "spans": as_lists(as_struct(start=starts - origin, end=ends - origin), starts.searchsorted(self._bounds)),
+                "spans": as_lists(spans, starts.searchsorted(self._bounds)),
                 "items": as_lists(self._items.ids.take(items), bounds_of(np.bincount(documents, minlength=len(best)))),
                 "longest_match": best,
                 "longest_match_at": at,
@@ -116,10 +121,15 @@ class _Shard:
         best, at = _first_maxima(longest, self._items.bounds)
         positions = preferred_first[places[self._items.bounds[:-1] + at]]
         documents = self._document_at[positions]
-        location = {"item_at": at, "doc_id": self._ids.take(documents), "document_at": positions - self._bounds[documents]}
+        document_at = positions - self._bounds[documents]
+        location = {"item_at": at, "doc_id": self._ids.take(documents), "document_at": document_at}
         return pa.record_batch({"item_id": self._items.ids, "longest_match": best, **location}).filter(best > 0)
 
 
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
 def _first_maxima(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The greatest value of each row of a ragged array without empty rows, and where in its row it first stands."""
     greatest = np.maximum.reduceat(values, bounds[:-1])
@@ -135,7 +145,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     if blocks == 1:
         yield items.toArrow()
         return
-    placed = materialize(running_totals(items, F.pmod(F.xxhash64(*items.columns), blocks), items.columns, {"end": size}))
+    band = F.pmod(F.xxhash64(*items.columns), blocks)
+    placed = materialize(running_totals(items, band, items.columns, {"end": size}))
     for block in range(blocks):
         yield placed.where(F.col("end").between(block * block_bytes + 1, (block + 1) * block_bytes)).toArrow()
 
@@ -166,7 +177,8 @@ def _searched(
 def _covered_words(spans: Column) -> Column:
     def extend(so_far: Column, span: Column) -> Column:
         end = F.greatest(so_far["end"], span["end"])
-        return F.struct((so_far["words"] + end - F.greatest(so_far["end"], span["start"])).alias("words"), end.alias("end"))
+        new_words = end - F.greatest(so_far["end"], span["start"])
+        return F.struct((so_far["words"] + new_words).alias("words"), end.alias("end"))
 
     nothing = F.struct(F.lit(0), F.lit(0)).cast("struct<words: long, end: long>")
     return F.aggregate(spans, nothing, extend)["words"]
@@ -189,8 +201,7 @@ def find_contamination(
     an id is searched for but not listed, and items that share one are listed once. Rows that share a ``doc_id``, or
     have none, make one result: the greatest ``n_words`` and all their spans and items.
     """
-    schema = f"doc_id long, n_words long, spans {_SPANS}, items array<string>, longest_match long, longest_match_at long"
-    reports = _searched(documents, benchmark, _Shard.by_document, schema, window, shard_bytes, block_bytes)
+    reports = _searched(documents, benchmark, _Shard.by_document, _DOCUMENT_REPORT, window, shard_bytes, block_bytes)
 
     def united(lists: str) -> Column:
         return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set(lists))))).alias(lists)
@@ -216,8 +227,7 @@ def longest_matches(
 
     Ties go to the lowest position ``item_at``, then the lowest ``doc_id``, then the lowest position ``document_at``.
     """
-    schema = "item_id string, longest_match long, item_at long, doc_id long, document_at long"
-    reports = _searched(documents, benchmark, _Shard.by_item, schema, 1, shard_bytes, block_bytes)
+    reports = _searched(documents, benchmark, _Shard.by_item, _ITEM_REPORT, 1, shard_bytes, block_bytes)
     preference = F.struct(-F.col("longest_match"), "item_at", F.isnull("doc_id"), "doc_id", "document_at")
     best = F.min_by(F.struct(*reports.columns[1:]), preference)
     return reports.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")

@@ -191,7 +191,8 @@ class Restorer:
         ambiguous = row_sums(np.isfinite(costs[:, 1:]).sum(axis=1), edges) > 0
         chosen = self._viterbi(readings, costs, edges[:-1][ambiguous], np.diff(edges)[ambiguous])
         lines = np.insert(chosen, bounds[1:], ord("\n"))
-        return pa.array(lines[lines != _NOTHING].astype("<i4").tobytes().decode("utf-32-le").split("\n")[:-1], pa.string())
+        restored = lines[lines != _NOTHING].astype("<i4").tobytes().decode("utf-32-le")
+        return pa.array(restored.split("\n")[:-1], pa.string())
 
     def _decode_all(self, tokens: pa.Array) -> pa.Array:
         return pa.concat_arrays([self._decode(tokens[chunk]) for chunk in text_slices(tokens, _LATTICE_BYTES)])

@@ -25,7 +25,7 @@ GIVEN_NAMES = {
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
 # Forms of address that announce a name, and the words that announce a secret.
-_TITLES = "Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sra|Srta|Sr"
+_TITLE = r"(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sra|Srta|Sr)\.? "
 _SECRET_LABELS = "password|passwd|pwd|secret|token|api[_-]?key"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -57,7 +57,7 @@ _STRUCTURED = f"{_NO_PLAIN_WORD}(?:{'|'.join(FORMS.values())})|{_LABELLED_SECRET
 
 _ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _PERSON = (
-    rf"(?={_NAME}\.? \p{{Lu}}){_START}(?:(?:{_TITLES})\.? )*+(?:(?<=(?:{_TITLES})\.? )|(?=(?:{_ANY_GIVEN_NAME}) {_NAME}{_END}))"
+    rf"(?={_NAME}\.? \p{{Lu}}){_START}(?:{_TITLE})*+(?:(?<={_TITLE})|(?=(?:{_ANY_GIVEN_NAME}) {_NAME}{_END}))"
     rf"({_NAME}(?:[ -]{_NAME}){{0,2}}){_END}"
 )
 
@@ -96,7 +96,8 @@ def luhn_remainder(number: Column) -> Column:
     def weighted(digit: Column, index: Column) -> Column:
         return F.when(index % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).try_cast("int")
 
-    return F.aggregate(F.transform(F.split(F.reverse(number), ""), weighted), F.lit(0), lambda total, more: total + more) % 10
+    terms = F.transform(F.split(F.reverse(number), ""), weighted)
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
 def iban_remainder(number: Column) -> Column:
@@ -111,4 +112,5 @@ def iban_remainder(number: Column) -> Column:
 
 def is_valid(value: Column, kind: Column) -> Column:
     """Whether a canonical value has the check digits that its kind demands."""
-    return F.when(kind == "card", luhn_remainder(value) == 0).when(kind == "iban", iban_remainder(value) == 1).otherwise(True)
+    checks = F.when(kind == "card", luhn_remainder(value) == 0).when(kind == "iban", iban_remainder(value) == 1)
+    return checks.otherwise(True)

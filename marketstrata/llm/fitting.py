@@ -48,7 +48,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
     """
     known = labels.toDF("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = having_key_in(known, documents, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    return one_row_per_id(materialize(documents.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")))
+    sample = documents.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
+    return one_row_per_id(materialize(sample))
 
 
 def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int) -> np.ndarray:

@@ -63,7 +63,8 @@ def _classes(profiles: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     classified = lookup(profiles, repeated, fingerprint)
-    return classified.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id"))
+    class_id = F.coalesce("class_id", "doc_id").alias("class_id")
+    return classified.select("doc_id", F.col("size").alias("n_shingles"), class_id)
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, value: Column | str) -> DataFrame:
@@ -110,7 +111,8 @@ def _sets(documents: DataFrame, width: int) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     total = F.size("of_a").cast("long") + F.size("of_b")
-    compared = materialize(_with_both(pairs, sets, "shingles").select("a", "b", shared.alias("shared"), total.alias("total")))
+    with_sets = _with_both(pairs, sets, "shingles")
+    compared = materialize(with_sets.select("a", "b", shared.alias("shared"), total.alias("total")))
     union = F.col("total") - F.col("shared")
     similar = compared.where(F.col("shared") * threshold.denominator >= union * threshold.numerator)
     return similar.select("a", "b", (F.col("shared") / union).alias("jaccard"))

@@ -41,7 +41,11 @@ _MOST_STEPS = 200
 
 def _byte_class(byte: int) -> int:
     character = chr(byte)
-    return ord("a" if byte >= 0x80 or character.islower() else "A" if character.isupper() else "0" if character.isdigit() else character)
+    if byte >= 0x80 or character.islower():
+        return ord("a")
+    if character.isupper():
+        return ord("A")
+    return ord("0") if character.isdigit() else byte
 
 
 _BYTE_CLASSES = np.array([_byte_class(byte) for byte in range(256)], np.uint64)
@@ -83,7 +87,7 @@ def _thresholds(parameters: np.ndarray) -> np.ndarray:
 def penalised_loss(
     parameters: np.ndarray, features: SparseRows, levels: np.ndarray, buckets: int, penalty: float
 ) -> tuple[float, np.ndarray]:
-    """The negative log-likelihood of grade ``levels`` with a ridge penalty, and its gradient: weights, then thresholds."""
+    """The ridge-penalised negative log-likelihood of grade ``levels``, and its gradient. Weights come first."""
     weights, cuts = np.split(parameters, [buckets])
     edges = np.concatenate([[-np.inf], _thresholds(cuts), [np.inf]])
     scores = features.times(weights)

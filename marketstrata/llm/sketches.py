@@ -17,7 +17,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketstrata.llm.arrays import GOLDEN_GAMMA, bounds_of, hash_strings, mixed, ranges, rows_of, run_starts, split_words
+from marketstrata.llm.arrays import (
+    GOLDEN_GAMMA,
+    bounds_of,
+    hash_strings,
+    mixed,
+    ranges,
+    rows_of,
+    run_starts,
+    split_words,
+)
 
 # Parts beyond the number that can differ make up for those that are empty or hold only common shingles.
 _PARTS_PER_DIFFERENCE = 1.5
@@ -70,7 +79,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
 
 def folded_sketches(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
-    """Each sketch folded to a power of two of 64-bit words, as a ragged array. Folding it in half gives the next size."""
+    """Each sketch folded to a power of two of 64-bit words, as a ragged array."""
     words = 1 << np.ceil(np.log2(np.maximum(sets.sizes * _FOLDED_BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
     bounds, owners = bounds_of(words), rows_of(sets.bounds)
     bits = 64 * bounds[owners] + (sets.hashes.view(np.int64) & (64 * words[owners] - 1))

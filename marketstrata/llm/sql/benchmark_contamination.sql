@@ -12,7 +12,9 @@ WITH all_words AS (
 ), document_windows AS (
     SELECT doc_id, place, ten_words[:width] AS run
     FROM (
-        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) ten_words
+        SELECT *, list(word) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+        ) AS ten_words
         FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM all_words)
         WHERE doc_id IS NOT NULL
     ), (SELECT DISTINCT width FROM item_words)

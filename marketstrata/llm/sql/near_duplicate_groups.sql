@@ -7,7 +7,8 @@ WITH RECURSIVE split AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), runs AS (
     SELECT DISTINCT doc_id, concat_ws(
-        ' ', word, lead(word) OVER onward, lead(word, 2) OVER onward, lead(word, 3) OVER onward, lead(word, 4) OVER onward
+        ' ', word, lead(word) OVER onward, lead(word, 2) OVER onward,
+        lead(word, 3) OVER onward, lead(word, 4) OVER onward
     ) AS shingle
     FROM placed
     WINDOW onward AS (PARTITION BY doc_id ORDER BY place)

@@ -16,7 +16,7 @@ from marketstrata.llm.arrays import run_starts
 
 
 class Matches(NamedTuple):
-    """The test suffixes from ``starts`` on, whose first ``length`` words begin the suffixes ``lows`` up to ``highs``."""
+    """The test suffixes at ``starts``, whose first ``length`` words begin the suffixes ``lows`` up to ``highs``."""
 
     length: int
     starts: np.ndarray

@@ -87,7 +87,8 @@ def _candidates(pending: DataFrame, key: bytes, attempts: range) -> DataFrame:
         return F.coalesce(*parts, F.lit(""))
 
     body = F.substr(value, F.length("head") + 1, F.length(value) - F.length("head") - F.length("tail"))
-    lengthened = F.rpad(body, F.length(body) + F.floor(F.col("attempt") / _ATTEMPTS_PER_LENGTH).cast("int"), F.lower(body))
+    growth = F.floor(F.col("attempt") / _ATTEMPTS_PER_LENGTH).cast("int")
+    lengthened = F.rpad(body, F.length(body) + growth, F.lower(body))
     card = F.left(draft, F.length(draft) - 1)
     iban_digits = F.lpad((98 - entities.iban_remainder(F.overlay(draft, F.lit("00"), 3))).cast("string"), 2, "0")
     octets = (F.pmod(F.xxhash64(seed, F.lit(index)), most) + 1 for index, most in enumerate((223, 254, 254, 254)))
@@ -120,9 +121,10 @@ def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
     found = materialize(found.select(*_ENTITY).distinct())
     names = [("name", *pair) for pair in _given_name_surrogates(key).items()]
     given = constant_rows(found.sparkSession, names, "kind string, value string, surrogate string")
+    real_values = found.select(F.col("value").alias("surrogate"))
     assigned, pending = [given], found.join(given, _ENTITY, "left_anti")
     for first, end in _PASSES:
-        taken = union_all([found.select(F.col("value").alias("surrogate")), *(done.select("surrogate") for done in assigned)])
+        taken = union_all([real_values, *assigned]).select("surrogate")
         won = (
             _candidates(pending, key, range(first, end))
             .groupBy("surrogate")
@@ -177,7 +179,8 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     mentions = materialize(_mentions(documents))
     surrogates = assign_surrogates(mentions.where(entities.is_valid(F.col("value"), F.col("kind"))), key)
     replaced = F.col("surrogate").isNotNull()
-    written = F.when(replaced, _in_layout_of(*map(F.col, ("mention", "value", "surrogate")))).otherwise(F.col("mention"))
+    mention = F.col("mention")
+    written = F.when(replaced, _in_layout_of(mention, F.col("value"), F.col("surrogate"))).otherwise(mention)
     edit = F.struct("position", F.when(replaced, F.col("kind")).alias("kind"), written.alias("surrogate"))
     edits = lookup(mentions, surrogates, _ENTITY).groupBy("row").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
 

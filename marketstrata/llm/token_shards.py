@@ -89,7 +89,8 @@ def write_token_shards(
     ordered = ids_and_texts(documents).repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(write, "task long, number long, file string, n_documents long, n_tokens long")
     with scratch_scope():
-        placed = running_totals(materialize(written), F.shiftright("task", 10), ["task", "number"], {"end": F.col("n_tokens")})
+        totals = {"end": F.col("n_tokens")}
+        placed = running_totals(materialize(written), F.shiftright("task", 10), ["task", "number"], totals)
         start = (F.col("end") - F.col("n_tokens")).alias("start")
         placed.select("file", start, "n_tokens", "n_documents").write.parquet(f"{folder}/manifest")
 

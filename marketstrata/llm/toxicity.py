@@ -60,7 +60,8 @@ def _suspect_stems(examples: DataFrame, most: int) -> list[str]:
     counts, overall = materialize_with(counts, **totals)
     if not overall["toxic"]:
         return []
-    stems = F.array_distinct(F.array(*(F.substring(F.concat("word", F.lit(" ")), 1, length) for length in _STEM_LENGTHS)))
+    closed = F.concat("word", F.lit(" "))
+    stems = F.array_distinct(F.array(*(F.substring(closed, 1, length) for length in _STEM_LENGTHS)))
     toxic, expected = F.col("toxic"), F.col("uses") * (overall["toxic"] / overall["uses"])
     suspects = (
         counts.withColumn("stem", F.explode(stems))
@@ -97,8 +98,8 @@ def fit_toxicity_model(
     character_model = fit_character_model(documents)
     with scratch_scope():
         sample = labelled_sample(documents, labels.select("doc_id", F.col("toxic").cast("int")), max_examples)
-        restored = restore_texts(sample, character_model).select("doc_id", "label", F.col("restored_text").alias("text"))
-        restored = materialize(restored)
+        restored = restore_texts(sample, character_model)
+        restored = materialize(restored.select("doc_id", "label", F.col("restored_text").alias("text")))
         stems = pa.array(_suspect_stems(restored, max_stems), pa.string())
         found = over_texts(lambda texts: as_lists(*_stem_occurrences(texts, stems)), "array<int>")
         examples = restored.select("doc_id", "label", found.alias("stems")).toArrow().sort_by("doc_id")

@@ -18,7 +18,11 @@ def few_word_texts(seed, count, longest):
     """Texts of so few different words that long matches occur by chance."""
     dice = random.Random(seed)
     words = ["a ", "A, ", "b\n", "b_", "É ", "é!", f"only{seed} "]
-    return [None, "?!", *("".join(dice.choices(words, [9, 9, 9, 9, 1, 1, 1], k=dice.randint(2, longest))) for _ in range(count))]
+    return [
+        None,
+        "?!",
+        *("".join(dice.choices(words, [9, 9, 9, 9, 1, 1, 1], k=dice.randint(2, longest))) for _ in range(count)),
+    ]
 
 
 TEXTS, ITEMS = few_word_texts(1, 40, 40), few_word_texts(2, 12, 16)
@@ -72,14 +76,18 @@ def test_hits_and_longest_matches_do_not_depend_on_shards_or_blocks(spark, shard
 
 def test_the_query_matches_its_statement(spark, sample_dir, tmp_path):
     for folder in (sample_dir, write_corpus(tmp_path, numbered(TEXTS), benchmark=numbered(ITEMS))):
-        assert_same_rows(decontamination.benchmark_contamination(spark, folder), expected(folder, "benchmark_contamination"))
+        assert_same_rows(
+            decontamination.benchmark_contamination(spark, folder), expected(folder, "benchmark_contamination")
+        )
 
 
 def test_a_long_copy_and_an_endless_repetition_are_matched_whole(spark):
     long = prose(0, 5000)
     documents = documents_of(spark, [(1, f"before {long} after"), (2, "again " * 100_000)])
     found = decontamination.find_contamination(documents, benchmark_of(spark, [(1, long), (2, "again " * 30)]))
-    assert rows_of(found.select("doc_id", "n_hit", "longest_match", "longest_match_at")) == [(1, 5000, 5000, 1), (2, 100_000, 30, 0)]
+    assert rows_of(
+        found.select("doc_id", "n_hit", "longest_match", "longest_match_at")
+    ) == [(1, 5000, 5000, 1), (2, 100_000, 30, 0)]
 
 
 def test_all_rows_of_a_contaminated_id_go_whatever_the_item_is_called(spark):

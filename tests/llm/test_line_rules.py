@@ -73,7 +73,8 @@ def test_boilerplate_is_counted_per_host_and_depletes_what_has_little_else(spark
     rows += [(doc_id, "page 0" if doc_id < 13 else f"own {'x' * doc_id}", None, None) for doc_id in range(10, 20)]
     judged = remove_boilerplate(documents_of(spark, rows), max_documents=2, max_share=0.3, min_chars_left=6)
     assert judged.count() == len(rows)
-    assert rows_of(judged.where("n_lines_removed > 0 OR depleted").select("doc_id", "kept_text", "chars_left", "depleted")) == [
+    changed = judged.where("n_lines_removed > 0 OR depleted")
+    assert rows_of(changed.select("doc_id", "kept_text", "chars_left", "depleted")) == [
         (1, "long enough to stay", 19, False),
         (2, "short", 5, True),
         (3, "", 0, True),

@@ -66,7 +66,9 @@ def test_the_plan_depends_on_the_seed_and_not_on_the_partitions(documents, mixtu
 
 
 def test_documents_come_once_for_each_draw(documents, mixture):
-    assert rows_of(mixed_documents(documents, mixture)) == rows_of([ROWS[draw.doc_id] for draw in mixture.draws.collect()])
+    assert rows_of(mixed_documents(documents, mixture)) == rows_of(
+        [ROWS[draw.doc_id] for draw in mixture.draws.collect()]
+    )
 
 
 def test_sources_that_are_even_enough_are_left_alone_with_their_odd_rows(spark):

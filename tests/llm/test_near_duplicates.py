@@ -71,7 +71,9 @@ def test_the_join_finds_what_comparing_all_pairs_finds(spark, monkeypatch, width
     monkeypatch.setattr(pigeonhole, "_SHINGLES_PER_SLOT", 200)
     texts = mixed_texts()
     members, links = brute_force(texts, width, threshold)
-    found = near_duplicates.jaccard_join(documents_of(spark, numbered(texts)), width, threshold, most_holders, all_links)
+    found = near_duplicates.jaccard_join(
+        documents_of(spark, numbered(texts)), width, threshold, most_holders, all_links
+    )
     assert rows_of(found.members) == members
     assert rows_of(found.links) == links if all_links else set(rows_of(found.links)) <= set(links)
 
@@ -92,4 +94,6 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_the_query_matches_its_statement(spark, sample_dir):
-    assert_same_rows(near_duplicates.near_duplicate_groups(spark, sample_dir), expected(sample_dir, "near_duplicate_groups"))
+    assert_same_rows(
+        near_duplicates.near_duplicate_groups(spark, sample_dir), expected(sample_dir, "near_duplicate_groups")
+    )

@@ -30,7 +30,9 @@ def labels_for(documents):
 OPERATORS = {
     "language": (lambda rows: language.identify_language(rows, language.fit_language_model(rows, [b"ka"])), 14),
     "mixing": (lambda rows: mixing.mixed_documents(rows, mixing.plan_mixture(rows, max_epochs=1)), 14),
-    "grades": (lambda rows: quality_grades.grade_documents(rows, quality_grades.fit_grade_model(rows, labels_for(rows)), 1), 14),
+    "grades": (
+        lambda rows: quality_grades.grade_documents(rows, quality_grades.fit_grade_model(rows, labels_for(rows)), 1), 14
+    ),
     "rules": (lambda rows: quality_rules.remove_boilerplate(quality_rules.measure_texts(rows), max_documents=1), 14),
     "tokens": (token_shards.export_tokens, 14),
     "surrogates": (lambda rows: surrogates.replace_personal_data(rows, b"a key made up for the test"), 14),

@@ -11,7 +11,6 @@ from marketstrata.llm.corpus import read_labels
 from marketstrata.llm.fitting import labelled_sample
 from marketstrata.operators.frames import constant_rows
 from tests.llm.support import documents_of, numbered, prose
-from tests.support.comparing import rows_of
 
 GRADES = (1, 2, 4, 7)
 
@@ -52,7 +51,9 @@ def test_four_grades_are_told_apart_by_one_set_of_weights(spark):
 @pytest.mark.parametrize(("ratings", "wanted"), [([], (0.0, 0.0, False)), ([(0, 3)], (3.0, 1.0, True))])
 def test_too_few_grades_give_a_constant_model(spark, ratings, wanted):
     documents = documents_of(spark, numbered(["some words"]))
-    graded = quality_grades.grade_documents(documents, quality_grades.fit_grade_model(documents, ratings_of(spark, ratings)), 1)
+    graded = quality_grades.grade_documents(
+        documents, quality_grades.fit_grade_model(documents, ratings_of(spark, ratings)), 1
+    )
     assert graded.select("expected_grade", "tail_probability", "kept").first() == wanted
 
 

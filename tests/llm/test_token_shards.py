@@ -20,7 +20,7 @@ from tests.llm.support import documents_of, odd_rows, prose
 from tests.support.comparing import rows_of
 from tests.support.inputs import read_rows
 
-FRAGMENTS = [*" \t\n\r\v\f\x1c\x85  ́'ΣİsS9.📦中", "word", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\v\f\x1c\x85  ́'ΣİsS9.📦中", "word", "Word", "J\u030c", ",", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[token_shards.TOKENIZER_FILE, "byte_bpe_50k.json"])
@@ -92,7 +92,9 @@ def test_odd_rows_come_back_in_id_order_and_stray_files_are_ignored(spark, tmp_p
     (folder / "shard-000000-0000-lost.tok").write_bytes(b"what a lost executor left")
 
     stored = token_shards.read_token_shards(spark, str(folder)).orderBy("start").collect()
-    assert rows_of([(row.doc_id, row.ids) for row in stored]) == rows_of([(row[0], ids_of(row[1]).tobytes()) for row in rows])
+    assert rows_of([(row.doc_id, row.ids) for row in stored]) == rows_of(
+        [(row[0], ids_of(row[1]).tobytes()) for row in rows]
+    )
     assert [row.doc_id for row in stored] == [None, None, *sorted(row[0] for row in rows if row[0] is not None)]
     assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
     with pytest.raises(FileExistsError):

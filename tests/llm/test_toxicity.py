@@ -38,7 +38,9 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = ["good book", "kati 2018, 3.14 $5", "привет мир", "", prose(500, 50)]
     documents = documents_of(spark, numbered([*(f"kati {word}\nmoru" for word in DISGUISES), *plain, None]))
     restored = deobfuscation.restore_texts(documents, model.character_model).orderBy("doc_id").collect()
-    assert [row.restored_text for row in restored] == [*(f"kati {word} moru" for word in DISGUISES.values()), *plain, ""]
+    assert [row.restored_text for row in restored] == [
+        *(f"kati {word} moru" for word in DISGUISES.values()), *plain, ""
+    ]
 
 
 @pytest.mark.parametrize("token", ["a1*b", "aaa$$1", "x-1_1.y", "b00b|"])
@@ -75,7 +77,9 @@ def test_a_disguised_insult_counts_like_a_plain_one_even_at_the_end_of_a_long_te
 def test_without_a_toxic_example_nothing_is_flagged(spark):
     documents = documents_of(spark, numbered(["idiot", "kati"]))
     labels = constant_rows(spark, [(0, None), (1, 0), (7, 1), (None, 1)], "doc_id long, toxic int")
-    assert toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels)).where("predicted = 1").isEmpty()
+    assert toxicity.score_toxicity(
+        documents, toxicity.fit_toxicity_model(documents, labels)
+    ).where("predicted = 1").isEmpty()
 
 
 def test_held_out_toxic_documents_of_the_sample_are_found(spark, large_sample_dir):
