@@ -88,6 +88,11 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def as_strings(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
+    """A ragged array of UTF-8 bytes as an Arrow column."""
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
 def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive slices, at least one, in each of which all ``sizes`` but the first add up to less than ``limit``."""
     cuts = run_starts(np.cumsum(sizes, dtype=np.int64) // limit)[1:].tolist()
@@ -103,8 +108,7 @@ def split_words(texts: pa.Array, byte_table: bytes | None = None) -> Words:
     """Cut non-null texts at ASCII white space, after translating their bytes by ``byte_table`` if one is given."""
     if byte_table:
         data, bounds = raw_bytes(texts)
-        buffers = pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data.tobytes().translate(byte_table))
-        texts = pa.StringArray.from_buffers(len(texts), *buffers)
+        texts = as_strings(data.tobytes().translate(byte_table), bounds)
     trimmed = pc.ascii_trim_whitespace(texts)
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     return Words(lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
