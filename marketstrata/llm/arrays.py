@@ -114,6 +114,16 @@ def split_words(texts: pa.Array, byte_table: bytes | None = None) -> Words:
     return Words(lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
 
 
+def stretches(strings: pa.Array, limit: int) -> Words:
+    """Cut each string about every ``limit`` bytes, where a character starts. An empty string gives no stretch."""
+    data, bounds = raw_bytes(strings)
+    counts = -(-np.diff(bounds) // limit)
+    starts = np.repeat(bounds[:-1], counts) + limit * ranges(0, counts)
+    for _ in range(3):
+        starts -= data[starts] >> 6 == 0b10
+    return Words(as_strings(data, np.append(starts, len(data))), bounds_of(counts))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values scrambled one to one, so that each bit depends on all bits of the input."""
     values = (values ^ (values >> np.uint64(30))) * _MULTIPLIERS[0]

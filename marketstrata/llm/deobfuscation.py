@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marketstrata.llm.arrays import (
     Words,
     as_lists,
+    as_strings,
     bounds_of,
     ranges,
     raw_bytes,
@@ -28,6 +29,7 @@ from marketstrata.llm.arrays import (
     rows_of,
     run_starts,
     split_words,
+    stretches,
     text_slices,
 )
 from marketstrata.llm.tasks import WordMemo, document_chunks, ids_and_texts, over_texts, per_worker
@@ -45,9 +47,9 @@ _CLOSING_PUNCTUATION = ".,;:!?"
 # The costs of the channel, as negative natural logarithms.
 _SUBSTITUTED, _FILLER, _DOUBLED, _STRETCHED = 2.0, 1.0, 5.0, 0.5
 _FEWEST_SPACED_LETTERS = 3
-# A longer token is decoded in stretches of this many characters, which bounds the number of sequential steps.
-_STRETCH = 256
-_LATTICE_BYTES = 256 << 10
+# A longer token is decoded in stretches of about this many bytes, which bounds memory and sequential steps.
+_STRETCH_BYTES = 256
+_LATTICE_BYTES = 64 << 10
 
 # The language model sees 4-grams of 32 classes of characters, five bits each. The letters a to z are 1 to 26.
 _ORDER, _BITS = 4, 5
@@ -186,16 +188,17 @@ class Restorer:
     def _decode(self, tokens: pa.Array) -> pa.Array:
         codes, bounds = _code_points(tokens)
         readings, costs = self._readings(codes, bounds)
-        stretches = -(-np.diff(bounds) // _STRETCH)
-        edges = np.append(np.repeat(bounds[:-1], stretches) + _STRETCH * ranges(0, stretches), len(codes))
-        ambiguous = row_sums(np.isfinite(costs[:, 1:]).sum(axis=1), edges) > 0
-        chosen = self._viterbi(readings, costs, edges[:-1][ambiguous], np.diff(edges)[ambiguous])
+        ambiguous = row_sums(np.isfinite(costs[:, 1:]).sum(axis=1), bounds) > 0
+        chosen = self._viterbi(readings, costs, bounds[:-1][ambiguous], np.diff(bounds)[ambiguous])
         lines = np.insert(chosen, bounds[1:], ord("\n"))
         restored = lines[lines != _NOTHING].astype("<i4").tobytes().decode("utf-32-le")
         return pa.array(restored.split("\n")[:-1], pa.string())
 
     def _decode_all(self, tokens: pa.Array) -> pa.Array:
-        return pa.concat_arrays([self._decode(tokens[chunk]) for chunk in text_slices(tokens, _LATTICE_BYTES)])
+        cut, token_bounds = stretches(tokens, _STRETCH_BYTES)
+        decoded = pa.concat_arrays([self._decode(cut[chunk]) for chunk in text_slices(cut, _LATTICE_BYTES)])
+        data, bounds = raw_bytes(decoded)
+        return as_strings(data, bounds[token_bounds])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The restored texts, in lower case and with single blanks between their words."""

@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstrata.llm.arrays import LETTERS, Words, as_lists, as_struct, row_sums, split_words, text_slices
+from marketstrata.llm.arrays import LETTERS, Words, as_lists, as_struct, row_sums, split_words
 from marketstrata.llm.corpus import held_out, read_documents, tokenizer_file, unused_name, whole_text
-from marketstrata.llm.segmentation import Lattice, Vocabulary, read_pieces
+from marketstrata.llm.segmentation import Vocabulary, expected_counts, log_likelihoods, read_pieces
 from marketstrata.llm.tasks import CHUNK_BYTES, WordMemo, over_texts, per_worker
 from marketstrata.storage.scratch import materialize, scratch_scope
 
@@ -28,7 +28,6 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The shares of a language's probabilities that come from the mean of all languages and from the uniform distribution.
 _POOLED_SHARE, _UNIFORM_SHARE = 0.01, 0.001
-_LATTICE_BYTES = 128 << 10
 # Up to this many languages, memory per byte of text is small enough for chunks of the usual size.
 _FEW_LANGUAGES = 16
 _TICKETS = 1 << 40
@@ -58,19 +57,17 @@ def _reestimated(word_counts: DataFrame, vocabulary: Callable[[], Vocabulary], c
     """One step of expectation maximisation. Only one count per language and piece leaves the executors."""
     shipped = word_counts.sparkSession.sparkContext.broadcast(current)
 
-    def expected_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shipped.value.shape)
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
-                for chunk in text_slices(own["word"], _LATTICE_BYTES):
-                    lattice = Lattice(own["word"][chunk].cast(pa.string()), vocabulary())
-                    occurrences = own["count"][chunk].to_numpy()
-                    counts[:, language] += lattice.expected_counts(shipped.value[:, language], occurrences)
+                words, occurrences = own["word"].cast(pa.string()), own["count"].to_numpy()
+                counts[:, language] += expected_counts(words, occurrences, vocabulary(), shipped.value[:, language])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "uses": counts.flat[cells]})
 
-    partial = word_counts.mapInArrow(expected_counts, "cell long, uses double")
+    partial = word_counts.mapInArrow(count_pieces, "cell long, uses double")
     totals = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros(current.shape)
     counts.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
@@ -103,16 +100,14 @@ def fit_language_model(
 
 
 class _Identifier:
-    def __init__(self, model: LanguageModel, lattice_bytes: int) -> None:
+    def __init__(self, model: LanguageModel) -> None:
         self._model = model
-        self._lattice_bytes = lattice_bytes
         self._word_scores = WordMemo(self._log_likelihoods)
 
     def _log_likelihoods(self, words: pa.Array) -> pa.Array:
         languages, vocabulary, log_probabilities = self._model
-        chunks = text_slices(words, self._lattice_bytes)
-        scores = [Lattice(words[chunk], vocabulary).log_likelihoods(log_probabilities) for chunk in chunks]
-        return pa.FixedSizeListArray.from_arrays(np.concatenate(scores, dtype=np.float32).ravel(), len(languages))
+        scores = log_likelihoods(words, vocabulary, log_probabilities).astype(np.float32)
+        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(languages))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -135,9 +130,9 @@ def identify_language(
     """
     if not model.languages:
         return documents.withColumns({prediction: F.lit(UNDETERMINED), score: F.lit(0.0)})
-    shrink = -(-len(model.languages) // _FEW_LANGUAGES)
-    identifier = per_worker(documents.sparkSession, lambda: _Identifier(model, _LATTICE_BYTES // shrink))
-    found = over_texts(lambda texts: identifier()(texts), "lang string, score double", CHUNK_BYTES // shrink)
+    chunk_bytes = CHUNK_BYTES * _FEW_LANGUAGES // max(len(model.languages), _FEW_LANGUAGES)
+    identifier = per_worker(documents.sparkSession, lambda: _Identifier(model))
+    found = over_texts(lambda texts: identifier()(texts), "lang string, score double", chunk_bytes)
     return documents.withColumns({prediction: found["lang"], score: found["score"]})
 
 

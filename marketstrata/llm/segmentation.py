@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketstrata.llm.arrays import bounds_of, ranges, raw_bytes, row_sums, run_starts
+from marketstrata.llm.arrays import Words, ranges, raw_bytes, row_sums, run_starts, stretches, text_slices
 
-# A longer run of letters is scored in stretches of this many bytes, which bounds the number of sequential steps.
-_STRETCH_BYTES = 255
+# A longer run of letters is scored in stretches of about this many bytes, which bounds memory and sequential steps.
+_STRETCH_BYTES = 252
+# The bytes of one lattice, times the number of languages that it is scored for.
+_LATTICE_CELLS = 1 << 18
 _NOWHERE, _ROOT = 0, 1
 
 
@@ -46,22 +48,19 @@ class Vocabulary:
         return self._children[16 * self._children[16 * nodes + (data >> 4)] + (data & 15)]
 
 
-class Lattice:
-    """Every occurrence of a piece in some words, as an edge between two byte boundaries.
+class _Lattice:
+    """Every occurrence of a piece in some stretches, as an edge between two byte boundaries.
 
-    Each word gets a leading blank, as it has in the vocabulary. The edges are grouped by their start within the word
-    and their length, so that the groups are in topological order and no two edges of a group share a boundary.
+    The edges are grouped by their start within the stretch and by their length, so that the groups are in topological
+    order and no two edges of a group start or end at the same boundary.
     """
 
-    def __init__(self, words: pa.Array, vocabulary: Vocabulary) -> None:
-        data, bounds = raw_bytes(pc.binary_join_element_wise("", words, " "))
-        stretches = -(-np.diff(bounds) // _STRETCH_BYTES)
-        starts = np.repeat(bounds[:-1], stretches) + _STRETCH_BYTES * ranges(0, stretches)
-        lengths = np.diff(starts, append=len(data))
-        self._word_bounds = bounds_of(stretches)
-        self._firsts = starts + np.arange(len(starts))
+    def __init__(self, texts: pa.Array, vocabulary: Vocabulary) -> None:
+        data, bounds = raw_bytes(texts)
+        lengths = np.diff(bounds)
+        self._firsts = bounds[:-1] + np.arange(len(texts))
         self._lasts = self._firsts + lengths
-        self._size = len(data) + len(starts)
+        self._size = len(data) + len(texts)
 
         offset = ranges(0, lengths)
         room = np.repeat(lengths, lengths) - offset
@@ -93,17 +92,38 @@ class Lattice:
         return forward
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """Per word and per column of piece probabilities, the log of the probability summed over segmentations."""
-        return row_sums(self._forward(log_probabilities)[self._lasts], self._word_bounds)
+        return self._forward(log_probabilities)[self._lasts]
 
     def expected_counts(self, log_probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        """How often each piece is used, on average over segmentations, if the words occur so many times."""
         forward = self._forward(log_probabilities)
         backward = np.full(self._size, -np.inf)
-        backward[self._lasts] = np.repeat(np.log(occurrences), np.diff(self._word_bounds)) - forward[self._lasts]
+        backward[self._lasts] = np.log(occurrences) - forward[self._lasts]
         counts = np.zeros(len(log_probabilities))
         for sources, targets, pieces in reversed(self._edges):
             leaving = backward[targets] + log_probabilities[pieces]
             backward[sources] = np.logaddexp(backward[sources], leaving)
             np.add.at(counts, pieces, np.exp(forward[sources] + leaving))
         return counts
+
+
+def _spaced_stretches(words: pa.Array) -> Words:
+    """Each word gets a leading blank, as it has in the vocabulary."""
+    return stretches(pc.binary_join_element_wise("", words, " "), _STRETCH_BYTES)
+
+
+def log_likelihoods(words: pa.Array, vocabulary: Vocabulary, log_probabilities: np.ndarray) -> np.ndarray:
+    """Per word and per column of piece probabilities, the log of the probability summed over segmentations."""
+    texts, bounds = _spaced_stretches(words)
+    chunks = text_slices(texts, -(-_LATTICE_CELLS // log_probabilities.shape[1]))
+    scores = [_Lattice(texts[chunk], vocabulary).log_likelihoods(log_probabilities) for chunk in chunks]
+    return row_sums(np.concatenate(scores), bounds)
+
+
+def expected_counts(
+    words: pa.Array, occurrences: np.ndarray, vocabulary: Vocabulary, log_probabilities: np.ndarray
+) -> np.ndarray:
+    """How often each piece is used, on average over segmentations, if the words occur so many times."""
+    texts, bounds = _spaced_stretches(words)
+    times = np.repeat(occurrences, np.diff(bounds))
+    chunks = text_slices(texts, _LATTICE_CELLS)
+    return sum(_Lattice(texts[chunk], vocabulary).expected_counts(log_probabilities, times[chunk]) for chunk in chunks)

@@ -29,6 +29,14 @@ def test_words_are_cut_at_ascii_characters_only(texts):
     assert translated.to_pylist() == [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()) for text in texts]
 
 
+@given(TEXTS)
+@settings(deadline=None)
+def test_stretches_are_short_and_split_no_character(texts):
+    cut = arrays.as_lists(*arrays.stretches(sliced(texts), 5)).to_pylist()
+    assert list(map("".join, cut)) == texts
+    assert all(0 < len(stretch.encode()) <= 5 + 3 for own in cut for stretch in own)
+
+
 def test_a_hash_depends_on_all_bytes_and_on_nothing_else():
     words = ["", "\0", "\0\0", "a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
     words += ["a" * before + "b" + "a" * after for before in range(20) for after in range(20)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.llm import language
 from marketstrata.llm.corpus import held_out, read_documents
-from marketstrata.llm.segmentation import Lattice, Vocabulary
+from marketstrata.llm.segmentation import Vocabulary, expected_counts, log_likelihoods
 from tests.llm.support import SYLLABLES, documents_of, numbered, prose
 from tests.support.comparing import rows_of
 
@@ -42,14 +42,14 @@ def test_the_forward_and_backward_passes_sum_over_every_segmentation():
         for way in ways:
             np.add.at(counts, way, times * probabilities[way, 0].prod() / likelihoods[-1][0])
 
-    lattice = Lattice(pa.array(WORDS), vocabulary)
-    assert lattice.log_likelihoods(np.log(probabilities)) == pytest.approx(np.log(likelihoods))
-    assert lattice.expected_counts(np.log(probabilities[:, 0]), occurrences) == pytest.approx(counts)
+    words = pa.array(WORDS)
+    assert log_likelihoods(words, vocabulary, np.log(probabilities)) == pytest.approx(np.log(likelihoods))
+    assert expected_counts(words, occurrences, vocabulary, np.log(probabilities[:, 0])) == pytest.approx(counts)
 
 
 def test_every_byte_of_a_very_long_word_counts():
-    lattice = Lattice(pa.array(["x" * 9_999]), Vocabulary([]))
-    assert lattice.log_likelihoods(np.full((256, 1), -math.log(256))) == pytest.approx(-10_000 * math.log(256))
+    scores = log_likelihoods(pa.array(["x中" * 100_000]), Vocabulary([]), np.full((256, 1), -math.log(256)))
+    assert scores == pytest.approx(-400_001 * math.log(256))
 
 
 def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, model):
