@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from marketstrata.llm.arrays import as_lists, bounds_of, split_words, text_slices
+from marketstrata.llm.arrays import Words, as_lists, as_strings, bounds_of, raw_bytes, split_words, text_slices
 from marketstrata.llm.tasks import WordMemo
 
 # The library takes about a hundred bytes of memory for each byte that it is given at once.
 _LIBRARY_BYTES = 64 << 10
-# Words that a tokenizer could merge or mark across each kind of white space.
-_PROBE = " The  cat 's\tof the\nNew York\r\n\n1 2\v. .\f- e \u0301 \u4e2d \u6587 ) "
+# What a tokenizer could merge or mark: capitals, closing punctuation, and words across each kind of white space.
+_PROBE = " The  cat's, 's\tof the.\nNew York\r\n\n1 2\v. e.g. Mr. etc.,\f- e \u0301 \u4e2d \u6587 ) "
 
 
 def id_bytes(tokenizer: Tokenizer, end_id: int) -> int:
@@ -22,11 +22,33 @@ def id_bytes(tokenizer: Tokenizer, end_id: int) -> int:
     return 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
 
 
+def _bare_words(texts: pa.Array) -> Words:
+    """The words, with a leading capital lowered and a closing point or comma cut off where a to z is next to it."""
+    words, bounds = split_words(texts)
+    data, edges = raw_bytes(words)
+    firsts, lasts = edges[:-1], edges[1:] - 1
+
+    def is_letter(positions: np.ndarray, first_letter: str) -> np.ndarray:
+        return data[positions] - np.uint8(ord(first_letter)) < 26
+
+    capitals = np.flatnonzero(is_letter(firsts, "A") & (firsts < lasts))
+    closed = np.flatnonzero(np.isin(data[lasts], list(b".,"), kind="sort") & (firsts < lasts))
+    capitals, closed = capitals[is_letter(firsts[capitals] + 1, "a")], closed[is_letter(lasts[closed] - 1, "a")]
+    lowered = data.copy()
+    lowered[firsts[capitals]] += ord("a") - ord("A")
+    return Words(as_strings(lowered, np.insert(edges, closed + 1, lasts[closed])), bounds + closed.searchsorted(bounds))
+
+
+def _whole_texts(texts: pa.Array) -> Words:
+    return Words(texts, np.arange(len(texts) + 1))
+
+
 class DocumentEncoder:
     """Gives the ids of whole texts, without the tokenizer's added special tokens but with ``end_id`` after each.
 
     If the tokenizer discards white space and merges nothing across it, the ids of a text are those of its words in a
-    row. Each different word is then encoded only once, which is several times faster.
+    row. Each different word is then encoded only once, which is several times faster. If it also ignores case and
+    sets punctuation apart, fewer words still are different. A probe text shows what holds.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -38,8 +60,10 @@ class DocumentEncoder:
         self._end_id = end_id
         self._type = pa.list_(pa.from_numpy_dtype(np.dtype(f"u{id_bytes(self._tokenizer, end_id)}")))
         self._word_ids = WordMemo(self._encode)
-        whole, apart = (self._encode(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        self.word_by_word = whole.equals(apart)
+        probe = pa.array([_PROBE])
+        wanted, cutters = self._encode(probe).flatten(), (_bare_words, split_words, _whole_texts)
+        self._cut = next(cut for cut in cutters if self._encode(cut(probe).values).flatten().equals(wanted))
+        self.word_by_word = self._cut is not _whole_texts
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         def encode(chunk: slice) -> pa.ListArray:
@@ -49,12 +73,8 @@ class DocumentEncoder:
         return pa.concat_arrays([encode(chunk) for chunk in text_slices(texts, _LIBRARY_BYTES)])
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self.word_by_word:
-            words, text_bounds = split_words(texts)
-            different, positions = self._word_ids(words)
-            encoded = different.take(positions)
-        else:
-            encoded, text_bounds = self._encode(texts), np.arange(len(texts) + 1)
+        units, text_bounds = self._cut(texts)
+        encoded = pa.Array.take(*self._word_ids(units)) if self.word_by_word else self._encode(units)
         bounds = bounds_of(encoded.value_lengths().to_numpy())[text_bounds]
         ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], self._end_id)
         return as_lists(ids, bounds + np.arange(len(bounds)))
