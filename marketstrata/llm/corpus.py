@@ -62,9 +62,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def with_findings(documents: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
-    """Join the two-column ``findings`` by ``key``, and return the rows and the name that their finding got."""
+    """Join the two-column ``findings`` by ``key``, and return the rows and the name that their finding got.
+
+    Findings grow with the corpus, so they are never broadcast, and a trial run has the plan that a full one will have.
+    """
     key_name, name = unused_name(documents, "key"), unused_name(documents, "finding")
-    joined = lookup(documents.withColumn(key_name, key), findings.toDF(key_name, name), key_name, how)
+    joined = lookup(documents.withColumn(key_name, key), findings.toDF(key_name, name).hint("merge"), key_name, how)
     return joined.drop(key_name), name
 
 
