@@ -20,6 +20,12 @@ _SUFFICIENT_DECREASE = 1e-4
 _TOLERANCE = 1e-9
 
 
+class _Step(NamedTuple):
+    move: np.ndarray
+    change: np.ndarray
+    curvature: float
+
+
 class SparseRows(NamedTuple):
     """A matrix as ragged arrays of the ``columns`` and ``values`` that each row has."""
 
@@ -36,6 +42,11 @@ class SparseRows(NamedTuple):
         return np.bincount(self.columns, np.repeat(factors, np.diff(self.bounds)) * self.values, width)
 
 
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """The inner product, on one thread. The linear algebra library's threads crawl on a machine that is busy."""
+    return float(np.einsum("i,i", one, other))
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -values))
@@ -52,28 +63,36 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
     return one_row_per_id(materialize(sample))
 
 
+def _descent(gradient: np.ndarray, history: deque[_Step]) -> np.ndarray:
+    """The Newton step, as far as the recent steps have shown the curvature."""
+    if not history:
+        return -gradient / (1 + np.abs(gradient).max())
+    direction, shares = -gradient, []
+    for move, change, curvature in reversed(history):
+        shares.append(dot(move, direction) / curvature)
+        direction -= shares[-1] * change
+    direction *= history[-1].curvature / dot(history[-1].change, history[-1].change)
+    for (move, change, curvature), share in zip(history, reversed(shares)):
+        direction += (share - dot(change, direction) / curvature) * move
+    return direction
+
+
 def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int) -> np.ndarray:
     """Limited-memory BFGS (Nocedal, 1980) on a function that returns its value and its gradient."""
     point, (value, gradient) = start, objective(start)
-    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_REMEMBERED_STEPS)
+    history: deque[_Step] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(steps):
-        direction, shares = -gradient, []
-        for move, change, curvature in reversed(history):
-            shares.append(move @ direction / curvature)
-            direction -= shares[-1] * change
-        direction *= history[-1][2] / (history[-1][1] @ history[-1][1]) if history else 1 / (1 + np.abs(gradient).max())
-        for (move, change, curvature), share in zip(history, reversed(shares)):
-            direction += (share - change @ direction / curvature) * move
-
+        move = _descent(gradient, history)
         while True:
-            slope = gradient @ direction
+            slope = dot(gradient, move)
             if not -slope > _TOLERANCE * max(abs(value), 1):
                 return point
-            new_value, new_gradient = objective(point + direction)
+            new_value, new_gradient = objective(point + move)
             if new_value <= value + _SUFFICIENT_DECREASE * slope:
                 break
-            direction /= 2
-        if (curvature := direction @ (new_gradient - gradient)) > 0:
-            history.append((direction, new_gradient - gradient, curvature))
-        point, value, gradient = point + direction, new_value, new_gradient
+            move /= 2
+        change = new_gradient - gradient
+        if (curvature := dot(move, change)) > 0:
+            history.append(_Step(move, change, curvature))
+        point, value, gradient = point + move, new_value, new_gradient
     return point

@@ -29,7 +29,7 @@ from marketstrata.llm.arrays import (
     split_words,
 )
 from marketstrata.llm.corpus import held_out, read_documents, read_labels
-from marketstrata.llm.fitting import SparseRows, labelled_sample, minimise, sigmoid
+from marketstrata.llm.fitting import SparseRows, dot, labelled_sample, minimise, sigmoid
 from marketstrata.llm.tasks import over_texts, per_worker
 from marketstrata.storage.scratch import scratch_scope
 
@@ -100,7 +100,7 @@ def penalised_loss(
     by_threshold = (np.bincount(levels, by_lower, len(edges)) + np.bincount(levels + 1, by_upper, len(edges)))[1:-1]
     by_cut = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], sigmoid(cuts[1:])])
     by_weight = penalty * weights - features.transposed_times(by_lower + by_upper, buckets)
-    return loss.sum() + penalty * (weights @ weights) / 2, np.concatenate([by_weight, by_cut])
+    return loss.sum() + penalty * dot(weights, weights) / 2, np.concatenate([by_weight, by_cut])
 
 
 def fit_grade_model(
