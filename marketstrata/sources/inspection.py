@@ -59,7 +59,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
         }
     )
 
-    readable_bytes = F.octet_length("header_record") + F.octet_length(F.array_join("blocks", ""))
+    readable_bytes = F.aggregate(
+        "blocks", F.octet_length("header_record"), lambda total, block: total + F.octet_length(block)
+    )
     is_readable = F.is_valid_utf8(content) & (readable_bytes == F.octet_length(content))
     status = (
         F.when(F.isnull("table_name"), UNKNOWN)
