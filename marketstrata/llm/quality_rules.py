@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketstrata.llm.corpus import read_documents, row_key, unused_name, whole_text, with_findings
 from marketstrata.llm.expressions import WHITE_SPACE, let, lines_of, words_of
 from marketstrata.llm.lines import exploded_lines, text_without
-from marketstrata.operators.frames import computed_once, named
+from marketstrata.operators.frames import named
 from marketstrata.operators.joins import lookup
 from marketstrata.storage.scratch import materialize
 
@@ -78,7 +78,7 @@ def measure_texts(documents: DataFrame, min_words: int = 50, max_repeat_percent:
     n_words = measures["n_words"]
     failed = (n_words < min_words) | (100 * measures["n_repeat_words"] > max_repeat_percent * n_words)
     return (
-        documents.select("*", computed_once(**{name: let(words_of(whole_text()), _measures)}))
+        documents.withColumn(name, let(words_of(whole_text()), _measures))
         .withColumns({**{measure: measures[measure] for measure in MEASURES}, "base_failed": failed})
         .drop(name)
     )

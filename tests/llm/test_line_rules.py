@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from marketstrata.llm.corpus import read_documents
 from marketstrata.llm.line_dedup import deduplicated_lines, drop_repeated_lines
 from marketstrata.llm.quality_rules import MEASURES, measure_texts, quality_rule_verdicts, remove_boilerplate
 from tests.llm.support import documents_of, numbered, prose, write_corpus
@@ -79,3 +80,12 @@ def test_boilerplate_is_counted_per_host_and_depletes_what_has_little_else(spark
         (2, "short", 5, True),
         (3, "", 0, True),
     ]
+
+
+def test_the_measures_are_worked_out_once_and_only_if_they_are_read(spark, sample_dir):
+    def sorts(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("sort_array")
+
+    measured = measure_texts(read_documents(spark, sample_dir))
+    assert sorts(measured.select("doc_id")) == 0
+    assert sorts(quality_rule_verdicts(spark, sample_dir)) == sorts(measured.select("n_repeat_words")) > 0
