@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles by parity sketches, and the groups of near duplicates that it gives.
 
 1. Every text gets its shingle count, a fingerprint and a folded sketch. Equal sets are one class from here on.
-2. The pigeonhole join pairs documents that have an equal sketch part in a size band.
+2. The pigeonhole join pairs documents that have equal sketch parts in a size band.
 3. Pairs whose sketches are too far apart in Hamming distance go, and the others are verified on their sets.
 4. Documents left with too few uncrowded parts for step 2 to be sure are matched bit by bit (see ``crowds``).
 
@@ -64,7 +64,7 @@ def _classes(profiles: DataFrame) -> DataFrame:
     )
     classified = lookup(profiles, repeated, fingerprint)
     class_id = F.coalesce("class_id", "doc_id").alias("class_id")
-    return classified.select("doc_id", F.col("size").alias("n_shingles"), class_id)
+    return classified.select("doc_id", F.col("size").alias("n_shingles"), class_id, "spare_parts")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, value: Column | str) -> DataFrame:
@@ -74,6 +74,21 @@ def _with_both(pairs: DataFrame, table: DataFrame, value: Column | str) -> DataF
     return pairs
 
 
+def _pigeonhole_candidates(matches: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs of classes that share enough parts to be similar, and the classes of which that proves nothing."""
+    crowded = matches.where(F.col("a") == F.col("b")).select(F.col("a").alias("doc_id"), "parts")
+    # A document shares at least this many uncrowded parts with every similar one.
+    needed = (F.col("spare_parts") + 1 - F.coalesce("parts", F.lit(0))).alias("needed")
+    demands = materialize(lookup(classes, crowded, "doc_id").select("doc_id", "class_id", needed))
+    ends = F.col("of_a.class_id"), F.col("of_b.class_id")
+    pairs = (
+        _with_both(matches.where(F.col("a") != F.col("b")), demands, F.struct("class_id", "needed"))
+        .where((ends[0] != ends[1]) & (F.col("parts") >= F.greatest("of_a.needed", "of_b.needed")))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    )
+    return pairs.distinct(), demands.where(F.col("needed") <= 0).select(F.col("class_id").alias("doc_id"))
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
 
@@ -128,8 +143,8 @@ def jaccard_join(
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     The components are exact. So that large groups of near copies take linear time, a link inside such a group is
-    listed only if it is needed or comes free, unless ``all_links`` asks for every one. ``most_holders`` is the number
-    of documents from which on a sketch part counts as crowded; it affects speed, and not the components.
+    listed only if it is needed or comes free, unless ``all_links`` asks for every one. ``most_holders`` is how many
+    documents may hold a sketch part before it counts as crowded; it affects speed, and not the components.
 
     Words are cut at ASCII white space, with A to Z in lower case. A text of fewer than ``width`` words is one shingle;
     a null or blank one has none and is linked with nothing. A pair exactly at the threshold links. Rows without an id
@@ -143,17 +158,8 @@ def jaccard_join(
     classes = materialize(_classes(profiles))
 
     matches = materialize(match_parts(documents, measured["shingles"] or 0, width, ratio, most_holders))
-    between_classes = (
-        _with_both(matches.where(F.col("a") != F.col("b")), classes, "class_id")
-        .where(F.col("of_a") != F.col("of_b"))
-        .select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b"))
-        .distinct()
-    )
-    candidates = materialize(_close_in_sketch(between_classes, profiles, ratio))
-
-    crowded_parts = matches.where(F.col("a") == F.col("b")).select(F.col("a").alias("doc_id"), "parts")
-    unsure = lookup(profiles, crowded_parts, "doc_id").where(F.coalesce("parts", F.lit(0)) > F.col("spare_parts"))
-    crowd = materialize(lookup(classes, unsure, "doc_id", "left_semi").select(F.col("class_id").alias("doc_id")))
+    paired, crowd = _pigeonhole_candidates(matches, classes)
+    candidates = materialize(_close_in_sketch(paired, profiles, ratio))
     sets = materialize(_sets(select_ids(documents, _ends(candidates).union(crowd)), width))
     buckets = materialize(bit_buckets(select_ids(sets, crowd), ratio))
 

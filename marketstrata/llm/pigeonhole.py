@@ -42,8 +42,8 @@ def _packed(signatures: np.ndarray, ids: np.ndarray, slots: int, most_holders: i
     order = np.argsort(slot, kind="stable")
     firsts = run_starts(slot[order])
     bounds = np.append(firsts, len(order))
-    columns = {"slot": slot[order[firsts]], "keys": as_lists(keys[order], bounds), "ids": as_lists(ids[order], bounds)}
-    return pa.record_batch(columns)
+    columns = {"keys": as_lists(keys[order], bounds), "ids": as_lists(ids[order], bounds)}
+    return pa.record_batch({"slot": slot[order[firsts]].astype(np.int32), **columns})
 
 
 def _pairs(a: np.ndarray, b: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -78,7 +78,8 @@ def match_parts(documents: DataFrame, shingles: int, width: int, threshold: Frac
 
     ``shingles`` is the total size of all sets, and a part is crowded if more than ``most_holders`` documents hold it.
     """
-    slots = max(-(-shingles // _SHINGLES_PER_SLOT), 4 * documents.sparkSession.sparkContext.defaultParallelism)
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = tasks * (1 + shingles // (tasks * _SHINGLES_PER_SLOT))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in document_chunks(batches):
@@ -88,6 +89,6 @@ def match_parts(documents: DataFrame, shingles: int, width: int, threshold: Frac
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _matched(batches, most_holders)
 
-    dealt = ids_and_texts(documents).mapInArrow(deal, "slot long, keys array<int>, ids array<long>")
-    matches = dealt.groupBy("slot").applyInArrow(match, "a long, b long")
+    dealt = ids_and_texts(documents).mapInArrow(deal, "slot int, keys array<int>, ids array<long>")
+    matches = dealt.repartitionById(tasks, "slot").groupBy("slot").applyInArrow(match, "a long, b long")
     return matches.groupBy("a", "b").agg(F.count("*").alias("parts"))
