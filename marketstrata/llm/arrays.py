@@ -100,8 +100,10 @@ def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int) -> list[slice]:
-    """Consecutive slices of about ``limit`` bytes of whole texts."""
-    return slices_of(pc.binary_length(texts).to_numpy() + 1, limit)
+    """Consecutive slices of whole texts, of even size and about ``limit`` bytes each."""
+    sizes = pc.binary_length(texts).to_numpy() + 1
+    total = int(sizes.sum())
+    return slices_of(sizes, total // max(round(total / limit), 1) + 1)
 
 
 def split_words(texts: pa.Array, byte_table: bytes | None = None) -> Words:

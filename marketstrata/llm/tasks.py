@@ -16,13 +16,19 @@ from marketstrata.llm.arrays import text_slices
 from marketstrata.llm.corpus import whole_text
 
 # Working memory is some twenty times the text worked on, which is about this much or else one longer document.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _MEMO_BYTES = 32 << 20
+# Spark holds several copies of a batch outside its heap, and by default a batch may have 64 MB.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _T = TypeVar("_T")
 
 
-def _valid_text() -> Column:
+def _text_for_tasks(spark: SparkSession) -> Column:
+    """The text as valid UTF-8, which from now on travels in small batches unless the session has its own limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return F.make_valid_utf8(whole_text())
 
 
@@ -31,14 +37,16 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_
 
     @F.arrow_udf(result_type)
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk].cast(pa.string())) for chunk in text_slices(texts, chunk_bytes)])
+        results = [compute(texts[chunk].cast(pa.string())) for chunk in text_slices(texts, chunk_bytes)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
-    return in_chunks(_valid_text())
+    return in_chunks(_text_for_tasks(SparkSession.active()))
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """The two columns that :func:`document_chunks` reads."""
-    return documents.select(F.col("doc_id").cast("long"), _valid_text().alias("text"))
+    return documents.select(F.col("doc_id").cast("long"), _text_for_tasks(documents.sparkSession).alias("text"))
 
 
 def document_chunks(
@@ -48,6 +56,7 @@ def document_chunks(
     for batch in batches:
         for chunk in text_slices(batch["text"], chunk_bytes):
             yield batch["doc_id"][chunk], batch["text"][chunk].cast(pa.string())
+    pa.default_memory_pool().release_unused()
 
 
 def per_worker(spark: SparkSession, build: Callable[[], _T]) -> Callable[[], _T]:

@@ -24,7 +24,7 @@ from marketstrata.llm.arrays import slices_of
 from marketstrata.llm.corpus import read_documents, tokenizer_file
 from marketstrata.llm.encoding import DocumentEncoder, id_bytes
 from marketstrata.llm.shard_format import Layout, ShardReader, ShardWriter
-from marketstrata.llm.tasks import document_chunks, ids_and_texts, per_worker
+from marketstrata.llm.tasks import BATCH_BYTES, document_chunks, ids_and_texts, per_worker
 from marketstrata.operators.ranking import running_totals
 from marketstrata.storage import files
 from marketstrata.storage.scratch import materialize, scratch_folder, scratch_scope
@@ -32,7 +32,6 @@ from marketstrata.storage.scratch import materialize, scratch_folder, scratch_sc
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
-_ENCODED_BYTES = 8 << 20
 _IDS_PER_BATCH = 2 << 20
 
 
@@ -72,7 +71,7 @@ def write_token_shards(
         file_system, path = _locate(folder)
         file_system.create_dir(path)
         task = TaskContext.get().partitionId()
-        chunks = document_chunks(batches, _ENCODED_BYTES)
+        chunks = document_chunks(batches, BATCH_BYTES)
         for number, first_chunk in enumerate(chunks):
             name = f"shard-{task:06d}-{number:04d}-{uuid.uuid4().hex}.tok"
             with file_system.open_output_stream(f"{path}/{name}") as sink:

@@ -83,7 +83,7 @@ def test_a_damaged_or_unfinished_shard_is_refused():
 
 
 def test_odd_rows_come_back_in_id_order_and_stray_files_are_ignored(spark, tmp_path, ids_of, monkeypatch):
-    monkeypatch.setattr(token_shards, "_ENCODED_BYTES", 300)
+    monkeypatch.setattr(token_shards, "BATCH_BYTES", 300)
     rows = odd_rows() + [(1000 - seed, prose(seed, 30)) for seed in range(40)]
     folder, tokenizer = tmp_path / "token shards", tokenizer_file(token_shards.TOKENIZER_FILE)
     documents = documents_of(spark, rows)
