@@ -3,10 +3,16 @@
 In each pass every node joins whichever of itself and its neighbours has the lowest hash, and the graph
 is rebuilt on those leaders. It shrinks by a constant factor each time, so even a long chain takes only
 logarithmically many passes, and a node with millions of links is just one more aggregation key.
+The last passes would be nothing but overhead, so once few links are left, one task finishes them.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +20,10 @@ from marketstrata.operators.frames import one_row_each
 from marketstrata.operators.joins import lookup
 from marketstrata.storage.scratch import materialize, materialize_with
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LINKS_FOR_ONE_TASK = 500_000
+
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
@@ -32,15 +42,36 @@ def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return between_groups.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the two-column ``links``, with its ``component``'s lowest node and its ``size``."""
-    links = materialize(links.toDF("a", "b"))
+def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node ``a`` of some links with a node ``b`` that stands for its whole component."""
+    parents = {}
+
+    def root(node: object) -> object:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
+
+
+def connected_components(links: DataFrame, stored: bool = False) -> DataFrame:
+    """Each ``node`` of the two-column ``links``, with its ``component``'s lowest node and its ``size``.
+
+    The links are read twice, and so are first stored unless they are ``stored`` already.
+    """
+    links = links.toDF("a", "b") if stored else materialize(links.toDF("a", "b"))
     passes: list[DataFrame] = []
-    links_left = True
-    while links_left:
-        passes.append(_leaders(links, seed=len(passes)))
+    while True:
+        passes.append(materialize(_leaders(links, seed=len(passes))))
         links, measured = materialize_with(_contracted(links, passes[-1]), links=F.count("*"))
-        links_left = measured["links"] > 0
+        if measured["links"] <= _LINKS_FOR_ONE_TASK:
+            break
+    if measured["links"]:
+        passes.append(materialize(links.coalesce(1).mapInArrow(_union_find, links.schema)))
 
     # Leaders are resolved from the last and smallest pass backwards, so only one join has full size.
     roots = passes.pop()
@@ -48,6 +79,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         resolved = lookup(leaders, roots.toDF("leader", "root"), "leader")
         roots = resolved.select("node", F.coalesce("root", "leader").alias("leader"))
 
-    roots = materialize(roots)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, "leader", "inner").drop("leader")

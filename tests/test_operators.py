@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketstrata.operators import geometric_median, joins, pairs
+from marketstrata.operators import components, geometric_median, joins, pairs
 from marketstrata.operators.clustering import weighted_kmeans
 from marketstrata.operators.components import connected_components
 from marketstrata.operators.frames import aggregate_at_levels, constant_rows
@@ -131,7 +131,9 @@ def test_a_giant_basket_counts_without_being_paired_up(spark):
     assert rows_of(pairs.recurring_pairs(pairs.sized_baskets(rows, "b", "i"))) == [(5, 6, 2, 2, 2)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("links_for_one_task", [0, 30])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, monkeypatch, links_for_one_task):
+    monkeypatch.setattr(components, "_LINKS_FOR_ONE_TASK", links_for_one_task)
     chain = [(node, node + 1) for node in range(199)]
     star = [(1500, node) for node in range(1000, 1500)]
     others = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000)]
