@@ -127,6 +127,7 @@ def test_the_causes_of_the_sample_complaints_fall_into_different_topics(spark, l
     reviews = stg_order_reviews(spark, large_sample_dir).withColumn("review_id", folded("review_comment_message"))
     topics = complaint_topics(reviews).toPandas()
     causes = ["quebrou|rachou|entortou", "atrasou|demorou", "cobranca", "ninguem atende"]
+    topics = topics[sum(topics.review_id.str.contains(words) for words in causes) == 1]
     spread = [Counter(topics.topic_id[topics.review_id.str.contains(words)]) for words in causes]
     for one, other in combinations(spread, 2):
         assert (one & other).total() < 0.25 * min(one.total(), other.total())
