@@ -1,7 +1,8 @@
 """From raw documents to token shards: identify, deduplicate, decontaminate, mix and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the folder of the corpus tables. All stages but the last return rows of ``docs`` unchanged.
+``sf_dir`` is the folder of the corpus tables. All stages but the last return rows of ``docs`` unchanged,
+with whatever further columns they have. Texts of any length are processed whole, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///shards
 """
@@ -23,27 +24,43 @@ from marketstrata.storage.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not clearly in any one of the corpus's languages."""
+    """Drop the documents that have no letter or are not clearly in any one of the corpus's languages.
+
+    So null and empty texts go, as do texts tied between languages, and all texts if no document has a ``lang`` to learn
+    from. Each row is judged on its own, repeated or not.
+    """
     return keep_identified(docs, corpus_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents that are linked by a 5-word Jaccard similarity of 0.75."""
+    """Keep the lowest id of each group of documents that are linked by a 5-word Jaccard similarity of 0.75.
+
+    Of rows that share an id, one stays. Null and blank texts and rows without an id are linked with nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts stay. Rows that share an id, or have none, stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat documents of the small ones. A document is a row each time it is drawn."""
+    """Thin out the large sources and repeat documents of the small ones. A document is a row each time it is drawn.
+
+    Null is a source of its own, a null or empty text counts one token, and rows that share an id are drawn together.
+    """
     return mixed_documents(docs, plan_mixture(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the token shards, to scratch space unless there is a ``folder``, and list the documents in them."""
+    """Write the token shards, to scratch space unless there is a ``folder``, and list the documents in them.
+
+    Every row is written, those without an id first. A null or empty text is the end-of-document id alone.
+    """
     return export_tokens(docs, folder)
 
 
