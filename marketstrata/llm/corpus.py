@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketstrata.operators.joins import lookup
 from marketstrata.sources.inputs import input_path
-from marketstrata.storage.scratch import materialize
 
 # This many ids take about 50 MB as a broadcast table. More are joined by a shuffle.
 _BROADCAST_IDS = 1_000_000
@@ -72,11 +71,15 @@ def with_findings(documents: DataFrame, key: Column, findings: DataFrame, how: s
 
 
 def select_ids(documents: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, or all others. Texts are shuffled only if the ids are many."""
-    ids = materialize(ids.select("doc_id").distinct())
+    """The documents whose ``doc_id`` is in ``ids``, or all others. Texts are shuffled only if the ids are many.
+
+    ``ids`` is read twice, to count and to join it, and so should come straight from stored tables.
+    """
+    name = unused_name(documents, "listed_id")
+    ids = ids.select(F.col("doc_id").alias(name))
     if ids.count() <= _BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_semi" if keep else "left_anti")
+    return documents.join(ids, F.col("doc_id") == F.col(name), "left_semi" if keep else "left_anti")
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

@@ -5,76 +5,171 @@ cut down to single bits, one per shingle, and ordered rarest first (as in Xiao,
 the first that two documents share, only the bits from there on can be shared, which limits how large the partner may
 be: the document's ``reach``. Every similar pair thus meets, within each other's reach, in the bucket of some bit.
 
-A bucket's members are first tried against its most promising one. Most buckets are then one component, and in the
-others only the outsiders need more comparisons, so a group of n near copies costs in the order of n.
+A bucket's members are first tried against its most promising one. Most buckets are then one component, so a group of n
+near copies costs in the order of n. Where a bucket stays divided, its outsiders are compared with the other members by
+the Hamming distance of short sketches, in tiles of a bounded size from which only the close pairs come out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketstrata.operators.joins import lookup, lookup_many
+from marketstrata.llm.arrays import bounds_of, ranges, rows_of, slices_of
+from marketstrata.operators.frames import named
+from marketstrata.operators.joins import lookup
 from marketstrata.storage.scratch import materialize
 
+SHORT_SKETCH_WORDS = 32
+
+_TILE_SIDE = 1024
+_PAIRS_AT_ONCE = 1 << 15
+
+_Numbers = TypeVar("_Numbers", Column, np.ndarray)
+
+
+class _Side(NamedTuple):
+    """The members on one side of some tiles, as a ragged array."""
+
+    doc_id: np.ndarray
+    size: np.ndarray
+    reach: np.ndarray
+    earlier_bit: np.ndarray
+    component: np.ndarray
+    short_sketch: np.ndarray
+    bounds: np.ndarray
 
-def _within_reach(pairs: DataFrame) -> DataFrame:
-    possible = (F.col("one.size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("one.reach"))
-    ends = "one.doc_id", "other.doc_id"
-    return (
-        pairs.where(possible & (F.col(ends[0]) != F.col(ends[1])))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .distinct()
-    )
+
+def may_be_similar(differences: _Numbers, total_size: _Numbers, threshold: Fraction) -> _Numbers:
+    """Whether two sets, with ``total_size`` shingles between them, can differ in so many and still be similar."""
+    numerator, denominator = threshold.as_integer_ratio()
+    return differences * (denominator + numerator) <= total_size * (denominator - numerator)
 
 
 def bit_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For ``doc_id`` and ``shingles``, each ``bit`` that could be a similar pair's first, with ``one`` holder of it."""
+    """For ``doc_id`` and ``shingles``, each ``bit`` that could be the first that it shares with a similar document."""
     bits = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bit"))
     shared = bits.groupBy("bit").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    from_here_on = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bit")).cast("long")
+    rarest_last = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bit")
+    from_here_on = F.row_number().over(rarest_last).cast("long")
     numerator, denominator = threshold.as_integer_ratio()
+    standing = {
+        "reach": F.floor(from_here_on * (numerator + denominator) / numerator) - F.col("size"),
+        "earlier_bit": F.coalesce(F.lead("bit").over(rarest_last), "doc_id"),
+    }
     return (
         lookup(bits, shared, "bit", "inner")
-        .withColumn("reach", F.floor(from_here_on * (numerator + denominator) / numerator) - F.col("size"))
+        .select("bit", "doc_id", "size", *named(standing))
         .where(F.col("reach") * denominator >= F.col("size") * numerator)
-        .select("bit", F.struct("doc_id", "size", "reach").alias("one"))
     )
 
 
 def pivot_pairs(buckets: DataFrame) -> DataFrame:
-    """The pairs of each bucket's members with the member that has most room for differences."""
-    room = F.col("one.reach") - F.col("one.size")
-    pivots = buckets.groupBy("bit").agg(F.max_by("one", F.struct(room, "one.doc_id")).alias("other"))
-    return _within_reach(lookup(buckets, pivots, "bit", "inner"))
-
-
-def undecided_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs within reach in a bucket that ``components``, of ``doc_id`` and ``component``, does not yet connect."""
-    placed = lookup(buckets.withColumn("doc_id", F.col("one.doc_id")), components, "doc_id")
-    one = F.col("one").withField("component", F.coalesce("component", "doc_id"))
-    members = materialize(placed.select("bit", one.alias("one")))
-    largest = F.max(F.struct("members", "component")).alias("largest")
+    """The pairs of each bucket's members with the member that has most room for differences, if within reach."""
+    room = F.col("reach") - F.col("size")
+    pivots = buckets.groupBy("bit").agg(F.max(F.struct(room, "doc_id", "size", "reach")).alias("pivot"))
+    within_reach = (F.col("size") <= F.col("pivot.reach")) & (F.col("pivot.size") <= F.col("reach"))
+    ends = F.col("doc_id"), F.col("pivot.doc_id")
+    return (
+        lookup(buckets, pivots, "bit", "inner")
+        .where(within_reach & (ends[0] != ends[1]))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    )
+
+
+def _contenders(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of divided buckets, once as a partner and, if it can be the smaller of a pair, also as ``is_left``.
+
+    A pair needs an outsider, one that is not in the bucket's largest component. So those on the left meet the partners
+    of the same ``bit`` that are ``outside``, and only if they are outsiders themselves also the others.
+    """
+    members = lookup(buckets, components, "doc_id").withColumn("component", F.coalesce("component", "doc_id"))
+    largest = F.max(F.struct("members", "component"))["component"].alias("largest")
     smallest, widest = F.min("smallest").alias("smallest"), F.max("widest").alias("widest")
     divided = (
-        members.groupBy("bit", "one.component")
-        .agg(F.count("*").alias("members"), F.min("one.size").alias("smallest"), F.max("one.reach").alias("widest"))
+        members.groupBy("bit", "component")
+        .agg(F.count("*").alias("members"), F.min("size").alias("smallest"), F.max("reach").alias("widest"))
         .groupBy("bit")
         .agg(F.count("*").alias("components"), largest, smallest, widest)
         .where(F.col("components") > 1)
     )
-    contenders = materialize(
+    is_outsider, can_be_smaller = F.col("component") != F.col("largest"), F.col("reach") >= F.col("size")
+
+    def role(is_left: bool, outside: Column | bool) -> Column:
+        return F.struct(*named({"is_left": is_left, "outside": outside}))
+
+    roles = F.array(
+        role(False, is_outsider),
+        F.when(can_be_smaller, role(True, True)),
+        F.when(can_be_smaller & is_outsider, role(True, False)),
+    )
+    return (
         lookup(members, divided, "bit", "inner")
-        .where((F.col("one.reach") >= F.col("smallest")) & (F.col("one.size") <= F.col("widest")))
-        .select("bit", "one", (F.col("one.component") != F.col("largest.component")).alias("outsider"))
+        .where((F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("widest")))
+        .select(*members.columns, F.inline(F.array_compact(roles)))
+    )
+
+
+def _tiles(contenders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each combination of a block of those on the ``left`` with a block of their partners on the ``right``."""
+    group, is_left = ["bit", "outside"], F.col("is_left")
+    blocks = {"rows": F.ceil(F.count_if(is_left) / _TILE_SIDE), "columns": F.ceil(F.count_if(~is_left) / _TILE_SIDE)}
+    grids = contenders.groupBy(*group).agg(*named(blocks)).where(F.least("rows", "columns") > 0)
+    own = F.pmod(F.xxhash64("doc_id"), F.when(is_left, F.col("rows")).otherwise(F.col("columns")))
+    others = F.sequence(F.lit(0), F.when(is_left, F.col("columns")).otherwise(F.col("rows")) - 1)
+    tile = F.when(is_left, F.array(own, "other")).otherwise(F.array("other", own))
+    member = F.struct(*_Side._fields[:-1])
+    return (
+        lookup(lookup(contenders, grids, group, "inner"), sets, "doc_id", "inner")
+        .withColumn("other", F.explode(others))
+        .groupBy(*group, tile)
+        .agg(
+            F.collect_list(F.when(is_left, member)).alias("left"),
+            F.collect_list(F.when(~is_left, member)).alias("right"),
+        )
+        .select("left", "right")
     )
 
-    # The smaller document of a pair must reach at least its own size, and at least one of the two is an outsider.
-    meets = F.explode(F.when(F.col("outsider"), F.lit([False, True])).otherwise(F.lit([True])))
-    smaller = contenders.where(F.col("one.reach") >= F.col("one.size")).withColumn("outsider", meets)
-    group = F.struct("bit", "outsider").alias("group")
-    partners = contenders.select(group, F.col("one").alias("other"))
-    pairs = lookup_many(partners, smaller.select(group, "one"), "group", "inner")
-    return _within_reach(pairs.where(F.col("one.component") != F.col("other.component")))
+
+def _side(lists: pa.ListArray) -> _Side:
+    *numbers, sketches = lists.flatten().flatten()
+    matrix = sketches.flatten().to_numpy().view(np.uint64).reshape(-1, SHORT_SKETCH_WORDS)
+    return _Side(*(column.to_numpy() for column in numbers), matrix, bounds_of(lists.value_lengths().to_numpy()))
+
+
+def _close_pairs(left: _Side, right: _Side, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    tiles = rows_of(left.bounds)
+    firsts, counts = right.bounds[tiles], np.diff(right.bounds)[tiles]
+    for chunk in slices_of(counts, _PAIRS_AT_ONCE):
+        one, other = np.repeat(np.arange(chunk.start, chunk.stop), counts[chunk]), ranges(firsts[chunk], counts[chunk])
+        # A pair that has the same bit before this one is dealt with in that bit's bucket.
+        is_new = left.earlier_bit[one] != right.earlier_bit[other]
+        one, other = one[is_new], other[is_new]
+        is_smaller = left.size[one] < right.size[other] + (left.doc_id[one] < right.doc_id[other])
+        is_open = is_smaller & (right.size[other] <= left.reach[one]) & (left.component[one] != right.component[other])
+        one, other = one[is_open], other[is_open]
+        distances = np.bitwise_count(left.short_sketch[one] ^ right.short_sketch[other]).sum(axis=1, dtype=np.int64)
+        is_close = may_be_similar(distances, left.size[one] + right.size[other], threshold)
+        if is_close.any():
+            a, b = np.sort([left.doc_id[one[is_close]], right.doc_id[other[is_close]]], axis=0)
+            yield pa.record_batch({"a": a, "b": b, "distance": distances[is_close]})
+
+
+def undecided_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``a < b`` that may be similar and are not yet connected, with the ``distance`` of their sketches.
+
+    ``components`` has ``doc_id`` and ``component``, and ``sets`` has ``doc_id`` and ``short_sketch``.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _close_pairs(_side(batch["left"]), _side(batch["right"]), threshold)
+
+    tiles = _tiles(materialize(_contenders(buckets, components)), sets)
+    return tiles.mapInArrow(compare, "a long, b long, distance long").distinct()

@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 
 from marketstrata.llm.arrays import as_lists, as_struct, mixed, row_sums
 from marketstrata.llm.corpus import one_row_per_id, read_documents, select_ids
-from marketstrata.llm.crowds import bit_buckets, pivot_pairs, undecided_pairs
+from marketstrata.llm.crowds import SHORT_SKETCH_WORDS, bit_buckets, may_be_similar, pivot_pairs, undecided_pairs
 from marketstrata.llm.pigeonhole import match_parts
 from marketstrata.llm.sketches import folded_sketches, shingle_sets, sketch_parts
 from marketstrata.llm.tasks import over_texts
 from marketstrata.operators.components import connected_components
 from marketstrata.operators.joins import lookup
+from marketstrata.operators.ranking import top_per_group
 from marketstrata.storage.scratch import materialize, materialize_with
 
+# So many close pairs per document are verified ahead of the others, most of which that makes needless.
+_TRIED_FIRST = 4
+
 
 class Similarity(NamedTuple):
     """The outcome of the join.
@@ -54,7 +58,8 @@ def _profiles(documents: DataFrame, width: int, threshold: Fraction) -> DataFram
     return documents.select("doc_id", profiled.alias("profile")).select("doc_id", "profile.*")
 
 
-def _classes(profiles: DataFrame) -> DataFrame:
+def _classes(profiles: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each document's class, and as ``needed`` how many uncrowded parts it surely shares with every similar one."""
     fingerprint = ["size", "high", "low"]
     repeated = (
         profiles.where(F.col("size") > 0)
@@ -62,9 +67,11 @@ def _classes(profiles: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    classified = lookup(profiles, repeated, fingerprint)
+    crowded = matches.where(F.col("a") == F.col("b")).select(F.col("a").alias("doc_id"), "parts")
+    classified = lookup(lookup(profiles, repeated, fingerprint), crowded, "doc_id")
+    needed = (F.col("spare_parts") + 1 - F.coalesce("parts", F.lit(0))).alias("needed")
     class_id = F.coalesce("class_id", "doc_id").alias("class_id")
-    return classified.select("doc_id", F.col("size").alias("n_shingles"), class_id, "spare_parts")
+    return classified.select("doc_id", F.col("size").alias("n_shingles"), class_id, needed)
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, value: Column | str) -> DataFrame:
@@ -74,19 +81,15 @@ def _with_both(pairs: DataFrame, table: DataFrame, value: Column | str) -> DataF
     return pairs
 
 
-def _pigeonhole_candidates(matches: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs of classes that share enough parts to be similar, and the classes of which that proves nothing."""
-    crowded = matches.where(F.col("a") == F.col("b")).select(F.col("a").alias("doc_id"), "parts")
-    # A document shares at least this many uncrowded parts with every similar one.
-    needed = (F.col("spare_parts") + 1 - F.coalesce("parts", F.lit(0))).alias("needed")
-    demands = materialize(lookup(classes, crowded, "doc_id").select("doc_id", "class_id", needed))
+def _pigeonhole_candidates(matches: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs of classes that share enough parts to be similar."""
     ends = F.col("of_a.class_id"), F.col("of_b.class_id")
-    pairs = (
-        _with_both(matches.where(F.col("a") != F.col("b")), demands, F.struct("class_id", "needed"))
+    return (
+        _with_both(matches.where(F.col("a") != F.col("b")), classes, F.struct("class_id", "needed"))
         .where((ends[0] != ends[1]) & (F.col("parts") >= F.greatest("of_a.needed", "of_b.needed")))
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .distinct()
     )
-    return pairs.distinct(), demands.where(F.col("needed") <= 0).select(F.col("class_id").alias("doc_id"))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -99,7 +102,8 @@ def hamming_distance(one: Column, other: Column) -> Column:
 
     def folded(sketch: Column, word: Column) -> Column:
         positions = F.sequence(word, F.size(sketch) - 1, words)
-        return F.aggregate(positions, F.lit(0).cast("long"), lambda bits, position: bits.bitwiseXOR(sketch[position]))
+        merged = F.aggregate(positions, F.lit(0).cast("long"), lambda bits, position: bits.bitwiseXOR(sketch[position]))
+        return F.when(F.size(sketch) == words, sketch[word]).otherwise(merged)
 
     def add_word(distance: Column, word: Column) -> Column:
         return distance + F.bit_count(folded(one, word).bitwiseXOR(folded(other, word)))
@@ -110,17 +114,18 @@ def hamming_distance(one: Column, other: Column) -> Column:
 def _close_in_sketch(pairs: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
     sizes = F.col("of_a.size"), F.col("of_b.size")
     differences = F.greatest(F.abs(sizes[0] - sizes[1]), hamming_distance(F.col("of_a.sketch"), F.col("of_b.sketch")))
-    numerator, denominator = threshold.as_integer_ratio()
-    close = differences * (denominator + numerator) <= (sizes[0] + sizes[1]) * (denominator - numerator)
+    close = may_be_similar(differences, sizes[0] + sizes[1], threshold)
     return _with_both(pairs, profiles, F.struct("size", "sketch")).where(close).select("a", "b")
 
 
 def _sets(documents: DataFrame, width: int) -> DataFrame:
-    def shingles(texts: pa.Array) -> pa.Array:
-        hashes, bounds = shingle_sets(texts, width)
-        return as_lists(hashes.view(np.int64), bounds)
+    def spell_out(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, width)
+        short_sketches = as_lists(*folded_sketches(sets, SHORT_SKETCH_WORDS))
+        return as_struct(shingles=as_lists(sets.hashes.view(np.int64), sets.bounds), short_sketch=short_sketches)
 
-    return documents.select("doc_id", over_texts(shingles, "array<long>").alias("shingles"))
+    spelt_out = over_texts(spell_out, "shingles array<long>, short_sketch array<long>")
+    return documents.select("doc_id", spelt_out.alias("set")).select("doc_id", "set.*")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -133,8 +138,31 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     return similar.select("a", "b", (F.col("shared") / union).alias("jaccard"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links.select("a", "b")).select(F.col("node").alias("doc_id"), "component"))
+def _components(stored_links: DataFrame) -> DataFrame:
+    components = connected_components(stored_links.select("a", "b"), stored=True)
+    return components.select(F.col("node").alias("doc_id"), "component")
+
+
+def _between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose documents are not connected, with their components as ``of_a`` and ``of_b``."""
+    for end in "ab":
+        own = f"of_{end}"
+        pairs = lookup(pairs, components.toDF(end, own), end).withColumn(own, F.coalesce(own, end))
+    return pairs.where(F.col("of_a") != F.col("of_b"))
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components once ``links`` are added. Only the small graph of the components that they join is solved."""
+    merges = _components(materialize(_between_components(links, components).select("of_a", "of_b").toDF("a", "b")))
+    moved = lookup(components, merges.toDF("component", "merged"), "component")
+    known = moved.select("doc_id", F.coalesce("merged", "component").alias("component"))
+    return materialize(known.union(merges).distinct())
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The pairs that are among the few closest of either of their documents."""
+    from_both_ends = pairs.withColumn("doc_id", F.explode(F.array("a", "b")))
+    return top_per_group(from_both_ends, ["doc_id"], ["distance", F.xxhash64("a", "b")], _TRIED_FIRST)
 
 
 def jaccard_join(
@@ -155,22 +183,32 @@ def jaccard_join(
         raise ValueError("The threshold must be above 0 and at most 1.")
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     profiles, measured = materialize_with(_profiles(documents, width, ratio), shingles=F.sum("size"))
-    classes = materialize(_classes(profiles))
-
     matches = materialize(match_parts(documents, measured["shingles"] or 0, width, ratio, most_holders))
-    paired, crowd = _pigeonhole_candidates(matches, classes)
-    candidates = materialize(_close_in_sketch(paired, profiles, ratio))
+    classes = materialize(_classes(profiles, matches))
+    candidates = materialize(_close_in_sketch(_pigeonhole_candidates(matches, classes), profiles, ratio))
+
+    crowd = classes.where(F.col("needed") <= 0).select(F.col("class_id").alias("doc_id"))
     sets = materialize(_sets(select_ids(documents, _ends(candidates).union(crowd)), width))
     buckets = materialize(bit_buckets(select_ids(sets, crowd), ratio))
 
     tried = materialize(candidates.union(pivot_pairs(buckets)).distinct())
     links = _verified(tried, sets, ratio)
-    components = _components(links)
-    undecided = undecided_pairs(buckets, components.limit(0) if all_links else components)
-    undecided = materialize(_close_in_sketch(undecided.join(tried, ["a", "b"], "left_anti"), profiles, ratio))
-    if not undecided.isEmpty():
-        links = links.union(_verified(undecided, select_ids(sets, _ends(undecided)), ratio))
-        components = _components(links)
+    components = materialize(_components(links))
+
+    def connected() -> DataFrame:
+        return components.limit(0) if all_links else components
+
+    undecided = undecided_pairs(buckets, connected(), sets, ratio)
+    for is_last in (False, True):
+        undecided = _between_components(undecided.join(tried, ["a", "b"], "left_anti"), connected())
+        undecided = materialize(undecided.select("a", "b", "distance"))
+        if undecided.isEmpty():
+            break
+        tried = (undecided if is_last else _closest(undecided)).select("a", "b").distinct()
+        promising = materialize(_close_in_sketch(tried, profiles, ratio))
+        found = _verified(promising, select_ids(sets, _ends(promising)), ratio)
+        if not found.isEmpty():
+            links, components = links.union(found), _merged(components, found)
 
     members = lookup(classes, components.toDF("class_id", "component"), "class_id")
     component = F.coalesce("component", "class_id").alias("component_id")
@@ -180,7 +218,7 @@ def jaccard_join(
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """One unchanged row of each group of near duplicates, that of its lowest id, and all rows without an id."""
     members = jaccard_join(documents, width, threshold).members
-    redundant = members.where(F.col("doc_id") != F.col("component_id"))
+    redundant = materialize(members.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     return select_ids(one_row_per_id(documents), redundant, keep=False).union(documents.where(F.col("doc_id").isNull()))
 
 

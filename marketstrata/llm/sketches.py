@@ -78,9 +78,10 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     return ShingleSets(hashes[different], np.searchsorted(different, bounds))
 
 
-def folded_sketches(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
-    """Each sketch folded to a power of two of 64-bit words, as a ragged array."""
-    words = 1 << np.ceil(np.log2(np.maximum(sets.sizes * _FOLDED_BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
+def folded_sketches(sets: ShingleSets, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each sketch folded to a power of two of 64-bit words, ``width`` or else as fits its set, as a ragged array."""
+    fitting = 1 << np.ceil(np.log2(np.maximum(sets.sizes * _FOLDED_BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
+    words = np.full_like(fitting, width) if width else fitting
     bounds, owners = bounds_of(words), rows_of(sets.bounds)
     bits = 64 * bounds[owners] + (sets.hashes.view(np.int64) & (64 * words[owners] - 1))
     parities = np.bincount(bits, minlength=64 * bounds[-1]).astype(np.uint8) & 1

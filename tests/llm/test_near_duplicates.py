@@ -1,6 +1,7 @@
 """The parity-sketch join against comparing all pairs."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketstrata.llm import near_duplicates, pigeonhole
+from marketstrata.llm import crowds, near_duplicates, pigeonhole
 from marketstrata.llm.arrays import as_lists
 from marketstrata.llm.sketches import folded_sketches, shingle_sets
 from marketstrata.operators.frames import constant_rows
@@ -63,27 +64,56 @@ def test_the_hamming_distance_never_exceeds_the_symmetric_difference(spark):
     assert sum(row[0] for row in distances) > 0.3 * sum(row[1] for row in distances)
 
 
-@pytest.mark.parametrize(
-    ("width", "threshold", "most_holders", "all_links"),
-    [(5, 0.75, 8, False), (5, 0.75, 1000, True), (5, 0.75, 1, True), (2, 0.5, 3, False), (3, 0.9, 8, True)],
-)
-def test_the_join_finds_what_comparing_all_pairs_finds(spark, monkeypatch, width, threshold, most_holders, all_links):
-    monkeypatch.setattr(pigeonhole, "_SHINGLES_PER_SLOT", 200)
-    texts = mixed_texts()
-    members, links = brute_force(texts, width, threshold)
-    found = near_duplicates.jaccard_join(
-        documents_of(spark, numbered(texts)), width, threshold, most_holders, all_links
-    )
-    assert rows_of(found.members) == members
-    assert rows_of(found.links) == links if all_links else set(rows_of(found.links)) <= set(links)
+def centreless_family():
+    """Texts that each change three other words of an original that is not among them, and so are rarely similar."""
+    words, dice = prose(0, 150).split(), random.Random(0)
+    changes = [dice.sample(range(4, 146), 3) for _ in range(400)]
+    return [" ".join(str(dice.random()) if at in own else word for at, word in enumerate(words)) for own in changes]
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark):
+def large_group():
     original = prose(0, 150)
-    texts = [original, *(edited(original, seed, 1) for seed in range(3000))]
-    found = near_duplicates.jaccard_join(documents_of(spark, numbered(texts)))
-    assert rows_of(found.members.groupBy("component_id").count()) == [(0, len(texts))]
-    assert found.links.count() < 10 * len(texts)
+    return [original, *(edited(original, seed, 1) for seed in range(3000))]
+
+
+# The texts, shingle width, threshold, most holders of a part, and whether all links are asked for.
+CASES = {
+    "as usual": (mixed_texts, 5, 0.75, 8, False),
+    "no part crowded": (mixed_texts, 5, 0.75, 1000, True),
+    "every part crowded": (mixed_texts, 5, 0.75, 1, True),
+    "loose": (mixed_texts, 2, 0.5, 3, False),
+    "strict": (mixed_texts, 3, 0.9, 8, True),
+    "no centre": (centreless_family, 5, 0.75, 8, False),
+}
+
+
+@pytest.fixture(scope="module")
+def joins(spark):
+    """The members and links of all cases, worked out side by side since each leaves most cores idle."""
+
+    def join(texts, *options):
+        found = near_duplicates.jaccard_join(documents_of(spark, numbered(texts())), *options)
+        return rows_of(found.members), rows_of(found.links)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
+        patch.setattr(pigeonhole, "_SHINGLES_PER_SLOT", 200)
+        patch.setattr(crowds, "_TILE_SIDE", 40)
+        patch.setattr(near_duplicates, "_TRIED_FIRST", 1)
+        return {name: pool.submit(join, *case) for name, case in {**CASES, "large group": [large_group]}.items()}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_the_join_finds_what_comparing_all_pairs_finds(joins, name):
+    texts, width, threshold, _, all_links = CASES[name]
+    members, links = brute_force(texts(), width, threshold)
+    found_members, found_links = joins[name].result()
+    assert found_members == members
+    assert found_links == links if all_links else set(found_links) < set(links)
+
+
+def test_a_large_group_of_near_copies_takes_few_comparisons(joins):
+    members, links = joins["large group"].result()
+    assert [component for _, _, component, _ in members] == [0] * 3001 and len(links) < 10 * len(members)
 
 
 def test_one_row_of_each_group_stays(spark):
