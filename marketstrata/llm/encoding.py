@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from marketstrata.llm.arrays import Words, as_lists, as_strings, bounds_of, raw_bytes, split_words, text_slices
@@ -58,20 +61,35 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._type = pa.list_(pa.from_numpy_dtype(np.dtype(f"u{id_bytes(self._tokenizer, end_id)}")))
-        self._word_ids = WordMemo(self._encode)
+        self._id_type = f"u{id_bytes(self._tokenizer, end_id)}"
+        plain, model_alone = pa.array(["a", "the", "unbelievably", ascii_lowercase]), Tokenizer(self._tokenizer.model)
+        is_enough = self._encode(plain, model_alone).equals(self._encode(plain)) and not any(
+            token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values()
+        )
+        self._plain_tokenizer = model_alone if is_enough else self._tokenizer
+        self._word_ids = WordMemo(self._encode_words)
         probe = pa.array([_PROBE])
         wanted, cutters = self._encode(probe).flatten(), (_bare_words, split_words, _whole_texts)
         self._cut = next(cut for cut in cutters if self._encode(cut(probe).values).flatten().equals(wanted))
         self.word_by_word = self._cut is not _whole_texts
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
+    def _encode(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> pa.ListArray:
+        encode_batch = (tokenizer or self._tokenizer).encode_batch_fast
+
         def encode(chunk: slice) -> pa.ListArray:
-            encodings = self._tokenizer.encode_batch_fast(texts[chunk].to_pylist(), add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], self._type)
+            encodings = encode_batch(texts[chunk].to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._id_type)
+            return as_lists(ids, bounds_of(np.fromiter(map(len, encodings), np.int64)))
 
         return pa.concat_arrays([encode(chunk) for chunk in text_slices(texts, _LIBRARY_BYTES)])
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of nothing but a to z skip the normalising and splitting, if those would leave them as they are."""
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = [self._encode(words.take(plain), self._plain_tokenizer), self._encode(words.take(others))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, others])))
+
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         units, text_bounds = self._cut(texts)
         encoded = pa.Array.take(*self._word_ids(units)) if self.word_by_word else self._encode(units)
