@@ -93,16 +93,17 @@ def remove_boilerplate(
     documents: DataFrame,
     host: str = "source",
     max_documents: int = 5,
-    max_share: float = 0.001,
+    max_share: float = 0.0,
     min_chars_left: int = 100,
     min_share_left: float = 0.3,
 ) -> DataFrame:
     """Add ``kept_text`` without the host's boilerplate, ``n_lines_removed``, ``chars_left`` and ``depleted``.
 
     Lines are compared trimmed, in lower case, with runs of blanks and of digits made alike. A line is boilerplate on a
-    host if more than ``max_documents`` documents and more than ``max_share`` of the host's documents hold it; it then
-    goes from all of them. A document is depleted if it loses lines and retains fewer than ``min_chars_left`` code
-    points or less than ``min_share_left`` of those it had.
+    host if more than ``max_documents`` of its documents hold it, however large the host is; it then goes from all of
+    them. Setting ``max_share`` spares the lines that at most that share of the host's documents hold. A document is
+    depleted if it loses lines and retains fewer than ``min_chars_left`` code points or less than ``min_share_left`` of
+    those it had.
 
     Blank lines always stay, so a null or empty text loses nothing and is not depleted. Null and empty hosts are one
     host. Rows that share an id count as one document and each get their result; rows without an id are not counted.
@@ -114,15 +115,13 @@ def remove_boilerplate(
         .withColumns({"hash": F.xxhash64(_normalised(F.col("line"))), "chars": F.length("line") + 1})
         .drop("line")
     )
-    host_sizes = documents.groupBy(host_hash.alias("host")).agg(F.count_distinct("doc_id").alias("host_documents"))
     counted = lines.groupBy("host", "hash").agg(F.count_distinct("row.doc_id").alias("documents"))
-    boilerplate = (
-        lookup(counted.where(F.col("documents") > max_documents), host_sizes, "host", "inner")
-        .where(F.col("documents") > max_share * F.col("host_documents"))
-        .select("host", "hash")
-    )
+    boilerplate = counted.where(F.col("documents") > max_documents)
+    if max_share:
+        sizes = documents.groupBy(host_hash.alias("host")).agg(F.count_distinct("doc_id").alias("size"))
+        boilerplate = lookup(boilerplate, sizes, "host", "inner").where(F.col("documents") > max_share * F.col("size"))
     removed = (
-        lookup(lines, materialize(boilerplate), ["host", "hash"], "left_semi")
+        lookup(lines, materialize(boilerplate.select("host", "hash")), ["host", "hash"], "left_semi")
         .groupBy("row")
         .agg(F.collect_set(F.struct("position", "chars")))
     )

@@ -22,9 +22,9 @@ WITH texts AS (
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), boilerplate AS (
     SELECT host, form, true AS removed
-    FROM filled_lines JOIN (SELECT host, count(*) AS host_documents FROM texts GROUP BY host) USING (host)
-    GROUP BY host, form, host_documents
-    HAVING count(DISTINCT doc_id) > greatest(5, 0.001 * host_documents)
+    FROM filled_lines
+    GROUP BY host, form
+    HAVING count(DISTINCT doc_id) > 5
 ), line_totals AS (
     SELECT
         doc_id,

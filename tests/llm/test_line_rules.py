@@ -82,6 +82,18 @@ def test_boilerplate_is_counted_per_host_and_depletes_what_has_little_else(spark
     ]
 
 
+@pytest.mark.parametrize("host_size", [500, 50_000])
+def test_a_shared_passage_gets_the_same_verdict_on_a_host_of_any_size(spark, tmp_path, host_size):
+    # Made-up passages that 20, 6 and 5 documents share, on a host that is filled up with one-word texts.
+    texts = [prose(1, 60)] * 20 + [prose(2, 60)] * 6 + [prose(3, 60)] * 5
+    texts += ["filler"] * (host_size - len(texts))
+    folder = write_corpus(tmp_path, [(doc_id, text, None, "web") for doc_id, text in numbered(texts)])
+    verdicts = quality_rule_verdicts(spark, folder).toArrow().sort_by("doc_id")
+    assert verdicts["kept"][:31].to_pylist() == [False] * 26 + [True] * 5
+    assert verdicts["n_lines_removed"][:31].to_pylist() == [1] * 26 + [0] * 5
+    assert_same_rows(verdicts, expected(folder, "quality_rule_verdicts"))
+
+
 def test_the_measures_are_worked_out_once_and_only_if_they_are_read(spark, sample_dir):
     def sorts(rows):
         return rows._jdf.queryExecution().optimizedPlan().toString().count("sort_array")
