@@ -2,7 +2,7 @@
 
 The restored text is scored by a logistic model over word stems: the beginnings of words, and whole words. A stem counts
 once for each different word that has it, and its weight is never negative, so no amount of harmless words can outvote
-an insult. A sparsity penalty leaves a short, readable lexicon.
+an insult. A sparsity penalty chooses among all suspect stems, so the lexicon is as long as the labels call for.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketstrata.llm.arrays import LETTERS_AND_DIGITS, as_lists, bounds_of, ranges, rows_of, split_words
 from marketstrata.llm.corpus import held_out, read_documents, read_labels
 from marketstrata.llm.deobfuscation import Restorer, fit_character_model, restore_texts
-from marketstrata.llm.fitting import SparseRows, labelled_sample, minimise, sigmoid
+from marketstrata.llm.fitting import SparseRows, dot, labelled_sample, minimise, sigmoid
 from marketstrata.llm.tasks import over_texts, per_worker
 from marketstrata.storage.scratch import materialize, materialize_with, scratch_scope
 
@@ -51,8 +51,8 @@ def _stem_occurrences(texts: pa.Array, stems: pa.Array) -> tuple[np.ndarray, np.
     return occurrences, bounds_of(counts[numbers])[owners.searchsorted(np.arange(len(bounds)))]
 
 
-def _suspect_stems(examples: DataFrame, most: int) -> list[str]:
-    """The stems that toxic examples have most significantly more often than their share of all words suggests."""
+def _suspect_stems(examples: DataFrame) -> list[str]:
+    """All stems that toxic examples have more than once, and more often than their share of all words suggests."""
     words = over_texts(lambda texts: as_lists(*split_words(texts, LETTERS_AND_DIGITS)), "array<string>")
     uses = examples.select("label", F.explode(F.array_distinct(words)).alias("word"))
     totals = {"uses": F.sum("uses"), "toxic": F.sum("toxic")}
@@ -68,27 +68,32 @@ def _suspect_stems(examples: DataFrame, most: int) -> list[str]:
         .groupBy("stem")
         .agg(*(total.alias(name) for name, total in totals.items()))
         .where((toxic > 1) & (toxic > expected))
-        .orderBy(F.desc(toxic * F.log(toxic / expected) - toxic + expected), "stem")
     )
-    return [row.stem for row in suspects.limit(most).collect()]
+    return sorted(suspects.select("stem").toArrow()["stem"].to_pylist())
 
 
 def _fit_weights(features: SparseRows, labels: np.ndarray, width: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Each weight is the square of a parameter, which keeps it positive and makes its lasso penalty smooth."""
+    """Each weight is the scaled square of a parameter, which keeps it positive and makes its lasso penalty smooth.
+
+    Of many ordinary stems, some lean towards the toxic examples by chance, by about the root of their number of uses.
+    So a stem's penalty grows with the root of its harmless uses, and one that has none pays just ``penalty``.
+    """
+    scales = 1 / np.sqrt(1 + features.transposed_times(1 - labels, width))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         roots, bias = point[:-1], point[-1]
-        scores = features.times(roots**2) + bias
+        scores = features.times(scales * roots**2) + bias
         errors = sigmoid(scores) - labels
-        value = (np.logaddexp(0, scores) - labels * scores).sum() + penalty * (roots @ roots)
-        return value, np.append(2 * roots * (features.transposed_times(errors, width) + penalty), errors.sum())
+        value = (np.logaddexp(0, scores) - labels * scores).sum() + penalty * dot(roots, roots)
+        slopes = scales * features.transposed_times(errors, width) + penalty
+        return value, np.append(2 * roots * slopes, errors.sum())
 
     best = minimise(loss, np.append(np.full(width, 0.1), -3.0), _MOST_STEPS)
-    return np.round(best[:-1] ** 2, 3), float(best[-1])
+    return np.round(scales * best[:-1] ** 2, 3), float(best[-1])
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_stems: int = 500, penalty: float = 0.3
+    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000, penalty: float = 0.3
 ) -> ToxicityModel:
     """Count the character model on all documents, and learn the lexicon from at most ``max_examples`` labelled ones.
 
@@ -100,11 +105,11 @@ def fit_toxicity_model(
         sample = labelled_sample(documents, labels.select("doc_id", F.col("toxic").cast("int")), max_examples)
         restored = restore_texts(sample, character_model)
         restored = materialize(restored.select("doc_id", "label", F.col("restored_text").alias("text")))
-        stems = pa.array(_suspect_stems(restored, max_stems), pa.string())
+        stems = pa.array(_suspect_stems(restored), pa.string())
         found = over_texts(lambda texts: as_lists(*_stem_occurrences(texts, stems)), "array<int>")
         examples = restored.select("doc_id", "label", found.alias("stems")).toArrow().sort_by("doc_id")
     lists = examples["stems"].combine_chunks()
-    columns = lists.flatten().to_numpy()
+    columns = lists.flatten().to_numpy().astype(np.intp)
     features = SparseRows(columns, np.ones(len(columns)), bounds_of(lists.value_lengths().to_numpy()))
     weights, bias = _fit_weights(features, examples["label"].to_numpy(), len(stems), penalty)
     lexicon = {stem: weight for stem, weight in zip(stems.to_pylist(), weights.tolist(), strict=True) if weight}

@@ -74,6 +74,18 @@ def test_a_disguised_insult_counts_like_a_plain_one_even_at_the_end_of_a_long_te
     assert all(0 < row.score < 1 for row in scored)
 
 
+def test_rare_insults_are_learnt_however_many_commoner_ones_there_are(spark):
+    # 700 made-up insults: the first 600 are in five examples each, the others in three.
+    insults = ["".join(letters) + "x" for letters in product("bdfgh", "aeiou", "jlvwzcq", "aeou")]
+    uses = [insult for number, insult in enumerate(insults) for _ in range(5 if number < 600 else 3)]
+    endings = uses + [""] * 5000
+    examples = documents_of(spark, [(seed, f"{prose(seed, 8)} {ending}") for seed, ending in numbered(endings)])
+    labels = constant_rows(spark, numbered(int(bool(ending)) for ending in endings), "doc_id long, toxic int")
+    unseen = [(seed, f"{prose(10_000 + seed, 8)} {ending}") for seed, ending in numbered(insults + [""] * 300)]
+    scored = toxicity.score_toxicity(documents_of(spark, unseen), toxicity.fit_toxicity_model(examples, labels))
+    assert [row.predicted for row in scored.orderBy("doc_id").collect()] == [1] * 700 + [0] * 300
+
+
 def test_without_a_toxic_example_nothing_is_flagged(spark):
     documents = documents_of(spark, numbered(["idiot", "kati"]))
     labels = constant_rows(spark, [(0, None), (1, 0), (7, 1), (None, 1)], "doc_id long, toxic int")
