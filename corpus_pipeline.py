@@ -26,8 +26,9 @@ from marketstrata.storage.scratch import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are not clearly in any one of the corpus's languages.
 
-    So null and empty texts go, as do texts tied between languages, and all texts if no document has a ``lang`` to learn
-    from. Each row is judged on its own, repeated or not.
+    So null and empty texts go, as do texts tied between languages, texts of which over 35% is in other languages or in
+    none that was learnt, and all texts if no document has a ``lang`` to learn from. Each row is judged on its own,
+    repeated or not.
     """
     return keep_identified(docs, corpus_language_model(docs))
 

@@ -4,6 +4,9 @@ Each language has its own probabilities for the same pieces. The likelihood of a
 segmentations, found by the forward algorithm, so no language is judged by a segmentation that suits another. Texts are
 lower-cased and cut at ASCII characters other than letters; the sum is then a product over words, and each different
 word is worked out only once.
+
+The posterior only says which learnt language is likeliest, and nears 1 for almost any long text. Whether a text is in
+that language is told by the share of it that the language explains, which does not grow with its length.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstrata.llm.arrays import LETTERS, Words, as_lists, as_struct, row_sums, split_words
+from marketstrata.llm.arrays import LETTERS, Words, as_lists, as_struct, row_sums, rows_of, split_words
 from marketstrata.llm.corpus import held_out, read_documents, tokenizer_file, unused_name, whole_text
 from marketstrata.llm.segmentation import Vocabulary, expected_counts, log_likelihoods, read_pieces
 from marketstrata.llm.tasks import CHUNK_BYTES, WordMemo, over_texts, per_worker
@@ -31,6 +34,8 @@ _POOLED_SHARE, _UNIFORM_SHARE = 0.01, 0.001
 # Up to this many languages, memory per byte of text is small enough for chunks of the usual size.
 _FEW_LANGUAGES = 16
 _TICKETS = 1 << 40
+# A word is foreign to a language if it is this many times likelier otherwise, so words that languages share are not.
+_FOREIGN_ODDS = 20
 
 
 class LanguageModel(NamedTuple):
@@ -99,51 +104,93 @@ def fit_language_model(
     return LanguageModel(list(sizes), vocabulary, log_probabilities)
 
 
+def _explained_shares(words: Words, scores: np.ndarray, positions: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """For each text, the share by bytes of its words with a letter that are not foreign to its one of ``languages``.
+
+    ``scores`` has a row of log likelihoods per different word, and ``positions`` the row of each of the ``words``.
+    """
+    uses = np.empty(len(scores), np.int64)
+    uses[positions] = np.arange(len(positions))
+    different = words.values.take(uses)
+    sizes = pc.if_else(pc.match_substring_regex(different, r"\pL"), pc.binary_length(different), 0).to_numpy()
+    explained = sizes[:, None] * (scores.max(axis=1, keepdims=True) - scores < np.log(_FOREIGN_ODDS))
+    own = row_sums(explained[positions, languages[rows_of(words.bounds)]], words.bounds)
+    return own / np.maximum(row_sums(sizes[positions], words.bounds), 1)
+
+
 class _Identifier:
-    def __init__(self, model: LanguageModel) -> None:
-        self._model = model
+    def __init__(self, model: LanguageModel, with_share: bool) -> None:
+        self._model, self._with_share = model, with_share
+        self._columns = model.log_probabilities
+        if with_share:
+            # Equally likely pieces stand for random letters and for all languages that were not learnt.
+            uniform = np.full(len(self._columns), -np.log(len(self._columns)), np.float32)
+            self._columns = np.column_stack([self._columns, uniform])
         self._word_scores = WordMemo(self._log_likelihoods)
 
     def _log_likelihoods(self, words: pa.Array) -> pa.Array:
-        languages, vocabulary, log_probabilities = self._model
-        scores = log_likelihoods(words, vocabulary, log_probabilities).astype(np.float32)
-        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(languages))
+        scores = log_likelihoods(words, self._model.vocabulary, self._columns).astype(np.float32)
+        return pa.FixedSizeListArray.from_arrays(scores.ravel(), self._columns.shape[1])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
         scores, positions = self._word_scores(words.values)
-        by_language = scores.flatten().to_numpy().reshape(-1, len(self._model.languages)).T
+        by_word = scores.flatten().to_numpy().reshape(-1, self._columns.shape[1])
+        by_language = by_word.T[: len(self._model.languages)]
         totals = np.stack([row_sums(own.astype(float)[positions], words.bounds) for own in by_language])
         posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        best = pa.array(self._model.languages).take(totals.argmax(axis=0))
+        likeliest = totals.argmax(axis=0)
+        best = pa.array(self._model.languages).take(likeliest)
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        return as_struct(lang=pc.if_else(has_letter, best, UNDETERMINED), score=pc.if_else(has_letter, posterior, 0.0))
+        found = {"lang": pc.if_else(has_letter, best, UNDETERMINED), "score": pc.if_else(has_letter, posterior, 0.0)}
+        if self._with_share:
+            found["share"] = _explained_shares(words, by_word, positions, likeliest)
+        return as_struct(**found)
 
 
 def identify_language(
-    documents: DataFrame, model: LanguageModel, prediction: str = "lang_pred", score: str = "score"
+    documents: DataFrame,
+    model: LanguageModel,
+    prediction: str = "lang_pred",
+    score: str = "score",
+    share: str | None = None,
 ) -> DataFrame:
     """Add each text's likeliest language and its posterior probability under equal priors, without a shuffle.
 
     A text that is null or has no letter, and any text if the model knows no language, is ``und`` with score 0. Of tied
     languages the alphabetically first wins. Only the text is read, so repeated rows get the same answer each.
+
+    If ``share`` names a column, it gets the share of the text's words, by bytes, that are not foreign to the language.
+    A word is foreign if another language, or a random draw of pieces, makes it twenty times likelier. Words without a
+    letter do not count, and ``und`` has a share of 0.
     """
+    figures = {score: "score", share: "share"} if share else {score: "score"}
     if not model.languages:
-        return documents.withColumns({prediction: F.lit(UNDETERMINED), score: F.lit(0.0)})
+        return documents.withColumns({prediction: F.lit(UNDETERMINED), **dict.fromkeys(figures, F.lit(0.0))})
     chunk_bytes = CHUNK_BYTES * _FEW_LANGUAGES // max(len(model.languages), _FEW_LANGUAGES)
-    identifier = per_worker(documents.sparkSession, lambda: _Identifier(model))
-    found = over_texts(lambda texts: identifier()(texts), "lang string, score double", chunk_bytes)
-    return documents.withColumns({prediction: found["lang"], score: found["score"]})
+    identifier = per_worker(documents.sparkSession, lambda: _Identifier(model, bool(share)))
+    fields = ", ".join(f"{field} double" for field in figures.values())
+    found = over_texts(lambda texts: identifier()(texts), f"lang string, {fields}", chunk_bytes)
+    return documents.withColumns({prediction: found["lang"], **{name: found[field] for name, field in figures.items()}})
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.65
+    documents: DataFrame,
+    model: LanguageModel,
+    languages: Sequence[str] | None = None,
+    min_score: float = 0.65,
+    min_share: float = 0.65,
 ) -> DataFrame:
-    """The unchanged documents that are in one of ``languages``, by default any learnt one, with ``min_score``."""
-    prediction, score = unused_name(documents, "prediction"), unused_name(documents, "score")
+    """The unchanged documents that are in one of ``languages``, by default any learnt one.
+
+    The language needs a posterior of ``min_score``, which rules out ties, and must explain ``min_share`` of the text,
+    which rules out mixed texts, random letters and languages that were not learnt, however long the text is.
+    """
+    prediction, score, share = (unused_name(documents, name) for name in ("prediction", "score", "share"))
     wanted = F.col(prediction).isin(list(model.languages if languages is None else languages))
-    identified = identify_language(documents, model, prediction, score)
-    return identified.where(wanted & (F.col(score) >= min_score)).drop(prediction, score)
+    identified = identify_language(documents, model, prediction, score, share)
+    clear = (F.col(score) >= min_score) & (F.col(share) >= min_share)
+    return identified.where(wanted & clear).drop(prediction, score, share)
 
 
 def corpus_language_model(documents: DataFrame, tokenizer_dir: str | None = None) -> LanguageModel:

@@ -1,6 +1,8 @@
 """Language identification against enumerated segmentations and on held-out documents."""
 
 import math
+import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,29 @@ def test_only_the_wanted_languages_are_kept(spark, model):
     assert rows_of(language.keep_identified(documents, model, ["ve"]).select("doc_id")) == [(1,)]
 
 
+@pytest.mark.parametrize("words", [40, 4000])
+def test_mixed_texts_junk_and_unlearnt_languages_are_not_kept_at_any_length(spark, model, words):
+    dice = random.Random(0)
+
+    # Made-up words, of an unlearnt language's syllables or of random letters.
+    def made_of(parts):
+        return " ".join("".join(dice.choices(parts, k=4)) for _ in range(words))
+
+    clear = [prose(50, words), prose(50, words, "ve"), f"{prose(51, words)} {prose(52, words // 10, 've')}"]
+    clear.append(prose(53, words) + " — 📦📦 12" * words)
+    mixed = f"{prose(54, words * 3 // 5)} {prose(55, words * 2 // 5, 've')}"
+    unclear = [mixed, made_of(["ak", "it", "om", "ur", "nes", "ip"]), made_of(ascii_lowercase)]
+    documents = documents_of(spark, numbered(clear + unclear))
+    assert language.identify_language(documents, model).where("score < 0.65").isEmpty()
+    assert rows_of(language.keep_identified(documents, model).select("doc_id")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_the_share_counts_the_bytes_of_words_in_the_language(spark, model):
+    texts = ["kati moru kasen vélor", "kati moru kasen vélor " * 1000, "kati — 📦", "12", None]
+    found = language.identify_language(documents_of(spark, numbered(texts)), model, share="share")
+    assert [row.share for row in found.orderBy("doc_id").collect()] == pytest.approx([13 / 19, 13 / 19, 1, 0, 0])
+
+
 def test_held_out_documents_teach_nothing(spark):
     documents = documents_of(spark, [(seed, prose(seed, 20), "ka") for seed in range(20)])
     mislabelled = documents.withColumn("lang", F.when(held_out(), "held out").otherwise(F.col("lang")))

@@ -42,7 +42,9 @@ def test_the_sample_ends_in_shards_without_copies_or_leaks(spark, sample_dir, tm
     written = corpus_pipeline.run(spark, sample_dir, str(tmp_path / "shards")).toArrow()
     copies = expected(sample_dir, "near_duplicate_groups", "SELECT doc_id FROM result WHERE doc_id <> component_id")
     leaks = expected(sample_dir, "benchmark_contamination", "SELECT doc_id FROM result WHERE contaminated")
-    unwanted = {*copies["doc_id"].to_pylist(), *leaks["doc_id"].to_pylist()}
+    # Over a third of this French document is in another language.
+    mixed = 39
+    unwanted = {mixed, *copies["doc_id"].to_pylist(), *leaks["doc_id"].to_pylist()}
     assert set(written["doc_id"].to_pylist()) == set(range(1000)) - unwanted
     assert read_token_shards(spark, str(tmp_path / "shards")).count() == written.num_rows
 
