@@ -44,7 +44,9 @@ def _tile_grids(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The keys that make too many pairs for one task, with the number of parts to cut each side into."""
     sides = rows.select(key, F.lit(True).alias("left")).union(table.select(key, F.lit(False)))
     counts = sides.dropna().groupBy(key).agg(F.count_if("left").alias("n"), F.count_if(~F.col("left")).alias("m"))
-    left_per_tile = F.least("n", F.greatest(F.lit(isqrt(_PAIRS_PER_TILE)), _PAIRS_PER_TILE / F.col("m")))
+    # For a table known to be empty, Spark works out this quotient while planning, before any filter applies.
+    filling_a_tile = F.try_divide(F.lit(_PAIRS_PER_TILE), "m")
+    left_per_tile = F.least("n", F.greatest(F.lit(isqrt(_PAIRS_PER_TILE)), filling_a_tile))
     return counts.where(F.col("n").cast("double") * F.col("m") > _PAIRS_PER_TILE).select(
         key,
         F.ceil(F.col("n") / left_per_tile).alias("_left_part"),

@@ -65,6 +65,12 @@ def test_a_key_with_many_pairs_is_spread_over_tasks_even_if_its_rows_are_all_ali
         assert "Union" not in executed_plan(joins.lookup_many(rows, table.where("key < 0"), "key"))
 
 
+def test_repeated_rows_are_kept_when_the_table_to_look_up_is_empty(spark):
+    rows = spark.range(2).selectExpr("string(id DIV 2) AS key")
+    table = constant_rows(spark, [], "key string, text string")
+    assert rows_of(joins.lookup_many(rows, table, "key")) == [("0", None), ("0", None)]
+
+
 def test_the_top_of_each_group_is_cut_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).withColumn("group", F.col("id") % 2), ["group"], [F.desc("id")], 2)
     assert rows_of(top) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
