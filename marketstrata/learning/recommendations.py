@@ -5,17 +5,18 @@ products to offer, the bestsellers of the whole marketplace fill the list.
 
 No pairs of products or people are formed. Each seller, and the marketplace, has a chart of its products that
 is cut into pages, and a person reads on in a chart until a page holds ten products that are new to them.
+A much-read page is handed out in many copies, so that its readers never meet in one task.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketstrata.analytics.customers import PERSON
-from marketstrata.functions.measures import ratio
+from marketstrata.functions.measures import or_zero, ratio
 from marketstrata.functions.orders import PURCHASED
 from marketstrata.jobs import job
 from marketstrata.learning import evaluation
@@ -33,6 +34,8 @@ LIST_LENGTH = 10
 
 # Somewhat more than a list, so that nearly everybody needs first pages only.
 _PAGE_LENGTH = 16
+# A chart has no more readers than sales, so one copy of a page serves about this many people at most.
+_SALES_PER_COPY = 500
 
 
 def first_purchases(stg_orders: DataFrame, buyers: DataFrame, fct_order_items: DataFrame) -> DataFrame:
@@ -59,57 +62,94 @@ def _charts(purchases: DataFrame) -> DataFrame:
     """Each product's ``position`` and ``page`` by number of buyers, in two charts.
 
     One ``chart`` is named after the seller who sold the product last. The marketplace's has no name.
+    Each entry also tells its ``chart_length``, and over how many ``copies`` the chart's readers are spread.
     """
     products = purchases.groupBy("product_id").agg(
         F.count("*").alias("buyers"), F.max(F.struct("bought_at", "seller_id"))["seller_id"].alias("seller_id")
     )
     chart = F.explode(F.array_distinct(F.array("seller_id", F.lit(None))))
     entries = products.select(chart.alias("chart"), "product_id", "buyers")
-    charts = ranked(entries, [F.desc("buyers"), "product_id"], keys=["chart"])
-    return charts.withColumn("page", F.expr(f"(position - 1) DIV {_PAGE_LENGTH}"))
+    totals = {"entries": F.lit(1), "sales": F.col("buyers")}
+    return ranked(entries, [F.desc("buyers"), "product_id"], keys=["chart"], totals=totals).select(
+        "chart",
+        "product_id",
+        "position",
+        F.expr(f"(position - 1) DIV {_PAGE_LENGTH}").alias("page"),
+        F.col("entries_overall").alias("chart_length"),
+        F.ceil(F.col("sales_overall") / _SALES_PER_COPY).alias("copies"),
+    )
 
 
 def _pages_to_read(purchases: DataFrame, charts: DataFrame) -> DataFrame:
-    """The pages of their charts that each person needs, with the products on them that are already ``owned``.
+    """The pages of their charts that each person may need, with the products on them that are already ``owned``.
 
     A first page also carries the person's ``loyalty``: how many products of the whole chart they own.
+    Each person is dealt one ``copy`` of a chart to read.
     """
+    reading = [PERSON, "chart", "chart_length", "copy"]
     holdings = (
         lookup(purchases, charts, "product_id", "inner")
-        .groupBy(PERSON, "chart", "page")
+        .withColumn("copy", F.pmod(F.xxhash64(PERSON), "copies"))
+        .groupBy(*reading, "page")
         .agg(F.collect_list("product_id").alias("owned"))
     )
     owned_count = F.size("owned")
     visits = [
         holdings,
-        holdings.select(PERSON, "chart", F.lit(0).alias("page"), owned_count.alias("loyalty")),
+        holdings.select(*reading, F.lit(0).alias("page"), owned_count.alias("loyalty")),
         holdings.where(owned_count > _PAGE_LENGTH - LIST_LENGTH).select(
-            PERSON, "chart", (F.col("page") + 1).alias("page"), F.lit(0).alias("loyalty")
+            *reading, (F.col("page") + 1).alias("page"), F.lit(0).alias("loyalty")
         ),
     ]
     return (
         union_all(visits)
-        .groupBy(PERSON, "chart", "page")
+        .groupBy(*reading, "page")
         .agg(F.sum("loyalty").alias("loyalty"), F.flatten(F.collect_list("owned")).alias("owned"))
         .dropna(subset="loyalty")
     )
 
 
+def _pages_that_fill_lists(visits: DataFrame) -> DataFrame:
+    """Each person's pages with something new, by ``position``, up to the one that surely fills their list.
+
+    Counts are enough to choose them, so no lists of a page's products have to be ranked.
+    """
+    on_page = F.least(F.lit(_PAGE_LENGTH), F.col("chart_length") - F.col("page") * _PAGE_LENGTH)
+    useful = visits.withColumn("new", on_page - F.size(F.array_distinct("owned"))).where(F.col("new") > 0)
+    is_marketplace = F.isnull("chart")
+    # A product is on two pages at most, so twice as many pages as a list is long always fill it.
+    best = top_per_group(useful, [PERSON], [is_marketplace, "page", F.desc("loyalty"), "chart"], 2 * LIST_LENGTH)
+    # The marketplace repeats the sellers' products, so only the larger of the two counts is sure.
+    earlier = Window.partitionBy(PERSON).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    counts = [F.sum(F.when(side, F.col("new"))).over(earlier) for side in (is_marketplace, ~is_marketplace)]
+    return (
+        best.withColumn("listed", or_zero(F.greatest(*counts)))
+        .where(F.col("listed") < LIST_LENGTH)
+        .select(PERSON, "position", "chart", "page", "copy", "owned")
+    )
+
+
+def _with_products(visits: DataFrame, charts: DataFrame) -> DataFrame:
+    """Add the ``products`` on each visited page, from the reader's own copy of it.
+
+    Adaptive execution splits a join key by the bytes going in, and so misses a page whose many readers go in as
+    narrow rows and come out with a list each. Only the copies that somebody reads are made.
+    """
+    page, copy = ["chart", "page"], ["chart", "page", "copy"]
+    pages = charts.groupBy(*page).agg(_listed_by("position", "product_id").alias("products"))
+    copies = lookup(visits.select(*copy).distinct(), pages, page, "inner", nulls_match=True)
+    return lookup(visits, copies, copy, "inner", nulls_match=True)
+
+
 def recommend(purchases: DataFrame) -> DataFrame:
     """Ten products for each person of :func:`first_purchases` that others have bought and they have not."""
     charts = materialize(_charts(purchases))
-    pages = charts.groupBy("chart", "page").agg(_listed_by("position", "product_id").alias("products"))
-    offers = (
-        lookup(_pages_to_read(purchases, charts), pages, ["chart", "page"], "inner", nulls_match=True)
-        .withColumn("products", F.slice(F.array_except("products", "owned"), 1, LIST_LENGTH))
-        .where(F.size("products") > 0)
-    )
-    # A product is on two pages at most, so twice as many pages as a list is long always fill it.
-    best_first = [F.isnull("chart"), "page", F.desc("loyalty"), "chart"]
-    best_offers = top_per_group(offers, [PERSON], best_first, 2 * LIST_LENGTH)
+    visits = materialize(_pages_that_fill_lists(_pages_to_read(purchases, charts)))
+    new_products = F.slice(F.array_except("products", "owned"), 1, LIST_LENGTH)
+    offers = _with_products(visits, charts).withColumn("products", new_products)
     products = F.slice(F.array_distinct(F.flatten(_listed_by("position", "products"))), 1, LIST_LENGTH)
     return (
-        best_offers.groupBy(PERSON)
+        offers.groupBy(PERSON)
         .agg(products.alias("products"))
         .select(PERSON, F.posexplode("products").alias("index", "product_id"))
         .select(PERSON, (F.col("index") + 1).alias("position"), "product_id")

@@ -15,6 +15,7 @@ from marketstrata.learning import categories, delivery, demand, evaluation, reco
 from marketstrata.learning.topics import TOPIC_COUNTS, TOPIC_SUMMARY, complaint_topics, discover_complaint_topics
 from marketstrata.models.staging import stg_order_reviews
 from marketstrata.operators.frames import constant_rows
+from marketstrata.session import temporary_settings
 from marketstrata.storage.warehouse import AUDIT, BI
 from tests.support.comparing import assert_same_rows, duckdb_over, expected, rows_of
 from tests.support.inputs import write_inputs
@@ -275,3 +276,35 @@ def test_lists_are_those_of_reading_the_whole_charts(spark):
         preferred = stock[shop] if shop else ()
         chart = sorted(buyers, key=lambda product: (product not in preferred, -buyers[product], product))
         assert lists[person] == [product for product in chart if product not in owned[person]][:10]
+
+
+def test_bestsellers_that_repeat_a_sellers_offers_still_fill_the_list(spark):
+    owned = {"reader": set(range(8)), "all": set(range(40))}
+    purchases = purchase_rows(spark, owned, lambda product: "small" if product < 16 else "large")
+    assert checked_lists(recommendations.recommend(purchases), owned)["reader"] == list(range(8, 18))
+
+
+def shuffled_bytes(plan):
+    """The bytes in each partition, for every shuffle of an executed plan."""
+    if plan.nodeName() == "ShuffleQueryStage":
+        yield list(plan.mapStats().get().bytesByPartitionId())
+    if plan.nodeName().endswith("QueryStage"):
+        yield from shuffled_bytes(plan.plan())
+    for index in range(plan.children().size()):
+        yield from shuffled_bytes(plan.children().apply(index))
+
+
+@pytest.mark.parametrize("sellers", [1, 400], ids=["one seller's chart", "the marketplace's chart"])
+def test_the_readers_of_one_chart_are_spread_over_tasks(spark, sellers):
+    purchases = spark.range(0, 20_000, 1, 2).selectExpr(
+        "md5(string(id)) AS customer_unique_id",
+        "id % 400 AS product_id",
+        "TIMESTAMP_NTZ '2018-01-01' AS bought_at",
+        f"string(id % {sellers}) AS seller_id",
+    )
+    shuffled_joins = {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, shuffled_joins):
+        recommended = recommendations.recommend(purchases)
+        assert len(recommended.collect()) == 200_000
+    shuffles = list(shuffled_bytes(recommended._jdf.queryExecution().executedPlan().executedPlan()))
+    assert max(max(sizes) / sum(sizes) for sizes in shuffles if sum(sizes) > 200_000) < 0.25
