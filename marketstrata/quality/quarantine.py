@@ -29,6 +29,7 @@ from marketstrata.operators.joins import count_rows, lookup, with_copies
 from marketstrata.plans.graph import MODELS
 from marketstrata.quality.core_tests import CORE_RULES, run_and_record
 from marketstrata.quality.rules import NotNull, References, Tables, Unique, UniqueGrain
+from marketstrata.session import temporary_settings
 from marketstrata.storage.scratch import materialize
 from marketstrata.storage.warehouse import AUDIT, QUARANTINE, TESTED, Warehouse
 
@@ -44,6 +45,9 @@ _AMOUNTS = {
     "fct_order_items": "item_total_value",
 }
 
+# A task that writes to the folders of two layers sorts its rows first, unless it may keep more than two files open.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class FailedDataTests(Exception):
     """The published star schema does not pass the data tests."""
@@ -78,19 +82,21 @@ def publish_tested(warehouse: Warehouse, models: Models) -> None:
 
     def publish(model: str, rows: DataFrame) -> None:
         parents = {name: warehouse.read(TESTED, name) for name in parents_of(model)}
-        judged = materialize(judge_rows(model, rows, parents))
         is_published = F.col("outcome") == PUBLISHED
-        sound = documented(judged.where(is_published).drop("outcome", "copies"))
+        judged = materialize(judge_rows(model, rows, parents).withColumn("is_published", is_published), "is_published")
+        sound = documented(judged.where("is_published").drop("is_published", "outcome", "copies"))
+        flawed = judged.where("NOT is_published").drop("is_published")
         run_together(
             warehouse.spark,
             partial(warehouse.replace_table, TESTED, model, sound, MODELS[model].description),
-            partial(warehouse.replace_table, QUARANTINE, model, judged.where(~is_published)),
+            partial(warehouse.replace_table, QUARANTINE, model, flawed),
         )
 
     tables = {name: models.named(name) for name in _AMOUNTS if name != "fct_orders"}
     tables["fct_orders"] = models.fct_orders(counted=True)
     steps = {name: (parents_of(name), partial(publish, name, tables[name])) for name in _AMOUNTS}
-    run_when_ready(warehouse.spark, steps)
+    with temporary_settings(warehouse.spark, _WRITE_UNSORTED):
+        run_when_ready(warehouse.spark, steps)
     if not run_and_record(warehouse, {name: warehouse.read(TESTED, name) for name in _AMOUNTS}, RESULTS).passed:
         raise FailedDataTests(f"The tested layer fails its tests; see {warehouse.catalog_name(AUDIT, RESULTS)}")
 

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketstrata.cli import main
 from marketstrata.models.access import open_models
@@ -134,6 +135,39 @@ def test_each_row_gets_its_first_outcome_and_quarantine_passes_on_to_children(sp
     assert rows_of(orphans) == [("o2", "1", "p", "s", None, 16, 0, 16, "orphan", 1)]
 
 
+def test_each_layer_is_written_without_reading_the_rows_of_the_other(spark, flawed_dir, warehouse, monkeypatch):
+    replace_table, files_read, settings = warehouse.replace_table, {}, spark.conf.getAll
+
+    def note_files_and_replace(layer, name, rows, *others):
+        files_read[layer, name] = set(rows.select(F.input_file_name()).collect()) if name == "dim_customers" else None
+        return replace_table(layer, name, rows, *others)
+
+    monkeypatch.setattr(warehouse, "replace_table", note_files_and_replace)
+    quarantine.publish_tested_core(spark, flawed_dir, warehouse)
+    tested, quarantined = files_read[TESTED, "dim_customers"], files_read[QUARANTINE, "dim_customers"]
+    assert tested and quarantined and tested.isdisjoint(quarantined)
+    assert not any("FileWriters" in key for key in spark.conf.getAll.keys() - settings.keys())
+
+
+def test_both_layers_get_a_table_even_if_a_model_has_no_rows_for_them(spark, tmp_path, warehouse):
+    sellers = [(None, "a"), (None, "a"), (None, "b"), ("", "a"), ("", None)]
+    folder = write_inputs(
+        tmp_path,
+        raw_sellers=[{"seller_id": seller, "seller_city": city} for seller, city in sellers],
+        raw_products=[{"product_id": "p"}],
+    )
+    assert rows_of(quarantine.publish_tested_core(spark, folder, warehouse)) == [
+        ("dim_products", "published", 1, None),
+        ("dim_sellers", "conflict", 2, None),
+        ("dim_sellers", "null_value", 3, None),
+    ]
+    models = open_models(spark, folder)
+    for model in SOUND:
+        columns = models.named(model).dtypes
+        assert warehouse.read(TESTED, model).dtypes == columns
+        assert warehouse.read(QUARANTINE, model).dtypes == [*columns, ("outcome", "string"), ("copies", "bigint")]
+
+
 def test_publishing_fails_if_a_breaking_row_gets_through(spark, flawed_dir, warehouse, monkeypatch):
     monkeypatch.setattr(quarantine, "CORE_RULES", [rule for rule in CORE_RULES if not isinstance(rule, References)])
     with pytest.raises(quarantine.FailedDataTests):
