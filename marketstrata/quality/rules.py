@@ -2,7 +2,8 @@
 
 All rules about the same columns are answered from one census: each value with its number of rows in
 each table concerned. So a key is shuffled once for all its rules, already counted within each task,
-and no rule needs a join that a frequent value could unbalance.
+and no rule needs a join that a frequent value could unbalance. The censuses of all keys that are a
+single text column are taken together, in one pass over each table.
 """
 
 from __future__ import annotations
@@ -109,23 +110,57 @@ def census(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     return counts.where(F.isnull(*columns)) if all(isinstance(rule, NotNull) for rule in rules) else counts
 
 
+def _is_about_text_key(tables: Tables, rules: Sequence[Rule]) -> bool:
+    """Whether ``rules`` need every value of one column, which is text in each of their tables."""
+    counted = {(model, *columns) for rule in rules for model, columns in rule.counts.values()}
+    is_text = all([kind for _, kind in tables[model].select(own).dtypes] == ["string"] for model, *own in counted)
+    return is_text and not all(isinstance(rule, NotNull) for rule in rules)
+
+
+def _joint_census(tables: Tables, keys: Sequence[Sequence[Rule]]) -> DataFrame:
+    """The :func:`census` for the rules of each of several text ``keys``, whose place among them is in ``_key``."""
+    values: dict[tuple[str, str], dict[int, Column]] = defaultdict(dict)
+    for key, rules in enumerate(keys):
+        for rule in rules:
+            for name, (model, own_columns) in rule.counts.items():
+                values[name, model][key] = F.col(*own_columns)
+
+    def stacked(table: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
+        rows = one_row_each({"_key": key, "_value": value} for key, value in columns.items())
+        return table.select(rows, copies_of(table).alias("copies"))
+
+    stacks = {name: stacked(tables[model], columns) for (name, model), columns in values.items()}
+    counts = count_by_model(stacks, ["_key", "_value"])
+    return counts.withColumns({rules[0].columns[0]: F.col("_value") for rules in keys})
+
+
 def evaluate(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
     """One row per rule with its number of ``failures``. A failing rule does not affect the others."""
     by_columns: dict[tuple[str, ...], list[Rule]] = defaultdict(list)
     for rule in rules:
         by_columns[rule.columns].append(rule)
 
-    def results(related: list[Rule]) -> DataFrame:
-        return census(tables, related).select(
+    def result(rule: Rule, failures: Column) -> dict[str, str | Column]:
+        return {
+            "model": rule.model,
+            "column_name": ",".join(rule.columns),
+            "test": rule.kind,
+            "failures": or_zero(F.sum(failures)),
+        }
+
+    def results(keys: list[list[Rule]]) -> DataFrame:
+        if len(keys) == 1:
+            return census(tables, keys[0]).select(one_row_each(result(rule, rule.failures()) for rule in keys[0]))
+        return _joint_census(tables, keys).select(
             one_row_each(
-                {
-                    "model": rule.model,
-                    "column_name": ",".join(rule.columns),
-                    "test": rule.kind,
-                    "failures": or_zero(F.sum(rule.failures())),
-                }
+                result(rule, F.when(F.col("_key") == key, rule.failures()))
+                for key, related in enumerate(keys)
                 for rule in related
             )
         )
 
-    return union_all(map(results, by_columns.values())).withColumn("passed", F.col("failures") == 0)
+    # A compound key has about as many values as rows. Counted in the same pass, it would double a task's memory.
+    passes: dict[tuple[str, ...] | str, list[list[Rule]]] = defaultdict(list)
+    for columns, related in by_columns.items():
+        passes["text keys" if _is_about_text_key(tables, related) else columns].append(related)
+    return union_all(map(results, passes.values())).withColumn("passed", F.col("failures") == 0)

@@ -11,7 +11,7 @@ from marketstrata.operators.frames import constant_rows
 from marketstrata.quality import quarantine
 from marketstrata.quality.core_tests import CORE_RULES
 from marketstrata.quality.custom_tests import run_tests
-from marketstrata.quality.rules import References, Unique, evaluate
+from marketstrata.quality.rules import NotNull, References, Unique, evaluate
 from marketstrata.storage.warehouse import QUARANTINE, TESTED
 from tests.support.comparing import rows_of
 from tests.support.inputs import write_inputs
@@ -64,6 +64,32 @@ def test_each_declared_test_can_be_broken_on_its_own(spark):
         assert list(pool.map(failures, BREAKING)) == [[(*test, 1)] for test in BREAKING]
 
 
+def test_keys_that_share_values_and_nulls_are_still_judged_apart(spark):
+    children = [("x", "x", 1, 1), ("y", None, 1, 3), (None, "y", 2, 2), (None, "", None, 1), ("", "01", 3, 1)]
+    tables = {
+        "child": constant_rows(spark, children, "id string, parent_id string, number int, copies long"),
+        "parent": constant_rows(spark, [("x", "01"), ("x", "2"), (None, None), ("1", None)], "id string, code string"),
+    }
+    rules = [
+        Unique("child", "id"),
+        NotNull("child", "id"),
+        NotNull("child", "parent_id"),
+        References("child", "parent_id", "parent", parent_column="id"),
+        References("child", "number", "parent", parent_column="code"),
+        Unique("parent", "id"),
+        Unique("parent", "code"),
+    ]
+    assert rows_of(evaluate(tables, rules).drop("passed")) == [
+        ("child", "id", "not_null", 3),
+        ("child", "id", "unique", 1),
+        ("child", "number", "relationships", 1),
+        ("child", "parent_id", "not_null", 3),
+        ("child", "parent_id", "relationships", 4),
+        ("parent", "code", "unique", 0),
+        ("parent", "id", "unique", 1),
+    ]
+
+
 @pytest.fixture
 def flawed_dir(tmp_path):
     def line(order_id, number, price, seller="s"):

@@ -6,10 +6,13 @@ import pytest
 
 from marketstrata.incremental.loads import loaded_until
 from marketstrata.models import staging
-from marketstrata.models.access import open_models
+from marketstrata.models.access import CORE_TABLES, open_models
 from marketstrata.quality import profiling, validation
+from marketstrata.quality.core_tests import CORE_RULES
+from marketstrata.quality.rules import evaluate
 from marketstrata.session import temporary_settings
 from marketstrata.sources.declarations import GEOLOCATION, ORDERS, SOURCES
+from marketstrata.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -67,3 +70,17 @@ def test_a_load_position_reaches_the_parquet_scan(models, plan_of):
 def test_profiles_of_all_columns_scan_each_table_once(spark, odd_dir, plan_of):
     assert steps(plan_of(profiling.profile_completeness(spark, odd_dir)), "Scan") == 9
     assert steps(plan_of(validation.validate_cast_loss(spark, odd_dir)), "Scan") == 8
+
+
+def test_the_data_tests_count_all_single_keys_of_a_table_in_one_scan(models, plan_of):
+    tables = {name: materialize(models.named(name)) for name in CORE_TABLES}
+    assert columns_read(plan_of(evaluate(tables, CORE_RULES))) == [
+        ["customer_id"],
+        ["order_id", "customer_id"],
+        ["order_id", "order_item_id"],
+        ["order_id", "product_id", "seller_id"],
+        ["order_item_id"],
+        ["order_value"],
+        ["product_id"],
+        ["seller_id"],
+    ]
