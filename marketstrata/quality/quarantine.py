@@ -60,7 +60,8 @@ def judge_rows(model: str, rows: DataFrame, parents: Tables) -> DataFrame:
     required = [rule.columns[0] for rule in rules if isinstance(rule, NotNull)]
     counted = materialize(with_copies(rows, "copies"))
     contested = counted.dropna(subset=required).groupBy(*key).agg((F.count("*") > 1).alias("is_contested"))
-    marked, is_orphan = lookup(counted, contested.where("is_contested"), key), F.lit(False)
+    # Unless they are stored, Spark learns how few these keys are only after it has shuffled all rows to meet them.
+    marked, is_orphan = lookup(counted, materialize(contested.where("is_contested")), key), F.lit(False)
     for rule in rules:
         if isinstance(rule, References):
             found = f"in_{rule.parent}"

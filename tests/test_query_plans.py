@@ -7,7 +7,7 @@ import pytest
 from marketstrata.incremental.loads import loaded_until
 from marketstrata.models import staging
 from marketstrata.models.access import CORE_TABLES, open_models
-from marketstrata.quality import profiling, validation
+from marketstrata.quality import profiling, quarantine, validation
 from marketstrata.quality.core_tests import CORE_RULES
 from marketstrata.quality.rules import evaluate
 from marketstrata.session import temporary_settings
@@ -84,3 +84,12 @@ def test_the_data_tests_count_all_single_keys_of_a_table_in_one_scan(models, pla
         ["product_id"],
         ["seller_id"],
     ]
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffles", "broadcasts"), [("1m", 0, 1), ("1", 2, 0)])
+def test_rows_are_shuffled_to_meet_the_conflicting_keys_only_if_those_are_many(
+    spark, models, plan_of, broadcast_limit, shuffles, broadcasts
+):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan = plan_of(quarantine.judge_rows("dim_customers", models.dim_customers(coordinates=False), {}))
+    assert (steps(plan, "Exchange"), steps(plan, "BroadcastExchange")) == (shuffles, broadcasts)
