stream_low_review_alerts: halve the copies that enter the join

Symptom: The stream shuffled about twice its input and kept all of it in the join's state.
Evidence: On 0.03 GB of input, 522,333 rows read became 1,258,688 shuffled rows, because the grid against hot keys copied every delivery four times and every low review eight times.
Fix: Salt one side only. A delivery goes to one random lane for its week and the next, and a low review to all four lanes of its week. One order and week is now shared by 4 tasks instead of 16, each with all its low reviews. The state key changes, so Spark refuses an existing checkpoint: set it and the alert table aside to rebuild them from the feeds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1704 -> 1499 s, shuffle 0.72 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 117 -> 75 MB; at 6 GB of input CPU 5072 -> 2354 s, shuffle 8.57 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.17 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 1659 -> 1285 s, shuffle 0.72 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 117 -> 75 MB.

@@ -48,29 +48,25 @@ def alert_on_low_reviews(
 ) -> StoredTable:
     """Append an alert for each low score given within a week of delivery, whichever side arrives first.
 
-    Only delivered orders and low reviews enter the join's state. They meet by order, by week of delivery, and in a grid
-    of ``spread`` by ``spread`` cells: a delivery is kept in all cells of a random row, and a review in all cells of a
-    random column. So each pair meets once, and a much repeated order id is shared by that many tasks each week.
+    Only delivered orders and low reviews enter the join's state. They meet by order, by week of the review, and in one
+    of ``spread`` lanes: a delivery is kept in a random lane, for its own week and the next, and a review in all lanes.
+    So each pair meets once, and the pairs of a much repeated order id are shared by that many tasks each week.
     """
-
-    def in_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = rows.withColumn(own, (F.rand() * spread).cast("int"))
-        return dealt.withColumn(other, F.explode(F.lit(list(range(spread)))))
-
     deliveries = (
         typed_rows(ORDERS, raw_orders)
         .select("order_id", F.col(DELIVERED).alias("delivered_at"), late_flag().alias("is_late_delivery"))
-        .withColumn("period", _period("delivered_at"))
+        .withColumn("lane", (F.rand() * spread).cast("int"))
+        .withColumn("period", F.explode(F.array(_period("delivered_at"), _period("delivered_at") + 1)))
     )
     complaints = (
         typed_rows(ORDER_REVIEWS, raw_reviews)
         .where(F.col("review_score").isin(*LOW_SCORES))
         .select("order_id", "review_id", "review_score", F.col("review_answer_timestamp").alias("answered_at"))
-        .withColumn("period", F.explode(F.array(_period("answered_at") - 1, _period("answered_at"))))
+        .withColumn("period", _period("answered_at"))
+        .withColumn("lane", F.explode(F.lit(list(range(spread)))))
     )
     alerts = (
-        in_grid(deliveries, "row", "column")
-        .join(in_grid(complaints, "column", "row"), ["order_id", "period", "row", "column"])
+        deliveries.join(complaints, ["order_id", "period", "lane"])
         .where(seconds_between("delivered_at", "answered_at").between(0, ALERT_DAYS * 24 * SECONDS_PER_HOUR))
         .select("order_id", "review_id", "review_score", "delivered_at", "answered_at", "is_late_delivery")
     )

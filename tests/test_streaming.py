@@ -3,6 +3,7 @@
 import random
 import time
 from collections import Counter
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +16,7 @@ from marketstrata.storage import files, scratch
 from marketstrata.storage.warehouse import AUDIT, LAYERS, RAW, STAGING
 from marketstrata.streaming.files import stream_load_raw_files
 from marketstrata.streaming.orders import count_daily_orders
-from marketstrata.streaming.reviews import stream_deduplicate_reviews, stream_low_review_alerts
+from marketstrata.streaming.reviews import alert_on_low_reviews, stream_deduplicate_reviews, stream_low_review_alerts
 from marketstrata.streaming.runner import STATE_PARTITIONS, Streams, state_partitions
 from tests.support import plain_csv
 from tests.support.comparing import assert_same_rows, expected, rows_of
@@ -147,3 +148,39 @@ def test_the_alerts_of_one_much_repeated_order_come_from_several_tasks(spark, tm
     alerts = stream_low_review_alerts(spark, str(tmp_path), warehouse)
     per_file = [count for _, count in alerts.groupBy("_metadata.file_name").count().collect()]
     assert sum(per_file) == 100 * 100 and len(per_file) > 2
+
+
+def delivery(order_id, at):
+    return {"order_id": order_id, "order_delivered_customer_date": at}
+
+
+def low_review(order_id, at):
+    return {"order_id": order_id, "review_score": "1", "review_answer_timestamp": at}
+
+
+def test_the_alert_join_takes_in_a_delivery_twice_and_a_low_review_once_per_lane(spark, tmp_path, warehouse):
+    deliver(tmp_path, "raw_orders", [delivery(f"o{number}", "2018-01-01") for number in range(50)])
+    deliver(tmp_path, "raw_orders", [delivery(None, "2018-01-01"), delivery("open", None)])
+    deliver(tmp_path, "raw_order_reviews", [low_review(f"o{number}", "2018-01-02") for number in range(3)])
+    streams = Streams(warehouse, interval="200 milliseconds")
+    alert_on_low_reviews(streams, *(read_feed(spark, tmp_path, feed) for feed in ("raw_orders", "raw_order_reviews")))
+    try:
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+    finally:
+        streams.stop()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 50 * 2 + 3 * 4
+
+
+def test_alerts_reach_exactly_a_week_from_any_day_and_multiply_with_repeated_rows(spark, tmp_path, warehouse):
+    week, second = timedelta(days=7), timedelta(seconds=1)
+    times = [datetime(1969, 12, 24) + timedelta(days=day) - early * second for day in range(16) for early in (0, 1)]
+    unmatchable = [(None, "2018-01-01"), ("", None), ("", "soon")]
+    repeated = ("", "2018-01-01")
+    reviews = [(str(at), str(at + delay)) for at in times for delay in (-second, 0 * second, week, week + second)]
+    orders = [(str(at), str(at)) for at in times]
+    deliver(tmp_path, "raw_orders", [delivery(*row) for row in [*orders, *unmatchable, *[repeated] * 2]])
+    deliver(tmp_path, "raw_order_reviews", [low_review(*row) for row in [*reviews, *unmatchable, *[repeated] * 3]])
+    wanted = [(str(at), None, 1, at, answered, 0) for at in times for answered in (at, at + week)]
+    wanted += [("", None, 1, datetime(2018, 1, 1), datetime(2018, 1, 1), 0)] * 6
+    assert_same_rows(stream_low_review_alerts(spark, str(tmp_path), warehouse), wanted)
